@@ -1,0 +1,55 @@
+"""Telling new rows from stored ones, and current reports from restated ones."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.functions.columns import named
+
+
+def not_yet_stored(
+    offered: DataFrame, stored: DataFrame, keys: Sequence[str], **aggregates: str
+) -> DataFrame:
+    """One row per offered key that no stored row has, with aggregates over its offered rows.
+
+    Null equals null. One aggregation stands in for the distinct and the anti join, so both sides
+    are shuffled once, after each task has collapsed its copies.
+    """
+    sides = offered.selectExpr("*", "false AS is_stored").unionByName(
+        stored.selectExpr(*keys, "true AS is_stored"), allowMissingColumns=True
+    )
+    grouped = sides.groupBy(*keys).agg(*named(**aggregates, is_stored="max(is_stored)"))
+    return grouped.where("NOT is_stored").drop("is_stored")
+
+
+def latest_variants(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], version: str
+) -> DataFrame:
+    """The distinct values that each key has in its greatest version, null being the least.
+
+    `copies` counts the rows with that key and those values in any version. Null equals null. The
+    greatest version is joined back, where a window would put all of a hot key's variants into
+    one task, and only for the few keys that have more than one version.
+    """
+    variants = rows.groupBy(*keys, *values).agg(
+        *named(**{version: f"max({version})"}, copies="count(*)")
+    )
+    restated = (
+        variants.groupBy(*named(**{f"restated_{key}": key for key in keys}))
+        .agg(
+            *named(
+                latest=f"max({version})",
+                mixed=f"min({version}) < max({version}) OR count({version}) < count(*)",
+            )
+        )
+        .where("mixed")
+    )
+    same_key = F.expr(" AND ".join(f"{key} <=> restated_{key}" for key in keys))
+    return (
+        variants.join(restated, same_key, "left")
+        .where(f"latest IS NULL OR latest = {version}")
+        .selectExpr(*variants.columns)
+    )
