@@ -11,6 +11,7 @@ from tickloom.analytics import (
     intraday,
     market,
     resampling,
+    sampling,
     sketches,
 )
 from tickloom.analytics.range_bars import range_bars
@@ -185,3 +186,8 @@ def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = input_table(spark, data_dir, "silver_ticks")
     stored = sketches.store_daily_sketches(silver, scratch_table(spark, sketches.DAILY_SKETCHES))
     return sketches.distinct_counts(stored)
+
+
+def stratified_tick_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable random sample of five ticks per day and symbol, for spot checks."""
+    return sampling.sample_per_day(load(spark, data_dir, "silver_ticks"))

@@ -113,7 +113,8 @@ def heavy_symbols(silver: DataFrame, share: float = 0.01) -> DataFrame:
         .groupBy("merger")
         .agg(*named(sketch=f"approx_top_k_accumulate(symbol, {tracked})", row_count="count(*)"))
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input; combining no sketches would be an error.
+    merged = partial.groupBy(*named(whole="true")).agg(
         *named(sketch=f"approx_top_k_combine(sketch, {tracked})", total_rows="sum(row_count)")
     )
     return (

@@ -1,0 +1,293 @@
+"""The command line: one subcommand per job, and `report` for any named query."""
+
+from __future__ import annotations
+
+import argparse
+import json
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import UTC, date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.catalog import named_queries
+from tickloom.operators.validation import DEFAULT_EXCHANGES, DEFAULT_SYMBOLS, Whitelist
+from tickloom.plans import bronze, gold, silver, views
+from tickloom.plans.daily_run import RunFailed, run_daily
+from tickloom.session import STREAM_SETTINGS, build_session
+from tickloom.sources import messages
+from tickloom.sources.layers import BRONZE, GOLD, SILVER
+from tickloom.sources.table import Layout, Table
+from tickloom.sources.vendor_files import read_lines
+from tickloom.streaming import health, ingest, prices, windows
+from tickloom.streaming.run import StreamRun, await_all
+
+_LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
+
+_WATCHERS = {
+    "sliding-vwap": (windows.track_sliding_vwap, windows.SLIDING_VWAP),
+    "exchange-divergence": (windows.track_exchange_divergence, windows.DIVERGENCE),
+    "trading-bursts": (windows.track_bursts, windows.BURSTS),
+    "latest-prices": (prices.track_latest_prices, prices.LATEST_PRICES),
+    "price-jumps": (prices.detect_price_jumps, prices.PRICE_JUMPS),
+    "ingest-health": (health.monitor_ingest, health.INGEST_HEALTH),
+}
+
+
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+# Any option that is not described here is a required path.
+_OPTIONS = {
+    "symbols": {"nargs": "+", "default": DEFAULT_SYMBOLS, "help": "accepted symbols"},
+    "symbol-table": {"help": "Parquet table whose symbol column replaces --symbols"},
+    "exchanges": {"nargs": "+", "default": DEFAULT_EXCHANGES, "help": "accepted exchanges"},
+    "source": {"required": True, "help": "folder of messages, or SERVERS/TOPIC for Kafka"},
+    "format": {"choices": ["parquet", "json-lines", "kafka"], "default": "parquet"},
+    "files-per-batch": {"type": int, "help": "work off a backlog in steps of this many files"},
+    "interval": {"help": "such as '5 seconds'; without it, stop once nothing is waiting"},
+    "dead-letters": {"help": "table for the messages that cannot be decoded"},
+    "first-date": {"required": True, "type": date.fromisoformat},
+    "last-date": {"required": True, "type": date.fromisoformat},
+    "loaded-before": {"type": _utc_time, "help": "leave later loads to the next run"},
+    "layer": {"required": True, "choices": list(_LAYERS)},
+    "watch": {"required": True, "choices": list(_WATCHERS)},
+    "name": {"required": True, "choices": sorted(named_queries()), "metavar": "QUERY"},
+    "output": {"help": "new Parquet folder for the result; without it, the first rows are shown"},
+}
+_WHITELIST = ("symbols", "symbol-table", "exchanges")
+_RUN = ("checkpoint", "interval", "files-per-batch")
+_STREAM = ("source", "format", *_RUN)
+
+
+class Call(argparse.Namespace):
+    """The options of one call, and the objects that they stand for."""
+
+    spark: SparkSession
+
+    def table(self, option: str, layout: Layout | None = None) -> Table:
+        return (layout or _LAYERS[option]).at(self.spark, getattr(self, option))
+
+    def whitelist(self) -> Whitelist:
+        listed = self.spark.read.parquet(self.symbol_table) if self.symbol_table else self.symbols
+        return Whitelist(listed, self.exchanges)
+
+    def run(self) -> StreamRun:
+        return StreamRun(self.checkpoint, self.interval)
+
+    def stream(self, *, needs_ids: bool = True) -> DataFrame:
+        if self.format == "kafka":
+            return messages.stream_kafka_topic(self.spark, *self.source.rsplit("/", 1))
+        if self.format == "parquet":
+            return messages.stream_message_files(self.spark, self.source, self.files_per_batch)
+        if needs_ids:
+            raise SystemExit("JSON lines have no message ids, so only stream-bronze can read them")
+        return messages.stream_json_lines(self.spark, self.source, self.files_per_batch)
+
+
+Command = Callable[[Call], int | None]
+_COMMANDS: dict[Command, Sequence[str]] = {}
+
+
+def _command(*options: str) -> Callable[[Command], Command]:
+    def register(function: Command) -> Command:
+        _COMMANDS[function] = options
+        return function
+
+    return register
+
+
+@_command("input", "silver", *_WHITELIST)
+def load_csv(call: Call) -> None:
+    """Append the valid lines of a folder of vendor files to silver."""
+    silver.load_vendor_files(call.input, call.table("silver"), call.whitelist())
+
+
+@_command("input", "silver", *_WHITELIST)
+def merge_csv(call: Call) -> None:
+    """Upsert new, corrected and re-sent vendor files into silver."""
+    lines = read_lines(call.spark, call.input)
+    silver.merge_vendor_lines(lines, call.table("silver"), call.whitelist())
+
+
+@_command("silver", "gold")
+def summarise(call: Call) -> None:
+    """Append the daily bars of silver to gold."""
+    gold.summarise(call.table("silver"), call.table("gold"))
+
+
+@_command("input", "silver", "gold", "checkpoint", *_WHITELIST)
+def daily_run(call: Call) -> int:
+    """Load the new vendor files, bring gold up to date and print the status as JSON."""
+    tables = call.table("silver"), call.table("gold")
+    try:
+        report = run_daily(call.input, *tables, call.checkpoint, call.whitelist())
+    except RunFailed as failure:
+        logging.exception("daily run failed")
+        report = failure.report
+    print(json.dumps(asdict(report)))
+    return int(report.status != "success")
+
+
+@_command("bronze", "silver", "quarantine", *_WHITELIST)
+def promote(call: Call) -> None:
+    """Insert into silver the valid streamed trades that it lacks."""
+    quarantine = call.table("quarantine", silver.TICK_QUARANTINE)
+    silver.promote_bronze(call.table("bronze"), call.table("silver"), quarantine, call.whitelist())
+
+
+@_command("silver")
+def deduplicate(call: Call) -> None:
+    """Remove rerun copies and restated prices from silver."""
+    table = call.table("silver")
+    silver.deduplicate(table, table)
+
+
+@_command("silver")
+def compact(call: Call) -> None:
+    """Rewrite silver as few sorted files per trading date and show the manifest."""
+    table = call.table("silver")
+    silver.compact(table, table).orderBy("date").show(truncate=False)
+
+
+@_command("silver", "gold")
+def upsert(call: Call) -> None:
+    """Merge the daily bars of silver into gold."""
+    gold.upsert_bars(call.table("silver"), call.table("gold"))
+
+
+@_command("silver", "gold", "first-date", "last-date")
+def backfill(call: Call) -> None:
+    """Rebuild a range of gold dates from silver."""
+    gold.backfill(call.table("silver"), call.table("gold"), call.first_date, call.last_date)
+
+
+@_command("silver", "gold", "loaded-before")
+def refresh(call: Call) -> None:
+    """Rebuild the gold dates that have gained ticks since the last refresh."""
+    gold.refresh(call.table("silver"), call.table("gold"), call.loaded_before)
+
+
+@_command("gold", "quarantine")
+def repair(call: Call) -> None:
+    """Keep one sound bar per date and symbol in gold and quarantine the rest."""
+    table = call.table("gold")
+    gold.repair(table, table, call.table("quarantine", gold.BAR_QUARANTINE))
+
+
+@_command("input", "bronze")
+def replay(call: Call) -> None:
+    """Append to bronze the ticks of retained messages that it lacks."""
+    retained = call.spark.read.schema(messages.MESSAGE_SCHEMA).parquet(call.input)
+    bronze.replay_messages(retained, call.table("bronze"))
+
+
+@_command("silver", "target")
+def publish(call: Call) -> None:
+    """Write the silver ticks to a folder as JSON lines."""
+    bronze.publish_ticks(call.table("silver"), call.target)
+
+
+@_command("layer", "input", "target")
+def import_parquet(call: Call) -> None:
+    """Append plain Parquet data to a table of one of the layers."""
+    layout = _LAYERS[call.layer]
+    call.table("target", layout).append(call.table("input", layout).read())
+
+
+@_command("target")
+def unused_folders(call: Call) -> None:
+    """Print the folders of a table that no longer hold any of its rows."""
+    print(*call.table("target", Layout("")).unused_folders(), sep="\n")
+
+
+@_command(*_LAYERS)
+def preview(call: Call) -> None:
+    """Show ten rows of each layer."""
+    views.preview(*(call.table(layer).read() for layer in _LAYERS)).show(30, truncate=False)
+
+
+@_command(*_STREAM, "bronze", "dead-letters")
+def stream_bronze(call: Call) -> None:
+    """Decode tick messages into bronze."""
+    dead_letters = call.table("dead_letters", ingest.DEAD_LETTERS) if call.dead_letters else None
+    stream = call.stream(needs_ids=False)
+    await_all([ingest.ingest_to_bronze(stream, call.table("bronze"), call.run(), dead_letters)])
+
+
+@_command(*_STREAM, "silver", "quarantine", *_WHITELIST)
+def stream_silver(call: Call) -> None:
+    """Validate tick messages into silver, each message once."""
+    ticks = call.table("silver", ingest.MESSAGE_SILVER)
+    rejects = call.table("quarantine", ingest.MESSAGE_QUARANTINE)
+    await_all([ingest.ingest_to_silver(call.stream(), ticks, rejects, call.whitelist(), call.run())])
+
+
+@_command(*_STREAM, *_LAYERS, *_WHITELIST)
+def stream_gold(call: Call) -> None:
+    """Carry tick messages through bronze and silver to gold."""
+    layouts = BRONZE, ingest.MESSAGE_SILVER, ingest.LIVE_GOLD
+    tables = map(call.table, _LAYERS, layouts)
+    await_all([ingest.ingest_to_gold(call.stream(), *tables, call.whitelist(), call.run())])
+
+
+@_command("input", "silver", *_RUN, *_WHITELIST)
+def stream_files(call: Call) -> None:
+    """Load vendor files into silver as they land in a folder."""
+    ticks = call.table("silver", ingest.FILE_SILVER)
+    ingest.ingest_vendor_files(
+        call.input, ticks, call.whitelist(), call.run(), call.files_per_batch
+    ).awaitTermination()
+
+
+@_command(*_STREAM, "target", "set-aside")
+def stream_minute_bars(call: Call) -> None:
+    """Keep one-minute bars of the live ticks and set untimely ticks aside."""
+    bars = call.table("target", windows.MINUTE_BARS)
+    set_aside = call.table("set_aside", windows.UNTIMELY_TICKS)
+    await_all(windows.track_minute_bars(call.stream(), bars, set_aside, call.run()))
+
+
+@_command(*_STREAM, "silver", "target")
+def stream_band_alerts(call: Call) -> None:
+    """Alert when a live price leaves a band around the last price in silver."""
+    alerts = call.table("target", prices.BAND_ALERTS)
+    await_all([prices.alert_on_price_bands(call.stream(), call.table("silver"), alerts, call.run())])
+
+
+@_command("watch", *_STREAM, "target")
+def stream(call: Call) -> None:
+    """Keep one of the other live tables."""
+    job, layout = _WATCHERS[call.watch]
+    await_all([job(call.stream(), call.table("target", layout), call.run())])
+
+
+@_command("name", "data", "output")
+def report(call: Call) -> None:
+    """Run a named query on a data folder."""
+    result = named_queries()[call.name](call.spark, call.data)
+    if call.output:
+        result.write.parquet(call.output)
+    else:
+        result.show(truncate=False)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(prog="tickloom")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
+    for command, options in _COMMANDS.items():
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        subparser = subparsers.add_parser(name, help=purpose, description=purpose)
+        subparser.set_defaults(command=command)
+        for option in options:
+            settings = _OPTIONS.get(option, {"required": True, "metavar": "PATH"})
+            subparser.add_argument(f"--{option}", **settings)
+    call = parser.parse_args(arguments, Call())
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
+    call.spark = SparkSession.getActiveSession() or build_session(overrides=STREAM_SETTINGS)
+    return call.command(call) or 0

@@ -21,7 +21,7 @@ from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import Columns, Groups, map_groups
 
 BLOCK_SYMBOLS = 2_048
-_STRIP_SYMBOLS = 256
+STRIP_SYMBOLS = 256
 
 
 class Pairs(NamedTuple):
@@ -91,8 +91,8 @@ def _pairs(tile: pa.Table) -> Iterator[Pairs]:
     block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
     left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
     is_one_block = block[0] == other[0]
-    for start in range(0, len(left), _STRIP_SYMBOLS):
-        strip = left[start : start + _STRIP_SYMBOLS]
+    for start in range(0, len(left), STRIP_SYMBOLS):
+        strip = left[start : start + STRIP_SYMBOLS]
         partners = right[start:] if is_one_block else right
         shared, correlation = _pearson(values, present, strip, partners)
         wanted = shared >= MIN_RETURNS

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from tickloom.functions.columns import named
 from tickloom.session import shuffle_partitions
 
-_SLICES_PER_TASK = 2
+SLICES_PER_TASK = 2
 _MAX_SLICES = 20_000
 
 # Maps an output column to an aggregate (sum, min or max) and the expression it is taken of.
@@ -27,7 +27,7 @@ Totals = Mapping[str, tuple[str, str]]
 
 def even_cuts(rows: DataFrame, position: str) -> list[float]:
     """Values of a numeric expression that cut the rows into slices of about equal size."""
-    count = min(_SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
     shares = [number / count for number in range(1, count)]
     positions = rows.selectExpr(f"double({position}) AS position")
     return sorted(set(positions.approxQuantile("position", shares, 0.25 / count)))

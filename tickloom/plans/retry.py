@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Sequence
+from time import sleep
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +21,6 @@ def with_retries(
             return attempt
         except Exception:
             log.warning("%s: attempt %d failed, next in %s s", name, attempt, wait, exc_info=True)
-            time.sleep(wait)
+            sleep(wait)
     action()
     return len(waits) + 1

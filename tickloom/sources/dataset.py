@@ -1,4 +1,4 @@
-"""A data folder: one Parquet file or folder per input table, named `<table>.parquet`."""
+"""A data folder holds each input as `<name>.parquet`: plain Parquet, or a table that jobs keep."""
 
 from __future__ import annotations
 
@@ -26,16 +26,16 @@ INPUTS = {
 }
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(INPUTS[name].schema).parquet(f"{data_dir}/{name}.parquet")
-
-
 def input_table(spark: SparkSession, data_dir: str, name: str) -> Table:
-    """Open an input as the read-only source table of a job."""
+    """Open an input as the source table of a job."""
     return INPUTS[name].at(spark, f"{data_dir}/{name}.parquet")
 
 
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input with its declared schema."""
+    return input_table(spark, data_dir, name).read()
+
+
 def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the broker's deliveries as a stream."""
     # A file stream takes a folder or a pattern; as a pattern, the name may also be a single file.

@@ -14,14 +14,18 @@ from tickloom.sources.layers import TICK_COLUMNS
 MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, payload binary"
 
 _TEXT = "string(payload)"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'corrupt')"
+)
 _SEAL = "string(xxhash64(payload))"
 _TICK_AS_TEXT = "struct<" + ", ".join(f"{key}: string" for key in [*TICK_COLUMNS, "seal"]) + ">"
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes all waiting files in one batch, or only that many."""
-    reader = spark.readStream
+    # By default Spark skips a file that is a week older than the newest, such as a delayed copy.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -62,20 +66,25 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _parse_sealed(element_type: str) -> str:
-    """Parse `[<payload>, {"seal": <its hash>}]`.
+def _parse_sealed(item_type: str, text: str = _TEXT) -> str:
+    """Parse `{"items": [<payload>, {"seal": <its hash>}]}`.
 
     `from_json` ignores whatever follows the first JSON value. In this wrapping, the seal comes
-    out as the second of two elements only if the payload is exactly one value.
+    out as the second of two items only if the payload is exactly one value.
     """
-    wrapped = f"""concat('[', {_TEXT}, ',{{"seal":', {_SEAL}, '}}]')"""
-    parsed = f"from_json({wrapped}, 'array<{element_type}>', {_STRICT})"
+    wrapped = f"""concat('{{"items":[', {text}, ',{{"seal":', {_SEAL}, '}}]}}')"""
+    parsed = f"from_json({wrapped}, 'items array<{item_type}>, corrupt string', {_STRICT})"
     return f"CASE WHEN is_valid_utf8({_TEXT}) THEN {parsed} END"
 
 
-def _is_sealed_object(parsed: str) -> str:
-    sealed = f"array_size({parsed}) = 2 AND string(get({parsed}, 1)['seal']) = {_SEAL}"
-    return f"({sealed} AND get({parsed}, 0) IS NOT NULL)"
+def _is_one_value(parsed: str, seal_of: str = "{}['seal']") -> str:
+    """The parser also recovers from some syntax errors, which shows only in `corrupt`."""
+    seal = seal_of.format(f"get({parsed}.items, 1)")
+    return f"{parsed}.corrupt IS NULL AND array_size({parsed}.items) = 2 AND {seal} = {_SEAL}"
+
+
+def _is_one_object(parsed: str) -> str:
+    return f"{_is_one_value(parsed)} AND get({parsed}.items, 0) IS NOT NULL"
 
 
 def _lacks(key: str) -> str:
@@ -97,7 +106,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         WHEN {is_decimal(written_volume)} THEN
             try_cast(try_cast(fields.volume AS decimal(38, 18)) AS bigint)
     END"""
-    is_json = f"""slice({_parse_sealed("string")}, 2, 2) <=> array('{{"seal":' || {_SEAL} || '}}')"""
+    is_any_value = _is_one_value("as_text", seal_of="get_json_object({}, '$.seal')")
+    is_json = f"exists(array({_parse_sealed('string')}), as_text -> {is_any_value})"
     form_fault = f"""CASE
         WHEN fields IS NOT NULL THEN
             {first_match(missing_symbol=_lacks("symbol"), missing_price=_lacks("price"))}
@@ -110,7 +120,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
     return (
         messages.selectExpr("*", f"{_parse_sealed(_TICK_AS_TEXT)} AS parsed")
-        .selectExpr("*", f"CASE WHEN {_is_sealed_object('parsed')} THEN parsed[0] END AS fields")
+        .selectExpr("*", f"IF({_is_one_object('parsed')}, parsed.items[0], NULL) AS fields")
         .select(
             "*",
             named_once(
@@ -137,10 +147,12 @@ def accepted_messages(messages: DataFrame) -> DataFrame:
 def message_fields(messages: DataFrame) -> DataFrame:
     """Keep the payloads that are JSON objects and list their top-level keys in `fields`.
 
-    Each entry has the key as `field` and its `json_type`. A repeated key counts with its last value.
+    Each entry has the key as `field` and the `json_type` of the key's last value.
     """
-    json_type = """CASE left(to_json(entry.value), 1)
-        WHEN '"' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
+    # With an s put at the start of every string, each value's first character tells its type.
+    marked = rf"""regexp_replace({_TEXT}, r'"((?:[^"\\]++|\\.)*+"?)', '"s$1')"""
+    json_type = """CASE coalesce(left(entry.value, 1), 'n')
+        WHEN 's' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null' ELSE 'number'
     END"""
     last_entries = """IF(
@@ -148,11 +160,12 @@ def message_fields(messages: DataFrame) -> DataFrame:
         entries,
         filter(entries, (entry, at) ->
             NOT array_contains(slice(entries.key, at + 2, size(entries)), entry.key)))"""
-    fields = f"transform({last_entries}, entry -> struct(entry.key AS field, {json_type} AS json_type))"
+    described = f"struct(substr(entry.key, 2) AS field, {json_type} AS json_type)"
+    fields = f"transform({last_entries}, entry -> {described})"
     return (
-        messages.select("*", named_once(parsed=_parse_sealed("map<string, variant>")))
-        .where(_is_sealed_object("parsed"))
-        .selectExpr("*", "map_entries(parsed[0]) AS entries")
+        messages.select("*", named_once(parsed=_parse_sealed("map<string, string>", marked)))
+        .where(_is_one_object("parsed"))
+        .selectExpr("*", "map_entries(parsed.items[0]) AS entries")
         .select(*messages.columns, named_once(fields=fields))
     )
 

@@ -189,6 +189,10 @@ class Table:
         if done and done["position"] == step.position:
             return self._written(done["write_id"])
 
+        offered = {f"{name} {kind}" for name, kind in rows.dtypes}
+        if lacking := set(self.layout.schema.split(", ")) - offered:
+            raise TableError(f"{self.path} needs the columns {', '.join(sorted(lacking))}")
+
         write_id = uuid.uuid4().hex
         rows = rows.selectExpr("*", f"{self.layout.partition_name} AS part")
         if cluster and self.layout.partition_by:
@@ -241,7 +245,6 @@ def _commit_name(number: int) -> str:
 
 
 def _read_folders(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    if folders:
-        return spark.read.schema(schema).parquet(*folders)
-    columns = (column.split() for column in schema.split(","))
-    return spark.range(0).selectExpr(*(f"{kind}(NULL) AS {name}" for name, kind in columns)).limit(0)
+    rows = spark.read.schema(schema).parquet(*folders)
+    # The limit tells the optimiser that there are no rows, so that it drops joins with them.
+    return rows if folders else rows.limit(0)
