@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.samples import write_awkward_data, write_empty_data
+from tickloom.operators import ordered
 from tickloom.session import build_session
 from tickloom.sources.folder import Folder
 
@@ -84,3 +85,10 @@ def setting(spark):
     yield change
     for key, value in originals.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(params=[3, 40, 150])
+def small_slices(request, monkeypatch):
+    """Cut keys into slices of about that many rows. At the smaller sizes, ties are hot as well."""
+    monkeypatch.setattr(ordered, "SLICES_PER_TASK", 1_000)
+    monkeypatch.setattr(ordered, "SAMPLE_ROWS_PER_SLICE", request.param)

@@ -35,7 +35,8 @@ def test_loading_summarising_and_cleaning_up_after_a_rerun(run, stored, capsys):
         run("load-csv --input @in --silver @silver")
     run("deduplicate --silver @silver")
     run("merge-csv --input @in --silver @silver")
-    run("compact --silver @silver")
+    run("compact --ticks @silver --dates 2026-06-01")
+    run("compact --ticks @silver --dates 2026-06-02")
     for _ in range(2):
         run("summarise --silver @silver --gold @gold")
     assert_same_rows(stored(GOLD, "gold"), BARS * 2)

@@ -8,7 +8,7 @@ import pytest
 from tests.support import assert_same_rows, defined, grouped
 from tickloom.analytics import queries
 from tickloom.analytics.range_bars import range_bars
-from tickloom.operators import ordered, series
+from tickloom.operators import series
 from tickloom.sources.dataset import load
 
 
@@ -88,10 +88,17 @@ def test_range_bars(spark, data_dir):
     assert_same_rows(queries.price_range_bars(spark, data_dir), expected)
 
 
+@pytest.mark.usefixtures("small_slices")
 @pytest.mark.parametrize("ratio", [1.0004, 1.005, 1.03])
-def test_range_bars_across_many_slices_and_chunks(spark, awkward_dir, monkeypatch, setting, ratio):
-    monkeypatch.setattr(ordered, "SLICES_PER_TASK", 25)
-    monkeypatch.setattr(series, "CHUNK_BYTES", 500)
+def test_range_bars_across_many_slices_and_batches(spark, awkward_dir, setting, ratio):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     bars = range_bars(load(spark, awkward_dir, "silver_ticks"), ratio)
     assert_same_rows(bars, list(looped_range_bars(awkward_dir, ratio)))
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "7", "200"])
+def test_series_are_whole_however_rows_are_batched(spark, awkward_dir, monkeypatch, setting, batch_rows):
+    expected = queries.ema_macd(spark, awkward_dir).toArrow()
+    monkeypatch.setattr(series, "CHUNK_BYTES", 500)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    assert_same_rows(queries.ema_macd(spark, awkward_dir), expected)

@@ -25,22 +25,24 @@ def largest_share(rows, *keys):
     return max(counts) / sum(counts)
 
 
-@pytest.mark.parametrize("slices_per_task", [5, 60])
+@pytest.mark.usefixtures("small_slices")
 @pytest.mark.parametrize(
     "name",
     [
         "cross_exchange_spread",
         "daily_vwap_twap",
+        "deduplicate_silver",
         "frozen_price_runs",
+        "merge_csv_into_silver",
         "price_spikes",
+        "repair_gold_history",
         "stream_price_jumps",
         "trailing_tick_vwap",
         "volume_at_price",
         "volume_bars",
     ],
 )
-def test_results_do_not_depend_on_the_slices(spark, awkward_dir, monkeypatch, name, slices_per_task):
-    monkeypatch.setattr(ordered, "SLICES_PER_TASK", slices_per_task)
+def test_results_do_not_depend_on_the_slices(spark, awkward_dir, name):
     assert_same_rows(QUERIES[name](spark, awkward_dir), defined(awkward_dir, name))
 
 
@@ -75,10 +77,22 @@ def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark):
     assert largest_share(joined, "task") < 0.25
 
 
-def test_slices_split_a_burst_of_one_symbol(spark):
-    time = "timestamp_micros(1742790000000000 + IF(id % 3 = 0, id, id * 1000000))"
-    ticks = spark.range(30_000).selectExpr("'BUSY' AS symbol", f"{time} AS timestamp")
-    assert largest_share(ordered.with_slice(ticks), "symbol", "slice") < 0.1
+@pytest.mark.parametrize("hot_position", ["id", "0"], ids=["burst", "copies"])
+def test_a_key_with_a_third_of_the_rows_is_split(spark, hot_position):
+    rows = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS key", f"IF(id % 3 = 0, {hot_position}, id) AS position"
+    )
+    sliced = ordered.in_order(rows, ["key"], ["position"]).rows
+    assert largest_share(sliced, "key", "slice") < 0.1
+    assert sliced.where("key IS NOT NULL AND slice > 0").isEmpty()
+
+
+@pytest.mark.parametrize("name", ["daily_vwap_twap", "price_spikes", "trailing_tick_vwap"])
+def test_without_a_hot_key_ticks_are_shuffled_once(spark, market_dir, capsys, name):
+    QUERIES[name](spark, market_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("FileScan") == 1
+    assert "data_source" not in plan
 
 
 def test_long_chains_become_one_component_each(spark):

@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter
+from datetime import timedelta
 from itertools import count, pairwise
 from random import Random
 
@@ -16,7 +17,8 @@ from tickloom.sources.layers import BRONZE, GOLD, TICK_COLUMNS
 from tickloom.sources.messages import stream_json_lines, stream_message_files
 from tickloom.sources.scratch import scratch_table
 from tickloom.streaming import health, ingest, prices, windows
-from tickloom.streaming.run import StreamRun, await_all
+from tickloom.streaming.run import StreamRun
+from tickloom.streaming.sinks import PENDING
 
 
 @pytest.fixture
@@ -37,11 +39,8 @@ def feed(spark, awkward_dir, tmp_path, outage):
 
     def deliver(start, victim, *, in_order):
         def run():
-            started = start(
-                stream_message_files(spark, str(inbox), files_per_batch=1),
-                StreamRun(str(tmp_path / "checkpoint")),
-            )
-            await_all(started if isinstance(started, list) else [started])
+            stream = stream_message_files(spark, str(inbox), files_per_batch=1)
+            start(stream, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
 
         messages = pq.read_table(f"{awkward_dir}/tick_messages.parquet")
         if in_order:
@@ -103,7 +102,9 @@ def test_three_layers(spark, awkward_dir, feed, expected, victim):
 def test_minute_bars_and_ticks_set_aside(spark, feed, expected):
     bars, aside = scratch_table(spark, windows.MINUTE_BARS), scratch_table(spark, windows.UNTIMELY_TICKS)
     feed(lambda rows, run: windows.track_minute_bars(rows, bars, aside, run), bars, in_order=True)
-    assert_same_rows(bars.read(), expected("stream_minute_bars"))
+    assert_same_rows(bars.read().drop("is_final"), expected("stream_minute_bars"))
+    starts = [row["bar_start"] for row in records(bars.read([PENDING]))]
+    assert max(starts) - min(starts) <= timedelta(minutes=21)
     delays = tuples(expected("live_ticks").select(["message_id", "delay_seconds"]))
     untimely = [(name, "late" if delay > 0 else "early") for name, delay in delays if abs(delay) > 600]
     assert_same_rows(aside.read().select("message_id", "reason"), untimely)
@@ -131,7 +132,7 @@ def test_single_table_streams(spark, feed, expected, name):
     job, layout, in_order = WATCHERS[name]
     target = scratch_table(spark, layout)
     feed(lambda rows, run: job(rows, target, run), target, in_order=in_order)
-    assert_same_rows(target.read(), expected(name))
+    assert_same_rows(target.read().drop("is_final"), expected(name))
 
 
 def test_vendor_files_are_loaded_once_as_they_land(spark, market_dir, tmp_path, outage):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, frame
-from tickloom.sources.table import Layout, Step, TableError
+from tickloom.sources.table import Layout, Step, Table, TableError
 
 LAYOUT = Layout("date date, value bigint", partition_by="date")
 MONDAY, TUESDAY = date(2025, 3, 24), date(2025, 3, 25)
@@ -25,7 +25,7 @@ def table(spark, tmp_path, rows_of):
 
 
 def reopened(table):
-    return LAYOUT.at(table.spark, table.path)
+    return Table.open(table.spark, table.path)
 
 
 def test_a_new_table_is_empty_and_has_its_schema(spark, tmp_path):
@@ -45,13 +45,18 @@ def test_a_partition_is_read_without_the_others(table):
     assert all(str(MONDAY) in file for file in monday.inputFiles())
 
 
-def test_replace_touches_only_the_written_and_the_named_partitions(table, rows_of):
+def test_replace_touches_only_the_written_partitions(table, rows_of):
     untouched = table.read([str(TUESDAY)]).inputFiles()
-    table.replace(rows_of((MONDAY, 9)), clear=["none"])
-    assert_same_rows(reopened(table).read(), [(MONDAY, 9), (TUESDAY, 2)])
+    table.replace(rows_of((MONDAY, 9)))
+    assert_same_rows(reopened(table).read(), [(MONDAY, 9), *ROWS[1:]])
     assert table.read([str(TUESDAY)]).inputFiles() == untouched
 
 
+def test_an_append_can_take_the_place_of_a_partition(table, rows_of):
+    table.append(rows_of((MONDAY, 9)), instead_of=["none"])
+    assert_same_rows(reopened(table).read(), [(MONDAY, 9), *ROWS[:2]])
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_overwritten(table, rows_of):
     before = table.read()
     table.overwrite(rows_of((MONDAY, 9)))

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import first_match, named, named_once
+from tickloom.functions.columns import compute_once, first_match, named
 from tickloom.functions.prices import is_positive
-from tickloom.operators.bars import HISTORY, clean_bars, last_bars, plausible_returns, with_returns
+from tickloom.operators.bars import (
+    BARS_SO_FAR,
+    HISTORY,
+    clean_bars,
+    last_bars,
+    plausible_returns,
+    with_returns,
+)
 
 TRADING_DAYS_PER_YEAR = 252
 
 _BAR_NUMBER = f"row_number() OVER {HISTORY}"
-_SO_FAR = "(PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING)"
 
 
 def returns_and_volatility(gold: DataFrame) -> DataFrame:
@@ -65,7 +71,7 @@ def unusual_volume(gold: DataFrame, lookback: int = 20, factor: float = 3) -> Da
         clean_bars(gold)
         .selectExpr("date", "symbol", "total_volume", f"{earlier} AS earlier")
         .where(f"size(earlier) = {lookback}")
-        .select("*", named_once(sorted="sort_array(earlier)"))
+        .transform(compute_once, sorted="sort_array(earlier)")
         .selectExpr("date", "symbol", "total_volume", f"{median} AS median_volume")
         .where(f"median_volume > 0 AND total_volume > {factor}D * median_volume")
         .selectExpr("*", "total_volume / median_volume AS volume_ratio")
@@ -105,7 +111,7 @@ def drawdowns(gold: DataFrame) -> DataFrame:
     has_recovered = "date > worst.date AND close_price >= worst.peak.close_price"
     return (
         clean_bars(gold)
-        .selectExpr("*", f"max(struct(close_price, date)) OVER {_SO_FAR} AS peak")
+        .selectExpr("*", f"max(struct(close_price, date)) OVER {BARS_SO_FAR} AS peak")
         .selectExpr("*", f"max({fall}) OVER (PARTITION BY symbol) AS worst")
         .groupBy("symbol")
         .agg(
@@ -128,7 +134,7 @@ def value_at_risk(gold: DataFrame, lookback: int = 100, tail: int = 5) -> DataFr
         plausible_returns(gold)
         .selectExpr("*", f"{earlier} AS earlier")
         .where(f"size(earlier) = {lookback}")
-        .select("*", named_once(sorted="sort_array(earlier)"))
+        .transform(compute_once, sorted="sort_array(earlier)")
         .selectExpr(
             "date",
             "symbol",

@@ -11,59 +11,50 @@ from tickloom.functions.columns import named
 from tickloom.functions.prices import LAST_PRICE, spread_bps
 from tickloom.functions.times import MICROS, MINUTE, micros_between, period_number
 from tickloom.operators.calendar import in_session, sessions_spanning
-from tickloom.operators.ordered import (
-    across_slices,
-    combine,
-    even_cuts,
-    running,
-    with_slice,
-    within_slice,
-)
+from tickloom.operators.ordered import combine, distinct_in_order, in_order
 from tickloom.operators.validation import usable_ticks
 
 
 def average_prices(silver: DataFrame) -> DataFrame:
     """Turnover and the volume-weighted and time-weighted average price per date and symbol.
 
-    Each price is weighted by the time until the next tick, so only an instant's last price, its
-    highest, has weight. A slice's final price is weighted once the next slice's start is known.
+    Each price is weighted by the time until the next tick. For the last tick of a slice, that is
+    known only once the slices have been summarised.
     """
-    keys = ["symbol", "date"]
-    totals = {
-        "turnover": "sum(turnover)",
-        "total_volume": "sum(total_volume)",
-        "low": "min(low)",
-        "high": "max(high)",
-        "start_time": "min(start_time)",
-        "end_time": "max(end_time)",
-        "held": "sum(held)",
-    }
-
-    def hold_until_next(spans: DataFrame, window: str) -> DataFrame:
-        wait = micros_between("end_time", "next_time")
-        return spans.selectExpr("*", f"lead(start_time) OVER {window} AS next_time").withColumn(
-            "held", F.expr(f"held + coalesce(last_price * {wait}, 0)")
-        )
-
-    instants = (
-        with_slice(usable_ticks(silver))
-        .groupBy(*keys, "slice", *named(start_time="timestamp"))
+    keys, order = ["symbol", "date"], ["timestamp", "price"]
+    ticks = in_order(usable_ticks(silver).selectExpr(*keys, *order, "volume"), keys, order)
+    slices = (
+        ticks.rows.selectExpr("*", f"lead(timestamp) OVER {ticks.within_slice()} AS next_time")
+        .groupBy(*keys, "slice")
         .agg(
             *named(
                 turnover="sum(price * volume)",
                 total_volume="sum(volume)",
                 low="min(price)",
                 high="max(price)",
+                start_time="min(timestamp)",
+                end_time="max(timestamp)",
+                held=f"coalesce(sum(price * {micros_between('timestamp', 'next_time')}), 0)",
+                last_price="max(IF(next_time IS NULL, price, NULL))",
             )
         )
-        .select("*", *named(end_time="start_time", last_price="high", held="0D"))
     )
-    slices = (
-        hold_until_next(instants, within_slice(keys, ["start_time"]))
-        .groupBy(*keys, "slice")
-        .agg(*named(**totals, last_price="max(IF(next_time IS NULL, last_price, NULL))"))
+    held_over_cut = f"coalesce(last_price * {micros_between('end_time', 'next_time')}, 0)"
+    days = (
+        slices.selectExpr("*", f"lead(start_time) OVER {ticks.across_slices()} AS next_time")
+        .groupBy(*keys)
+        .agg(
+            *named(
+                turnover="sum(turnover)",
+                total_volume="sum(total_volume)",
+                low="min(low)",
+                high="max(high)",
+                start_time="min(start_time)",
+                end_time="max(end_time)",
+                held=f"sum(held + {held_over_cut})",
+            )
+        )
     )
-    days = hold_until_next(slices, across_slices(keys)).groupBy(*keys).agg(*named(**totals))
 
     def average(total: str, weight: str, weightless: str) -> str:
         """Rounding must not carry an average outside the day's range."""
@@ -146,20 +137,16 @@ def trailing_window(silver: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
         expiring[f"expiring_{name}"] = (aggregate, f"IF(expires, {name}, NULL)")
         whole[name] = combine(aggregate, f"expiring_{name}", f"entered_{name}")
 
-    ticks = usable_ticks(silver)
-    entry_and_expiry = (
-        f"stack(2, unix_micros(timestamp), false, unix_micros(timestamp) + {width}, true)"
-        " AS (at, expires)"
-    )
+    entry_and_expiry = f"stack(2, traded_at, false, traded_at + {width}, true) AS (at, expires)"
     events = (
-        ticks.groupBy("symbol", "timestamp")
-        .agg(*named(**per_instant))
-        .selectExpr("symbol", entry_and_expiry, *measures)
+        usable_ticks(silver)
+        .selectExpr("*", "unix_micros(timestamp) AS traded_at")
+        .selectExpr("symbol", "price", "volume", entry_and_expiry)
         .selectExpr("*", f"at - pmod(at, {width}) AS block")
     )
-    sliced = with_slice(events, "at", even_cuts(ticks.selectExpr(entry_and_expiry), "at"))
     return (
-        running(sliced, ["symbol", "block"], ["at", "expires"], forward=entered, backward=expiring)
+        distinct_in_order(events, ["symbol", "block"], ["at", "expires"], **per_instant)
+        .with_totals(so_far=entered, from_here=expiring)
         .where("NOT expires")
         .select("symbol", *named(timestamp="timestamp_micros(at)", **whole))
         .selectExpr("* EXCEPT (turnover)", "try_divide(turnover, total_volume) AS vwap")
@@ -191,29 +178,21 @@ def realized_volatility(silver: DataFrame, step_seconds: int = 5 * MINUTE) -> Da
 def exchange_spread(silver: DataFrame, max_age_seconds: int = 5 * MINUTE) -> DataFrame:
     """Every BSE tick with the NSE price that prevailed at that moment, unless it was too old.
 
-    The as-of match is made once per instant and joined back to the ticks, so many ticks in one
-    second do not weigh on the ordered pass.
+    This as-of join is a running maximum over both exchanges' ticks, NSE first within an instant.
     """
-    ticks = usable_ticks(silver).where("exchange IN ('NSE', 'BSE')")
-    instants = (
-        with_slice(ticks)
-        .groupBy("symbol", "slice", "timestamp")
-        .agg(
-            *named(
-                nse_price="max(IF(exchange = 'NSE', price, NULL))", on_bse="max(exchange = 'BSE')"
-            )
-        )
-    )
-    nse_tick = "IF(nse_price IS NULL, NULL, struct(timestamp AS nse_time, nse_price))"
-    is_fresh = f"{micros_between('nse.nse_time', 'timestamp')} <= {max_age_seconds * MICROS}"
-    matches = (
-        running(instants, ["symbol"], ["timestamp"], {"nse": ("max", nse_tick)})
-        .where(f"on_bse AND {is_fresh}")
-        .selectExpr("symbol", "timestamp", "nse.*")
+    ticks = (
+        usable_ticks(silver)
+        .where("exchange IN ('NSE', 'BSE')")
+        .selectExpr("timestamp", "symbol", "price", "volume", "exchange = 'BSE' AS on_bse")
     )
+    last_on_nse = {"nse": ("max", "IF(on_bse, NULL, struct(timestamp, price))")}
+    is_fresh = f"{micros_between('nse.timestamp', 'timestamp')} <= {max_age_seconds * MICROS}"
+    match = f"IF({is_fresh}, nse, NULL)"
     return (
-        ticks.where("exchange = 'BSE'")
-        .join(matches, ["timestamp", "symbol"], "left")
+        in_order(ticks, ["symbol"], ["timestamp", "on_bse"])
+        .with_totals(so_far=last_on_nse)
+        .where("on_bse")
+        .select("*", *named(nse_time=f"{match}.timestamp", nse_price=f"{match}.price"))
         .selectExpr(
             "timestamp",
             "symbol",
@@ -251,15 +230,10 @@ def volume_curve(
 
 def volume_at_price(silver: DataFrame, percents: Sequence[int] = (15, 50, 85)) -> DataFrame:
     """Each date and symbol's busiest price, and the prices up to which given shares had traded."""
-    keys = ["symbol", "date"]
-    levels = (
-        with_slice(usable_ticks(silver).where("volume > 0"), "price")
-        .groupBy(*keys, "slice", "price")
-        .agg(*named(volume="sum(volume)"))
-    )
-    cumulated = running(
-        levels, keys, ["price"], {"up_to": ("sum", "volume")}, {"from_here": ("sum", "volume")}
-    ).selectExpr("*", "up_to - volume + from_here AS total")
+    ticks = usable_ticks(silver).where("volume > 0")
+    levels = distinct_in_order(ticks, ["symbol", "date"], ["price"], volume="sum(volume)")
+    traded = ("sum", "volume")
+    cumulated = levels.with_totals(so_far={"up_to": traded}, overall={"total": traded})
 
     def price_reaching(percent: int) -> str:
         """The needed volume is rounded up in whole numbers that cannot overflow."""

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import first_match, named
-from tickloom.operators.bars import HISTORY, clean_bars, last_bars, plausible_returns, with_returns
+from tickloom.operators.bars import (
+    BARS_SO_FAR,
+    HISTORY,
+    clean_bars,
+    plausible_returns,
+    with_returns,
+)
 
 
 def movers(gold: DataFrame, places: int = 10) -> DataFrame:
@@ -69,21 +75,31 @@ def sector_indices(gold: DataFrame, listed: DataFrame, base_level: float = 1000)
 
 
 def rolling_betas(gold: DataFrame, lookback: int = 60) -> DataFrame:
-    """The regression of each symbol's last `lookback` returns on the mean return of all symbols."""
+    """The regression of each symbol's last `lookback` returns on the mean return of all symbols.
+
+    Spark would recompute a sliding frame for every row; differences of running sums do not.
+    """
     returns = plausible_returns(gold)
     # The market has one row per date, so the calendar bounds the broadcast.
     market = returns.groupBy("date").agg(*named(market_return="avg(daily_return)"))
-    recent = f"OVER {last_bars(lookback)}"
+    terms = {
+        "n": "1",
+        "x": "market_return",
+        "y": "daily_return",
+        "xx": "market_return * market_return",
+        "xy": "market_return * daily_return",
+        "moves": "int(market_moved)",
+    }
+    running = {name: f"sum({term}) OVER {BARS_SO_FAR}" for name, term in terms.items()}
+    recent = {name: f"{name} - lag({name}, {lookback}, 0) OVER {HISTORY}" for name in terms}
+    # The move into the window's first row does not make the market returns inside it differ.
+    recent["moves"] = f"moves - lag(moves, {lookback - 1}) OVER {HISTORY}"
+    beta = "IF(moves > 0, try_divide(xy - x * y / n, xx - x * x / n), NULL)"
     return (
         returns.join(F.broadcast(market), "date")
-        .selectExpr(
-            "date",
-            "symbol",
-            "market_return",
-            f"regr_slope(daily_return, market_return) {recent} AS beta",
-            f"regr_intercept(daily_return, market_return) {recent} AS alpha",
-            f"row_number() OVER {HISTORY} AS returns_so_far",
-        )
-        .where(f"returns_so_far >= {lookback}")
-        .drop("returns_so_far")
+        .selectExpr("*", f"NOT market_return <=> lag(market_return) OVER {HISTORY} AS market_moved")
+        .select("date", "symbol", "market_return", *named(**running))
+        .select("date", "symbol", "market_return", *named(**recent))
+        .where(f"n = {lookback}")
+        .select("date", "symbol", "market_return", *named(beta=beta, alpha=f"(y - {beta} * x) / n"))
     )

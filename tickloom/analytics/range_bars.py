@@ -1,84 +1,78 @@
 """Bars that end once the price has covered a given range.
 
-Where a bar starts depends on all bars before it, yet a busy symbol's day is too long for one
-task. So the day is cut into slices and handled in three steps:
+Where a bar starts depends on all bars before it, so a day's ticks are read in order. A day that
+is too busy for one task is cut into slices, which first have to learn what bar enters them:
 
-1. A bar that is open when a slice begins can only end on one of the slice's early new highs or
-   lows. For each of these few exits, every slice works out how it would go on, in parallel.
-2. Walking through a day's exits, not its ticks, gives the bar that really enters each slice.
-3. Every slice cuts its ticks, again in parallel, and bars that cross slices are merged.
+1. A bar that is open when a stretch of ticks begins can only end on one of the stretch's early
+   new highs or lows. For each of these few exits, every stretch works out how it would go on.
+2. Walking through the day's exits, not its ticks, gives the bar that really enters each slice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count, repeat
 from math import inf
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
 from tickloom.functions.prices import MERGED_BAR
-from tickloom.operators.ordered import with_slice
-from tickloom.operators.series import Columns, Groups, map_groups
+from tickloom.operators.ordered import in_order
+from tickloom.operators.series import Columns, Groups, scan_groups
 from tickloom.operators.validation import usable_ticks
 from tickloom.sources.layers import BAR_SCHEMA
 
 _DAY = ["symbol", "date"]
 _SLICE = [*_DAY, "slice"]
-_ORDER = ["timestamp", "price", "is_repeat"]
-_PROGRESS = ["bars_ended", "open_low", "open_high"]
+_ORDER = ["timestamp", "price", "volume"]
+
+# The number of bars ended so far, and the low and high of the bar that is still open.
+Progress = tuple[int, float, float]
+_NO_PROGRESS = {"bars_ended": 0, "open_low": inf, "open_high": 0.0}
 
 _SLICE_SCHEMA = "symbol string, date date, slice int"
 _PROGRESS_SCHEMA = f"{_SLICE_SCHEMA}, bars_ended bigint, open_low double, open_high double"
-_EXIT_SCHEMA = f"{_PROGRESS_SCHEMA}, step bigint, low double, high double"
+_EXIT_SCHEMA = f"{_PROGRESS_SCHEMA}, stretch bigint, step bigint, low double, high double"
 _FRAGMENT_SCHEMA = (
     f"{_SLICE_SCHEMA}, bar_no bigint, start_time timestamp, end_time timestamp, "
     f"tick_count bigint, {BAR_SCHEMA}"
 )
 
-# The number of bars ended so far, and the low and high of the bar that is still open.
-Progress = tuple[int, float, float]
-
 
 def range_bars(silver: DataFrame, ratio: float = 1.005) -> DataFrame:
     """Cut each date and symbol's ticks into bars that end once high is `ratio` times low."""
-    # Of the ticks at one instant and price only the first can end a bar, so the rest are one row.
-    first_and_rest = (
-        "stack(2, false, 1L, first_volume, true, all_ticks - 1, all_volume - first_volume)"
-        " AS (is_repeat, ticks, volume)"
-    )
-    prints = (
-        with_slice(usable_ticks(silver))
-        .groupBy(*_SLICE, "timestamp", "price")
-        .agg(*named(all_ticks="count(*)", first_volume="min(volume)", all_volume="sum(volume)"))
-        .selectExpr(*_SLICE, "timestamp", "price", first_and_rest)
-        .where("ticks > 0")
-    )
-    exits = map_groups(prints, _SLICE, _ORDER, partial(_list_exits, ratio), _EXIT_SCHEMA)
-    entering = map_groups(
-        exits, _DAY, ["slice", "step"], partial(_follow_exits, ratio), _PROGRESS_SCHEMA
-    )
-    fragments = map_groups(
-        prints.join(entering, _SLICE), _SLICE, _ORDER, partial(_cut_slices, ratio), _FRAGMENT_SCHEMA
-    )
+    days = in_order(usable_ticks(silver).selectExpr(*_DAY, *_ORDER), _DAY, _ORDER)
+    ticks = days.rows
+    if days.has_cuts:
+        busy = ticks.where("slice > 0")
+        exits = scan_groups(busy, _SLICE, _ORDER, partial(_list_exits, ratio), _EXIT_SCHEMA)
+        walk = partial(_follow_exits, ratio)
+        entering = scan_groups(exits, _DAY, ["slice", "stretch", "step"], walk, _PROGRESS_SCHEMA)
+        # There is one row per slice of a busy day, and the number of slices is capped.
+        ticks = ticks.join(F.broadcast(entering), _SLICE, "left")
+    fragments = scan_groups(ticks, _SLICE, _ORDER, partial(_cut_bars, ratio), _FRAGMENT_SCHEMA)
+
     complete = f"high_price >= {ratio}D * low_price AS complete"
     bars = fragments.groupBy(*_DAY, "bar_no").agg(*named(**MERGED_BAR))
     return bars.selectExpr("date", "symbol", "bar_no", *MERGED_BAR, complete)
 
 
 def _extend(
-    ratio: float, prices: list[float], start: int, stop: int, low: float = inf, high: float = 0.0
-) -> tuple[int | None, float, float]:
-    """Add prices to a bar: where the next bar starts (None if this stays open), and its range."""
+    ratio: float, prices: list[float], start: int, stop: int, progress: Progress
+) -> tuple[int, Progress]:
+    """Add prices to the open bar until it ends or `stop` comes: the next row, and the progress."""
+    ended, low, high = progress
     for row in range(start, stop):
         price = prices[row]
         if not low <= price <= high:
             low, high = min(low, price), max(high, price)
             if high >= ratio * low:
-                return row + 1, low, high
-    return None, low, high
+                return row + 1, (ended + 1, inf, 0.0)
+    return stop, (ended, low, high)
 
 
 def _outcome(
@@ -90,9 +84,9 @@ def _outcome(
     """
     path = []
     while start not in known:
-        following, low, high = _extend(ratio, prices, start, stop)
-        if following is None:
-            known[start] = (0, low, high)
+        following, progress = _extend(ratio, prices, start, stop, (0, inf, 0.0))
+        if following == stop:
+            known[start] = progress
         else:
             path.append(start)
             start = following
@@ -107,65 +101,77 @@ def _slice_keys(groups: Groups, rows: np.ndarray) -> Columns:
     return {key: groups.array(key).take(rows) for key in _SLICE}
 
 
-def _list_exits(ratio: float, slices: Groups) -> Iterator[Columns]:
-    prices = slices.values("price").tolist()
-    exits = []
-    for start, stop in slices.spans():
-        low, high, known = inf, 0.0, {}
-        for row in range(start, stop):
-            if not low <= prices[row] <= high:
-                low, high = min(low, prices[row]), max(high, prices[row])
-                exits.append((row, low, high, *_outcome(ratio, prices, row + 1, stop, known)))
-                if high >= ratio * low:
-                    break
-    columns = dict(zip(["step", "low", "high", *_PROGRESS], map(np.array, zip(*exits))))
-    yield {**_slice_keys(slices, columns["step"]), **columns}
-
-
-def _follow_exits(ratio: float, days: Groups) -> Iterator[Columns]:
-    numbers, lows, highs = (days.values(name).tolist() for name in ("slice", "low", "high"))
-    outcomes = list(zip(*(days.values(name).tolist() for name in _PROGRESS)))
-    entering = []
-    for start, stop in days.spans():
-        ended, low, high, has_left = 0, inf, 0.0, False
-        for row in range(start, stop):
-            if row == start or numbers[row] != numbers[row - 1]:
-                entering.append((row, ended, low, high))
-                has_left = False
-            if has_left:
-                continue
-            low, high = min(low, lows[row]), max(high, highs[row])
-            if high >= ratio * low:
-                ended_later, low, high = outcomes[row]
-                ended, has_left = ended + 1 + ended_later, True
-    rows, *progress = map(np.array, zip(*entering))
-    yield {**_slice_keys(days, rows), **dict(zip(_PROGRESS, progress))}
-
-
-def _cut_slices(ratio: float, slices: Groups) -> Iterator[Columns]:
-    price = slices.values("price")
-    prices = price.tolist()
-    entering = zip(*(slices.values(name)[slices.starts].tolist() for name in _PROGRESS))
-    firsts, numbers = [], []
-    for (start, stop), (ended, low, high) in zip(slices.spans(), entering):
-        while start is not None and start < stop:
-            ended += 1
-            firsts.append(start)
-            numbers.append(ended)
-            start = _extend(ratio, prices, start, stop, low, high)[0]
-            low, high = inf, 0.0
-
-    firsts = np.array(firsts)
-    lasts = np.append(firsts[1:], len(prices)) - 1
-    yield {
-        **_slice_keys(slices, firsts),
-        "bar_no": numbers,
-        "start_time": slices.array("timestamp").take(firsts),
-        "end_time": slices.array("timestamp").take(lasts),
-        "tick_count": np.add.reduceat(slices.values("ticks"), firsts),
-        "open_price": price[firsts],
-        "high_price": np.maximum.reduceat(price, firsts),
-        "low_price": np.minimum.reduceat(price, firsts),
-        "close_price": price[lasts],
-        "total_volume": np.add.reduceat(slices.values("volume"), firsts),
-    }
+def _list_exits(ratio: float, batches: Iterator[Groups]) -> Iterator[Columns]:
+    stretch_numbers = count()
+    for stretches in batches:
+        prices, exits = stretches.values("price").tolist(), []
+        for (start, stop), stretch in zip(stretches.spans(), stretch_numbers):
+            low, high, known = inf, 0.0, {}
+            for row in range(start, stop):
+                if not low <= prices[row] <= high:
+                    low, high = min(low, prices[row]), max(high, prices[row])
+                    outcome = _outcome(ratio, prices, row + 1, stop, known)
+                    exits.append((stretch, row, low, high, *outcome))
+                    if high >= ratio * low:
+                        break
+        names = ["stretch", "step", "low", "high", *_NO_PROGRESS]
+        columns = dict(zip(names, map(np.array, zip(*exits))))
+        yield {**_slice_keys(stretches, columns["step"]), **columns}
+
+
+def _follow_exits(ratio: float, batches: Iterator[Groups]) -> Iterator[Columns]:
+    day = number = stretch = None
+    for days in batches:
+        entering = []
+        for way_out in days.table.to_pylist():
+            if (way_out["symbol"], way_out["date"]) != day:
+                day, number = (way_out["symbol"], way_out["date"]), None
+                ended, low, high = _NO_PROGRESS.values()
+            if way_out["slice"] != number:
+                number, stretch = way_out["slice"], None
+                entering.append((*day, number, ended, low, high))
+            if way_out["stretch"] != stretch:
+                stretch, has_left = way_out["stretch"], False
+            if not has_left:
+                low, high = min(low, way_out["low"]), max(high, way_out["high"])
+                if has_left := high >= ratio * low:
+                    ended += 1 + way_out["bars_ended"]
+                    low, high = way_out["open_low"], way_out["open_high"]
+        if entering:
+            yield dict(zip([*_SLICE, *_NO_PROGRESS], map(list, zip(*entering))))
+
+
+def _entering(slices: Groups) -> Iterator[Progress]:
+    if "bars_ended" not in slices.table.column_names:
+        return repeat(tuple(_NO_PROGRESS.values()))
+    firsts = slices.table.take(slices.starts)
+    return zip(*(firsts[name].fill_null(none).to_pylist() for name, none in _NO_PROGRESS.items()))
+
+
+def _cut_bars(ratio: float, batches: Iterator[Groups]) -> Iterator[Columns]:
+    """Emit each bar in fragments, one for every slice and batch that it reaches into."""
+    for slices in batches:
+        price = slices.values("price")
+        prices, firsts, numbers = price.tolist(), [], []
+        for (start, stop), on_entry in zip(slices.spans(), _entering(slices)):
+            if start > 0 or not slices.is_continued:
+                progress = on_entry
+            while start < stop:
+                firsts.append(start)
+                numbers.append(progress[0] + 1)
+                start, progress = _extend(ratio, prices, start, stop, progress)
+
+        firsts = np.array(firsts)
+        lasts = np.append(firsts[1:], len(prices)) - 1
+        yield {
+            **_slice_keys(slices, firsts),
+            "bar_no": numbers,
+            "start_time": slices.array("timestamp").take(firsts),
+            "end_time": slices.array("timestamp").take(lasts),
+            "tick_count": lasts - firsts + 1,
+            "open_price": price[firsts],
+            "high_price": np.maximum.reduceat(price, firsts),
+            "low_price": np.minimum.reduceat(price, firsts),
+            "close_price": price[lasts],
+            "total_volume": np.add.reduceat(slices.values("volume"), firsts),
+        }

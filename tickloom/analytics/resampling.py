@@ -3,33 +3,48 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from math import gcd
+from math import gcd, lcm
 
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import named
-from tickloom.functions.prices import BAR, MERGED_BAR, TIMED_BAR
-from tickloom.functions.times import MINUTE, period_number, period_start
+from tickloom.functions.prices import BAR, TIMED_BAR
+from tickloom.functions.times import MINUTE, period_start
 from tickloom.operators.bars import clean_bars
-from tickloom.operators.ordered import running, with_slice
+from tickloom.operators.ordered import in_order
 from tickloom.operators.validation import usable_ticks
 
-_PIECES_PER_ARRAY = 10_000
+
+def _joined_bar(position: str) -> dict[str, str]:
+    """The aggregates that join consecutive bars, each of which has a position of its own."""
+    return {
+        "open_price": f"min_by(open_price, {position})",
+        "high_price": "max(high_price)",
+        "low_price": "min(low_price)",
+        "close_price": f"max_by(close_price, {position})",
+        "total_volume": "sum(total_volume)",
+    }
 
 
 def clock_bars(silver: DataFrame, widths_minutes: Sequence[int] = (1, 5, 15, 60)) -> DataFrame:
-    """Bars of several widths. Ticks are read once; the wider bars are merged from the finest."""
+    """Bars of several widths. Ticks are read once; the wider bars are joined from the finest.
+
+    The finest bars are brought together by the widest period before they are repeated for each
+    width, so the repeats are never shuffled.
+    """
     finest = (
         usable_ticks(silver)
-        .groupBy("symbol", *named(period=period_number("timestamp", gcd(*widths_minutes) * MINUTE)))
-        .agg(*named(**TIMED_BAR))
+        .groupBy("symbol", *named(start=period_start("timestamp", gcd(*widths_minutes) * MINUTE)))
+        .agg(*named(**BAR, tick_count="count(*)"))
+        .selectExpr("*", f"{period_start('start', lcm(*widths_minutes) * MINUTE)} AS widest")
+        .repartition("symbol", "widest")
     )
-    starts = [f"{width}, {period_start('start_time', width * MINUTE)}" for width in widths_minutes]
+    starts = [f"{width}, {period_start('start', width * MINUTE)}" for width in widths_minutes]
     every_width = f"stack({len(starts)}, {', '.join(starts)}) AS (width_minutes, bar_start)"
     return (
         finest.selectExpr("*", every_width)
-        .groupBy("symbol", "width_minutes", "bar_start")
-        .agg(*named(**MERGED_BAR))
+        .groupBy("symbol", "widest", "width_minutes", "bar_start")
+        .agg(*named(**_joined_bar("start"), tick_count="sum(tick_count)"))
         .selectExpr("width_minutes", "symbol", "bar_start", *BAR, "tick_count")
     )
 
@@ -39,44 +54,22 @@ def calendar_bars(gold: DataFrame, periods: Sequence[str] = ("week", "month")) -
     starts = ", ".join(f"'{period}', trunc(date, '{period}')" for period in periods)
     return (
         clean_bars(gold)
-        .select("*", *named(start_time="date", end_time="date"))
+        .repartition("symbol")
         .selectExpr("*", f"stack({len(periods)}, {starts}) AS (period, period_start)")
-        .groupBy("symbol", "period", "period_start")
-        .agg(*named(**{column: MERGED_BAR[column] for column in BAR}, bar_count="count(*)"))
-        .selectExpr("period", "period_start", "symbol", *BAR, "bar_count")
+        .groupBy("period", "period_start", "symbol")
+        .agg(*named(**_joined_bar("date"), bar_count="count(*)"))
     )
 
 
 def volume_bars(silver: DataFrame, size: int = 50_000) -> DataFrame:
-    """Each symbol's history cut into bars; a tick's `bar_no` is the volume before it over `size`.
+    """Each symbol's history cut into bars: a tick's `bar_no` is the volume before it over `size`.
 
-    Identical ticks are ordered as one row. Such a row may reach over several bars, so it is cut
-    into one piece per bar, and arithmetic tells how many of the copies fall into each.
+    Ticks are never split, so a large one makes the numbers skip.
     """
     order = ["timestamp", "price", "volume"]
-    distinct_ticks = (
-        with_slice(usable_ticks(silver))
-        .groupBy("symbol", "slice", *order)
-        .agg(*named(copies="count(*)"))
-    )
-    # A copy at least as large as a bar has a bar to itself; smaller ones leave no bar out.
-    is_large = f"volume >= {size}"
-    last_piece = f"IF({is_large}, copies - 1, (traded - volume) DIV {size} - before DIV {size})"
-    bar_no = f"IF({is_large}, (before + piece * volume) DIV {size}, before DIV {size} + piece)"
-
-    def copies_before(bar: str) -> str:
-        return f"least(copies, greatest(0, (({bar}) * {size} - before + volume - 1) DIV volume))"
-
-    ticks = f"IF(last_piece = 0, copies, {copies_before('bar_no + 1')} - {copies_before('bar_no')})"
-    array_end = f"least(last_piece, array_start + {_PIECES_PER_ARRAY - 1})"
-    pieces = (
-        running(distinct_ticks, ["symbol"], order, {"traded": ("sum", "copies * volume")})
-        .selectExpr("*", "traded - copies * volume AS before")
-        .selectExpr("*", f"{last_piece} AS last_piece")
-        .selectExpr("*", f"explode(sequence(0, last_piece, {_PIECES_PER_ARRAY})) AS array_start")
-        .selectExpr("*", f"explode(sequence(array_start, {array_end})) AS piece")
-        .selectExpr("*", f"{bar_no} AS bar_no")
-        .selectExpr("*", f"{ticks} AS ticks")
+    return (
+        in_order(usable_ticks(silver).selectExpr("symbol", *order), ["symbol"], order)
+        .with_totals(so_far={"traded": ("sum", "volume")})
+        .groupBy("symbol", *named(bar_no=f"(traded - volume) DIV {size}"))
+        .agg(*named(**TIMED_BAR))
     )
-    weighted = {**TIMED_BAR, "tick_count": "sum(ticks)", "total_volume": "sum(ticks * volume)"}
-    return pieces.groupBy("symbol", "bar_no").agg(*named(**weighted))

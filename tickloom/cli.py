@@ -10,6 +10,7 @@ from dataclasses import asdict
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.catalog import named_queries
 from tickloom.operators.validation import DEFAULT_EXCHANGES, DEFAULT_SYMBOLS, Whitelist
@@ -21,7 +22,7 @@ from tickloom.sources.layers import BRONZE, GOLD, SILVER
 from tickloom.sources.table import Layout, Table
 from tickloom.sources.vendor_files import read_lines
 from tickloom.streaming import health, ingest, prices, windows
-from tickloom.streaming.run import StreamRun, await_all
+from tickloom.streaming.run import StreamRun
 
 _LAYERS = {"bronze": BRONZE, "silver": SILVER, "gold": GOLD}
 
@@ -52,6 +53,7 @@ _OPTIONS = {
     "dead-letters": {"help": "table for the messages that cannot be decoded"},
     "first-date": {"required": True, "type": date.fromisoformat},
     "last-date": {"required": True, "type": date.fromisoformat},
+    "dates": {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "default: all"},
     "loaded-before": {"type": _utc_time, "help": "leave later loads to the next run"},
     "layer": {"required": True, "choices": list(_LAYERS)},
     "watch": {"required": True, "choices": list(_WATCHERS)},
@@ -88,7 +90,8 @@ class Call(argparse.Namespace):
         return messages.stream_json_lines(self.spark, self.source, self.files_per_batch)
 
 
-Command = Callable[[Call], int | None]
+# A command may return an exit status, or a stream to wait for.
+Command = Callable[[Call], int | StreamingQuery | None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -146,11 +149,11 @@ def deduplicate(call: Call) -> None:
     silver.deduplicate(table, table)
 
 
-@_command("silver")
+@_command("ticks", "dates")
 def compact(call: Call) -> None:
-    """Rewrite silver as few sorted files per trading date and show the manifest."""
-    table = call.table("silver")
-    silver.compact(table, table).orderBy("date").show(truncate=False)
+    """Rewrite bronze or silver as few sorted files per trading date and show the manifest."""
+    table = Table.open(call.spark, call.ticks)
+    silver.compact(table, table, call.dates).orderBy("date").show(truncate=False)
 
 
 @_command("silver", "gold")
@@ -201,7 +204,7 @@ def import_parquet(call: Call) -> None:
 @_command("target")
 def unused_folders(call: Call) -> None:
     """Print the folders of a table that no longer hold any of its rows."""
-    print(*call.table("target", Layout("")).unused_folders(), sep="\n")
+    print(*Table.open(call.spark, call.target).unused_folders(), sep="\n")
 
 
 @_command(*_LAYERS)
@@ -211,58 +214,58 @@ def preview(call: Call) -> None:
 
 
 @_command(*_STREAM, "bronze", "dead-letters")
-def stream_bronze(call: Call) -> None:
+def stream_bronze(call: Call) -> StreamingQuery:
     """Decode tick messages into bronze."""
     dead_letters = call.table("dead_letters", ingest.DEAD_LETTERS) if call.dead_letters else None
     stream = call.stream(needs_ids=False)
-    await_all([ingest.ingest_to_bronze(stream, call.table("bronze"), call.run(), dead_letters)])
+    return ingest.ingest_to_bronze(stream, call.table("bronze"), call.run(), dead_letters)
 
 
 @_command(*_STREAM, "silver", "quarantine", *_WHITELIST)
-def stream_silver(call: Call) -> None:
+def stream_silver(call: Call) -> StreamingQuery:
     """Validate tick messages into silver, each message once."""
     ticks = call.table("silver", ingest.MESSAGE_SILVER)
     rejects = call.table("quarantine", ingest.MESSAGE_QUARANTINE)
-    await_all([ingest.ingest_to_silver(call.stream(), ticks, rejects, call.whitelist(), call.run())])
+    return ingest.ingest_to_silver(call.stream(), ticks, rejects, call.whitelist(), call.run())
 
 
 @_command(*_STREAM, *_LAYERS, *_WHITELIST)
-def stream_gold(call: Call) -> None:
+def stream_gold(call: Call) -> StreamingQuery:
     """Carry tick messages through bronze and silver to gold."""
     layouts = BRONZE, ingest.MESSAGE_SILVER, ingest.LIVE_GOLD
     tables = map(call.table, _LAYERS, layouts)
-    await_all([ingest.ingest_to_gold(call.stream(), *tables, call.whitelist(), call.run())])
+    return ingest.ingest_to_gold(call.stream(), *tables, call.whitelist(), call.run())
 
 
 @_command("input", "silver", *_RUN, *_WHITELIST)
-def stream_files(call: Call) -> None:
+def stream_files(call: Call) -> StreamingQuery:
     """Load vendor files into silver as they land in a folder."""
     ticks = call.table("silver", ingest.FILE_SILVER)
-    ingest.ingest_vendor_files(
+    return ingest.ingest_vendor_files(
         call.input, ticks, call.whitelist(), call.run(), call.files_per_batch
-    ).awaitTermination()
+    )
 
 
 @_command(*_STREAM, "target", "set-aside")
-def stream_minute_bars(call: Call) -> None:
+def stream_minute_bars(call: Call) -> StreamingQuery:
     """Keep one-minute bars of the live ticks and set untimely ticks aside."""
     bars = call.table("target", windows.MINUTE_BARS)
     set_aside = call.table("set_aside", windows.UNTIMELY_TICKS)
-    await_all(windows.track_minute_bars(call.stream(), bars, set_aside, call.run()))
+    return windows.track_minute_bars(call.stream(), bars, set_aside, call.run())
 
 
 @_command(*_STREAM, "silver", "target")
-def stream_band_alerts(call: Call) -> None:
+def stream_band_alerts(call: Call) -> StreamingQuery:
     """Alert when a live price leaves a band around the last price in silver."""
     alerts = call.table("target", prices.BAND_ALERTS)
-    await_all([prices.alert_on_price_bands(call.stream(), call.table("silver"), alerts, call.run())])
+    return prices.alert_on_price_bands(call.stream(), call.table("silver"), alerts, call.run())
 
 
 @_command("watch", *_STREAM, "target")
-def stream(call: Call) -> None:
+def stream(call: Call) -> StreamingQuery:
     """Keep one of the other live tables."""
     job, layout = _WATCHERS[call.watch]
-    await_all([job(call.stream(), call.table("target", layout), call.run())])
+    return job(call.stream(), call.table("target", layout), call.run())
 
 
 @_command("name", "data", "output")
@@ -290,4 +293,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
     call.spark = SparkSession.getActiveSession() or build_session(overrides=STREAM_SETTINGS)
-    return call.command(call) or 0
+    outcome = call.command(call)
+    if isinstance(outcome, StreamingQuery):
+        outcome.awaitTermination()
+        return 0
+    return outcome or 0

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,14 +11,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
 
 
-def named_once(**expressions: str) -> Column:
-    """Like `named`, for costly expressions such as parsing.
+def compute_once(rows: DataFrame, **expressions: str) -> DataFrame:
+    """Add columns whose expressions are costly, such as parsing.
 
-    Spark copies a plain column's expression into every later filter that mentions it. Columns that
-    come out of a generator are computed once per row however often they are used.
+    Spark copies a plain column's expression into every later filter that mentions it. Passing the
+    columns through a generator stops that, so they are computed once per row.
     """
-    fields = ", ".join(f"{sql} AS {name}" for name, sql in expressions.items())
-    return F.expr(f"inline(array(struct({fields})))")
+    names = ", ".join(expressions)
+    computed = rows.select("*", *named(**expressions))
+    return computed.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")
 
 
 def first_match(**conditions: str) -> str:

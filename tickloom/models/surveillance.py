@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import named
 from tickloom.functions.times import DAY, MINUTE, period_number
-from tickloom.operators.ordered import running, with_slice
+from tickloom.operators.ordered import in_order
 from tickloom.operators.validation import usable_ticks
 from tickloom.sources.scratch import materialize
 
@@ -50,15 +50,13 @@ def unusual_days(silver: DataFrame) -> DataFrame:
         .select(
             "*",
             *named(
-                score=f"round(({evidence}) * tick_count / (tick_count + {_HALF_WEIGHT_TICKS}), 6)",
+                score=f"({evidence}) * tick_count / (tick_count + {_HALF_WEIGHT_TICKS})",
                 main_signal=f"greatest({strongest}).name",
             ),
         )
     )
-    # A hash below the score's last digit breaks ties, so that equal scores can be sliced too.
-    position = "pmod(xxhash64(date, symbol), 100000) * 1e-12D - score"
-    sliced = with_slice(scored.selectExpr("*", f"{position} AS position"), "position")
-    ranked = running(sliced, [], ["position", "date", "symbol"], {"place": ("sum", "1")})
+    by_score = in_order(scored, [], ["score", "date", "symbol"])
+    ranked = by_score.with_totals(from_here={"place": ("sum", "1")})
     return ranked.selectExpr(
         "place", "date", "symbol", "score", "main_signal", "tick_count", *SIGNALS
     )

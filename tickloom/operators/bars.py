@@ -18,6 +18,7 @@ MAX_PLAUSIBLE_RETURN = 0.25
 MIN_RETURNS = 60
 
 HISTORY = "(PARTITION BY symbol ORDER BY date)"
+BARS_SO_FAR = "(PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING)"
 
 
 def last_bars(count: int, skip: int = 0) -> str:

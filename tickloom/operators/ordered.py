@@ -1,63 +1,68 @@
-"""Order-dependent calculations over keys that are too large for one task.
+"""Windows over keys of which some are too large for one task.
 
-A window partitioned by symbol would send all ticks of the busiest symbol to one task. Instead,
-the order is cut into slices that each hold a small, equal share of all rows. Windows run inside
-a key's slices, and whatever crosses a cut is carried by one summary row per key and slice.
+A window partitioned by symbol would send all ticks of the busiest symbol to one task. Instead, a
+sample finds the hot keys and cuts their order into slices of bounded size. Windows run inside the
+slices, and whatever crosses a cut is carried by one summary row per slice.
 
-Rows that tie in position share a slice, so callers collapse such ties before they use a window.
+All other keys stay whole. If no key is hot, what is left is a plain window after one shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from math import inf
+from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.columns import named
 from tickloom.session import shuffle_partitions
+from tickloom.sources.scratch import materialize
 
 SLICES_PER_TASK = 2
-_MAX_SLICES = 20_000
+SAMPLE_ROWS_PER_SLICE = 50
+
+# Bounds the tables of cuts and of carried values, both of which are broadcast.
+_MAX_SLICES = 200_000
+
+_UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
+_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 # Maps an output column to an aggregate (sum, min or max) and the expression it is taken of.
 Totals = Mapping[str, tuple[str, str]]
 
 
-def even_cuts(rows: DataFrame, position: str) -> list[float]:
-    """Values of a numeric expression that cut the rows into slices of about equal size."""
-    count = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    shares = [number / count for number in range(1, count)]
-    positions = rows.selectExpr(f"double({position}) AS position")
-    return sorted(set(positions.approxQuantile("position", shares, 0.25 / count)))
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
+    """Prepare rows for windows. Even rows that tie in the order are cut apart if they are many.
 
-
-def with_slice(
-    rows: DataFrame, position: str = "unix_micros(timestamp)", cuts: Sequence[float] | None = None
-) -> DataFrame:
-    """Add the `slice` number, which never falls as the position rises.
-
-    The cuts follow the data, so a burst is split as well as a busy symbol. They are fixed before
-    the job starts, so a task that runs again assigns the same slices.
+    The rows are read twice to choose the cuts. These are then fixed, so a task that runs again
+    assigns the same slices.
     """
-    cuts = even_cuts(rows, position) if cuts is None else cuts
-    if not cuts:
-        return rows.selectExpr("*", "0 AS slice")
-    slicer = Bucketizer(splits=[-inf, *cuts, inf], inputCol="slice_position", outputCol="slice")
-    sliced = slicer.transform(rows.selectExpr("*", f"double({position}) AS slice_position"))
-    return sliced.selectExpr(*rows.columns, "coalesce(int(slice), 0) AS slice")
-
-
-def within_slice(keys: Sequence[str], order: Sequence[str], frame: str = "") -> str:
-    """The window over one slice of a key."""
-    return f"(PARTITION BY {', '.join([*keys, 'slice'])} ORDER BY {', '.join(order)} {frame})"
-
-
-def across_slices(keys: Sequence[str], order: Sequence[str] = ("slice",), frame: str = "") -> str:
-    """The window over a whole key, for use once only a few rows per slice are left."""
-    partition = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    return f"({partition} ORDER BY {', '.join(order)} {frame})"
+    cuts, has_hot_ties = _choose_cuts(rows, keys, order)
+    if has_hot_ties:
+        # Only chance can tell copies apart, and only once stored is it the same for every reader.
+        drawn = in_order(materialize(rows.withColumn("lot", F.rand())), keys, [*order, "lot"])
+        return Ordered(drawn.rows.drop("lot"), keys, order, drawn.has_cuts)
+    return Ordered(_assign_slices(rows, keys, order, cuts), keys, order, cuts.num_rows > 0)
+
+
+def distinct_in_order(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
+) -> Ordered:
+    """Like `in_order`, after collapsing the rows that tie into one with the given aggregates."""
+    cuts, has_hot_ties = _choose_cuts(rows, keys, order)
+    sliced = _assign_slices(rows, keys, order, cuts)
+    if not has_hot_ties:
+        # No ties need collapsing before the shuffle, so the grouping and the window share one.
+        sliced = sliced.repartition(*keys, "slice") if cuts.num_rows else sliced.repartition(*keys)
+    position = [*keys, "slice", *order]
+    if aggregates:
+        collapsed = sliced.groupBy(*position).agg(*named(**aggregates))
+    else:
+        collapsed = sliced.select(*position).distinct()
+    return Ordered(collapsed, keys, order, cuts.num_rows > 0)
 
 
 def combine(aggregate: str, left: str, right: str) -> str:
@@ -67,82 +72,151 @@ def combine(aggregate: str, left: str, right: str) -> str:
     return f"{'least' if aggregate == 'min' else 'greatest'}({left}, {right})"
 
 
-def running(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    forward: Totals,
-    backward: Totals | None = None,
-) -> DataFrame:
-    """Add running aggregates over each key's rows, the current one included. Keys are not null.
+@dataclass(frozen=True)
+class Ordered:
+    """Rows with a `slice`: 0 for a whole key, else a number from 1 that rises along the order."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    has_cuts: bool
+
+    def within_slice(self, order: Sequence[str] = (), frame: str = "") -> str:
+        """The window over one slice."""
+        return _window([*self.keys, "slice"], order or self.order, frame)
+
+    def across_slices(self, order: Sequence[str] = ("slice",), frame: str = "") -> str:
+        """The window over a whole key, for use once only a few rows per slice are left."""
+        return _window(self.keys, order, frame)
+
+    def with_totals(
+        self,
+        *,
+        so_far: Totals | None = None,
+        from_here: Totals | None = None,
+        overall: Totals | None = None,
+    ) -> DataFrame:
+        """Add aggregates over a key's rows up to this one, from this one on, or all of them."""
+        summary, carried, local, merged = {}, {}, {}, {}
+        for totals, direction in (so_far, "ASC"), (overall, "ASC"), (from_here, "DESC"):
+            is_overall = totals is overall
+            slice_frame, row_frame = (_ALL_ROWS,) * 2 if is_overall else (_BEFORE_HERE, _UP_TO_HERE)
+            slices = self.across_slices([f"slice {direction}"], slice_frame)
+            rows = self.within_slice([f"{column} {direction}" for column in self.order], row_frame)
+            for name, (aggregate, value) in (totals or {}).items():
+                far, near = f"carried_{name}", f"local_{name}"
+                summary[name] = f"{aggregate}({value})"
+                carried[far] = f"{aggregate}({name}) OVER {slices}"
+                local[near] = f"{aggregate}({value}) OVER {rows}"
+                merged[name] = f"nvl({far}, {near})" if is_overall else combine(aggregate, far, near)
+        return self._with_carries(summary, carried, local, merged)
+
+    def with_previous(self) -> DataFrame:
+        """Add `previous`, a struct of the order columns of the key's preceding row."""
+        row = _position(self.order)
+        return self._with_carries(
+            summary={"last_row": f"max({row})"},
+            carried={"carried_row": f"lag(last_row) OVER {self.across_slices()}"},
+            local={"local_row": f"lag({row}) OVER {self.within_slice()}"},
+            merged={"previous": "coalesce(local_row, carried_row)"},
+        )
 
-    `forward` totals start at the key's first row and `backward` totals at its last.
-    """
-    per_slice, carried, local, merged = {}, {}, {}, {}
-    for totals, direction in ((forward, "ASC"), (backward or {}, "DESC")):
-        earlier_slices = across_slices(
-            keys, [f"slice {direction}"], "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    def with_neighbours(self, value: str, reach: int) -> DataFrame:
+        """Add `neighbours`: the values of the `reach` rows on either side, null beyond the ends.
+
+        A row far enough from any cut finds them in its slice. The others find them among the
+        `2 * reach` rows at either end of each slice, which are few enough to be ordered per key.
+        """
+        inside = self.within_slice()
+
+        def neighbours(window: str) -> str:
+            steps = [step for step in range(-reach, reach + 1) if step]
+            values = ", ".join(f"lead({value}, {step}) OVER {window}" for step in steps)
+            return f"array({values}) AS neighbours"
+
+        def near_cut(rows: int) -> str:
+            both_sides = f"lag(slice, {rows}) OVER {inside} + lead(slice, {rows}) OVER {inside}"
+            return f"slice > 0 AND {both_sides} IS NULL"
+
+        if not self.has_cuts:
+            return self.rows.selectExpr("*", neighbours(inside))
+        middle = self.rows.selectExpr("*", f"{near_cut(reach)} AS crosses", neighbours(inside))
+        ends = (
+            self.rows.where("slice > 0")
+            .select("*", *named(crosses=near_cut(reach), is_needed=near_cut(2 * reach)))
+            .where("is_needed")
+            .selectExpr("* EXCEPT (is_needed)", neighbours(self.across_slices(self.order)))
         )
-        so_far = within_slice(
-            keys, [f"{column} {direction}" for column in order], "ROWS UNBOUNDED PRECEDING"
+        return middle.where("NOT crosses").union(ends.where("crosses")).drop("crosses")
+
+    def _with_carries(
+        self,
+        summary: Mapping[str, str],
+        carried: Mapping[str, str],
+        local: Mapping[str, str],
+        merged: Mapping[str, str],
+    ) -> DataFrame:
+        """Each `merged` column joins a `local` window with one `carried` over slice summaries."""
+        if not self.has_cuts:
+            return self.rows.select("*", *named(**dict(zip(merged, local.values()))))
+        scope = [*self.keys, "slice"]
+        carries = (
+            self.rows.where("slice > 0")
+            .groupBy(*scope)
+            .agg(*named(**summary))
+            .select(*named(**{f"carried_{column}": column for column in scope}, **carried))
+        )
+        same_slice = F.expr(" AND ".join(f"{column} <=> carried_{column}" for column in scope))
+        return (
+            self.rows.select("*", *named(**local))
+            .join(F.broadcast(carries), same_slice, "left")
+            .select(*self.rows.columns, *named(**merged))
         )
-        for name, (aggregate, value) in totals.items():
-            per_slice[name] = f"{aggregate}({value})"
-            carried[f"carried_{name}"] = f"{aggregate}({name}) OVER {earlier_slices}"
-            local[f"local_{name}"] = f"{aggregate}({value}) OVER {so_far}"
-            merged[name] = combine(aggregate, f"carried_{name}", f"local_{name}")
-
-    summaries = sliced.groupBy(*keys, "slice").agg(*named(**per_slice))
-    carries = summaries.select(*keys, "slice", *named(**carried))
-    return (
-        sliced.select("*", *named(**local))
-        .join(carries, [*keys, "slice"])
-        .select(*sliced.columns, *named(**merged))
-    )
 
 
-def with_previous(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `previous`, a struct of the order columns of the key's preceding row."""
-    row = f"struct({', '.join(order)})"
-    carries = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*named(last_row=f"max({row})"))
-        .selectExpr(*keys, "slice", f"lag(last_row) OVER {across_slices(keys)} AS carried_row")
-    )
-    return (
-        sliced.selectExpr("*", f"lag({row}) OVER {within_slice(keys, order)} AS local_row")
-        .join(carries, [*keys, "slice"])
-        .selectExpr(*sliced.columns, "coalesce(local_row, carried_row) AS previous")
-    )
+def _window(partition: Sequence[str], order: Sequence[str], frame: str) -> str:
+    partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""
+    return f"({partition_by} ORDER BY {', '.join(order)} {frame})"
 
 
-def with_neighbours(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, reach: int
-) -> DataFrame:
-    """Add `neighbours`: the values of up to `reach` rows on either side, without the row's own.
+def _position(order: Sequence[str]) -> str:
+    return f"struct({', '.join(order)})"
 
-    A row far enough from both ends of its slice finds them there. The others find them among the
-    `2 * reach` rows at either end of each slice, which are few enough to be ordered per key.
-    """
 
-    def neighbours(window: str) -> str:
-        steps = [step for step in range(-reach, reach + 1) if step]
-        values = ", ".join(f"lead({value}, {step}) OVER {window}" for step in steps)
-        return f"array({values})"
-
-    inside = within_slice(keys, order)
-    placed = sliced.select(
-        "*",
-        *named(
-            near_end=f"lag(1, {reach}) OVER {inside} + lead(1, {reach}) OVER {inside} IS NULL",
-            on_seam=f"lag(1, {2 * reach}) OVER {inside} + lead(1, {2 * reach}) OVER {inside} IS NULL",
-        ),
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])})"
+
+
+def _choose_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[pa.Table, bool]:
+    """The sorted `cuts` of each hot `key_hash`, and whether any tie fills more than a slice."""
+    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+    sample_size = slices * SAMPLE_ROWS_PER_SLICE
+    hot_keys = (
+        rows.selectExpr(*keys, *order)
+        .sample(sample_size / max(rows.count(), sample_size), seed=0)
+        .selectExpr(f"{_key_hash(keys)} AS key_hash", f"{_position(order)} AS cut")
+        .selectExpr("*", "row_number() OVER (PARTITION BY key_hash ORDER BY cut) AS place")
+        .where(f"place % {SAMPLE_ROWS_PER_SLICE} = 0")
+        .groupBy("key_hash")
+        .agg(*named(cuts="sort_array(collect_list(cut))"))
+        .selectExpr("*", "size(array_distinct(cuts)) < size(cuts) AS has_hot_ties")
+        .toArrow()
     )
-    columns = [*sliced.columns, "near_end"]
-    middle = placed.selectExpr(*columns, f"{neighbours(inside)} AS neighbours").where("NOT near_end")
-    ends = (
-        placed.where("on_seam")
-        .selectExpr(*columns, f"array_compact({neighbours(across_slices(keys, order))}) AS neighbours")
-        .where("near_end")
+    return hot_keys.select(["key_hash", "cuts"]), any(hot_keys["has_hot_ties"].to_pylist())
+
+
+def _assign_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
+) -> DataFrame:
+    if not cuts.num_rows:
+        return rows.selectExpr("*", "0 AS slice")
+    most_cuts = max(len(key_cuts) for key_cuts in cuts["cuts"])
+    strides = ", ".join(str(1 << bit) for bit in reversed(range(most_cuts.bit_length())))
+    binary_search = f"""aggregate(array({strides}), 0, (passed, stride) ->
+        IF(get(cuts, passed + stride - 1) <= {_position(order)}, passed + stride, passed))"""
+    cut_table = F.broadcast(rows.sparkSession.createDataFrame(cuts))
+    return rows.join(cut_table, F.expr(f"key_hash = {_key_hash(keys)}"), "left").selectExpr(
+        *rows.columns, f"IF(cuts IS NULL, 0, 1 + {binary_search}) AS slice"
     )
-    return middle.unionByName(ends).drop("near_end")

@@ -1,7 +1,7 @@
-"""NumPy kernels over ordered groups of bounded size, for recurrences that SQL cannot express.
+"""NumPy kernels over ordered groups, for recurrences that SQL cannot express.
 
 `applyInPandas` calls Python once per group, which is slow for millions of short series. Here a
-call gets many whole groups, so a kernel can step through time for all of them at once.
+call gets many groups, so a kernel can step through time for all of them at once.
 """
 
 from __future__ import annotations
@@ -23,10 +23,14 @@ Columns = Mapping[str, "np.ndarray | pa.Array | list"]
 
 
 class Groups:
-    """Whole groups lying one after another in an Arrow table."""
+    """Groups lying one after another in an Arrow table.
 
-    def __init__(self, table: pa.Table, starts: np.ndarray):
+    `is_continued` says that the first of them began in an earlier table.
+    """
+
+    def __init__(self, table: pa.Table, starts: np.ndarray, is_continued: bool = False):
         self.table = table
+        self.is_continued = is_continued
         self.starts = starts
         self.lengths = np.diff(starts, append=table.num_rows)
         self.group_of_row = np.repeat(np.arange(len(starts)), self.lengths)
@@ -63,33 +67,58 @@ def map_groups(
     kernel: Callable[[Groups], Iterator[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Run a kernel over sorted groups. Keys are not null, and every group must fit in memory."""
+    """Run a kernel on whole sorted groups. Keys are not null, and groups are of bounded size."""
+
+    def on_whole_groups(batches: Iterator[Groups]) -> Iterator[Columns]:
+        for groups in _whole_groups(batches, keys):
+            yield from kernel(groups)
+
+    return scan_groups(rows, keys, order, on_whole_groups, schema)
+
+
+def scan_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    kernel: Callable[[Iterator[Groups]], Iterator[Columns]],
+    schema: str,
+) -> DataFrame:
+    """Stream sorted groups of any size through a kernel, batch by batch. Keys are not null."""
     output = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _whole_groups(batches, keys):
-            for columns in kernel(groups):
-                yield pa.RecordBatch.from_pydict(dict(columns), schema=output)
+        for columns in kernel(_mark_groups(batches, keys)):
+            yield pa.RecordBatch.from_pydict(dict(columns), schema=output)
 
     # A fixed task count keeps Spark from merging partitions that are small but costly to compute.
     spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
     return spread.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Groups]:
-    waiting, new_bytes = [], 0
+def _mark_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Groups]:
+    last_key = None
     for batch in batches:
-        waiting.append(batch)
-        new_bytes += batch.nbytes
-        if new_bytes >= CHUNK_BYTES:
-            table = pa.Table.from_batches(waiting)
-            starts = _group_starts(table, keys)
-            if len(starts) > 1:
-                yield Groups(table.slice(0, starts[-1]), starts[:-1])
-            waiting, new_bytes = table.slice(starts[-1]).to_batches(), 0
+        table = pa.Table.from_batches([batch])
+        yield Groups(table, _group_starts(table, keys), [batch[key][0] for key in keys] == last_key)
+        last_key = [batch[key][-1] for key in keys]
+
+
+def _whole_groups(batches: Iterator[Groups], keys: Sequence[str]) -> Iterator[Groups]:
+    def joined(tables: list[pa.Table]) -> Groups:
+        table = pa.concat_tables(tables)
+        return Groups(table, _group_starts(table, keys))
+
+    waiting, waiting_bytes = [], 0
+    for groups in batches:
+        table, last_start = groups.table, groups.starts[-1]
+        waiting_bytes += table.nbytes
+        has_boundary = last_start > 0 or (waiting and not groups.is_continued)
+        if waiting_bytes >= CHUNK_BYTES and has_boundary:
+            yield joined([*waiting, table[:last_start]])
+            waiting, waiting_bytes, table = [], 0, table[last_start:]
+        waiting.append(table)
     if waiting:
-        table = pa.Table.from_batches(waiting)
-        yield Groups(table, _group_starts(table, keys))
+        yield joined(waiting)
 
 
 def _group_starts(table: pa.Table, keys: Sequence[str]) -> np.ndarray:

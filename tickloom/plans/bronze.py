@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.times import DAY, MICROS
+from tickloom.operators.novelty import not_yet_stored
 from tickloom.operators.validation import usable_ticks
-from tickloom.operators.versions import not_yet_stored
 from tickloom.sources.layers import TICK_COLUMNS
 from tickloom.sources.messages import accepted_messages, encode_messages
 from tickloom.sources.scratch import materialize

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import first_match, named
-from tickloom.functions.prices import BAR, TIMED_BAR
+from tickloom.functions.prices import TIMED_BAR
 from tickloom.functions.times import utc_date
 from tickloom.operators.bars import BAR_PREFERENCE, daily_bars
+from tickloom.operators.ordered import in_order
 from tickloom.operators.validation import BAR_RULES, usable_ticks
 from tickloom.plans.retry import RETRY_WAITS_SECONDS, with_retries
 from tickloom.sources.layers import BAR_SCHEMA, GOLD
@@ -111,21 +112,12 @@ def refresh(silver: Table, gold: Table, loaded_before: datetime | None = None) -
 
 
 def judge_bars(gold: DataFrame) -> DataFrame:
-    """Add each stored row's `verdict`: the first rule it breaks, or else kept or superseded.
-
-    The sound rows of a date and symbol compete first within each input partition, and only the
-    winners meet, so a bar that was stored very many times never gathers in one task.
-    """
-    preference = ", ".join(f"{column} DESC" for column in BAR_PREFERENCE)
-
-    def compete(rows: DataFrame, among: str) -> DataFrame:
-        rank = f"row_number() OVER (PARTITION BY symbol, date, verdict, {among} ORDER BY {preference})"
-        verdict = f"coalesce(verdict, IF({rank} > 1, 'superseded', NULL))"
-        return rows.selectExpr(*GOLD.columns, "origin", f"{verdict} AS verdict")
-
-    checked = gold.select("*", *named(origin="spark_partition_id()", verdict=first_match(**BAR_RULES)))
-    decided = compete(compete(checked, "origin"), "IF(verdict IS NULL, -1, origin)")
-    return decided.selectExpr(*GOLD.columns, "coalesce(verdict, 'kept') AS verdict")
+    """Add each stored row's `verdict`: the first rule it breaks, or else kept or superseded."""
+    checked = gold.selectExpr("*", f"{first_match(**BAR_RULES)} AS fault")
+    rivals = in_order(checked, ["symbol", "date", "fault"], BAR_PREFERENCE)
+    ranked = rivals.with_totals(from_here={"place": ("sum", "1")})
+    verdict = "coalesce(fault, IF(place = 1, 'kept', 'superseded'))"
+    return ranked.selectExpr(*gold.columns, f"{verdict} AS verdict")
 
 
 def repair(gold: Table, target: Table, quarantine: Table) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 
-from tickloom.functions.columns import named
+from tickloom.functions.columns import first_match, named
 from tickloom.functions.times import utc_date
+from tickloom.operators.novelty import not_yet_stored
+from tickloom.operators.ordered import distinct_in_order, in_order
 from tickloom.operators.validation import Whitelist, judge_ticks, stamped
-from tickloom.operators.versions import latest_variants, not_yet_stored
 from tickloom.sources.layers import REPORT_KEY, SILVER, TICK_COLUMNS, TICK_SCHEMA, TRADE_KEY
 from tickloom.sources.scratch import materialize
 from tickloom.sources.table import Layout, Table
@@ -37,20 +41,22 @@ def merge_vendor_lines(lines: DataFrame, silver: Table, whitelist: Whitelist) ->
     table with each row's `change`: inserted, replaced or kept.
     """
     accepted = accepted_lines(lines, whitelist)
-    latest = latest_variants(accepted, REPORT_KEY, _REPORTED_VALUES, version="file_name")
-    incoming = materialize(latest.selectExpr(*TICK_COLUMNS))
-
+    incoming = materialize(accepted.groupBy(*TICK_COLUMNS).agg(*named(file_name="max(file_name)")))
     stored = silver.create().read(silver.partitions_of(incoming))
-    overlap = stored.selectExpr(*REPORT_KEY).distinct().join(
-        incoming.selectExpr(*REPORT_KEY).distinct(), REPORT_KEY
+    reports = stored.unionByName(incoming, allowMissingColumns=True)
+    change = first_match(kept="file_name IS NULL", replaced="was_stored", inserted="true")
+    per_key = {"last_file": ("max", "file_name"), "was_stored": ("max", "file_name IS NULL")}
+    merged = (
+        in_order(reports, REPORT_KEY, _REPORTED_VALUES)
+        .with_totals(overall=per_key)
+        .where("file_name <=> last_file")
+        .selectExpr(
+            *TICK_COLUMNS,
+            "IF(file_name IS NULL, processed_at, current_timestamp()) AS processed_at",
+            f"{change} AS change",
+        )
     )
-    # Read back from storage, the keys are either broadcast or shuffled afresh, and only then can
-    # adaptive execution split a hot key on the other side of the two joins below.
-    replaced_keys = materialize(overlap.selectExpr("*", "'replaced' AS change"))
-
-    kept = stored.join(replaced_keys, REPORT_KEY, "anti").selectExpr("*", "'kept' AS change")
-    arrived = stamped(incoming).join(replaced_keys, REPORT_KEY, "left").fillna({"change": "inserted"})
-    written = silver.replace(kept.unionByName(arrived))
+    written = silver.replace(merged)
     return written.rows("change string").union(written.other_rows().selectExpr("*", "'kept'"))
 
 
@@ -77,18 +83,25 @@ def deduplicate(silver: Table, target: Table) -> DataFrame:
     Different trades at one instant survive if they were loaded together. The target may be the
     table itself. Returns the surviving rows with the number of `copies` that each had.
     """
-    survivors = latest_variants(silver.read(), REPORT_KEY, _REPORTED_VALUES, version="processed_at")
+    per_variant = {"processed_at": "max(processed_at)", "copies": "count(*)"}
+    survivors = (
+        distinct_in_order(silver.read(), REPORT_KEY, _REPORTED_VALUES, **per_variant)
+        .with_totals(overall={"last_load": ("max", "processed_at")})
+        .where("processed_at <=> last_load")
+    )
     return target.overwrite(survivors.selectExpr(*SILVER.columns, "copies")).rows("copies bigint")
 
 
-def compact(source: Table, target: Table) -> DataFrame:
+def compact(source: Table, target: Table, dates: Sequence[date] = ()) -> DataFrame:
     """Rewrite a tick table as few files per trading date, sorted by symbol and time.
 
     The new files replace the target's only if they hold as many rows as the source. The target
-    may be the table itself. Returns a manifest with one row per date, read from the new files.
+    may be the table itself, and naming some `dates` leaves a stream free to append to the others.
+    Returns a manifest with one row per rewritten date, read from the new files.
     """
-    rows = source.read()
-    written = target.overwrite(rows, sort_by=["symbol", "timestamp"], expected_rows=rows.count())
+    rows = source.read(map(str, dates) if dates else None)
+    write = target.replace if dates else target.overwrite
+    written = write(rows, sort_by=["symbol", "timestamp"], expected_rows=rows.count())
     per_file_and_symbol = (
         written.rows()
         .selectExpr("*", "_metadata.file_name AS file", f"{utc_date()} AS date")

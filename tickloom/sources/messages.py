@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tickloom.functions.columns import first_match, named, named_once
+from tickloom.functions.columns import compute_once, first_match, named
 from tickloom.functions.prices import is_finite
 from tickloom.functions.text import is_decimal, parse_decimal, parse_integer
 from tickloom.functions.times import format_time, parse_time
@@ -72,7 +72,7 @@ def _parse_sealed(item_type: str, text: str = _TEXT) -> str:
     `from_json` ignores whatever follows the first JSON value. In this wrapping, the seal comes
     out as the second of two items only if the payload is exactly one value.
     """
-    wrapped = f"""concat('{{"items":[', {text}, ',{{"seal":', {_SEAL}, '}}]}}')"""
+    wrapped = f"""concat('{{"items":[', {text}, ',{{"seal":"', {_SEAL}, '"}}]}}')"""
     parsed = f"from_json({wrapped}, 'items array<{item_type}>, corrupt string', {_STRICT})"
     return f"CASE WHEN is_valid_utf8({_TEXT}) THEN {parsed} END"
 
@@ -121,17 +121,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return (
         messages.selectExpr("*", f"{_parse_sealed(_TICK_AS_TEXT)} AS parsed")
         .selectExpr("*", f"IF({_is_one_object('parsed')}, parsed.items[0], NULL) AS fields")
-        .select(
-            "*",
-            named_once(
-                timestamp=parse_time("fields.timestamp"),
-                symbol="fields.symbol",
-                price=parse_decimal("fields.price"),
-                volume=f"coalesce({parse_integer('fields.volume')}, {unusual_volume})",
-                exchange="fields.exchange",
-                data_source="fields.data_source",
-                form_fault=form_fault,
-            ),
+        .transform(
+            compute_once,
+            timestamp=parse_time("fields.timestamp"),
+            symbol="fields.symbol",
+            price=parse_decimal("fields.price"),
+            volume=f"coalesce({parse_integer('fields.volume')}, {unusual_volume})",
+            exchange="fields.exchange",
+            data_source="fields.data_source",
+            form_fault=form_fault,
         )
         .selectExpr(
             *messages.columns, *TICK_COLUMNS, f"coalesce(form_fault, {value_fault}) AS reason"
@@ -163,10 +161,11 @@ def message_fields(messages: DataFrame) -> DataFrame:
     described = f"struct(substr(entry.key, 2) AS field, {json_type} AS json_type)"
     fields = f"transform({last_entries}, entry -> {described})"
     return (
-        messages.select("*", named_once(parsed=_parse_sealed("map<string, string>", marked)))
+        compute_once(messages, parsed=_parse_sealed("map<string, string>", marked))
         .where(_is_one_object("parsed"))
         .selectExpr("*", "map_entries(parsed.items[0]) AS entries")
-        .select(*messages.columns, named_once(fields=fields))
+        .transform(compute_once, fields=fields)
+        .drop("parsed", "entries")
     )
 
 

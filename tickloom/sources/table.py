@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -57,7 +57,7 @@ class Layout:
 
 @dataclass
 class _Commit:
-    schema: str
+    layout: dict[str, str | None]
     number: int = 0
     writes_by_partition: dict[str, list[str]] = field(default_factory=dict)
     last_steps: dict[str, dict] = field(default_factory=dict)
@@ -93,15 +93,23 @@ class Table:
         self._seen: _Commit | None = None
         self._read_at: _Commit | None = None
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table with the layout that it was created with."""
+        commit = cls(spark, path, Layout(""))._latest()
+        if commit is None:
+            raise TableError(f"{path} is not a table")
+        return cls(spark, path, Layout(**commit.layout))
+
     def create(self) -> Table:
         """Create the table, empty, unless it exists."""
         commit = self._latest()
         if commit is None:
             if set(self._folder.entries()) - {"_commits"}:
                 raise TableError(f"{self.path} holds other data; import it into a new table")
-            self._save(_Commit(self.layout.schema))
-        elif commit.schema != self.layout.schema:
-            raise TableError(f"{self.path} has the columns {commit.schema}")
+            self._save(_Commit(asdict(self.layout)))
+        elif Layout(**commit.layout) != self.layout:
+            raise TableError(f"{self.path} has other columns or partitions: {commit.layout}")
         return self
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
@@ -123,13 +131,9 @@ class Table:
         return sorted(commit.writes_by_partition) if commit else []
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that the rows belong to: at most one per calendar period."""
-        return [name for (name,) in rows.selectExpr(self.layout.partition_name).distinct().collect()]
-
-    def partitions_from(self, rows: DataFrame) -> list[str]:
-        """The stored partitions from the earliest one that the rows belong to onwards."""
-        earliest = min(self.partitions_of(rows))
-        return [name for name in self.partitions() if name >= earliest]
+        """The names of the partitions that the rows belong to, of which there is one per date."""
+        names = rows.selectExpr(self.layout.partition_name).distinct()
+        return [name for (name,) in names.collect()]
 
     def version(self) -> int | None:
         """The number of writes so far; plain Parquet data has none."""
@@ -141,20 +145,30 @@ class Table:
         commit = self._latest()
         return commit.last_steps.get(writer, {}).get("position") if commit else None
 
-    def append(self, rows: DataFrame, step: Step | None = None, *, cluster: bool = True) -> Written:
-        """Add rows. `cluster=False` saves a shuffle when each task holds only a few partitions."""
-        return self._write(rows, step, cluster=cluster)
+    def append(
+        self,
+        rows: DataFrame,
+        step: Step | None = None,
+        *,
+        instead_of: Collection[str] = (),
+        cluster: bool = True,
+    ) -> Written:
+        """Add rows, and in the same commit drop what the partitions in `instead_of` held.
+
+        `cluster=False` saves a shuffle when each task holds rows of only a few partitions.
+        """
+        return self._write(rows, step, lambda name, written: name in instead_of, cluster=cluster)
 
     def replace(
         self,
         rows: DataFrame,
         step: Step | None = None,
         *,
-        clear: Iterable[str] = (),
-        cluster: bool = True,
+        sort_by: Sequence[str] = (),
+        expected_rows: int | None = None,
     ) -> Written:
-        """Replace the partitions that the rows belong to, and empty any others named in `clear`."""
-        return self._write(rows, step, cluster=cluster, clear=set(clear))
+        """Replace the partitions that the rows belong to, and no others."""
+        return self._write(rows, step, lambda name, written: name in written, sort_by, expected_rows)
 
     def overwrite(
         self,
@@ -164,10 +178,8 @@ class Table:
         sort_by: Sequence[str] = (),
         expected_rows: int | None = None,
     ) -> Written:
-        """Replace the whole table, provided that `expected_rows` can be read back, if given."""
-        commit = self._read_at or self._latest()
-        clear = set(commit.writes_by_partition if commit else ())
-        return self._write(rows, step, clear=clear, sort_by=sort_by, expected_rows=expected_rows)
+        """Replace the whole table."""
+        return self._write(rows, step, lambda name, written: True, sort_by, expected_rows)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced partitions and of failed writes. Ask only while nothing writes."""
@@ -182,7 +194,16 @@ class Table:
     def folder_of(self, write_id: str, partition: str) -> str:
         return f"{self.path}/write={write_id}/part={partition}"
 
-    def _write(self, rows, step, *, cluster=True, clear=None, sort_by=(), expected_rows=None):
+    def _write(
+        self,
+        rows: DataFrame,
+        step: Step | None,
+        is_dropped: Callable[[str, Collection[str]], bool],
+        sort_by: Sequence[str] = (),
+        expected_rows: int | None = None,
+        cluster: bool = True,
+    ) -> Written:
+        """`is_dropped` judges a stored partition by its name and those that were written."""
         started_at = self.create()._seen
         based_on, self._read_at = self._read_at or started_at, None
         done = started_at.last_steps.get(step.writer) if step else None
@@ -205,22 +226,21 @@ class Table:
         written = self._written(write_id)
         if expected_rows is not None and (found := written.rows().count()) != expected_rows:
             raise TableError(f"{self.path}: wrote {found} rows instead of {expected_rows}")
-        replaced = set() if clear is None else clear | set(written.partitions)
-        self._commit(written, replaced, step, based_on)
-        return written
 
-    def _commit(self, written: Written, replaced: set[str], step: Step | None, based_on: _Commit):
-        latest = self._latest()
-        stored = latest.writes_by_partition
-        if any(stored.get(name) != based_on.writes_by_partition.get(name) for name in replaced):
-            raise TableError(f"{self.path} was changed by another job; run this one again")
-        stored = {name: writes for name, writes in stored.items() if name not in replaced}
+        latest, names = self._latest(), set(written.partitions)
+        stored = {}
+        for name, writes in latest.writes_by_partition.items():
+            if not is_dropped(name, names):
+                stored[name] = writes
+            elif writes != based_on.writes_by_partition.get(name):
+                raise TableError(f"{self.path} was changed by another job; run this one again")
         for name in written.partitions:
             stored[name] = [*stored.get(name, ()), written.write_id]
         steps = dict(latest.last_steps)
         if step:
             steps[step.writer] = {"position": step.position, "write_id": written.write_id}
-        self._save(_Commit(latest.schema, latest.number + 1, stored, steps))
+        self._save(_Commit(latest.layout, latest.number + 1, stored, steps))
+        return written
 
     def _written(self, write_id: str) -> Written:
         return Written(self, write_id, self._values_in(f"write={write_id}", "part="))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.columns import first_match, named, named_once
+from tickloom.functions.columns import compute_once, first_match, named
 from tickloom.functions.prices import is_finite
 from tickloom.functions.text import parse_decimal, parse_integer, strip
 from tickloom.functions.times import parse_time
@@ -65,19 +65,17 @@ def judge_lines(lines: DataFrame, whitelist: Whitelist) -> DataFrame:
     parsed = (
         lines.selectExpr("*", f"split(line, ',', {len(TICK_COLUMNS) + 1}) AS fields")
         .select("*", *named(**texts))
-        .select(
-            *lines.columns,
-            named_once(
-                timestamp=parse_time("timestamp_text"),
-                symbol="symbol_text",
-                price=parse_decimal("price_text"),
-                volume=parse_integer("volume_text"),
-                exchange="exchange_text",
-                data_source="data_source_text",
-            ),
+        .transform(
+            compute_once,
+            timestamp=parse_time("timestamp_text"),
+            symbol="symbol_text",
+            price=parse_decimal("price_text"),
+            volume=parse_integer("volume_text"),
+            exchange="exchange_text",
+            data_source="data_source_text",
         )
     )
-    return whitelist.mark(parsed).selectExpr(*parsed.columns, f"{verdict} AS verdict")
+    return whitelist.mark(parsed).selectExpr(*lines.columns, *TICK_COLUMNS, f"{verdict} AS verdict")
 
 
 def accepted_lines(lines: DataFrame, whitelist: Whitelist) -> DataFrame:

@@ -57,6 +57,6 @@ def monitor_ingest(
             )
             all_deliveries = outcomes.selectExpr("window_start", "1L AS deliveries")
             counts = first_deliveries.unionByName(all_deliveries, allowMissingColumns=True)
-            fold_batch(target, counts, step, add_up)
+            fold_batch(target, add_up(counts), step, add_up)
 
     return run.start(messages, write)

@@ -15,7 +15,7 @@ from tickloom.sources.scratch import cached
 from tickloom.sources.table import Layout, Step, Table
 from tickloom.sources.vendor_files import accepted_lines, stream_lines
 from tickloom.streaming.run import StreamRun
-from tickloom.streaming.sinks import append_new_messages, merge_batch
+from tickloom.streaming.sinks import append_new_messages, fold_batch
 
 DEAD_LETTERS = Layout(f"{MESSAGE_SCHEMA}, reason string", partition_by=utc_date("publish_time"))
 MESSAGE_QUARANTINE = Layout(
@@ -88,15 +88,15 @@ def ingest_to_gold(
     for table in (bronze, silver, gold):
         table.create()
 
-    def merge_bars(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy("symbol", "date").agg(*named(**MERGED_BAR))
+    def merge_bars(bars: DataFrame) -> DataFrame:
+        return bars.groupBy("symbol", "date").agg(*named(**MERGED_BAR))
 
     def write(batch: DataFrame, step: Step) -> None:
         with cached(_judged_messages(batch, whitelist)) as judged:
             bronze.append(judged.selectExpr(*TICK_COLUMNS), step, cluster=False)
             new_ticks = usable_ticks(_append_valid(judged, silver, step))
         new_bars = new_ticks.groupBy("symbol", "date").agg(*named(**TIMED_BAR))
-        merge_batch(gold, new_bars, step, merge_bars)
+        fold_batch(gold, new_bars, step, merge_bars)
 
     return run.start(messages, write)
 

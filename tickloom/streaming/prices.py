@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import named
 from tickloom.functions.prices import LAST_PRICE, is_positive
-from tickloom.functions.times import MICROS, utc_date
+from tickloom.functions.times import utc_date
 from tickloom.operators.lookup import Lookup
-from tickloom.operators.ordered import with_previous, with_slice
+from tickloom.operators.ordered import distinct_in_order
 from tickloom.sources.scratch import cached, materialize
 from tickloom.sources.table import Layout, Step, Table
 from tickloom.streaming.run import StreamRun
-from tickloom.streaming.sinks import fold_batch
+from tickloom.streaming.sinks import PENDING, fold_batch, horizons, settling_layout
 from tickloom.streaming.ticks import IS_EARLY, IS_ON_TIME, TOLERANCE_SECONDS, live_ticks
 
 LATEST_PRICES = Layout(
@@ -27,10 +27,10 @@ BAND_ALERTS = Layout(
     "price double, reference_price double, publish_time timestamp",
     partition_by="date",
 )
-PRICE_JUMPS = Layout(
+PRICE_JUMPS = settling_layout(
     "message_id bigint, symbol string, timestamp timestamp, price double, previous_price double, "
     "jump double",
-    partition_by=utc_date(),
+    time="timestamp",
 )
 _RECENT_TICKS = Layout(
     "symbol string, date date, timestamp timestamp, price double, message_id bigint, "
@@ -54,7 +54,7 @@ def track_latest_prices(messages: DataFrame, target: Table, run: StreamRun) -> S
         )
 
     def write(batch: DataFrame, step: Step) -> None:
-        fold_batch(target, live_ticks(batch).where(f"NOT {IS_EARLY}"), step, newest)
+        fold_batch(target, newest(live_ticks(batch).where(f"NOT {IS_EARLY}")), step, newest)
 
     return run.start(messages, write)
 
@@ -104,7 +104,7 @@ def alert_on_price_bands(
             )
             .where(outside("band_percent"))
         )
-        fold_batch(target, breaches, step, first_breach)
+        fold_batch(target, first_breach(breaches), step, first_breach)
 
     return run.start(messages, write)
 
@@ -127,41 +127,34 @@ def detect_price_jumps(
         f"price > {1 + threshold}D * previous.price OR price < {1 - threshold}D * previous.price"
     )
 
-    def horizon(ticks: DataFrame) -> str:
-        latest = ticks.selectExpr(f"coalesce(max(unix_micros(publish_time)), {-(2**60)})").first()[0]
-        return f"timestamp_micros({latest - TOLERANCE_SECONDS * MICROS})"
-
     def write(batch: DataFrame, step: Step) -> None:
         waiting = recent.read()
-        old_horizon = horizon(waiting)
-        unsettled = f"timestamp >= {old_horizon}"
-        arrived = live_ticks(batch).where(f"{IS_ON_TIME} AND {unsettled}")
-        with cached(waiting.union(arrived.selectExpr(*waiting.columns)).distinct()) as ticks:
+        arrived = live_ticks(batch).where(IS_ON_TIME).selectExpr(*waiting.columns)
+        with cached(arrived):
+            before, after = horizons(waiting, arrived, "publish_time", TOLERANCE_SECONDS)
+            ticks = waiting.union(arrived.where(f"timestamp >= {before}"))
             jumps = (
-                with_previous(with_slice(ticks), keys, order)
-                .where(f"{unsettled} AND ({is_jump})")
+                distinct_in_order(ticks, keys, order)
+                .with_previous()
+                .where(f"timestamp >= {before} AND ({is_jump})")
                 .selectExpr(
-                    "message_id",
-                    "symbol",
-                    "timestamp",
-                    "price",
+                    *("message_id", "symbol", "timestamp", "price"),
                     "previous.price AS previous_price",
                     "price / previous.price - 1 AS jump",
+                    f"timestamp < {after} AS is_final",
                 )
             )
-            revised = target.partitions_from(target.spark.sql(f"SELECT {old_horizon} AS timestamp"))
-            settled_jumps = target.read(revised).where(f"NOT {unsettled}")
             # Jumps are committed first: after a stop in between, the same ticks are still waiting.
-            target.replace(settled_jumps.union(jumps), step, clear=revised)
-            recent.overwrite(still_needed(ticks, horizon(ticks)), step)
+            target.append(jumps, step, instead_of=[PENDING])
+            recent.overwrite(still_needed(ticks, after), step)
 
-    def still_needed(ticks: DataFrame, new_horizon: str) -> DataFrame:
+    def still_needed(ticks: DataFrame, horizon: str) -> DataFrame:
         last_settled = (
-            ticks.where(f"timestamp < {new_horizon} AND date = {utc_date(new_horizon)}")
+            ticks.where(f"timestamp < {horizon} AND date = {utc_date(horizon)}")
             .groupBy(*keys)
             .agg(*named(tick=f"max(struct({', '.join(order)}, publish_time))"))
             .selectExpr(*keys, "tick.*")
         )
-        return ticks.where(f"timestamp >= {new_horizon}").unionByName(last_settled)
+        return ticks.where(f"timestamp >= {horizon}").distinct().unionByName(last_settled)
 
     return run.start(messages, write)

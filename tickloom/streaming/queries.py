@@ -12,7 +12,7 @@ from tickloom.sources.layers import BRONZE, GOLD
 from tickloom.sources.scratch import scratch_path, scratch_table
 from tickloom.sources.table import Layout, Table
 from tickloom.streaming import health, ingest, prices, windows
-from tickloom.streaming.run import StreamRun, await_all
+from tickloom.streaming.run import StreamRun
 
 
 def stream_messages_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,8 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = scratch_table(spark, windows.MINUTE_BARS)
     set_aside = scratch_table(spark, windows.UNTIMELY_TICKS)
     messages = message_stream(spark, data_dir)
-    await_all(windows.track_minute_bars(messages, bars, set_aside, _new_run(spark)))
-    return bars.read()
+    windows.track_minute_bars(messages, bars, set_aside, _new_run(spark)).awaitTermination()
+    return bars.read().drop("is_final")
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +128,4 @@ def _drain(
 ) -> DataFrame:
     target = scratch_table(spark, layout)
     job(message_stream(spark, data_dir), target, _new_run(spark)).awaitTermination()
-    return target.read()
+    return target.read().drop("is_final")

@@ -1,47 +1,69 @@
-"""Ways to merge a micro-batch into a table, reading and writing only the partitions it touches."""
+"""Ways to merge a micro-batch into a table that rewrite as little of it as they can."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.times import MICROS, utc_date
 from tickloom.sources.scratch import cached
-from tickloom.sources.table import Step, Table
+from tickloom.sources.table import Layout, Step, Table
 
+# The partition of the rows that later ticks may still revise.
+PENDING = "pending"
 
-def merge_batch(
+
+def settling_layout(schema: str, time: str) -> Layout:
+    """A table whose rows stay in one small partition until `is_final`, and then go to their date.
+
+    A micro-batch thus rewrites the last few minutes only, and dates are only ever appended to.
+    """
+    partition = f"IF(is_final, string({utc_date(time)}), '{PENDING}')"
+    return Layout(f"{schema}, is_final boolean", partition)
+
+
+def horizons(stored: DataFrame, new: DataFrame, time: str, lag_seconds: int) -> tuple[str, str]:
+    """SQL for the instants that lag the latest `time` before and after a batch."""
+    times = stored.selectExpr(f"unix_micros({time}) AS before", f"unix_micros({time}) AS after")
+    times = times.union(new.selectExpr("NULL", f"unix_micros({time})"))
+    before, after = (
+        f"timestamp_micros({-(2**60) if latest is None else latest - lag_seconds * MICROS})"
+        for latest in times.selectExpr("max(before)", "max(after)").first()
+    )
+    return before, after
+
+
+def settle_batch(
     table: Table,
     changes: DataFrame,
     step: Step,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    time: str,
+    lag_seconds: int,
+) -> None:
+    """Merge changes into the pending rows; those whose `time` lags the latest enough are final."""
+    pending = table.read([PENDING]).drop("is_final")
+    with cached(changes):
+        before, after = horizons(pending, changes, time, lag_seconds)
+        merged = merge(pending, changes.where(f"{time} >= {before}"))
+        rows = merged.selectExpr("*", f"{time} < {after} AS is_final")
+        table.append(rows, step, instead_of=[PENDING], cluster=False)
+
+
+def fold_batch(
+    table: Table, changes: DataFrame, step: Step, reduce: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Replace the touched partitions by `merge(stored rows, changes)`.
+    """Replace the touched partitions by `reduce` of their rows and the changes.
 
-    The changes must be valid table content by themselves, since an empty table takes them as is.
+    The changes must have been reduced already, since an empty table takes them as they are.
     """
     if not table.partitions():
         table.append(changes, step, cluster=False)
         return
     with cached(changes):
         stored = table.read(table.partitions_of(changes))
-        table.replace(merge(stored, changes), step)
-
-
-def upsert_batch(table: Table, changes: DataFrame, step: Step, keys: Sequence[str]) -> None:
-    """Let each changed row take the place of the stored row with its key."""
-
-    def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.join(new, list(keys), "anti").unionByName(new)
-
-    merge_batch(table, changes, step, newest)
-
-
-def fold_batch(
-    table: Table, rows: DataFrame, step: Step, reduce: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Keep the table equal to `reduce` of all rows so far; `reduce` must accept its own output."""
-    merge_batch(table, reduce(rows), step, lambda stored, new: reduce(stored.unionByName(new)))
+        table.replace(reduce(stored.unionByName(changes)), step)
 
 
 def append_new_messages(table: Table, rows: DataFrame, step: Step) -> DataFrame:

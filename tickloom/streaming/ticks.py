@@ -11,6 +11,9 @@ from tickloom.sources.messages import accepted_messages
 # A tick is on time if it is stamped within this distance of its publication, either way.
 TOLERANCE_SECONDS = 10 * MINUTE
 
+# In publication order, an on-time tick is less than this far behind the latest one seen.
+DISORDER_SECONDS = 2 * TOLERANCE_SECONDS + 1
+
 DELAY_MICROS = micros_between("timestamp", "publish_time")
 IS_LATE = f"{DELAY_MICROS} > {TOLERANCE_SECONDS * MICROS}"
 IS_EARLY = f"{DELAY_MICROS} < {-TOLERANCE_SECONDS * MICROS}"
@@ -22,17 +25,13 @@ def live_ticks(messages: DataFrame) -> DataFrame:
     return usable_ticks(accepted_messages(messages))
 
 
+def each_message_once(ticks: DataFrame, event_time: str = "timestamp") -> DataFrame:
+    """Drop a stream's redeliveries, behind a watermark that no on-time tick can fall behind."""
+    watermarked = ticks.withWatermark(event_time, f"{DISORDER_SECONDS} seconds")
+    return watermarked.dropDuplicates(["message_id", event_time])
+
+
 def on_time_ticks(messages: DataFrame) -> DataFrame:
-    """The on-time live ticks of a stream, each message once, with a watermark on `timestamp`.
-
-    When messages arrive in publication order, an on-time tick is at most twice the tolerance
-    behind the latest one seen. The watermark trails by more, so it bounds the state without ever
-    dropping one of them.
-    """
-    return (
-        live_ticks(messages)
-        .where(IS_ON_TIME)
-        .selectExpr("message_id", "timestamp", "symbol", "price", "volume", "exchange")
-        .withWatermark("timestamp", f"{2 * TOLERANCE_SECONDS + 1} seconds")
-        .dropDuplicates(["message_id", "timestamp"])
-    )
+    """The on-time live ticks of a stream, each message once, with a watermark on `timestamp`."""
+    columns = "message_id", "timestamp", "symbol", "price", "volume", "exchange"
+    return each_message_once(live_ticks(messages).where(IS_ON_TIME).selectExpr(*columns))

@@ -6,76 +6,93 @@ tick on and the last windows of a day do not wait for the next day's watermark.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import first_match, named
-from tickloom.functions.prices import BAR, spread_bps
+from tickloom.functions.prices import BAR, MERGED_BAR, TIMED_BAR, spread_bps
 from tickloom.functions.times import MICROS, MINUTE, micros_between, period_number, utc_date
 from tickloom.sources.layers import BAR_SCHEMA, TICK_SCHEMA
 from tickloom.sources.scratch import cached
 from tickloom.sources.table import Layout, Step, Table
 from tickloom.streaming.run import StreamRun
-from tickloom.streaming.sinks import append_new_messages, upsert_batch
-from tickloom.streaming.ticks import IS_EARLY, IS_LATE, live_ticks, on_time_ticks
-
-MINUTE_BARS = Layout(
-    f"symbol string, bar_start timestamp, {BAR_SCHEMA}, tick_count bigint",
-    partition_by=utc_date("bar_start"),
+from tickloom.streaming.sinks import settle_batch, settling_layout
+from tickloom.streaming.ticks import (
+    DISORDER_SECONDS,
+    IS_EARLY,
+    IS_LATE,
+    each_message_once,
+    live_ticks,
+    on_time_ticks,
 )
-UNTIMELY_TICKS = Layout(
-    f"message_id bigint, publish_time timestamp, {TICK_SCHEMA}, reason string",
-    partition_by=utc_date("publish_time"),
+
+MINUTE_BARS = settling_layout(
+    f"symbol string, bar_start timestamp, {BAR_SCHEMA}, tick_count bigint", time="bar_start"
 )
-SLIDING_VWAP = Layout(
+SLIDING_VWAP = settling_layout(
     "symbol string, window_start timestamp, tick_count bigint, total_volume bigint, vwap double",
-    partition_by=utc_date("window_start"),
+    time="window_start",
 )
-DIVERGENCE = Layout(
+DIVERGENCE = settling_layout(
     "symbol string, minute_start timestamp, nse_price double, bse_price double, spread_bps double",
-    partition_by=utc_date("minute_start"),
+    time="minute_start",
 )
-BURSTS = Layout(
+BURSTS = settling_layout(
     "symbol string, start_time timestamp, end_time timestamp, tick_count bigint, "
     "total_volume bigint, high_price double, low_price double",
-    partition_by=utc_date("end_time"),
+    time="end_time",
+)
+UNTIMELY_TICKS = Layout(
+    f"message_id bigint, publish_time timestamp, {TICK_SCHEMA}, reason string",
+    partition_by=utc_date("publish_time"),
 )
 
+_BURST_MEASURES = [column for column in BURSTS.columns if column in TIMED_BAR]
+
 
 def track_minute_bars(
     messages: DataFrame, bars: Table, set_aside: Table, run: StreamRun
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Keep one-minute bars of the on-time ticks, and set the late and early ticks aside.
 
-    A stream has one output, so this starts two, each with a checkpoint below the given one.
+    An untimely tick passes through the aggregation as a group of its own, timed by its
+    publication, so one stream decodes and deduplicates for both tables.
     """
+    bars.create()
+    set_aside.create()
     minutes = (
-        on_time_ticks(messages)
-        .groupBy("symbol", F.window("timestamp", "1 minute"))
+        live_ticks(messages)
+        .selectExpr("*", f"{first_match(late=IS_LATE, early=IS_EARLY)} AS reason")
+        .selectExpr(
+            *("message_id", "timestamp", "symbol", "price", "volume"),
+            "IF(reason IS NULL, timestamp, publish_time) AS event_time",
+            f"IF(reason IS NULL, NULL, struct({', '.join(UNTIMELY_TICKS.columns)})) AS untimely",
+        )
+        .transform(each_message_once, "event_time")
+        .groupBy("symbol", F.window("event_time", "1 minute"), "untimely")
         .agg(*named(**BAR, tick_count="count(*)"))
-        .selectExpr("symbol", "window.start AS bar_start", *BAR, "tick_count")
+        .selectExpr("symbol", "window.start AS bar_start", *BAR, "tick_count", "untimely")
     )
 
-    def write_untimely(batch: DataFrame, step: Step) -> None:
-        reason = first_match(late=IS_LATE, early=IS_EARLY)
-        ticks = live_ticks(batch).selectExpr("* EXCEPT (date)", f"{reason} AS reason")
-        with cached(ticks.where("reason IS NOT NULL")) as untimely:
-            append_new_messages(set_aside, untimely, step)
+    def write(changed: DataFrame, step: Step) -> None:
+        with cached(changed):
+            untimely = changed.where("untimely IS NOT NULL").selectExpr("untimely.*")
+            set_aside.append(untimely, step, cluster=False)
+            on_time = changed.where("untimely IS NULL").drop("untimely")
+            _upsert_windows(bars, "bar_start", MINUTE, on_time, step)
 
-    set_aside.create()
-    return [
-        _upsert_windows(minutes, bars, "bar_start", run.branch("bars")),
-        run.branch("set-aside").start(messages, write_untimely),
-    ]
+    return run.start(minutes, write, output_mode="update")
 
 
 def track_sliding_vwap(
     messages: DataFrame,
     target: Table,
     run: StreamRun,
-    length: str = "15 minutes",
-    slide: str = "5 minutes",
+    length_seconds: int = 15 * MINUTE,
+    slide_seconds: int = 5 * MINUTE,
 ) -> StreamingQuery:
     """Keep each symbol's volume-weighted average price over sliding windows."""
     totals = {
@@ -83,13 +100,15 @@ def track_sliding_vwap(
         "total_volume": "sum(volume)",
         "vwap": "try_divide(sum(price * volume), sum(volume))",
     }
+    window = F.window("timestamp", f"{length_seconds} seconds", f"{slide_seconds} seconds")
     windows = (
         on_time_ticks(messages)
-        .groupBy("symbol", F.window("timestamp", length, slide))
+        .groupBy("symbol", window)
         .agg(*named(**totals))
         .selectExpr("symbol", "window.start AS window_start", *totals)
     )
-    return _upsert_windows(windows, target, "window_start", run)
+    write = partial(_upsert_windows, target.create(), "window_start", length_seconds)
+    return run.start(windows, write, output_mode="update")
 
 
 def track_exchange_divergence(messages: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
@@ -114,7 +133,8 @@ def track_exchange_divergence(messages: DataFrame, target: Table, run: StreamRun
             f"{spread_bps('bse_price', 'nse_price')} AS spread_bps",
         )
     )
-    return _upsert_windows(minutes, target, "minute_start", run)
+    write = partial(_upsert_windows, target.create(), "minute_start", MINUTE)
+    return run.start(minutes, write, output_mode="update")
 
 
 def track_bursts(
@@ -124,60 +144,38 @@ def track_bursts(
 
     Spark's session windows emit a session only after the watermark has passed it, and sort all of
     a symbol's ticks in one task. Here each batch is first reduced to one fragment per symbol and
-    period of the silence's length, and the fragments are chained onto the recent stored bursts.
+    period of the silence's length, and the fragments are chained onto the pending bursts.
     """
     target.create()
+    in_order = "PARTITION BY symbol ORDER BY start_time, end_time"
+    busy_until = f"max(end_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    after_silence = f"{micros_between(busy_until, 'start_time')} > {silence_seconds * MICROS}"
+
+    def chain(pending: DataFrame, fragments: DataFrame) -> DataFrame:
+        return (
+            pending.unionByName(fragments)
+            .selectExpr("*", f"{after_silence} AS after_silence")
+            .selectExpr("*", f"count_if(after_silence) OVER ({in_order}) AS burst")
+            .groupBy("symbol", "burst")
+            .agg(*named(**{name: MERGED_BAR[name] for name in _BURST_MEASURES}))
+            .drop("burst")
+        )
 
     def write(ticks: DataFrame, step: Step) -> None:
         fragments = (
             ticks.groupBy("symbol", *named(period=period_number("timestamp", silence_seconds)))
-            .agg(
-                *named(
-                    start_time="min(timestamp)",
-                    end_time="max(timestamp)",
-                    tick_count="count(*)",
-                    total_volume="sum(volume)",
-                    high_price="max(price)",
-                    low_price="min(price)",
-                )
-            )
+            .agg(*named(**{name: TIMED_BAR[name] for name in _BURST_MEASURES}))
             .drop("period")
         )
-        with cached(fragments):
-            earliest_end = f"min(start_time) - INTERVAL {silence_seconds} SECONDS AS end_time"
-            recent = target.partitions_from(fragments.selectExpr(earliest_end))
-            bursts = _chain(target.read(recent).unionByName(fragments), silence_seconds)
-            target.replace(bursts, step, clear=recent)
+        settle_batch(target, fragments, step, chain, "end_time", DISORDER_SECONDS + silence_seconds)
 
     return run.start(on_time_ticks(messages), write)
 
 
-def _chain(fragments: DataFrame, silence_seconds: int) -> DataFrame:
-    in_order = "PARTITION BY symbol ORDER BY start_time, end_time"
-    busy_until = f"max(end_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    after_silence = f"{micros_between(busy_until, 'start_time')} > {silence_seconds * MICROS}"
-    return (
-        fragments.selectExpr("*", f"{after_silence} AS after_silence")
-        .selectExpr("*", f"count_if(after_silence) OVER ({in_order}) AS burst")
-        .groupBy("symbol", "burst")
-        .agg(
-            *named(
-                start_time="min(start_time)",
-                end_time="max(end_time)",
-                tick_count="sum(tick_count)",
-                total_volume="sum(total_volume)",
-                high_price="max(high_price)",
-                low_price="min(low_price)",
-            )
-        )
-        .drop("burst")
-    )
+def _upsert_windows(
+    target: Table, start: str, length_seconds: int, changed: DataFrame, step: Step
+) -> None:
+    def newest(pending: DataFrame, new: DataFrame) -> DataFrame:
+        return pending.join(new, ["symbol", start], "anti").unionByName(new)
 
-
-def _upsert_windows(windows: DataFrame, target: Table, start: str, run: StreamRun) -> StreamingQuery:
-    target.create()
-    return run.start(
-        windows,
-        lambda changed, step: upsert_batch(target, changed, step, keys=["symbol", start]),
-        output_mode="update",
-    )
+    settle_batch(target, changed, step, newest, start, DISORDER_SECONDS + length_seconds)
