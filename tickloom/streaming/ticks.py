@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.functions.times import MICROS, MINUTE, micros_between
@@ -26,9 +30,21 @@ def live_ticks(messages: DataFrame) -> DataFrame:
 
 
 def each_message_once(ticks: DataFrame, event_time: str = "timestamp") -> DataFrame:
-    """Drop a stream's redeliveries, behind a watermark that no on-time tick can fall behind."""
-    watermarked = ticks.withWatermark(event_time, f"{DISORDER_SECONDS} seconds")
-    return watermarked.dropDuplicates(["message_id", event_time])
+    """Drop a stream's redeliveries, behind a watermark that no on-time tick can fall behind.
+
+    Streaming deduplication does no work before its shuffle, so a message that is redelivered
+    endlessly would flood one task. Its copies are therefore thinned out where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
+
+    return (
+        ticks.mapInArrow(thin_out, ticks.schema)
+        .withWatermark(event_time, f"{DISORDER_SECONDS} seconds")
+        .dropDuplicates(["message_id", event_time])
+    )
 
 
 def on_time_ticks(messages: DataFrame) -> DataFrame:
