@@ -23,7 +23,8 @@ TIME_TEXTS = [
     "2025-03-24T04:01:02+24:00", "2025-03-24t04:01:02", "2025-3-24", "2025", "04:01:02", "now", "",
 ]
 PRICE_TEXTS = [
-    "10", "+10.50", "10.", ".5", "1e2", "1.5E-1", "0", "-0.0", "-3", "1e999", "1e-999", "NaN", "inf",
+    "10", "+10.50", "10.", ".5", "1e2", "1.5E-1", "0", "-0.0", "-3",
+    "1e999", "1e-999", "NaN", "inf",
     "Infinity", "10d", "10f", "0x1p3", "1_0", "1.2.3", ".", "e5", "", "\N{DEVANAGARI DIGIT ONE}",
 ]
 VOLUME_TEXTS = [
@@ -43,7 +44,8 @@ RAW_PAYLOADS = [
     b'{"symbol":"AAA","price":1,"note":"a\tb"}', b'{"symbol":"AAA","price":1/* cheap */}',
     b'{"Symbol":"AAA","price":1}', b'{"symbol":"AAA","last":{"price":1}}',
     b'{"s\\u0079mbol":null,"price":1}', b'{"symbol":"AAA","price":1,"seal":"x","":0}',
-    b'{"symbol":"AAA","price":1,"price":null}', b'{"symbol":"X","price":null,"price":2,"symbol":"Y"}',
+    b'{"symbol":"AAA","price":1,"price":null}',
+    b'{"symbol":"X","price":null,"price":2,"symbol":"Y"}',
     b'{"symbol":"AAA","price":1,"volume":"1.5","volume":2.5}',
     b'{"symbol":"AAA","price":1,"volume":2.5,"volume":"1.5"}',
     b'{"symbol":"AAA","price":1,"route":{"volume":null,"volume":3}}',
@@ -152,7 +154,9 @@ def _gold(random, days):
             close = {"FLAT": close, "STEADY": close + 1}.get(symbol, round(close * (1 + move), 2))
             volume = random.choice([0, 900, 1_000, 1_000, 1_100, 3_000, 3_001, 20_000])
             if symbol in ("LATE", "") or random.random() > 0.05:
-                bars.append((day, symbol, close, close + random.choice([0, 1]), close, close, volume))
+                bars.append(
+                    (day, symbol, close, close + random.choice([0, 1]), close, close, volume)
+                )
     bars += [(date(2023, 8, day), "AAA", 50.0, 500.0, 5.0, 50.0, 1) for day in (1, 2)]
     faults = [(column, None) for column in range(7)]
     faults += [(2, nan), (2, 1e6), (3, inf), (3, 0.01), (4, 0.0), (5, -1.0), (6, -1), (6, 10**6)]

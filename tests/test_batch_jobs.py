@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, at, defined, frame, records, run_sql
 from tickloom.operators.validation import Whitelist
 from tickloom.plans import bronze, gold, queries, retry, silver
 from tickloom.plans.daily_run import RunFailed, RunReport, run_daily
+from tickloom.quality.layers import stale_bars
 from tickloom.sources.dataset import input_table, listed_whitelist, load
 from tickloom.sources.layers import GOLD, SILVER, TICK_COLUMNS
 from tickloom.sources.scratch import scratch_copy, scratch_table
@@ -52,7 +53,9 @@ def test_each_load_appends(spark, inbox):
 
 def test_a_failed_load_raises(spark, tmp_path):
     with pytest.raises(PySparkException):
-        silver.load_vendor_files(str(tmp_path / "absent"), scratch_table(spark, SILVER), Whitelist())
+        silver.load_vendor_files(
+            str(tmp_path / "absent"), scratch_table(spark, SILVER), Whitelist()
+        )
 
 
 @pytest.mark.parametrize("moment", ["before", "after"])
@@ -182,7 +185,9 @@ def test_a_refresh_rebuilds_only_dates_with_new_ticks(spark):
     assert bars.version() == version
 
 
-def test_an_interrupted_repair_in_place_loses_and_doubles_nothing(spark, awkward_dir, source, outage):
+def test_an_interrupted_repair_in_place_loses_and_doubles_nothing(
+    spark, awkward_dir, source, outage
+):
     bars, quarantine = scratch_copy(source("gold_bars")), scratch_table(spark, gold.BAR_QUARANTINE)
     outage(bars, "before")
     with pytest.raises(OSError):
@@ -194,7 +199,8 @@ def test_an_interrupted_repair_in_place_loses_and_doubles_nothing(spark, awkward
 
 
 def test_replaying_again_appends_nothing(spark, awkward_dir, source):
-    ticks, messages = scratch_copy(source("bronze_ticks")), load(spark, awkward_dir, "tick_messages")
+    ticks = scratch_copy(source("bronze_ticks"))
+    messages = load(spark, awkward_dir, "tick_messages")
     appended = bronze.replay_messages(messages, ticks).drop("message_id")
     assert bronze.replay_messages(messages, ticks).isEmpty()
     assert_same_rows(ticks.read(), source("bronze_ticks").read().union(appended))
@@ -208,3 +214,17 @@ def test_the_preview_shows_ten_stored_rows_per_layer(spark, data_dir):
         shown = preview.where(preview["layer"] == name.split("_")[0]).select(stored.columns)
         counts = Counter(map(repr, tuples(shown)))
         assert counts.total() == 10 and counts <= Counter(map(repr, tuples(stored)))
+
+
+def test_the_audit_finds_what_a_rerun_doubled_and_an_upsert_mends(spark, source):
+    ticks, bars = source("silver_ticks"), scratch_table(spark, GOLD)
+
+    def findings():
+        return {row["finding"] for row in records(stale_bars(bars.create().read(), ticks.read()))}
+
+    assert findings() == {"missing"}
+    for _ in range(2):
+        gold.summarise(ticks, bars)
+    assert findings() == {"duplicated"}
+    gold.upsert_bars(ticks, bars)
+    assert not findings()

@@ -26,7 +26,9 @@ def assert_near_percentile(estimate, values, percent):
 
 def test_trade_quantiles(spark, data_dir):
     ticks = grouped(defined(data_dir, "ticks"), ["symbol"])
-    found = grouped(queries.approx_trade_quantiles(spark, data_dir), ["symbol", "measure"], ["percent"])
+    found = grouped(
+        queries.approx_trade_quantiles(spark, data_dir), ["symbol", "measure"], ["percent"]
+    )
     assert len(found) == 2 * len(ticks)
     for (symbol, measure), rows in found.items():
         values = [tick[measure] for tick in ticks[symbol,]]
@@ -133,7 +135,9 @@ def test_the_sample_is_stratified_and_even_in_time(spark, data_dir):
         assert [row["weight"] for row in drawn[key]] == [len(ticks) / size] * size
         assert counted(drawn[key]) <= counted(ticks)
         for time in (row["timestamp"] for row in drawn[key]):
-            positions.append((bisect_left(times, time) + bisect_right(times, time)) / 2 / len(times))
+            positions.append(
+                (bisect_left(times, time) + bisect_right(times, time)) / 2 / len(times)
+            )
     assert abs(fmean(positions) - 0.5) <= 1 / sqrt(len(positions))
 
 
@@ -146,7 +150,9 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_order(spark, awkward_dir)
 @pytest.mark.parametrize("distinct", [10, 400])
 def test_each_copy_of_a_tick_is_as_likely_as_any_other_tick(spark, distinct):
     prices = [1.0] * 3 * distinct + [2.0 + number for number in range(distinct)]
-    day = frame(spark, TICK_SCHEMA, [(at("2025-03-24"), "", price, 1, "NSE", "") for price in prices])
+    day = frame(
+        spark, TICK_SCHEMA, [(at("2025-03-24"), "", price, 1, "NSE", "") for price in prices]
+    )
     ticks = day.selectExpr("* EXCEPT (symbol)", "explode(sequence(1, 400)) AS symbol")
     sample = records(sample_per_day(ticks))
     assert len(sample) == 2_000

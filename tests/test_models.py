@@ -51,7 +51,8 @@ def later_cases(data_dir):
 
 
 def test_misprint_scores_hold_up_on_later_verdicts(spark, market_dir, tmp_path):
-    bronze, reviews = load(spark, market_dir, "bronze_ticks"), load(spark, market_dir, "tick_reviews")
+    bronze = load(spark, market_dir, "bronze_ticks")
+    reviews = load(spark, market_dir, "tick_reviews")
     report = MisprintModel(bronze, str(tmp_path)).train(reviews, VERDICT_CUTOFF)
     scored = MisprintModel(bronze, str(tmp_path)).score()
     scores = {tick_of(row): row["bad_score"] for row in records(scored)}
@@ -62,7 +63,9 @@ def test_misprint_scores_hold_up_on_later_verdicts(spark, market_dir, tmp_path):
     decided = records(usable_ticks(reviews).where("is_bad IS NOT NULL"))
     later = [row for row in decided if row["timestamp"] >= VERDICT_CUTOFF]
     verdicts = [row["is_bad"] for row in later]
-    baseline = [abs(log(row["price"] / median(prices[row["symbol"], row["date"]]))) for row in later]
+    baseline = [
+        abs(log(row["price"] / median(prices[row["symbol"], row["date"]]))) for row in later
+    ]
     area = area_under_roc([scores[tick_of(row)] for row in later], verdicts)
     assert area >= area_under_roc(baseline, verdicts) - 0.05
     assert report["auc"] == pytest.approx(area, abs=0.005)
@@ -70,7 +73,8 @@ def test_misprint_scores_hold_up_on_later_verdicts(spark, market_dir, tmp_path):
 
 
 def test_later_verdicts_do_not_change_any_score(spark, awkward_dir, tmp_path):
-    bronze, reviews = load(spark, awkward_dir, "bronze_ticks"), load(spark, awkward_dir, "tick_reviews")
+    bronze = load(spark, awkward_dir, "bronze_ticks")
+    reviews = load(spark, awkward_dir, "tick_reviews")
     model = MisprintModel(bronze, str(tmp_path))
     model.train(reviews.where(F.col("timestamp") < VERDICT_CUTOFF), VERDICT_CUTOFF)
     scored = queries.bad_tick_classifier(spark, awkward_dir)
@@ -111,11 +115,14 @@ def test_forecasts_do_not_look_ahead(spark, awkward_dir, tmp_path, forecast):
     gold = load(spark, awkward_dir, "gold_bars")
     whole = forecast(gold, str(tmp_path / "whole"), FORECAST_CUTOFF)
     changed = {
-        column: F.expr(f"IF(date > '2024-12-20', {column} * 2, {column})") for column in GOLD.columns[2:]
+        column: F.expr(f"IF(date > '2024-12-20', {column} * 2, {column})")
+        for column in GOLD.columns[2:]
     }
     other_future = forecast(gold.withColumns(changed), str(tmp_path / "other"), FORECAST_CUTOFF)
     outcome = whole.columns[2]
-    assert_same_rows(*(rows.where("date <= '2024-12-20'").drop(outcome) for rows in (whole, other_future)))
+    assert_same_rows(
+        *(rows.where("date <= '2024-12-20'").drop(outcome) for rows in (whole, other_future))
+    )
 
 
 @pytest.mark.parametrize("forecast", [forecasts.forecast_direction, forecasts.forecast_volume])
@@ -148,7 +155,8 @@ def test_segments_are_tight(spark, data_dir):
     assert (distances.argmin(axis=1) == labels).mean() >= 0.95
     assert distances[np.arange(len(labels)), labels].sum() <= 0.5 * points.size
     stored = [
-        (label, (labels == label).sum(), *traits[labels == label].mean(axis=0)) for label in range(4)
+        (label, (labels == label).sum(), *traits[labels == label].mean(axis=0))
+        for label in range(4)
     ]
     assert_same_rows(centres.read(), stored)
 
@@ -167,7 +175,9 @@ def test_factors_are_the_leading_singular_vectors(spark, data_dir):
 def test_a_matrix_of_rank_one_has_one_factor(spark):
     moves = np.random.default_rng(1).normal(0, 0.01, 80)
     gold = bars_from_returns(spark, {"A": 3 * moves, "B": 4 * moves, "C": 0 * moves})
-    assert_same_rows(risk_factors(gold), [("A", 1, 0.6, 1.0), ("B", 1, 0.8, 1.0), ("C", 1, 0.0, 1.0)])
+    assert_same_rows(
+        risk_factors(gold), [("A", 1, 0.6, 1.0), ("B", 1, 0.8, 1.0), ("C", 1, 0.0, 1.0)]
+    )
 
 
 def test_garch_fits_beat_every_point_of_a_grid(spark, data_dir):
@@ -179,9 +189,12 @@ def test_garch_fits_beat_every_point_of_a_grid(spark, data_dir):
             variance = base * (1 - alpha - beta) + alpha * move**2 + beta * variance
         return likelihood, variance, base
 
-    fits = {row["symbol"]: row for row in records(queries.garch_volatility_forecast(spark, data_dir))}
+    fits = {
+        row["symbol"]: row for row in records(queries.garch_volatility_forecast(spark, data_dir))
+    }
     grid = [(alpha / 20, beta / 20) for alpha in range(20) for beta in range(20 - alpha)]
-    for (symbol,), rows in grouped(defined(data_dir, "plausible_returns"), ["symbol"], ["date"]).items():
+    histories = grouped(defined(data_dir, "plausible_returns"), ["symbol"], ["date"])
+    for (symbol,), rows in histories.items():
         returns = [row["daily_return"] for row in rows]
         if len(returns) >= 100 and any(returns):
             fit = fits.pop(symbol)

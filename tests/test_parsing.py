@@ -154,7 +154,9 @@ def test_whitelists_are_parameters(spark, tmp_path):
         return [("day 1+2%.csv", "TCS", "api", tcs), ("day 1+2%.csv", "ACME", "api", acme)]
 
     assert_same_rows(verdicts(Whitelist()), expected("accepted", "unknown_symbol"))
-    assert_same_rows(verdicts(Whitelist(["TCS", "ACME"], ["LSE"])), expected("bad_exchange", "accepted"))
+    assert_same_rows(
+        verdicts(Whitelist(["TCS", "ACME"], ["LSE"])), expected("bad_exchange", "accepted")
+    )
 
 
 def test_kafka_records_get_distinct_ids(spark):

@@ -25,7 +25,9 @@ def exponential_average(values, span):
 def wilder_average(values):
     if len(values) < 14:
         return []
-    return accumulate(values[14:], lambda mean, value: (13 * mean + value) / 14, initial=fmean(values[:14]))
+    return accumulate(
+        values[14:], lambda mean, value: (13 * mean + value) / 14, initial=fmean(values[:14])
+    )
 
 
 def looped_range_bars(data_dir, ratio):
@@ -39,7 +41,8 @@ def looped_range_bars(data_dir, ratio):
             if complete or tick is ticks[-1]:
                 span = bar[0]["timestamp"], tick["timestamp"], len(bar)
                 candle = prices[0], max(prices), min(prices), prices[-1]
-                yield *day, number, *span, *candle, sum(member["volume"] for member in bar), complete
+                volume = sum(member["volume"] for member in bar)
+                yield *day, number, *span, *candle, volume, complete
                 number, bar = number + 1, []
 
 
@@ -97,7 +100,9 @@ def test_range_bars_across_many_slices_and_batches(spark, awkward_dir, setting,
 
 
 @pytest.mark.parametrize("batch_rows", ["1", "7", "200"])
-def test_series_are_whole_however_rows_are_batched(spark, awkward_dir, monkeypatch, setting, batch_rows):
+def test_series_are_whole_however_rows_are_batched(
+    spark, awkward_dir, monkeypatch, setting, batch_rows
+):
     expected = queries.ema_macd(spark, awkward_dir).toArrow()
     monkeypatch.setattr(series, "CHUNK_BYTES", 500)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)

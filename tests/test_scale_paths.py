@@ -34,6 +34,7 @@ def largest_share(rows, *keys):
         "deduplicate_silver",
         "frozen_price_runs",
         "merge_csv_into_silver",
+        "order_flow_imbalance",
         "price_spikes",
         "repair_gold_history",
         "stream_price_jumps",
@@ -72,7 +73,9 @@ def test_results_do_not_depend_on_the_tiles(spark, data_dir, monkeypatch, name):
 def test_a_large_lookup_spreads_a_hot_key_over_the_tasks(spark):
     rows = spark.range(0, 30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     table = spark.range(30_000).selectExpr("id AS key", "id * 2 AS value")
-    joined = lookup.Lookup(table, ["key"]).join(rows).selectExpr("*", "spark_partition_id() AS task")
+    joined = lookup.Lookup(table, ["key"]).join(rows).selectExpr(
+        "*", "spark_partition_id() AS task"
+    )
     assert joined.where("value = key * 2").count() == 30_000
     assert largest_share(joined, "task") < 0.25
 

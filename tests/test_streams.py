@@ -74,7 +74,9 @@ def test_bronze_and_dead_letters(spark, awkward_dir, feed, expected):
     assert_same_rows(bronze.read(), expected("stream_messages_to_bronze"))
     reasons = dict(tuples(expected("stream_dead_letters").select(["message_id", "reason"])))
     deliveries = tuples(pq.read_table(f"{awkward_dir}/tick_messages.parquet"))
-    assert_same_rows(dead.read(), [(*row, reasons[row[0]]) for row in deliveries if row[0] in reasons])
+    assert_same_rows(
+        dead.read(), [(*row, reasons[row[0]]) for row in deliveries if row[0] in reasons]
+    )
 
 
 def test_silver_and_quarantine(spark, awkward_dir, feed, expected):
@@ -93,27 +95,34 @@ def test_three_layers(spark, awkward_dir, feed, expected, victim):
     layouts = BRONZE, ingest.MESSAGE_SILVER, ingest.LIVE_GOLD
     bronze, silver, gold = (scratch_table(spark, layout) for layout in layouts)
     targets = bronze, silver, gold, listed_whitelist(spark, awkward_dir)
-    feed(lambda rows, run: ingest.ingest_to_gold(rows, *targets, run), targets[victim], in_order=False)
+    feed(
+        lambda rows, run: ingest.ingest_to_gold(rows, *targets, run), targets[victim], in_order=False
+    )
     assert_same_rows(bronze.read(), expected("stream_messages_to_bronze"))
     assert_same_rows(silver.read(), expected("stream_messages_to_silver"))
     assert_same_rows(GOLD.at(spark, gold.path).read(), expected("stream_messages_to_gold"))
 
 
 def test_minute_bars_and_ticks_set_aside(spark, feed, expected):
-    bars, aside = scratch_table(spark, windows.MINUTE_BARS), scratch_table(spark, windows.UNTIMELY_TICKS)
+    bars = scratch_table(spark, windows.MINUTE_BARS)
+    aside = scratch_table(spark, windows.UNTIMELY_TICKS)
     feed(lambda rows, run: windows.track_minute_bars(rows, bars, aside, run), bars, in_order=True)
     assert_same_rows(bars.read().drop("is_final"), expected("stream_minute_bars"))
     starts = [row["bar_start"] for row in records(bars.read([PENDING]))]
     assert max(starts) - min(starts) <= timedelta(minutes=21)
     delays = tuples(expected("live_ticks").select(["message_id", "delay_seconds"]))
-    untimely = [(name, "late" if delay > 0 else "early") for name, delay in delays if abs(delay) > 600]
+    untimely = [
+        (name, "late" if delay > 0 else "early") for name, delay in delays if abs(delay) > 600
+    ]
     assert_same_rows(aside.read().select("message_id", "reason"), untimely)
 
 
 def test_band_alerts(spark, awkward_dir, feed, expected):
     alerts = scratch_table(spark, prices.BAND_ALERTS)
     silver = input_table(spark, awkward_dir, "silver_ticks")
-    feed(lambda rows, run: prices.alert_on_price_bands(rows, silver, alerts, run), alerts, in_order=False)
+    feed(
+        lambda rows, run: prices.alert_on_price_bands(rows, silver, alerts, run), alerts, in_order=False
+    )
     assert_same_rows(alerts.read().drop("publish_time"), expected("stream_price_band_alerts"))
 
 
@@ -140,7 +149,8 @@ def test_vendor_files_are_loaded_once_as_they_land(spark, market_dir, tmp_path,
     inbox.mkdir()
     lines = pq.read_table(f"{market_dir}/csv_lines.parquet")
     files = list(grouped(lines, ["file_name"], ["line_no"]).items())
-    job = str(inbox), silver, listed_whitelist(spark, market_dir), StreamRun(str(tmp_path / "state"))
+    run = StreamRun(str(tmp_path / "checkpoint"))
+    job = str(inbox), silver, listed_whitelist(spark, market_dir), run
 
     def land_and_load(arriving, modified_at):
         for (name,), rows in arriving:

@@ -9,6 +9,7 @@ from tickloom.analytics import (
     history,
     indicators,
     intraday,
+    liquidity,
     market,
     resampling,
     sampling,
@@ -191,3 +192,13 @@ def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_tick_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of five ticks per day and symbol, for spot checks."""
     return sampling.sample_per_day(load(spark, data_dir, "silver_ticks"))
+
+
+def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's volume per symbol, split into buying and selling by the tick rule."""
+    return liquidity.order_flow(load(spark, data_dir, "silver_ticks"))
+
+
+def monthly_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's turnover, price impact and implied bid-ask spread per month."""
+    return liquidity.trading_costs(load(spark, data_dir, "gold_bars"))

@@ -5,7 +5,8 @@ WITH slots AS (
     FROM ticks JOIN trading_days ON date = trade_date AND timestamp BETWEEN open_time AND close_time
     GROUP BY ALL
 ), active AS (
-    SELECT symbol, date, sum(volume) AS day_volume, count(*) OVER (PARTITION BY symbol) AS active_days
+    SELECT symbol, date, sum(volume) AS day_volume,
+        count(*) OVER (PARTITION BY symbol) AS active_days
     FROM slots GROUP BY symbol, date HAVING sum(volume) > 0
 ), means AS (
     SELECT symbol, slot, active_days, sum(volume / day_volume) / active_days AS mean_share

@@ -1,6 +1,7 @@
 -- uses: bars
 WITH falls AS (
-    SELECT symbol, date AS trough, max(close_price) OVER (PARTITION BY symbol ORDER BY date) AS peak,
+    SELECT symbol, date AS trough,
+        max(close_price) OVER (PARTITION BY symbol ORDER BY date) AS peak,
         1 - close_price / peak AS depth
     FROM bars
 ), worst AS (

@@ -1,6 +1,7 @@
 -- uses: ticks
 SELECT symbol, timestamp, (sum(count(*)) OVER recent)::BIGINT AS tick_count,
-    (sum(sum(volume)) OVER recent)::BIGINT AS total_volume, max(max(price)) OVER recent AS high_price,
+    (sum(sum(volume)) OVER recent)::BIGINT AS total_volume,
+    max(max(price)) OVER recent AS high_price,
     min(min(price)) OVER recent AS low_price,
     sum(sum(price * volume)) OVER recent / nullif(total_volume, 0) AS vwap
 FROM ticks GROUP BY symbol, timestamp

@@ -6,7 +6,8 @@ WITH levels AS (
     FROM ticks GROUP BY date, symbol, price
 )
 SELECT date, symbol, total::BIGINT AS total_volume,
-    first(price ORDER BY traded DESC, price) AS busiest_price, max(traded)::BIGINT AS busiest_volume,
+    first(price ORDER BY traded DESC, price) AS busiest_price,
+    max(traded)::BIGINT AS busiest_volume,
     min(price) FILTER (up_to * 100 >= total * 15) AS price_15,
     min(price) FILTER (up_to * 100 >= total * 50) AS price_50,
     min(price) FILTER (up_to * 100 >= total * 85) AS price_85

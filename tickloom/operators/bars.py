@@ -33,7 +33,8 @@ def last_bars(count: int, skip: int = 0) -> str:
 def daily_bars(ticks: DataFrame, **extra_aggregates: str) -> DataFrame:
     """One bar per date and symbol of usable ticks. A bar whose high is below its low is refused."""
     bars = ticks.groupBy("symbol", "date").agg(*named(**BAR, **extra_aggregates))
-    return bars.where("high_price >= low_price").selectExpr("date", "symbol", *BAR, *extra_aggregates)
+    sound = bars.where("high_price >= low_price")
+    return sound.selectExpr("date", "symbol", *BAR, *extra_aggregates)
 
 
 def clean_bars(gold: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def with_returns(bars: DataFrame) -> DataFrame:
 
 
 def plausible_returns(gold: DataFrame) -> DataFrame:
-    """`date`, `symbol` and `daily_return` of the clean bars, without the jumps that splits cause."""
+    """`date`, `symbol` and `daily_return` of the clean bars, without the jumps of splits."""
     return (
         with_returns(clean_bars(gold))
         .where(f"abs(daily_return) <= {MAX_PLAUSIBLE_RETURN}")

@@ -48,4 +48,5 @@ class Lookup:
         salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
         every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
         salted_table = self._table.withColumn("salt", every_salt).hint("merge")
-        return rows.withColumn("salt", salt).join(salted_table, [*self._keys, "salt"], how).drop("salt")
+        salted_rows = rows.withColumn("salt", salt)
+        return salted_rows.join(salted_table, [*self._keys, "salt"], how).drop("salt")

@@ -108,7 +108,9 @@ class Ordered:
                 summary[name] = f"{aggregate}({value})"
                 carried[far] = f"{aggregate}({name}) OVER {slices}"
                 local[near] = f"{aggregate}({value}) OVER {rows}"
-                merged[name] = f"nvl({far}, {near})" if is_overall else combine(aggregate, far, near)
+                merged[name] = (
+                    f"coalesce({far}, {near})" if is_overall else combine(aggregate, far, near)
+                )
         return self._with_carries(summary, carried, local, merged)
 
     def with_previous(self) -> DataFrame:

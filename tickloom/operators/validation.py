@@ -73,7 +73,9 @@ class Whitelist:
         else:
             symbol_listed = F.col("symbol").isin(self._symbols)
         exchange_listed = F.col("exchange").isin(self._exchanges)
-        return ticks.withColumns({"symbol_listed": symbol_listed, "exchange_listed": exchange_listed})
+        return ticks.withColumns(
+            {"symbol_listed": symbol_listed, "exchange_listed": exchange_listed}
+        )
 
 
 def judge_ticks(ticks: DataFrame, whitelist: Whitelist) -> DataFrame:

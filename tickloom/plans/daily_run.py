@@ -1,4 +1,4 @@
-"""The daily batch from vendor files through silver to gold, for a scheduler or a person to start."""
+"""The daily batch from vendor files through silver to gold, for scheduled and manual runs."""
 
 from __future__ import annotations
 

@@ -79,7 +79,9 @@ def deduplicate_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_silver_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of silver rewritten by trading date."""
-    return silver.compact(input_table(spark, data_dir, "silver_ticks"), scratch_table(spark, SILVER))
+    return silver.compact(
+        input_table(spark, data_dir, "silver_ticks"), scratch_table(spark, SILVER)
+    )
 
 
 def upsert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

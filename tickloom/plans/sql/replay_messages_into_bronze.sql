@@ -6,5 +6,6 @@ WHERE reason IS NULL
     AND NOT EXISTS (
         SELECT 1 FROM bronze_ticks AS b
         WHERE (b.timestamp, b.symbol, b.price, b.volume, b.exchange, b.data_source)
-            IS NOT DISTINCT FROM (m.timestamp, m.symbol, m.price, m.volume, m.exchange, m.data_source))
+            IS NOT DISTINCT FROM
+            (m.timestamp, m.symbol, m.price, m.volume, m.exchange, m.data_source))
 GROUP BY ALL

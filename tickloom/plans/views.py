@@ -15,7 +15,9 @@ from tickloom.operators.validation import usable_ticks
 def preview(bronze: DataFrame, silver: DataFrame, gold: DataFrame, rows: int = 10) -> DataFrame:
     """A few uncleaned rows of each `layer` in one table, to see that a load has arrived."""
     layers = {"bronze": bronze, "silver": silver, "gold": gold}
-    heads = (table.limit(rows).selectExpr(f"'{name}' AS layer", "*") for name, table in layers.items())
+    heads = (
+        table.limit(rows).selectExpr(f"'{name}' AS layer", "*") for name, table in layers.items()
+    )
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), heads)
 
 

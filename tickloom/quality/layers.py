@@ -8,8 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named
-from tickloom.functions.prices import is_finite
+from tickloom.analytics.history import adjusted_closes
+from tickloom.functions.columns import first_match, named
+from tickloom.functions.prices import BAR, is_finite
+from tickloom.functions.times import utc_date
+from tickloom.operators.bars import HISTORY, MAX_PLAUSIBLE_RETURN, daily_bars
 from tickloom.operators.calendar import sessions_spanning
 from tickloom.operators.validation import unusable_ticks, usable_ticks
 from tickloom.sources.layers import SILVER, TRADE_KEY
@@ -97,3 +100,92 @@ def missing_bars(gold: DataFrame, listed: DataFrame, calendar: DataFrame) -> Dat
         .agg(*named(first_date="min(date)", last_date="max(date)", missing_days="count(*)"))
         .drop("run")
     )
+
+
+def stale_bars(gold: DataFrame, silver: DataFrame) -> DataFrame:
+    """Where gold differs from what silver now gives, on the dates for which silver has ticks.
+
+    The `finding` is missing (no stored row), orphaned (no ticks), outdated (no stored row has the
+    right values) or duplicated (one has, but it is not alone).
+    """
+    key, bar = ["date", "symbol"], f"struct({', '.join(BAR)})"
+    ticks = usable_ticks(silver)
+    due = daily_bars(ticks).selectExpr(*key, f"{bar} AS due")
+    stored = (
+        gold.join(F.broadcast(ticks.selectExpr("date").distinct()), "date", "semi")
+        .groupBy(*key, *named(stored=bar))
+        .agg(*named(copies="count(*)"))
+    )
+    finding = first_match(
+        missing="stored_rows = 0",
+        orphaned="silver_volume IS NULL",
+        outdated="NOT has_right_row",
+        duplicated="stored_rows > 1",
+    )
+    return (
+        due.join(stored, key, "full")
+        .groupBy(*key)
+        .agg(
+            *named(
+                stored_rows="coalesce(sum(copies), 0)",
+                stored_volume="max(stored.total_volume)",
+                silver_volume="max(due.total_volume)",
+                has_right_row="max(stored <=> due)",
+            )
+        )
+        .selectExpr("* EXCEPT (has_right_row)", f"{finding} AS finding")
+        .where("finding IS NOT NULL")
+    )
+
+
+def price_gaps(gold: DataFrame, actions: DataFrame) -> DataFrame:
+    """Moves of the close that are implausibly large before or after splits and dividends.
+
+    The `finding` is explained, unannounced (a notice is probably missing) or contradicted (the
+    date or ratio of a notice is in doubt).
+    """
+
+    def move(price: str) -> str:
+        return f"try_divide({price}, lag({price}) OVER {HISTORY}) - 1"
+
+    def is_gap(size: str) -> str:
+        """The margin keeps rounding from tipping a move that is right at the limit over it."""
+        return f"abs({size}) > {MAX_PLAUSIBLE_RETURN} + 1e-9D"
+
+    moves = named(
+        previous_date=f"lag(date) OVER {HISTORY}",
+        raw_return=move("close_price"),
+        adjusted_return=move("adjusted_close"),
+        has_notice=f"factor != lag(factor) OVER {HISTORY}",
+    )
+    finding = first_match(
+        unannounced="NOT has_notice", contradicted=is_gap("adjusted_return"), explained="true"
+    )
+    return (
+        adjusted_closes(gold, actions)
+        .select("date", "symbol", *moves)
+        .where(f"{is_gap('raw_return')} OR {is_gap('adjusted_return')}")
+        .selectExpr("* EXCEPT (has_notice)", f"{finding} AS finding")
+    )
+
+
+def load_delays(silver: DataFrame) -> DataFrame:
+    """How promptly each vendor's ticks of each trading date reached silver.
+
+    A tick is on time if it was loaded by the end of the next UTC day.
+    """
+    delay = f"datediff({utc_date('processed_at')}, date)"
+    return (
+        usable_ticks(silver)
+        .where("processed_at IS NOT NULL")
+        .groupBy("date", "data_source")
+        .agg(
+            *named(
+                ticks="count(*)",
+                on_time_share=f"avg(int({delay} <= 1))",
+                worst_delay_days=f"max({delay})",
+                first_load="min(processed_at)",
+                last_load="max(processed_at)",
+            )
+        )
+    )

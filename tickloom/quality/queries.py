@@ -89,3 +89,20 @@ def missing_bar_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of trading days for which a listed symbol has no daily bar."""
     inputs = ("gold_bars", "listed_symbols", "trading_days")
     return layers.missing_bars(*(load(spark, data_dir, name) for name in inputs))
+
+
+def audit_gold_against_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars that are missing, orphaned, outdated or duplicated in the light of silver."""
+    gold = load(spark, data_dir, "gold_bars")
+    return layers.stale_bars(gold, load(spark, data_dir, "silver_ticks"))
+
+
+def price_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Large jumps of the close, and whether the notices of splits account for them."""
+    gold = load(spark, data_dir, "gold_bars")
+    return layers.price_gaps(gold, load(spark, data_dir, "corporate_actions"))
+
+
+def vendor_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each vendor's ticks per trading date that were loaded by the next day."""
+    return layers.load_delays(load(spark, data_dir, "silver_ticks"))

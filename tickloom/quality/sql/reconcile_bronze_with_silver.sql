@@ -6,7 +6,8 @@ WITH trades AS (
     WHERE timestamp IS NOT NULL AND symbol IS NOT NULL AND exchange IS NOT NULL
         AND isfinite(price) AND price > 0 AND volume >= 0
 ), b AS (SELECT * FROM trades WHERE streamed), s AS (SELECT * FROM trades WHERE NOT streamed)
-SELECT date, symbol, count(b.volume + s.volume) AS matched, count(*) - count(s.volume) AS bronze_only,
+SELECT date, symbol, count(b.volume + s.volume) AS matched,
+    count(*) - count(s.volume) AS bronze_only,
     count(*) - count(b.volume) AS silver_only,
     sum(coalesce(b.volume, 0) - coalesce(s.volume, 0))::BIGINT AS volume_gap
 FROM b FULL JOIN s USING (date, timestamp, symbol, exchange, price, volume)

@@ -53,7 +53,11 @@ def stream_json_lines(
 
 def stream_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """Deliveries from a Kafka topic. Needs Spark's Kafka connector on the class path."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -21,7 +21,8 @@ SELECT message_id, publish_time,
     CASE WHEN t.d >= '0001' THEN timezone('UTC',
         TRY_CAST(trim(t.d || ' ' || t.clock[:15]) AS TIMESTAMP)
         - coalesce(nullif(ltrim(t.shift, '+'), ''), '00:00')::INTERVAL) END AS timestamp,
-    m['symbol'] AS symbol, price, volume, m['exchange'] AS exchange, m['data_source'] AS data_source,
+    m['symbol'] AS symbol, price, volume, m['exchange'] AS exchange,
+    m['data_source'] AS data_source,
     CASE WHEN payload IS NOT NULL AND text IS NULL THEN 'not_utf8'
         WHEN body IS NULL THEN 'not_json'
         WHEN json_type(body) <> 'OBJECT' THEN 'not_object'

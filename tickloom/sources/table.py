@@ -168,7 +168,9 @@ class Table:
         expected_rows: int | None = None,
     ) -> Written:
         """Replace the partitions that the rows belong to, and no others."""
-        return self._write(rows, step, lambda name, written: name in written, sort_by, expected_rows)
+        return self._write(
+            rows, step, lambda name, written: name in written, sort_by, expected_rows
+        )
 
     def overwrite(
         self,

@@ -35,7 +35,8 @@ def _name_lines(text: DataFrame) -> DataFrame:
     folder_and_file = "substring_index(_metadata.file_path, '/', -2)"
     folder_value = f"substr(substring_index({folder_and_file}, '/', 1), length('file_name=') + 1)"
     escaped = f"""IF(
-        startswith({folder_and_file}, 'file_name='), {_unescape(folder_value)}, _metadata.file_name)"""
+        startswith({folder_and_file}, 'file_name='),
+        {_unescape(folder_value)}, _metadata.file_name)"""
     return text.select(*named(file_name=_unescape(escaped), line="value"))
 
 

@@ -39,7 +39,9 @@ def monitor_ingest(
     seen = _SEEN_MESSAGES.at(target.spark, f"{run.checkpoint}/seen-messages").create()
 
     def add_up(counts: DataFrame) -> DataFrame:
-        sums = {name: f"coalesce(sum({name}), 0)" for name in ("deliveries", "messages", *_OUTCOMES)}
+        sums = {
+            name: f"coalesce(sum({name}), 0)" for name in ("deliveries", "messages", *_OUTCOMES)
+        }
         windows = counts.groupBy("window_start").agg(*named(**sums))
         return windows.selectExpr("*", "dropped * 10 > messages AS alert")
 

@@ -43,7 +43,8 @@ def ingest_to_bronze(
         dead_letters.create()
 
     def write_ticks(decoded: DataFrame, step: Step) -> None:
-        bronze.append(decoded.where("reason IS NULL").selectExpr(*TICK_COLUMNS), step, cluster=False)
+        ticks = decoded.where("reason IS NULL").selectExpr(*TICK_COLUMNS)
+        bronze.append(ticks, step, cluster=False)
 
     def write_both(decoded: DataFrame, step: Step) -> None:
         payload = "IF(reason IS NULL, NULL, payload) AS payload"

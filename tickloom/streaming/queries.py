@@ -27,7 +27,10 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
         message_stream(spark, data_dir), scratch_table(spark, BRONZE), _new_run(spark), dead_letters
     ).awaitTermination()
     return dead_letters.read().selectExpr(
-        "message_id", "publish_time", "bigint(coalesce(length(payload), 0)) AS payload_bytes", "reason"
+        "message_id",
+        "publish_time",
+        "bigint(coalesce(length(payload), 0)) AS payload_bytes",
+        "reason",
     )
 
 

@@ -25,7 +25,7 @@ IS_ON_TIME = f"abs({DELAY_MICROS}) <= {TOLERANCE_SECONDS * MICROS}"
 
 
 def live_ticks(messages: DataFrame) -> DataFrame:
-    """The usable tick of each delivery, with `message_id` and `publish_time`. Redeliveries repeat."""
+    """Each delivery's usable tick, with `message_id` and `publish_time`. Redeliveries repeat."""
     return usable_ticks(accepted_messages(messages))
 
 
