@@ -206,6 +206,7 @@ def _lines(random, silver):
         "d_under_half.csv": [*fresh[:9], *fresh[50:60]],
         "e_rest.csv": [*fresh[45:], good],
         "f_one.csv": [good],
+        "": [good.replace("AAA", "GG")],
         "g_headers.csv": [header, header],
         "h_corrections.csv": [written(tick) for tick in restated],
         "i_corrections.csv": [written((*tick[:2], 78.0, *tick[3:])) for tick in restated[:20]],

@@ -2,12 +2,14 @@
 
 from collections import Counter
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, at, defined, frame, records, run_sql, tuples
-from tickloom.operators.validation import Whitelist
+from tickloom.operators.bars import daily_bars
+from tickloom.operators.validation import Whitelist, usable_ticks
 from tickloom.plans import bronze, gold, queries, retry, silver
 from tickloom.plans.daily_run import RunFailed, RunReport, run_daily
 from tickloom.quality.layers import stale_bars
@@ -228,3 +230,18 @@ def test_the_audit_finds_what_a_rerun_doubled_and_an_upsert_mends(spark, source)
     assert findings() == {"duplicated"}
     gold.upsert_bars(ticks, bars)
     assert not findings()
+
+
+@pytest.mark.parametrize("day", ["2025-03-24", "1969-12-31"])
+def test_ties_at_the_open_and_close_are_broken_by_the_exact_price(spark, day):
+    prices = [1e-9, 0.01, 99.999, 100.0, 100.001, 100.01, 671088.63, 671088.64, 5e6, 1e308]
+    pairs = list(combinations(prices, 2))
+    ticks = [
+        (at(f"{day} {time}"), str(pair), price, 1, "NSE", "api", None)
+        for pair in pairs
+        for time, prices in [("00:00", pair[::-1]), ("00:00:00.000001", pair), ("23:59:59", pair)]
+        for price in prices
+    ]
+    bars = daily_bars(usable_ticks(frame(spark, SILVER.schema, ticks)))
+    expected = [(str(pair), *pair) for pair in pairs]
+    assert_same_rows(bars.select("symbol", "open_price", "close_price"), expected)

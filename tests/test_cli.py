@@ -6,6 +6,7 @@ import pytest
 from tests.support import assert_same_rows, defined
 from tickloom.cli import main
 from tickloom.plans import retry
+from tickloom.quality.vendor_files import LINE_QUARANTINE, LOAD_AUDIT
 from tickloom.sources.layers import BRONZE, GOLD, SILVER
 from tickloom.streaming.prices import LATEST_PRICES
 
@@ -88,3 +89,11 @@ def test_live_tables_and_reports(run, stored, spark, awkward_dir, tmp_path):
     run("report --name volume_at_price --data @lake --output @report")
     report = spark.read.parquet(str(tmp_path / "report"))
     assert_same_rows(report, defined(awkward_dir, "volume_at_price"))
+
+
+def test_checking_vendor_files(run, stored, capsys):
+    run("check-csv --input @in --quarantine @rejects --audit @audit")
+    assert json.loads(capsys.readouterr().out) == {"unknown_symbol": 1}
+    rejected = ("prices.csv", 4, VENDOR_FILE.splitlines()[3], "unknown_symbol")
+    assert_same_rows(stored(LINE_QUARANTINE, "rejects"), [rejected])
+    assert_same_rows(stored(LOAD_AUDIT, "audit").select("line_count", "accepted"), [(4, 2)])

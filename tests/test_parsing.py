@@ -23,7 +23,7 @@ from tickloom.sources.messages import (
     from_kafka_records,
     message_fields,
 )
-from tickloom.sources.vendor_files import judge_lines, read_lines
+from tickloom.sources.vendor_files import judge_lines, read_lines, read_numbered_lines
 
 TIME_FORM = r"\d{4}-\d\d-\d\d([T ](?!24)\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)?"
 NUMBER_FORM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -164,3 +164,15 @@ def test_kafka_records_get_distinct_ids(spark):
     time = at("2025-03-24")
     deliveries = from_kafka_records(frame(spark, schema, [(0, 1, time, b"a"), (1, 1, time, b"b")]))
     assert_same_rows(deliveries, [(1, time, b"a"), (2**48 + 1, time, b"b")])
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting):
+    sizes = {"long.csv": 500, "short.csv": 3}
+    for name, size in sizes.items():
+        (tmp_path / name).write_text("".join(f"{number}\n" for number in range(1, size + 1)))
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    setting("spark.sql.files.openCostInBytes", "1")
+    expected = [(name, no, str(no)) for name, size in sizes.items() for no in range(1, size + 1)]
+    lines = read_numbered_lines(spark, str(tmp_path))
+    assert_same_rows(lines, expected)
+    assert_same_rows(lines.where("line = '321'"), [("long.csv", 321, "321")])

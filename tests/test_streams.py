@@ -96,7 +96,9 @@ def test_three_layers(spark, awkward_dir, feed, expected, victim):
     bronze, silver, gold = (scratch_table(spark, layout) for layout in layouts)
     targets = bronze, silver, gold, listed_whitelist(spark, awkward_dir)
     feed(
-        lambda rows, run: ingest.ingest_to_gold(rows, *targets, run), targets[victim], in_order=False
+        lambda rows, run: ingest.ingest_to_gold(rows, *targets, run),
+        targets[victim],
+        in_order=False,
     )
     assert_same_rows(bronze.read(), expected("stream_messages_to_bronze"))
     assert_same_rows(silver.read(), expected("stream_messages_to_silver"))
@@ -121,7 +123,9 @@ def test_band_alerts(spark, awkward_dir, feed, expected):
     alerts = scratch_table(spark, prices.BAND_ALERTS)
     silver = input_table(spark, awkward_dir, "silver_ticks")
     feed(
-        lambda rows, run: prices.alert_on_price_bands(rows, silver, alerts, run), alerts, in_order=False
+        lambda rows, run: prices.alert_on_price_bands(rows, silver, alerts, run),
+        alerts,
+        in_order=False,
     )
     assert_same_rows(alerts.read().drop("publish_time"), expected("stream_price_band_alerts"))
 

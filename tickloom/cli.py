@@ -16,11 +16,12 @@ from tickloom.catalog import named_queries
 from tickloom.operators.validation import DEFAULT_EXCHANGES, DEFAULT_SYMBOLS, Whitelist
 from tickloom.plans import bronze, gold, silver, views
 from tickloom.plans.daily_run import RunFailed, run_daily
+from tickloom.quality import vendor_files as vendor_checks
 from tickloom.session import STREAM_SETTINGS, build_session
 from tickloom.sources import messages
 from tickloom.sources.layers import BRONZE, GOLD, SILVER
 from tickloom.sources.table import Layout, Table
-from tickloom.sources.vendor_files import read_lines
+from tickloom.sources.vendor_files import read_lines, read_numbered_lines
 from tickloom.streaming import health, ingest, prices, windows
 from tickloom.streaming.run import StreamRun
 
@@ -109,6 +110,16 @@ def load_csv(call: Call) -> None:
     silver.load_vendor_files(call.input, call.table("silver"), call.whitelist())
 
 
+@_command("input", "quarantine", "audit", *_WHITELIST)
+def check_csv(call: Call) -> None:
+    """Store the rejected lines and an audit of each file, and print the rejects per reason."""
+    lines, whitelist = read_numbered_lines(call.spark, call.input), call.whitelist()
+    quarantine = call.table("quarantine", vendor_checks.LINE_QUARANTINE)
+    rejects = vendor_checks.quarantine_rejects(lines, quarantine, whitelist)
+    vendor_checks.audit_load(lines, call.table("audit", vendor_checks.LOAD_AUDIT), whitelist)
+    print(json.dumps(vendor_checks.reject_counts(rejects)))
+
+
 @_command("input", "silver", *_WHITELIST)
 def merge_csv(call: Call) -> None:
     """Upsert new, corrected and re-sent vendor files into silver."""

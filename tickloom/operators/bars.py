@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import named
-from tickloom.functions.prices import BAR
+from tickloom.functions.prices import BAR, MERGED_BAR, TIMED_BAR
+from tickloom.functions.times import DAY, MICROS
 from tickloom.operators.validation import BAR_RULES, passes
 
 # Of several bars for a date and symbol, the greatest in this order saw the most of the day.
@@ -17,6 +18,9 @@ MAX_PLAUSIBLE_RETURN = 0.25
 # Statistics across symbols need at least this many returns to mean anything.
 MIN_RETURNS = 60
 
+# What is left of a 64-bit integer after the microseconds of a day.
+_PAISE_LIMIT = 2**26
+
 HISTORY = "(PARTITION BY symbol ORDER BY date)"
 BARS_SO_FAR = "(PARTITION BY symbol ORDER BY date ROWS UNBOUNDED PRECEDING)"
 
@@ -30,11 +34,33 @@ def last_bars(count: int, skip: int = 0) -> str:
     return f"(PARTITION BY symbol ORDER BY date {frame})"
 
 
-def daily_bars(ticks: DataFrame, **extra_aggregates: str) -> DataFrame:
+def timed_bars(ticks: DataFrame, *by: str, **counted: str) -> DataFrame:
+    """The TIMED_BAR of usable ticks per symbol, date and any further columns.
+
+    Each keyword adds a count of the ticks that meet its condition.
+
+    Spark has to sort rows to aggregate structs, which doubles the cost. So the time of day and the
+    price in paise are packed into one ordered integer, which it can aggregate by hashing. The few
+    prices that do not fit are grouped by their exact value and merged in afterwards.
+    """
+    keys = ["symbol", "date", *by]
+    position = f"pmod(unix_micros(timestamp), {DAY * MICROS}) * {_PAISE_LIMIT} + paise"
+    ends = {"open_price": "min_by(price, position)", "close_price": "max_by(price, position)"}
+    counts = {name: f"count_if({condition})" for name, condition in counted.items()}
+    return (
+        ticks.selectExpr("*", f"bigint(least(rint(price * 100), {_PAISE_LIMIT - 1})) AS paise")
+        .select("*", *named(position=position, odd_price="IF(paise / 100 = price, NULL, price)"))
+        .groupBy(*keys, "odd_price")
+        .agg(*named(**{**TIMED_BAR, **ends}, **counts))
+        .groupBy(*keys)
+        .agg(*named(**MERGED_BAR, **{name: f"sum({name})" for name in counted}))
+    )
+
+
+def daily_bars(ticks: DataFrame, **counted: str) -> DataFrame:
     """One bar per date and symbol of usable ticks. A bar whose high is below its low is refused."""
-    bars = ticks.groupBy("symbol", "date").agg(*named(**BAR, **extra_aggregates))
-    sound = bars.where("high_price >= low_price")
-    return sound.selectExpr("date", "symbol", *BAR, *extra_aggregates)
+    sound = timed_bars(ticks, **counted).where("high_price >= low_price")
+    return sound.selectExpr("date", "symbol", *BAR, *counted)
 
 
 def clean_bars(gold: DataFrame) -> DataFrame:

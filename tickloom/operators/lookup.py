@@ -16,7 +16,7 @@ _MAX_SALTS = 2_000
 
 
 class Lookup:
-    """A table that is broadcast if it measures small, and joined on salted hot keys if not.
+    """A flat table that is broadcast if it measures small, and joined on salted hot keys if not.
 
     The table is read once to measure it, so it should be stored or cheap to compute.
     """
@@ -28,7 +28,7 @@ class Lookup:
     @cached_property
     def _bytes(self) -> int:
         widths = [
-            f"coalesce(octet_length({name}), 0) + 8L" if kind == "string" else "8L"
+            f"coalesce(octet_length({name}), 0) + 8L" if kind in ("string", "binary") else "8L"
             for name, kind in self._table.dtypes
         ]
         total = f"coalesce(sum({' + '.join(widths)} + {_ROW_OVERHEAD_BYTES}), 0)"

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import first_match, named
-from tickloom.functions.prices import TIMED_BAR
 from tickloom.functions.times import utc_date
-from tickloom.operators.bars import BAR_PREFERENCE, daily_bars
+from tickloom.operators.bars import BAR_PREFERENCE, daily_bars, timed_bars
 from tickloom.operators.ordered import in_order
 from tickloom.operators.validation import BAR_RULES, usable_ticks
 from tickloom.plans.retry import RETRY_WAITS_SECONDS, with_retries
@@ -103,11 +102,11 @@ def refresh(silver: Table, gold: Table, loaded_before: datetime | None = None) -
         return gold.read().selectExpr("*", "'kept' AS change")
 
     reached = max(latest_load_by_partition.values())
-    change = first_match(
-        inserted=f"count_if({is_new}) = count(*)", updated=f"count_if({is_new}) > 0", kept="true"
-    )
     touched = ticks(list(latest_load_by_partition)).where(f"{_LOAD_MICROS} <= {reached}")
-    written = gold.replace(daily_bars(touched, change=change), Step("refresh", reached))
+    bars = daily_bars(touched, all_ticks="true", new_ticks=is_new)
+    change = first_match(inserted="new_ticks = all_ticks", updated="new_ticks > 0", kept="true")
+    changed = bars.selectExpr(*GOLD.columns, f"{change} AS change")
+    written = gold.replace(changed, Step("refresh", reached))
     return written.rows("change string").union(written.other_rows().selectExpr("*", "'kept'"))
 
 
@@ -140,12 +139,9 @@ def record_revisions(silver: Table, history: Table) -> DataFrame:
 
     Returns the history table.
     """
-    loads = (
-        usable_ticks(silver.read())
-        .where("processed_at IS NOT NULL")
-        .groupBy("symbol", "date", *named(valid_from=utc_date("processed_at")))
-        .agg(*named(**TIMED_BAR))
-    )
+    loaded = usable_ticks(silver.read()).where("processed_at IS NOT NULL")
+    dated = loaded.selectExpr("*", f"{utc_date('processed_at')} AS valid_from")
+    loads = timed_bars(dated, "valid_from")
     by_load = "PARTITION BY symbol, date ORDER BY valid_from"
     so_far = f"OVER ({by_load} ROWS UNBOUNDED PRECEDING)"
     versions = loads.selectExpr(

@@ -26,8 +26,8 @@ def bars_with_provisional(silver: DataFrame, bronze: DataFrame, listed: DataFram
 
     The stream delivers some ticks twice, so identical bronze rows count once.
     """
-    final = daily_bars(usable_ticks(silver), provisional="false")
-    provisional = daily_bars(usable_ticks(bronze).distinct(), provisional="true")
+    final = daily_bars(usable_ticks(silver)).selectExpr("*", "false AS provisional")
+    provisional = daily_bars(usable_ticks(bronze).distinct()).selectExpr("*", "true")
     return (
         final.union(provisional)
         .join(listed, "symbol", "semi")

@@ -27,28 +27,37 @@ def quarantine_unusable(silver: Table, quarantine: Table) -> DataFrame:
 
 
 def column_profile(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls, exact distinct values and numeric ranges of every column, in one scan per layer."""
-
-    def profile(layer: str, table: DataFrame) -> DataFrame:
-        columns = ", ".join(_column_statistics(name, kind) for name, kind in table.dtypes)
-        statistics = table.agg(*named(statistics=f"array({columns})"))
-        return statistics.selectExpr(f"'{layer}' AS layer", "inline(statistics)")
-
-    return reduce(DataFrame.union, (profile(layer, table) for layer, table in layers.items()))
-
-
-def _column_statistics(name: str, kind: str) -> str:
-    number = {"double": f"IF({is_finite(name)}, {name}, NULL)", "bigint": name}.get(kind)
-    statistics = {
-        "column_name": f"'{name}'",
-        "row_count": "count(*)",
-        "null_count": f"count(*) - count({name})",
-        "distinct_count": f"count(DISTINCT {name})",
-        "non_finite": f"count({name}) - count({number})" if number else "0L",
-        "min_value": f"double(min({number}))" if number else "double(NULL)",
-        "max_value": f"double(max({number}))" if number else "double(NULL)",
-    }
-    return "struct(" + ", ".join(f"{sql} AS {field}" for field, sql in statistics.items()) + ")"
+    """Nulls, exact distinct values and numeric ranges of every column.
+
+    Each column is read and grouped by itself. In a columnar format that reads no more than one
+    scan would, and it is faster than several distinct counts over whole rows.
+    """
+    profiles = (
+        _profile(table, layer, name, kind)
+        for layer, table in layers.items()
+        for name, kind in table.dtypes
+    )
+    return reduce(DataFrame.union, profiles)
+
+
+def _profile(table: DataFrame, layer: str, name: str, kind: str) -> DataFrame:
+    number = "double(value)" if kind in ("double", "bigint") else "double(NULL)"
+    finite = f"IF({is_finite(number)}, {number}, NULL)"
+
+    def rows_where(condition: str) -> str:
+        return f"coalesce(sum(IF({condition}, count, 0)), 0)"
+
+    statistics = named(
+        layer=f"'{layer}'",
+        column_name=f"'{name}'",
+        row_count=rows_where("true"),
+        null_count=rows_where("value IS NULL"),
+        distinct_count="count(value)",
+        non_finite=rows_where(f"NOT {is_finite(number)}"),
+        min_value=f"min({finite})",
+        max_value=f"max({finite})",
+    )
+    return table.groupBy(*named(value=name)).count().agg(*statistics)
 
 
 def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:

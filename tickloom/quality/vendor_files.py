@@ -39,11 +39,15 @@ def quarantine_rejects(lines: DataFrame, quarantine: Table, whitelist: Whitelist
         .selectExpr("file_name", "line_no", "line", "verdict AS reason")
     )
     stored = quarantine.append(rejects).rows()
-    counts = stored.groupBy("reason").count().collect()
-    log.info("rejected lines by reason: %s", dict(sorted(counts)))
+    log.info("rejected lines by reason: %s", reject_counts(stored))
     return stored
 
 
+def reject_counts(rejects: DataFrame) -> dict[str, int]:
+    """The number of quarantined rows per `reason`."""
+    return dict(sorted(rejects.groupBy("reason").count().collect()))
+
+
 def audit_load(lines: DataFrame, audit: Table, whitelist: Whitelist) -> DataFrame:
     """Add to the audit table one row per file that accounts for all its lines. Returns them."""
     unparsed = "'too_few_fields', 'bad_number'"

@@ -75,7 +75,8 @@ class Written:
         """The rows as stored, optionally with columns that were written beyond the layout."""
         schema = ", ".join(filter(None, [self.table.layout.schema, extra_schema]))
         folders = [self.table.folder_of(self.write_id, name) for name in self.partitions]
-        return _read_folders(self.table.spark, schema, folders)
+        empty_folder = f"{self.table.path}/write={self.write_id}"
+        return _read_folders(self.table.spark, schema, folders or [empty_folder])
 
     def other_rows(self) -> DataFrame:
         """The rows of the partitions that this write left alone."""
@@ -267,6 +268,7 @@ def _commit_name(number: int) -> str:
 
 
 def _read_folders(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    rows = spark.read.schema(schema).parquet(*folders)
-    # The limit tells the optimiser that there are no rows, so that it drops joins with them.
-    return rows if folders else rows.limit(0)
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    nulls = (f"{kind}(NULL) AS {name}" for name, kind in map(str.split, schema.split(",")))
+    return spark.range(0).selectExpr(*nulls).limit(0)

@@ -12,9 +12,11 @@ from tickloom.functions.columns import compute_once, first_match, named
 from tickloom.functions.prices import is_finite
 from tickloom.functions.text import parse_decimal, parse_integer, strip
 from tickloom.functions.times import parse_time
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.validation import TICK_RULES, Whitelist
 from tickloom.sources.layers import TICK_COLUMNS
 from tickloom.sources.messages import file_stream
+from tickloom.sources.scratch import materialize
 
 # A carriage return before the line end is white space like any other, and is stripped as such.
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -30,14 +32,40 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _name_lines(file_stream(spark, files_per_batch).options(**_READ_OPTIONS).text(folder))
 
 
-def _name_lines(text: DataFrame) -> DataFrame:
+def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_lines`, with each line's `line_no` in its file.
+
+    A task numbers the lines of a block as it reads them. Counting each block's lines then tells
+    where the block starts, so a large file is never ordered in one task. The lines are stored in
+    between, because a second read might cut the files into other blocks.
+    """
+    block = ["file_name", "path", "offset"]
+    position = {
+        "path": "_metadata.file_path",
+        "offset": "_metadata.file_block_start",
+        "serial": "monotonically_increasing_id()",
+    }
+    lines = materialize(_name_lines(spark.read.options(**_READ_OPTIONS).text(folder), **position))
+    last_line_no = "sum(lines) OVER (PARTITION BY file_name ORDER BY path, offset)"
+    shifts = (
+        lines.groupBy(*block)
+        .agg(*named(lines="count(*)", last_serial="max(serial)"))
+        .selectExpr(*block, f"{last_line_no} - last_serial AS shift")
+    )
+    numbered = Lookup(materialize(shifts), block).join(lines)
+    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line")
+
+
+def _name_lines(text: DataFrame, **more: str) -> DataFrame:
     """A large file may arrive in parts, in a folder called `file_name=<escaped name>`."""
-    folder_and_file = "substring_index(_metadata.file_path, '/', -2)"
-    folder_value = f"substr(substring_index({folder_and_file}, '/', 1), length('file_name=') + 1)"
-    escaped = f"""IF(
-        startswith({folder_and_file}, 'file_name='),
-        {_unescape(folder_value)}, _metadata.file_name)"""
-    return text.select(*named(file_name=_unescape(escaped), line="value"))
+    folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    folder_value = f"substr({folder}, length('file_name=') + 1)"
+    escaped = f"""CASE
+        WHEN NOT startswith({folder}, 'file_name=') THEN _metadata.file_name
+        WHEN {folder} = 'file_name=__HIVE_DEFAULT_PARTITION__' THEN ''
+        ELSE {_unescape(folder_value)}
+    END"""
+    return text.select(*named(file_name=_unescape(escaped), line="value", **more))
 
 
 def _unescape(text: str) -> str:

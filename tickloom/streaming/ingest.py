@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import named
-from tickloom.functions.prices import MERGED_BAR, TIMED_BAR
+from tickloom.functions.prices import MERGED_BAR
 from tickloom.functions.times import utc_date
+from tickloom.operators.bars import timed_bars
 from tickloom.operators.validation import Whitelist, judge_ticks, stamped, usable_ticks
 from tickloom.sources.layers import GOLD, SILVER, TICK_COLUMNS, TICK_SCHEMA
 from tickloom.sources.messages import MESSAGE_SCHEMA, accepted_messages, decode_messages
@@ -96,8 +97,7 @@ def ingest_to_gold(
         with cached(_judged_messages(batch, whitelist)) as judged:
             bronze.append(judged.selectExpr(*TICK_COLUMNS), step, cluster=False)
             new_ticks = usable_ticks(_append_valid(judged, silver, step))
-        new_bars = new_ticks.groupBy("symbol", "date").agg(*named(**TIMED_BAR))
-        fold_batch(gold, new_bars, step, merge_bars)
+        fold_batch(gold, timed_bars(new_ticks), step, merge_bars)
 
     return run.start(messages, write)
 
