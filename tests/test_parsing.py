@@ -17,16 +17,16 @@ from tickloom.functions.times import format_time, parse_time, utc_date
 from tickloom.operators.validation import Whitelist
 from tickloom.plans.queries import publish_ticks_as_json
 from tickloom.sources.layers import TICK_COLUMNS
-from tickloom.sources.messages import (
-    MESSAGE_SCHEMA,
-    decode_messages,
-    from_kafka_records,
-    message_fields,
-)
+from tickloom.sources.messages import decode_messages, message_fields, without_usual_values
+from tickloom.sources.streams import MESSAGE_SCHEMA, from_kafka_records
 from tickloom.sources.vendor_files import judge_lines, read_lines, read_numbered_lines
 
 TIME_FORM = r"\d{4}-\d\d-\d\d([T ](?!24)\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)?"
 NUMBER_FORM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+USUAL_START = (
+    '{"timestamp": "2025-03-24T04:01:02Z", "symbol": "A: ,", "price": 10.25, "volume": 30,'
+    '"exchange":"NSE","data_source":""'
+)
 
 
 def mutations(text, alphabet, count):
@@ -98,9 +98,12 @@ def mangled_messages(spark):
     bases = [
         '{"symbol":"A","price":"12.5","volume":30.5,"x":[{}]}',
         '{"price":1,"symbol":false,"volume":"7"}',
+        USUAL_START + ',"x":"y","n":1.5}',
     ]
+    endings = [b"}", b"}}", b',"price":7}', b',"pr\\u0069ce":7}', b',"x":"\xff"}', b',"x":01}']
     payloads = [
         *RAW_PAYLOADS,
+        *(USUAL_START.encode() + ending for ending in endings),
         b'{"symbol":"A","price":1,"volume":9223372036854775807}',
         b'{"symbol":"A","price":1,"trace":"' + b"\\n>" * 20_000 + b'"}',
         *(text.encode() for base in bases for text in mutations(base, '"\\{}[],:.-e09 \t', 8_000)),
@@ -114,7 +117,18 @@ def test_payloads_are_judged_like_a_strict_json_parser_judges_them(mangled_messa
         assert (row["reason"] or (row["price"], row["volume"])) == decode(row["payload"]), row
 
 
-def test_keys_and_types_are_those_that_a_strict_json_parser_finds(mangled_messages):
+def test_texts_are_those_that_a_strict_json_parser_finds(mangled_messages):
+    accepted = decode_messages(mangled_messages).where("reason IS NULL")
+    for row in records(accepted.selectExpr("*", "unix_micros(timestamp) AS micros")):
+        message = json.loads(row["payload"])
+        assert row["micros"] == epoch_micros(str(message.get("timestamp"))), row
+        for key in ("symbol", "exchange", "data_source"):
+            if isinstance(message.get(key), str | None):
+                assert row[key] == message.get(key), row
+
+
+@pytest.mark.parametrize("blanked", [False, True])
+def test_keys_and_types_are_those_that_a_strict_json_parser_finds(mangled_messages, blanked):
     names = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}
     expected = [
         (row["message_id"], key, names.get(type(value), "number"))
@@ -122,7 +136,8 @@ def test_keys_and_types_are_those_that_a_strict_json_parser_finds(mangled_messag
         if decode(row["payload"]) not in ("not_utf8", "not_json", "not_object")
         for key, value in json.loads(row["payload"]).items()
     ]
-    found = message_fields(mangled_messages).selectExpr("message_id", "inline(fields)")
+    messages = without_usual_values(mangled_messages) if blanked else mangled_messages
+    found = message_fields(messages).selectExpr("message_id", "inline(fields)")
     assert_same_rows(found, expected)
 
 

@@ -14,8 +14,8 @@ from tests.support import assert_same_rows, defined, grouped, records, tuples
 from tickloom.plans.bronze import publish_ticks
 from tickloom.sources.dataset import input_table, listed_whitelist
 from tickloom.sources.layers import BRONZE, GOLD, TICK_COLUMNS
-from tickloom.sources.messages import stream_json_lines, stream_message_files
 from tickloom.sources.scratch import scratch_table
+from tickloom.sources.streams import stream_json_lines, stream_message_files
 from tickloom.streaming import health, ingest, prices, windows
 from tickloom.streaming.run import StreamRun
 from tickloom.streaming.sinks import PENDING

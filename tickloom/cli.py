@@ -18,7 +18,7 @@ from tickloom.plans import bronze, gold, silver, views
 from tickloom.plans.daily_run import RunFailed, run_daily
 from tickloom.quality import vendor_files as vendor_checks
 from tickloom.session import STREAM_SETTINGS, build_session
-from tickloom.sources import messages
+from tickloom.sources import streams
 from tickloom.sources.layers import BRONZE, GOLD, SILVER
 from tickloom.sources.table import Layout, Table
 from tickloom.sources.vendor_files import read_lines, read_numbered_lines
@@ -83,12 +83,12 @@ class Call(argparse.Namespace):
 
     def stream(self, *, needs_ids: bool = True) -> DataFrame:
         if self.format == "kafka":
-            return messages.stream_kafka_topic(self.spark, *self.source.rsplit("/", 1))
+            return streams.stream_kafka_topic(self.spark, *self.source.rsplit("/", 1))
         if self.format == "parquet":
-            return messages.stream_message_files(self.spark, self.source, self.files_per_batch)
+            return streams.stream_message_files(self.spark, self.source, self.files_per_batch)
         if needs_ids:
             raise SystemExit("JSON lines have no message ids, so only stream-bronze can read them")
-        return messages.stream_json_lines(self.spark, self.source, self.files_per_batch)
+        return streams.stream_json_lines(self.spark, self.source, self.files_per_batch)
 
 
 # A command may return an exit status, or a stream to wait for.
@@ -195,7 +195,7 @@ def repair(call: Call) -> None:
 @_command("input", "bronze")
 def replay(call: Call) -> None:
     """Append to bronze the ticks of retained messages that it lacks."""
-    retained = call.spark.read.schema(messages.MESSAGE_SCHEMA).parquet(call.input)
+    retained = call.spark.read.schema(streams.MESSAGE_SCHEMA).parquet(call.input)
     bronze.replay_messages(retained, call.table("bronze"))
 
 

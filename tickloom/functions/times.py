@@ -8,9 +8,11 @@ DAY = 86_400
 MICROS = 1_000_000
 
 _CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_ISO_TIME = (
-    rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_CLOCK})?)?\z"
-)
+_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
+_ISO_TIME = rf"{_DATE}(?:[T ]{_CLOCK}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_CLOCK})?)?\z"
+
+# The common case, which has seconds and no offset. The cast checks its ranges.
+_FULL_UTC_TIME = rf"{_DATE}[T ]\d\d:\d\d:\d\d(?:\.\d++)?+Z?+\z"
 
 
 def period_number(time: str, seconds: int) -> str:
@@ -46,6 +48,8 @@ def parse_time(text: str) -> str:
         f" * (int(substr({text}, -5, 2)) * {HOUR} + int(substr({text}, -2)) * {MINUTE})"
     )
     return f"""CASE
+        WHEN {text} RLIKE r'{_FULL_UTC_TIME}' THEN
+            try_cast(IF(endswith({text}, 'Z'), {text}, {text} || 'Z') AS timestamp)
         WHEN NOT {text} RLIKE r'{_ISO_TIME}' THEN NULL
         WHEN endswith({text}, 'Z') THEN {_read_as_utc(text, zone_length=1)}
         WHEN {has_offset} THEN

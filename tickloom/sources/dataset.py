@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.validation import Whitelist
 from tickloom.sources.layers import BRONZE, GOLD, SILVER, TICK_SCHEMA
-from tickloom.sources.messages import MESSAGE_SCHEMA, stream_message_files
 from tickloom.sources.scratch import scratch_path
+from tickloom.sources.streams import MESSAGE_SCHEMA, stream_message_files
 from tickloom.sources.table import Layout, Table
 from tickloom.sources.vendor_files import restore_files
 

@@ -1,9 +1,8 @@
-"""Broker messages: reading them as a stream, decoding their JSON and encoding ticks again."""
+"""The JSON payloads of broker messages: decoding them to ticks and encoding ticks again."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import compute_once, first_match, named
 from tickloom.functions.prices import is_finite
@@ -11,8 +10,6 @@ from tickloom.functions.text import is_decimal, parse_decimal, parse_integer
 from tickloom.functions.times import format_time, parse_time
 from tickloom.sources.layers import TICK_COLUMNS
 
-MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, payload binary"
-
 _TEXT = "string(payload)"
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -21,52 +18,34 @@ _STRICT = (
 _SEAL = "string(xxhash64(payload))"
 _TICK_AS_TEXT = "struct<" + ", ".join(f"{key}: string" for key in [*TICK_COLUMNS, "seal"]) + ">"
 
-
-def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A stream reader that takes all waiting files in one batch, or only that many."""
-    # By default Spark skips a file that is a week older than the newest, such as a delayed copy.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
-def stream_message_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Deliveries from Parquet files as they land in a folder."""
-    return file_stream(spark, files_per_batch).schema(MESSAGE_SCHEMA).parquet(folder)
+# Nearly all payloads have the usual form: the six keys in order, with bare numbers and ASCII
+# strings without escapes, perhaps followed by other keys with such values.
+_STRING = r'"[ !#-\[\]-~]*+"'
+_INTEGER = r"(?:0|[1-9]\d{0,17}+)"
+_NUMBER = rf"{_INTEGER}(?:\.\d{{1,20}}+)?+"
+_USUAL_START = (
+    rf'\A\{{"timestamp": ?{_STRING}, ?"symbol": ?{_STRING}, ?"price": ?{_NUMBER}'
+    rf', ?"volume": ?{_INTEGER}, ?"exchange": ?{_STRING}, ?"data_source": ?{_STRING}'
+)
+_OTHER_KEY = f"""(?!"(?:{"|".join(TICK_COLUMNS)})"){_STRING}"""
+_USUAL_FORM = rf"{_USUAL_START}(?:, ?{_OTHER_KEY}: ?(?:{_STRING}|{_NUMBER}))*+\}}\z"
+_BLANK_START = '{"timestamp":"","symbol":"","price":0,"volume":0,"exchange":"","data_source":""'
 
 
-def stream_json_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Deliveries from text files of one payload per line.
+def _with_usual_fields(messages: DataFrame) -> DataFrame:
+    """Add `usual`: the six values as text if the payload has the usual form, otherwise null.
 
-    Lines have no message id, so they can feed bronze but not the jobs that drop redeliveries.
+    Such a payload is valid JSON in which every quote delimits a string, so cutting it at the
+    quotes gives what the JSON parser would, several times faster.
     """
-    lines = file_stream(spark, files_per_batch).text(folder)
-    return lines.selectExpr(
-        "bigint(NULL) AS message_id",
-        "_metadata.file_modification_time AS publish_time",
-        "binary(value) AS payload",
+    values = (
+        "pieces[3] AS timestamp, pieces[7] AS symbol, btrim(pieces[10], ':, ') AS price,"
+        " btrim(pieces[12], ':, ') AS volume, pieces[15] AS exchange, pieces[19] AS data_source"
     )
-
-
-def stream_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """Deliveries from a Kafka topic. Needs Spark's Kafka connector on the class path."""
-    options = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-    }
-    return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """One topic's records as deliveries; partition and offset together make the message id."""
-    return records.selectExpr(
-        "shiftleft(bigint(`partition`), 48) | `offset` AS message_id",
-        "timestamp AS publish_time",
-        "value AS payload",
+    return messages.selectExpr(
+        "*", f"""IF({_TEXT} RLIKE r'{_USUAL_FORM}', split({_TEXT}, '"', 21), NULL) AS pieces"""
+    ).selectExpr(
+        *messages.columns, f"IF(pieces IS NULL, NULL, struct({values}, '' AS seal)) AS usual"
     )
 
 
@@ -122,9 +101,11 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     value_fault = first_match(
         bad_price=f"price IS NULL OR NOT {is_finite('price')}", bad_volume="volume IS NULL"
     )
+    parsed_fields = f"IF({_is_one_object('parsed')}, parsed.items[0], NULL)"
     return (
-        messages.selectExpr("*", f"{_parse_sealed(_TICK_AS_TEXT)} AS parsed")
-        .selectExpr("*", f"IF({_is_one_object('parsed')}, parsed.items[0], NULL) AS fields")
+        _with_usual_fields(messages)
+        .selectExpr("*", f"IF(usual IS NULL, {_parse_sealed(_TICK_AS_TEXT)}, NULL) AS parsed")
+        .selectExpr("*", f"coalesce(usual, {parsed_fields}) AS fields")
         .transform(
             compute_once,
             timestamp=parse_time("fields.timestamp"),
@@ -146,6 +127,17 @@ def accepted_messages(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).where("reason IS NULL").drop("payload", "reason")
 
 
+def without_usual_values(messages: DataFrame) -> DataFrame:
+    """Blank the six values of payloads that start in the usual form, so that many become equal.
+
+    Every payload keeps its keys, the types of its values and its faults.
+    """
+    blanked = f"binary(regexp_replace({_TEXT}, r'{_USUAL_START}', '{_BLANK_START}'))"
+    return messages.selectExpr(
+        "* EXCEPT (payload)", f"IF(is_valid_utf8({_TEXT}), {blanked}, payload) AS payload"
+    )
+
+
 def message_fields(messages: DataFrame) -> DataFrame:
     """Keep the payloads that are JSON objects and list their top-level keys in `fields`.
 

@@ -15,8 +15,8 @@ from tickloom.functions.times import parse_time
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.validation import TICK_RULES, Whitelist
 from tickloom.sources.layers import TICK_COLUMNS
-from tickloom.sources.messages import file_stream
 from tickloom.sources.scratch import materialize
+from tickloom.sources.streams import file_stream
 
 # A carriage return before the line end is white space like any other, and is stripped as such.
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -108,6 +108,5 @@ def judge_lines(lines: DataFrame, whitelist: Whitelist) -> DataFrame:
 
 
 def accepted_lines(lines: DataFrame, whitelist: Whitelist) -> DataFrame:
-    """`file_name` and the six tick columns of every line that passes all rules."""
-    judged = judge_lines(lines, whitelist)
-    return judged.where("verdict = 'accepted'").selectExpr("file_name", *TICK_COLUMNS)
+    """The lines that pass all rules, with the six tick columns in place of the `line`."""
+    return judge_lines(lines, whitelist).where("verdict = 'accepted'").drop("line", "verdict")

@@ -11,8 +11,9 @@ from tickloom.functions.times import utc_date
 from tickloom.operators.bars import timed_bars
 from tickloom.operators.validation import Whitelist, judge_ticks, stamped, usable_ticks
 from tickloom.sources.layers import GOLD, SILVER, TICK_COLUMNS, TICK_SCHEMA
-from tickloom.sources.messages import MESSAGE_SCHEMA, accepted_messages, decode_messages
+from tickloom.sources.messages import accepted_messages, decode_messages
 from tickloom.sources.scratch import cached
+from tickloom.sources.streams import MESSAGE_SCHEMA
 from tickloom.sources.table import Layout, Step, Table
 from tickloom.sources.vendor_files import accepted_lines, stream_lines
 from tickloom.streaming.run import StreamRun
@@ -116,11 +117,13 @@ def ingest_vendor_files(
     """
     silver.create()
 
-    def write(lines: DataFrame, step: Step) -> None:
-        ticks = stamped(accepted_lines(lines, whitelist))
+    def write(batch: DataFrame, step: Step) -> None:
+        ticks = stamped(accepted_lines(batch, whitelist))
         silver.append(ticks.selectExpr(*silver.layout.columns), step, cluster=False)
 
-    return run.start(stream_lines(silver.spark, folder, files_per_batch), write)
+    # Spark does not prune a stream's columns by what its batch function reads.
+    lines = stream_lines(silver.spark, folder, files_per_batch)
+    return run.start(lines if "file_name" in silver.layout.columns else lines.select("line"), write)
 
 
 def _judged_messages(batch: DataFrame, whitelist: Whitelist) -> DataFrame:
