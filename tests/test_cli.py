@@ -1,11 +1,14 @@
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.support import assert_same_rows, defined
-from tickloom.cli import main
+from tickloom.cli import COMMANDS, main
 from tickloom.plans import retry
+from tickloom.plans.gold import BAR_HISTORY
+from tickloom.quality.layers import SUMMARY_QUARANTINE
 from tickloom.quality.vendor_files import LINE_QUARANTINE, LOAD_AUDIT
 from tickloom.sources.layers import BRONZE, GOLD, SILVER
 from tickloom.streaming.prices import LATEST_PRICES
@@ -97,3 +100,50 @@ def test_checking_vendor_files(run, stored, capsys):
     rejected = ("prices.csv", 4, VENDOR_FILE.splitlines()[3], "unknown_symbol")
     assert_same_rows(stored(LINE_QUARANTINE, "rejects"), [rejected])
     assert_same_rows(stored(LOAD_AUDIT, "audit").select("line_count", "accepted"), [(4, 2)])
+
+
+def test_checking_silver_and_recording_revisions(run, stored, awkward_dir):
+    silver = f"--silver {awkward_dir}/silver_ticks.parquet"
+    run(f"check-silver {silver} --quarantine @rejects")
+    run(f"record-revisions {silver} --history @history")
+    rejects = stored(SUMMARY_QUARANTINE, "rejects")
+    assert_same_rows(rejects, defined(awkward_dir, "summary_guard_rejects"))
+    assert_same_rows(stored(BAR_HISTORY, "history"), defined(awkward_dir, "bar_revision_history"))
+
+
+def test_sketches_are_renewed_date_by_date(run, spark, tmp_path):
+    run("load-csv --input @in --silver @silver")
+    run("sketch --silver @silver --sketches @sketches")
+    (tmp_path / "in" / "next.csv").write_text("2026-06-02 09:30:00,TCS,3480,5,NSE,api")
+    run("load-csv --input @in --silver @silver")
+    for _ in range(2):
+        run("sketch --silver @silver --sketches @sketches --dates 2026-06-02")
+    run("distinct-counts --sketches @sketches --output @counts")
+    months = spark.read.parquet(str(tmp_path / "counts")).where("period = 'month'")
+    assert_same_rows(months, [("month", date(2026, 6, 1), 3, 2, 3)])
+
+
+def test_models_are_trained_once_and_applied_later(run, spark, awkward_dir, tmp_path, capsys):
+    bronze = f"--bronze {awkward_dir}/bronze_ticks.parquet --model @misprints"
+    gold = f"--gold {awkward_dir}/gold_bars.parquet --model @forecasts"
+    for untrained in f"score-misprints {bronze}", f"outlook {gold}":
+        with pytest.raises(FileNotFoundError, match="no model"):
+            run(untrained)
+
+    reviews = f"--reviews {awkward_dir}/tick_reviews.parquet"
+    run(f"train-misprints {bronze} {reviews} --cutoff 2025-03-19")
+    assert set(json.loads(capsys.readouterr().out)) == {"auc", "baseline_auc"}
+    run(f"score-misprints {bronze} --dates 2025-03-24 --output @scores")
+    scores = spark.read.parquet(str(tmp_path / "scores"))
+    checks = scores.selectExpr(BRONZE.partition_name, "bad_score BETWEEN 0 AND 1").distinct()
+    assert_same_rows(checks, [("2025-03-24", True)])
+
+    run(f"train-forecasts {gold} --cutoff 2024-12-01")
+    assert set(json.loads(capsys.readouterr().out)) == {"direction", "volume"}
+    run(f"outlook {gold}")
+    assert "predicted_volume" in capsys.readouterr().out
+
+
+def test_the_readme_names_every_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [command.name for command in COMMANDS if f"`{command.name}" not in readme] == []

@@ -125,6 +125,25 @@ def test_forecasts_do_not_look_ahead(spark, awkward_dir, tmp_path, forecast):
     )
 
 
+def test_the_outlook_is_the_forecast_that_is_later_put_to_the_test(spark, awkward_dir, tmp_path):
+    gold = load(spark, awkward_dir, "gold_bars")
+    next_bars = gold.selectExpr("DATE'2030-01-01'", "symbol", "1D", "1D", "1D", "1D", "1L")
+    longer = gold.union(next_bars)
+    direction = forecasts.forecast_direction(longer, str(tmp_path / "up"), FORECAST_CUTOFF)
+    volume = forecasts.forecast_volume(longer, str(tmp_path / "volume"), FORECAST_CUTOFF)
+    tested = grouped(direction.join(volume, ["date", "symbol"]), ["symbol"], ["date"])
+    expected = [
+        (symbol, cases[-1]["date"], cases[-1]["up_probability"], cases[-1]["predicted_volume"])
+        for (symbol,), cases in tested.items()
+    ]
+    outlook = queries.next_session_outlook(spark, awkward_dir)
+    assert_same_rows(outlook.where(F.col("as_of") >= FORECAST_CUTOFF), expected)
+
+    histories = grouped(defined(awkward_dir, "bars"), ["symbol"], ["date"])
+    latest = [(symbol, bars[-1]["date"]) for (symbol,), bars in histories.items()]
+    assert_same_rows(outlook.dropna().select("symbol", "as_of"), latest)
+
+
 @pytest.mark.parametrize("forecast", [forecasts.forecast_direction, forecasts.forecast_volume])
 def test_forecasts_fall_back_without_training_cases(spark, tmp_path, forecast):
     gold = bars_from_returns(spark, {"A": [0.01, -0.01]})

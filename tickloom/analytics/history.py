@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import compute_once, first_match, named
-from tickloom.functions.prices import is_positive
 from tickloom.operators.bars import (
     BARS_SO_FAR,
     HISTORY,
@@ -18,6 +16,9 @@ from tickloom.operators.bars import (
 
 TRADING_DAYS_PER_YEAR = 252
 
+# The 95th percentile of the chi-squared distribution with one degree of freedom.
+_REJECTION_LEVEL = 3.841
+
 _BAR_NUMBER = f"row_number() OVER {HISTORY}"
 
 
@@ -78,33 +79,6 @@ def unusual_volume(gold: DataFrame, lookback: int = 20, factor: float = 3) -> Da
     )
 
 
-def adjusted_closes(gold: DataFrame, actions: DataFrame) -> DataFrame:
-    """Each close scaled by all later splits and dividends up to the symbol's last bar.
-
-    An action is attached to the last bar before its ex-date, whose close also values a dividend.
-    Listing the days up to each bar's successor makes that an equi-join.
-    """
-    notices = actions.selectExpr("symbol", "unix_date(ex_date) AS day", "split_ratio", "dividend")
-    bars = clean_bars(gold).selectExpr(
-        "date", "symbol", "close_price", f"lead(date) OVER {HISTORY} AS next_date"
-    )
-    eves = bars.selectExpr(
-        "*", "explode_outer(sequence(unix_date(date) + 1, unix_date(next_date))) AS day"
-    )
-    contribution = F.expr(
-        f"IF({is_positive('split_ratio')}, 1 / split_ratio, 1)"
-        " * IF(dividend > 0 AND dividend < close_price, 1 - dividend / close_price, 1)"
-    )
-    from_the_end = Window.partitionBy("symbol").orderBy(F.desc("date"))
-    return (
-        eves.join(notices.distinct(), ["symbol", "day"], "left")
-        .groupBy("date", "symbol", "close_price")
-        .agg(F.product(contribution).alias("factor"))
-        .withColumn("factor", F.product("factor").over(from_the_end))
-        .selectExpr("*", "close_price * factor AS adjusted_close")
-    )
-
-
 def drawdowns(gold: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from a peak close, with its peak, trough and recovery dates."""
     fall = "struct(1 - close_price / peak.close_price AS depth, -unix_date(date), date, peak)"
@@ -144,3 +118,28 @@ def value_at_risk(gold: DataFrame, lookback: int = 100, tail: int = 5) -> DataFr
             f"daily_return < {limit} AS breach",
         )
     )
+
+
+def risk_coverage(gold: DataFrame, lookback: int = 100, tail: int = 5) -> DataFrame:
+    """Kupiec's test of whether each symbol breached its value at risk as often as promised.
+
+    The `finding` says whether the risk was understated, overstated or consistent with that.
+    """
+    promised = tail / lookback
+
+    def evidence(days: str, share: float) -> str:
+        return f"IF({days} = 0, 0, 2 * ({days}) * ln(({days}) / (days * {share}D)))"
+
+    ratio = f"{evidence('breaches', promised)} + {evidence('days - breaches', 1 - promised)}"
+    finding = first_match(
+        consistent=f"likelihood_ratio <= {_REJECTION_LEVEL}",
+        understated=f"breach_rate > {promised}",
+        overstated="true",
+    )
+    return (
+        value_at_risk(gold, lookback, tail)
+        .groupBy("symbol")
+        .agg(*named(days="count(*)", breaches="count_if(breach)"))
+        .select("*", *named(breach_rate="breaches / days", likelihood_ratio=ratio))
+        .selectExpr("*", f"{finding} AS finding")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics import (
     comovement,
+    corporate_actions,
     history,
     indicators,
     intraday,
@@ -101,7 +102,7 @@ def unusual_volume_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_close_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Past closes adjusted for splits and dividends, so that they compare across time."""
     gold = load(spark, data_dir, "gold_bars")
-    return history.adjusted_closes(gold, load(spark, data_dir, "corporate_actions"))
+    return corporate_actions.adjusted_closes(gold, load(spark, data_dir, "corporate_actions"))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,3 +203,14 @@ def order_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's turnover, price impact and implied bid-ask spread per month."""
     return liquidity.trading_costs(load(spark, data_dir, "gold_bars"))
+
+
+def ex_date_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stocks fare against the market in the five days before and after splits and dividends."""
+    gold = load(spark, data_dir, "gold_bars")
+    return corporate_actions.event_study(gold, load(spark, data_dir, "corporate_actions"))
+
+
+def value_at_risk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol's value at risk was breached about as often as it should be."""
+    return history.risk_coverage(load(spark, data_dir, "gold_bars"))

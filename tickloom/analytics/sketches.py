@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,9 @@ from tickloom.sources.layers import TRADE_KEY
 from tickloom.sources.messages import accepted_messages
 from tickloom.sources.table import Layout, Table
 
-DAILY_SKETCHES = Layout("date date, tick_count bigint, symbols binary, trades binary")
+DAILY_SKETCHES = Layout(
+    "date date, tick_count bigint, symbols binary, trades binary", partition_by="date"
+)
 
 # Quantiles are off by about 0.02 percent in rank, and distinct counts by about 0.8 percent.
 _QUANTILE_ACCURACY = 5_000
@@ -74,14 +77,19 @@ def feed_latency(messages: DataFrame, percents: Sequence[int] = (50, 95, 99)) ->
     )
 
 
-def store_daily_sketches(silver: Table, sketches: Table) -> DataFrame:
-    """Write one row per date with its tick count and sketches of its symbols and trades."""
+def store_daily_sketches(silver: Table, sketches: Table, dates: Sequence[date] = ()) -> DataFrame:
+    """Keep one row per date with its tick count and sketches of its symbols and trades.
+
+    Naming some `dates` reads and renews only those. Returns all stored sketches.
+    """
     summaries = named(
         tick_count="count(*)",
         symbols=f"hll_sketch_agg(xxhash64(symbol), {_HLL_BITS})",
         trades=f"hll_sketch_agg(xxhash64({', '.join(TRADE_KEY)}), {_HLL_BITS})",
     )
-    return sketches.overwrite(usable_ticks(silver.read()).groupBy("date").agg(*summaries)).rows()
+    ticks = usable_ticks(silver.read(map(str, dates) if dates else None))
+    sketches.replace(ticks.groupBy("date").agg(*summaries))
+    return sketches.read()
 
 
 def distinct_counts(daily_sketches: DataFrame) -> DataFrame:

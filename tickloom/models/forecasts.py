@@ -17,6 +17,7 @@ from tickloom.models.store import (
     area_under_roc,
     has_model,
     model_path,
+    require_trained,
     save_report,
     train_classifier,
     with_features,
@@ -33,27 +34,36 @@ from tickloom.sources.scratch import materialize
 
 _MOVE = f"IF(abs(daily_return) <= {MAX_PLAUSIBLE_RETURN}, daily_return, 0D)"
 
-# Added to a symbol's usual move, so that a still or short history does not blow up the next one.
-_LEAST_USUAL_MOVE = 0.005
+# The constant keeps a still or short history from blowing up the next move.
+_USUAL_MOVE = f"(avg(abs(move)) OVER {last_bars(20)} + 0.005D)"
+_DIRECTION_FEATURES = {
+    "move_today": f"tanh(move / {_USUAL_MOVE} / 2)",
+    "move_yesterday": f"tanh(lag(move, 1, 0D) OVER {HISTORY} / {_USUAL_MOVE} / 2)",
+    "move_this_week": f"tanh(avg(move) OVER {last_bars(5)} / {_USUAL_MOVE})",
+}
+
+# Volumes are measured from the symbol's recent level, so one model serves unseen symbols too.
+_SIZE = "log1p(total_volume)"
+_LEVEL = f"avg({_SIZE}) OVER {last_bars(30)}"
+_VOLUME_FEATURES = {
+    "size_today": f"{_SIZE} - {_LEVEL}",
+    "size_yesterday": f"coalesce(lag({_SIZE}) OVER {HISTORY} - {_LEVEL}, 0)",
+    "size_this_week": f"avg({_SIZE}) OVER {last_bars(5)} - {_LEVEL}",
+    "price_move": "abs(move)",
+}
 
 
 def forecast_direction(gold: DataFrame, folder: str, cutoff: date) -> DataFrame:
     """Train and store a model of whether the next close is higher; score the later cases."""
-    usual_move = f"(avg(abs(move)) OVER {last_bars(20)} + {_LEAST_USUAL_MOVE}D)"
-    features = {
-        "today": f"tanh(move / {usual_move} / 2)",
-        "yesterday": f"tanh(lag(move, 1, 0D) OVER {HISTORY} / {usual_move} / 2)",
-        "week": f"tanh(avg(move) OVER {last_bars(5)} / {usual_move})",
-    }
     known, later = _split_cases(
         gold,
         cutoff,
-        features,
+        **_DIRECTION_FEATURES,
         went_up=f"lead(close_price) OVER {HISTORY} > close_price",
         own_return="coalesce(daily_return, 0)",
     )
-    train_classifier(known, "went_up", folder, penalty=0.01)
-    scored = with_probability(later, folder, "up_probability", fallback="0.5D")
+    train_classifier(with_features(known, _DIRECTION_FEATURES), "went_up", folder, penalty=0.01)
+    scored = _with_up_probability(later, folder)
     report = area_under_roc(
         scored, "went_up", auc="up_probability", baseline_auc="(1 + tanh(10 * own_return)) / 2"
     )
@@ -62,52 +72,65 @@ def forecast_direction(gold: DataFrame, folder: str, cutoff: date) -> DataFrame:
 
 
 def forecast_volume(gold: DataFrame, folder: str, cutoff: date) -> DataFrame:
-    """Train and store a model of the next bar's volume; score the cases from the cutoff on.
-
-    The model predicts how far the logarithm will lie from the symbol's recent level, so it also
-    serves symbols that it has never seen.
-    """
-    size = "log1p(total_volume)"
-    level = f"avg({size}) OVER {last_bars(30)}"
-    features = {
-        "today": f"{size} - {level}",
-        "yesterday": f"coalesce(lag({size}) OVER {HISTORY} - {level}, 0)",
-        "week": f"avg({size}) OVER {last_bars(5)} - {level}",
-        "price_move": "abs(move)",
-    }
+    """Train and store a model of the next bar's volume; score the later cases."""
     next_volume = f"lead(total_volume) OVER {HISTORY}"
-    known, later = _split_cases(gold, cutoff, features, next_volume=next_volume, level=level)
-
-    labelled = known.selectExpr("features", "log1p(next_volume) - level AS label")
+    known, later = _split_cases(
+        gold, cutoff, **_VOLUME_FEATURES, level=_LEVEL, next_volume=next_volume
+    )
+    labelled = with_features(known, _VOLUME_FEATURES).selectExpr(
+        "features", "log1p(next_volume) - level AS label"
+    )
     if labelled.selectExpr("stddev_pop(label) > 1e-6").first()[0]:
         GeneralizedLinearRegression(regParam=1e-4).fit(labelled).save(model_path(folder))
-    if has_model(gold.sparkSession, folder):
-        scored = GeneralizedLinearRegressionModel.load(model_path(folder)).transform(later)
-    else:
-        scored = later.selectExpr("*", "0D AS prediction")
-    # Volumes are 64-bit, so their logarithm lies between 0 and 44.
-    predicted = "expm1(least(greatest(level + prediction, 0), 44))"
-    scored = scored.selectExpr("*", f"{predicted} AS predicted_volume")
 
+    scored = _with_predicted_volume(later, folder)
     errors = named(
         cases="count(*)",
         log_mse="avg(pow(log1p(predicted_volume) - log1p(next_volume), 2))",
-        baseline_log_mse="avg(pow(level + today - log1p(next_volume), 2))",
+        baseline_log_mse="avg(pow(level + size_today - log1p(next_volume), 2))",
     )
     save_report(gold.sparkSession, folder, scored.agg(*errors).first().asDict())
     return scored.selectExpr("date", "symbol", "next_volume", "predicted_volume")
 
 
-def _split_cases(
-    gold: DataFrame, cutoff: date, features: dict[str, str], **columns: str
-) -> tuple[DataFrame, DataFrame]:
-    """The cases whose next bar lies before the cutoff, and those dated at or after it."""
-    described = named(next_date=f"lead(date) OVER {HISTORY}", **features, **columns)
-    cases = (
+def outlook(gold: DataFrame, direction_folder: str, volume_folder: str) -> DataFrame:
+    """What two stored models expect of the bar after each symbol's latest, dated `as_of`."""
+    require_trained(gold.sparkSession, direction_folder)
+    require_trained(gold.sparkSession, volume_folder)
+    return (
+        _describe_bars(gold, **_DIRECTION_FEATURES, **_VOLUME_FEATURES, level=_LEVEL)
+        .where("next_date IS NULL")
+        .transform(_with_up_probability, direction_folder)
+        .transform(_with_predicted_volume, volume_folder)
+        .selectExpr("symbol", "date AS as_of", "up_probability", "predicted_volume")
+    )
+
+
+def _with_up_probability(bars: DataFrame, folder: str) -> DataFrame:
+    cases = with_features(bars, _DIRECTION_FEATURES)
+    return with_probability(cases, folder, "up_probability", fallback="0.5D")
+
+
+def _with_predicted_volume(bars: DataFrame, folder: str) -> DataFrame:
+    if has_model(bars.sparkSession, folder):
+        model = GeneralizedLinearRegressionModel.load(model_path(folder))
+        scored = model.transform(with_features(bars, _VOLUME_FEATURES))
+    else:
+        scored = bars.selectExpr("*", "0D AS prediction")
+    # Volumes are 64-bit, so their logarithm lies between 0 and 44.
+    predicted = "expm1(least(greatest(level + prediction, 0), 44))"
+    return scored.selectExpr("*", f"{predicted} AS predicted_volume")
+
+
+def _describe_bars(gold: DataFrame, **columns: str) -> DataFrame:
+    return (
         with_returns(clean_bars(gold))
         .selectExpr("*", f"{_MOVE} AS move")
-        .select("date", "symbol", *described)
-        .where("next_date IS NOT NULL")
+        .select("date", "symbol", *named(next_date=f"lead(date) OVER {HISTORY}", **columns))
     )
-    cases = with_features(materialize(cases), features)
+
+
+def _split_cases(gold: DataFrame, cutoff: date, **columns: str) -> tuple[DataFrame, DataFrame]:
+    """The cases whose next bar lies before the cutoff, and those dated at or after it."""
+    cases = materialize(_describe_bars(gold, **columns).where("next_date IS NOT NULL"))
     return cases.where(F.col("next_date") < cutoff), cases.where(F.col("date") >= cutoff)

@@ -11,6 +11,7 @@ from tickloom.functions.columns import named
 from tickloom.functions.times import MINUTE, period_number
 from tickloom.models.store import (
     area_under_roc,
+    require_trained,
     save_report,
     train_classifier,
     with_features,
@@ -70,6 +71,7 @@ class MisprintModel:
 
     def score(self) -> DataFrame:
         """Every distinct usable bronze tick with its `bad_score` under the stored model."""
+        require_trained(self._ticks.sparkSession, self._folder)
         ticks = self._describe(self._ticks.selectExpr(*TICK_COLUMNS).distinct())
         scored = with_probability(ticks, self._folder, "bad_score", _BASELINE)
         return scored.selectExpr(*TICK_COLUMNS, "bad_score")

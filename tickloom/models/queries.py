@@ -40,6 +40,17 @@ def next_day_volume(
     return forecasts.forecast_volume(gold, scratch_path(spark, "volume"), cutoff)
 
 
+def next_session_outlook(
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_CUTOFF
+) -> DataFrame:
+    """The chance of a rise and the expected volume for the day after each symbol's latest bar."""
+    gold = load(spark, data_dir, "gold_bars")
+    direction, volume = scratch_path(spark, "direction"), scratch_path(spark, "volume")
+    forecasts.forecast_direction(gold, direction, cutoff)
+    forecasts.forecast_volume(gold, volume, cutoff)
+    return forecasts.outlook(gold, direction, volume)
+
+
 def symbol_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocks in four segments by volatility, liquidity and daily range."""
     gold = load(spark, data_dir, "gold_bars")

@@ -37,6 +37,12 @@ def load_report(spark: SparkSession, folder: str) -> dict:
     return json.loads(Folder(spark, folder).read_text("report.json"))
 
 
+def require_trained(spark: SparkSession, folder: str) -> None:
+    """Every training ends with a report, so a folder without one is mistyped or half written."""
+    if not Folder(spark, folder).exists("report.json"):
+        raise FileNotFoundError(f"no model has been trained into {folder}")
+
+
 def with_features(rows: DataFrame, expressions: Iterable[str]) -> DataFrame:
     """Add the `features` vector that Spark's estimators read."""
     return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(expressions)})")))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named
+from tickloom.functions.columns import compute_once, named
 from tickloom.session import shuffle_partitions
 from tickloom.sources.scratch import materialize
 
@@ -214,11 +214,15 @@ def _assign_slices(
 ) -> DataFrame:
     if not cuts.num_rows:
         return rows.selectExpr("*", "0 AS slice")
-    most_cuts = max(len(key_cuts) for key_cuts in cuts["cuts"])
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(most_cuts.bit_length())))
-    binary_search = f"""aggregate(array({strides}), 0, (passed, stride) ->
-        IF(get(cuts, passed + stride - 1) <= {_position(order)}, passed + stride, passed))"""
     cut_table = F.broadcast(rows.sparkSession.createDataFrame(cuts))
-    return rows.join(cut_table, F.expr(f"key_hash = {_key_hash(keys)}"), "left").selectExpr(
-        *rows.columns, f"IF(cuts IS NULL, 0, 1 + {binary_search}) AS slice"
+    searched = rows.join(cut_table, F.expr(f"key_hash = {_key_hash(keys)}"), "left").select(
+        "*", *named(sought=_position(order), cuts_passed="0")
     )
+    # A binary search with one projection per step. As a loop in `aggregate` it would leave
+    # generated code, and Spark would copy all of a key's cuts into each of its rows.
+    most_cuts = max(len(key_cuts) for key_cuts in cuts["cuts"])
+    for stride in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+        step = f"IF(get(cuts, cuts_passed + {stride - 1}) <= sought, {stride}, 0)"
+        searched = searched.withColumn("cuts_passed", F.expr(f"cuts_passed + {step}"))
+    sliced = compute_once(searched, slice="IF(cuts IS NULL, 0, 1 + cuts_passed)")
+    return sliced.select(*rows.columns, "slice")

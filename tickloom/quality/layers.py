@@ -8,14 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.history import adjusted_closes
+from tickloom.analytics.corporate_actions import adjusted_closes
 from tickloom.functions.columns import first_match, named
 from tickloom.functions.prices import BAR, is_finite
 from tickloom.functions.times import utc_date
 from tickloom.operators.bars import HISTORY, MAX_PLAUSIBLE_RETURN, daily_bars
 from tickloom.operators.calendar import sessions_spanning
+from tickloom.operators.ordered import distinct_in_order
 from tickloom.operators.validation import unusable_ticks, usable_ticks
-from tickloom.sources.layers import SILVER, TRADE_KEY
+from tickloom.sources.layers import REPORT_KEY, SILVER, TRADE_KEY
 from tickloom.sources.table import Layout, Table
 
 SUMMARY_QUARANTINE = Layout(f"{SILVER.schema}, reason string")
@@ -198,3 +199,26 @@ def load_delays(silver: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def restatements(silver: DataFrame) -> DataFrame:
+    """Split each trading date and vendor's ticks into first reports, restatements and copies.
+
+    A restatement is a price and volume that the vendor had not reported for that instant, symbol
+    and exchange in the load that first mentioned it. Many copies point to a load that ran twice.
+    """
+    ticks = usable_ticks(silver).where("processed_at IS NOT NULL")
+    per_variant = {"loaded_at": "min(processed_at)", "ticks": "count(*)"}
+    return (
+        distinct_in_order(ticks, REPORT_KEY, ["price", "volume"], **per_variant)
+        .with_totals(overall={"first_load": ("min", "loaded_at")})
+        .groupBy(*named(date=utc_date()), "data_source")
+        .agg(
+            *named(
+                ticks="sum(ticks)",
+                first_reports="count_if(loaded_at = first_load)",
+                restatements="count_if(loaded_at > first_load)",
+                copies="sum(ticks - 1)",
+            )
+        )
+    )

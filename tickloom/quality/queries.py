@@ -106,3 +106,8 @@ def price_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def vendor_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each vendor's ticks per trading date that were loaded by the next day."""
     return layers.load_delays(load(spark, data_dir, "silver_ticks"))
+
+
+def vendor_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each vendor's ticks per trading date were restated later or loaded twice."""
+    return layers.restatements(load(spark, data_dir, "silver_ticks"))
