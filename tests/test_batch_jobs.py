@@ -112,6 +112,36 @@ def test_promoting_again_inserts_nothing(spark, awkward_dir, source):
     assert reasons == {"missing_field", "unknown_symbol", "bad_price", "bad_volume", "bad_exchange"}
 
 
+def on_day(rows, day):
+    return rows.where(f"{SILVER.partition_name} = '{day}'")
+
+
+def test_promoting_one_date_leaves_the_others_for_later(spark, awkward_dir, source):
+    ticks, day = scratch_copy(source("silver_ticks")), date(2025, 3, 24)
+    quarantine = scratch_table(spark, silver.TICK_QUARANTINE)
+    job = source("bronze_ticks"), ticks, quarantine, listed_whitelist(spark, awkward_dir)
+    first = silver.promote_bronze(*job, dates=[day])
+    assert quarantine.partitions() == ticks.partitions_of(first) == [str(day)]
+    rest = silver.promote_bronze(*job)
+    assert on_day(rest, day).isEmpty()
+    assert_same_rows(first.union(rest), defined(awkward_dir, "promote_bronze_to_silver"))
+
+    rejects = quarantine.read()
+    silver.promote_bronze(*job, dates=[day])
+    assert_same_rows(quarantine.read(), rejects)
+
+
+def test_deduplicating_one_date_leaves_the_others_alone(spark, awkward_dir, source):
+    ticks = scratch_copy(source("silver_ticks"))
+    day = max(ticks.partitions(), key=lambda name: ticks.read([name]).count())
+    others = set(ticks.partitions()) - {day}
+    untouched = ticks.read(others).inputFiles()
+    silver.deduplicate(ticks, ticks, [date.fromisoformat(day)])
+    cleaned = spark.createDataFrame(defined(awkward_dir, "deduplicate_silver")).drop("copies")
+    assert_same_rows(ticks.read([day]), on_day(cleaned, day))
+    assert ticks.read(others).inputFiles() == untouched
+
+
 def test_a_stopped_merge_can_be_run_again_and_again(spark, awkward_dir, source, outage):
     ticks = scratch_copy(source("silver_ticks"))
     job = load(spark, awkward_dir, "csv_lines"), ticks, listed_whitelist(spark, awkward_dir)

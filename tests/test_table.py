@@ -57,6 +57,12 @@ def test_an_append_can_take_the_place_of_a_partition(table, rows_of):
     assert_same_rows(reopened(table).read(), [(MONDAY, 9), *ROWS[:2]])
 
 
+def test_overwriting_some_dates_empties_those_that_get_no_rows(table, rows_of):
+    table.overwrite(rows_of((MONDAY, 9)), dates=[MONDAY, TUESDAY])
+    assert_same_rows(reopened(table).read_dates([]), [(MONDAY, 9), (None, 3)])
+    assert table.read_dates([TUESDAY]).isEmpty()
+
+
 def test_a_reader_keeps_its_rows_while_the_table_is_overwritten(table, rows_of):
     before = table.read()
     table.overwrite(rows_of((MONDAY, 9)))

@@ -87,8 +87,8 @@ def store_daily_sketches(silver: Table, sketches: Table, dates: Sequence[date] =
         symbols=f"hll_sketch_agg(xxhash64(symbol), {_HLL_BITS})",
         trades=f"hll_sketch_agg(xxhash64({', '.join(TRADE_KEY)}), {_HLL_BITS})",
     )
-    ticks = usable_ticks(silver.read(map(str, dates) if dates else None))
-    sketches.replace(ticks.groupBy("date").agg(*summaries))
+    ticks = usable_ticks(silver.read_dates(dates))
+    sketches.overwrite(ticks.groupBy("date").agg(*summaries), dates=dates)
     return sketches.read()
 
 

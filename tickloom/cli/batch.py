@@ -60,18 +60,19 @@ def daily_run(call: Call) -> int:
     return int(report.status != "success")
 
 
-@command("bronze", "silver", "quarantine", *WHITELIST)
+@command("bronze", "silver", "quarantine", "dates", *WHITELIST)
 def promote(call: Call) -> None:
     """Insert into silver the valid streamed trades that it lacks."""
     quarantine = call.table("quarantine", silver.TICK_QUARANTINE)
-    silver.promote_bronze(call.table("bronze"), call.table("silver"), quarantine, call.whitelist())
+    tables = call.table("bronze"), call.table("silver"), quarantine
+    silver.promote_bronze(*tables, call.whitelist(), call.dates)
 
 
-@command("silver")
+@command("silver", "dates")
 def deduplicate(call: Call) -> None:
     """Remove rerun copies and restated prices from silver."""
     table = call.table("silver")
-    silver.deduplicate(table, table)
+    silver.deduplicate(table, table, call.dates)
 
 
 @command("ticks", "dates")
@@ -113,10 +114,10 @@ def check_silver(call: Call) -> None:
     layer_checks.quarantine_unusable(call.table("silver"), quarantine)
 
 
-@command("silver", "history")
+@command("silver", "history", "dates")
 def record_revisions(call: Call) -> None:
     """Store every version of each daily bar, one per load date."""
-    gold.record_revisions(call.table("silver"), call.table("history", gold.BAR_HISTORY))
+    gold.record_revisions(call.table("silver"), call.table("history", gold.BAR_HISTORY), call.dates)
 
 
 @command("input", "bronze")

@@ -52,7 +52,7 @@ def train_misprints(call: Call) -> None:
 @command("bronze", "model", "dates", "output")
 def score_misprints(call: Call) -> None:
     """Score bronze ticks with a stored misprint model."""
-    ticks = call.table("bronze").read(map(str, call.dates) if call.dates else None)
+    ticks = call.table("bronze").read_dates(call.dates)
     call.deliver(MisprintModel(ticks, call.model).score())
 
 

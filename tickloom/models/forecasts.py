@@ -34,21 +34,21 @@ from tickloom.sources.scratch import materialize
 
 _MOVE = f"IF(abs(daily_return) <= {MAX_PLAUSIBLE_RETURN}, daily_return, 0D)"
 
-# The constant keeps a still or short history from blowing up the next move.
-_USUAL_MOVE = f"(avg(abs(move)) OVER {last_bars(20)} + 0.005D)"
+# Features are measured against what is usual for the symbol, so one model serves all symbols,
+# unseen ones too. The constant keeps a still or short history from blowing up the next move.
+_YARDSTICKS = {
+    "usual_move": f"avg(abs(move)) OVER {last_bars(20)} + 0.005D",
+    "level": f"avg(size) OVER {last_bars(30)}",
+}
 _DIRECTION_FEATURES = {
-    "move_today": f"tanh(move / {_USUAL_MOVE} / 2)",
-    "move_yesterday": f"tanh(lag(move, 1, 0D) OVER {HISTORY} / {_USUAL_MOVE} / 2)",
-    "move_this_week": f"tanh(avg(move) OVER {last_bars(5)} / {_USUAL_MOVE})",
+    "move_today": "tanh(move / usual_move / 2)",
+    "move_yesterday": f"tanh(lag(move, 1, 0D) OVER {HISTORY} / usual_move / 2)",
+    "move_this_week": f"tanh(avg(move) OVER {last_bars(5)} / usual_move)",
 }
-
-# Volumes are measured from the symbol's recent level, so one model serves unseen symbols too.
-_SIZE = "log1p(total_volume)"
-_LEVEL = f"avg({_SIZE}) OVER {last_bars(30)}"
 _VOLUME_FEATURES = {
-    "size_today": f"{_SIZE} - {_LEVEL}",
-    "size_yesterday": f"coalesce(lag({_SIZE}) OVER {HISTORY} - {_LEVEL}, 0)",
-    "size_this_week": f"avg({_SIZE}) OVER {last_bars(5)} - {_LEVEL}",
+    "size_today": "size - level",
+    "size_yesterday": f"coalesce(lag(size) OVER {HISTORY} - level, 0)",
+    "size_this_week": f"avg(size) OVER {last_bars(5)} - level",
     "price_move": "abs(move)",
 }
 
@@ -75,7 +75,7 @@ def forecast_volume(gold: DataFrame, folder: str, cutoff: date) -> DataFrame:
     """Train and store a model of the next bar's volume; score the later cases."""
     next_volume = f"lead(total_volume) OVER {HISTORY}"
     known, later = _split_cases(
-        gold, cutoff, **_VOLUME_FEATURES, level=_LEVEL, next_volume=next_volume
+        gold, cutoff, **_VOLUME_FEATURES, level="level", next_volume=next_volume
     )
     labelled = with_features(known, _VOLUME_FEATURES).selectExpr(
         "features", "log1p(next_volume) - level AS label"
@@ -98,7 +98,7 @@ def outlook(gold: DataFrame, direction_folder: str, volume_folder: str) -> DataF
     require_trained(gold.sparkSession, direction_folder)
     require_trained(gold.sparkSession, volume_folder)
     return (
-        _describe_bars(gold, **_DIRECTION_FEATURES, **_VOLUME_FEATURES, level=_LEVEL)
+        _describe_bars(gold, **_DIRECTION_FEATURES, **_VOLUME_FEATURES, level="level")
         .where("next_date IS NULL")
         .transform(_with_up_probability, direction_folder)
         .transform(_with_predicted_volume, volume_folder)
@@ -125,7 +125,8 @@ def _with_predicted_volume(bars: DataFrame, folder: str) -> DataFrame:
 def _describe_bars(gold: DataFrame, **columns: str) -> DataFrame:
     return (
         with_returns(clean_bars(gold))
-        .selectExpr("*", f"{_MOVE} AS move")
+        .select("*", *named(move=_MOVE, size="log1p(total_volume)"))
+        .select("*", *named(**_YARDSTICKS))
         .select("date", "symbol", *named(next_date=f"lead(date) OVER {HISTORY}", **columns))
     )
 

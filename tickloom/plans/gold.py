@@ -69,7 +69,7 @@ def backfill(silver: Table, gold: Table, first_date: date, last_date: date) -> D
     if last_date < first_date:
         raise ValueError(f"the range {first_date} to {last_date} is empty")
     days = range((last_date - first_date).days + 1)
-    ticks = usable_ticks(silver.read([str(first_date + timedelta(day)) for day in days]))
+    ticks = usable_ticks(silver.read_dates([first_date + timedelta(day) for day in days]))
     written = gold.replace(daily_bars(ticks))
     rebuilt = written.rows().selectExpr("*", "true AS rebuilt")
     return rebuilt.union(written.other_rows().selectExpr("*", "false"))
@@ -134,12 +134,12 @@ def repair(gold: Table, target: Table, quarantine: Table) -> DataFrame:
     return judged
 
 
-def record_revisions(silver: Table, history: Table) -> DataFrame:
+def record_revisions(silver: Table, history: Table, dates: Sequence[date] = ()) -> DataFrame:
     """Write every version of each daily bar: what gold said after each day's loads.
 
-    Returns the history table.
+    Naming some trading `dates` confines the job to them. Returns the written versions.
     """
-    loaded = usable_ticks(silver.read()).where("processed_at IS NOT NULL")
+    loaded = usable_ticks(silver.read_dates(dates)).where("processed_at IS NOT NULL")
     dated = loaded.selectExpr("*", f"{utc_date('processed_at')} AS valid_from")
     loads = timed_bars(dated, "valid_from")
     by_load = "PARTITION BY symbol, date ORDER BY valid_from"
@@ -156,4 +156,4 @@ def record_revisions(silver: Table, history: Table) -> DataFrame:
         f"(max(struct(end_time, close_price)) {so_far}).close_price AS close_price",
         f"sum(total_volume) {so_far} AS total_volume",
     )
-    return history.overwrite(versions).rows()
+    return history.overwrite(versions, dates=dates).rows()

@@ -17,7 +17,7 @@ from tickloom.sources.scratch import materialize
 from tickloom.sources.table import Layout, Table
 from tickloom.sources.vendor_files import accepted_lines, read_lines
 
-TICK_QUARANTINE = Layout(f"{TICK_SCHEMA}, reason string")
+TICK_QUARANTINE = Layout(f"{TICK_SCHEMA}, reason string", partition_by=utc_date())
 
 _REPORTED_VALUES = ["price", "volume"]
 
@@ -61,35 +61,42 @@ def merge_vendor_lines(lines: DataFrame, silver: Table, whitelist: Whitelist) ->
 
 
 def promote_bronze(
-    bronze: Table, silver: Table, quarantine: Table, whitelist: Whitelist
+    bronze: Table,
+    silver: Table,
+    quarantine: Table,
+    whitelist: Whitelist,
+    dates: Sequence[date] = (),
 ) -> DataFrame:
     """Insert into silver the valid streamed trades that it has from no source yet.
 
-    The quarantine table is replaced by the invalid bronze rows with the first rule each broke.
-    Returns the inserted rows; a second run inserts none.
+    The quarantine is replaced by the invalid bronze rows with the first rule each broke. Naming
+    some `dates` confines the job to them. Returns the inserted rows; a second run inserts none.
     """
-    judged = judge_ticks(bronze.read(), whitelist)
-    quarantine.overwrite(judged.where("reason IS NOT NULL"))
+    streamed = bronze.read_dates(dates)
+    judged = judge_ticks(streamed, whitelist)
+    quarantine.overwrite(judged.where("reason IS NOT NULL"), dates=dates)
 
     valid = judged.where("reason IS NULL")
-    stored = silver.create().read(silver.partitions_of(bronze.read()))
+    stored = silver.create().read(silver.partitions_of(streamed))
     new_trades = not_yet_stored(valid, stored, TRADE_KEY, data_source="min(data_source)")
     return silver.append(stamped(new_trades)).rows()
 
 
-def deduplicate(silver: Table, target: Table) -> DataFrame:
+def deduplicate(silver: Table, target: Table, dates: Sequence[date] = ()) -> DataFrame:
     """Write silver without the copies left by reruns and the prices restated by later loads.
 
     Different trades at one instant survive if they were loaded together. The target may be the
-    table itself. Returns the surviving rows with the number of `copies` that each had.
+    table itself, and naming some `dates` confines the job to them. Returns the surviving rows with
+    the number of `copies` that each had.
     """
     per_variant = {"processed_at": "max(processed_at)", "copies": "count(*)"}
     survivors = (
-        distinct_in_order(silver.read(), REPORT_KEY, _REPORTED_VALUES, **per_variant)
+        distinct_in_order(silver.read_dates(dates), REPORT_KEY, _REPORTED_VALUES, **per_variant)
         .with_totals(overall={"last_load": ("max", "processed_at")})
         .where("processed_at <=> last_load")
+        .selectExpr(*SILVER.columns, "copies")
     )
-    return target.overwrite(survivors.selectExpr(*SILVER.columns, "copies")).rows("copies bigint")
+    return target.overwrite(survivors, dates=dates).rows("copies bigint")
 
 
 def compact(source: Table, target: Table, dates: Sequence[date] = ()) -> DataFrame:
@@ -99,9 +106,10 @@ def compact(source: Table, target: Table, dates: Sequence[date] = ()) -> DataFra
     may be the table itself, and naming some `dates` leaves a stream free to append to the others.
     Returns a manifest with one row per rewritten date, read from the new files.
     """
-    rows = source.read(map(str, dates) if dates else None)
-    write = target.replace if dates else target.overwrite
-    written = write(rows, sort_by=["symbol", "timestamp"], expected_rows=rows.count())
+    rows = source.read_dates(dates)
+    written = target.overwrite(
+        rows, dates=dates, sort_by=["symbol", "timestamp"], expected_rows=rows.count()
+    )
     per_file_and_symbol = (
         written.rows()
         .selectExpr("*", "_metadata.file_name AS file", f"{utc_date()} AS date")

@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A year of daily folders is listed faster in place than by a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "400",
+    # Lets micro-batches and successive jobs reuse generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

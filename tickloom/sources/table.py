@@ -16,6 +16,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,13 @@ from pyspark.sql import functions as F
 
 from tickloom.sources.folder import Folder
 
+# The partition of the rows that have no date, and what Spark calls its folder.
+_NO_VALUE = "none"
+_NO_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# Judges a stored partition by its name and the names of those that were just written.
+_IsDropped = Callable[[str, Collection[str]], bool]
+
 
 class TableError(RuntimeError):
     """A write was refused; the table is as it was before."""
@@ -49,7 +57,7 @@ class Layout:
     @property
     def partition_name(self) -> str:
         """The SQL expression for the name of a row's partition."""
-        return f"coalesce(string({self.partition_by or 'NULL'}), 'none')"
+        return f"coalesce(string({self.partition_by or 'NULL'}), '{_NO_VALUE}')"
 
     def at(self, spark: SparkSession, path: str) -> Table:
         return Table(spark, path, self)
@@ -126,6 +134,10 @@ class Table:
         folders = [self.folder_of(write_id, name) for name in wanted for write_id in stored[name]]
         return _read_folders(self.spark, self.layout.schema, folders)
 
+    def read_dates(self, dates: Sequence[date]) -> DataFrame:
+        """The rows of some dates of a table that is partitioned by date; all if none is named."""
+        return self.read(map(str, dates) if dates else None)
+
     def partitions(self) -> list[str]:
         """The names of the stored partitions."""
         commit = self._latest()
@@ -160,29 +172,24 @@ class Table:
         """
         return self._write(rows, step, lambda name, written: name in instead_of, cluster=cluster)
 
-    def replace(
-        self,
-        rows: DataFrame,
-        step: Step | None = None,
-        *,
-        sort_by: Sequence[str] = (),
-        expected_rows: int | None = None,
-    ) -> Written:
+    def replace(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Replace the partitions that the rows belong to, and no others."""
-        return self._write(
-            rows, step, lambda name, written: name in written, sort_by, expected_rows
-        )
+        return self._write(rows, step, lambda name, written: name in written)
 
     def overwrite(
         self,
         rows: DataFrame,
         step: Step | None = None,
         *,
+        dates: Sequence[date] = (),
         sort_by: Sequence[str] = (),
         expected_rows: int | None = None,
     ) -> Written:
-        """Replace the whole table."""
-        return self._write(rows, step, lambda name, written: True, sort_by, expected_rows)
+        """Replace what `read_dates` returns: the named dates, or else the whole table."""
+        names = set(map(str, dates))
+        return self._write(
+            rows, step, lambda name, written: not names or name in names, sort_by, expected_rows
+        )
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced partitions and of failed writes. Ask only while nothing writes."""
@@ -190,46 +197,55 @@ class Table:
         return [
             self.folder_of(write_id, name)
             for write_id in self._values_in("", "write=")
-            for name in self._values_in(f"write={write_id}", "part=")
+            for name in self._written(write_id).partitions
             if write_id not in stored.get(name, ())
         ]
 
     def folder_of(self, write_id: str, partition: str) -> str:
-        return f"{self.path}/write={write_id}/part={partition}"
+        """Where a write put the rows of a partition."""
+        value = _NO_VALUE_FOLDER if partition == _NO_VALUE else partition
+        return f"{self.path}/write={write_id}/part={value}"
 
     def _write(
         self,
         rows: DataFrame,
         step: Step | None,
-        is_dropped: Callable[[str, Collection[str]], bool],
+        is_dropped: _IsDropped,
         sort_by: Sequence[str] = (),
         expected_rows: int | None = None,
         cluster: bool = True,
     ) -> Written:
-        """`is_dropped` judges a stored partition by its name and those that were written."""
         started_at = self.create()._seen
         based_on, self._read_at = self._read_at or started_at, None
         done = started_at.last_steps.get(step.writer) if step else None
         if done and done["position"] == step.position:
             return self._written(done["write_id"])
 
+        written = self._write_files(rows, sort_by, cluster)
+        if expected_rows is not None and (found := written.rows().count()) != expected_rows:
+            raise TableError(f"{self.path}: wrote {found} rows instead of {expected_rows}")
+        self._commit(written, step, is_dropped, based_on)
+        return written
+
+    def _write_files(self, rows: DataFrame, sort_by: Sequence[str], cluster: bool) -> Written:
         offered = {f"{name} {kind}" for name, kind in rows.dtypes}
         if lacking := set(self.layout.schema.split(", ")) - offered:
             raise TableError(f"{self.path} needs the columns {', '.join(sorted(lacking))}")
 
-        write_id = uuid.uuid4().hex
-        rows = rows.selectExpr("*", f"{self.layout.partition_name} AS part")
+        # The writer sorts by this column, which is much faster for dates than for their names.
+        rows = rows.selectExpr("*", f"{self.layout.partition_by or 'string(NULL)'} AS part")
         if cluster and self.layout.partition_by:
             # Unlike repartition, a rebalance splits a large partition over many tasks.
             rows = rows.hint("rebalance", "part")
         if sort_by:
             rows = rows.sortWithinPartitions("part", *sort_by)
+        write_id = uuid.uuid4().hex
         rows.write.partitionBy("part").parquet(f"{self.path}/write={write_id}")
+        return self._written(write_id)
 
-        written = self._written(write_id)
-        if expected_rows is not None and (found := written.rows().count()) != expected_rows:
-            raise TableError(f"{self.path}: wrote {found} rows instead of {expected_rows}")
-
+    def _commit(
+        self, written: Written, step: Step | None, is_dropped: _IsDropped, based_on: _Commit
+    ) -> None:
         latest, names = self._latest(), set(written.partitions)
         stored = {}
         for name, writes in latest.writes_by_partition.items():
@@ -243,10 +259,11 @@ class Table:
         if step:
             steps[step.writer] = {"position": step.position, "write_id": written.write_id}
         self._save(_Commit(latest.layout, latest.number + 1, stored, steps))
-        return written
 
     def _written(self, write_id: str) -> Written:
-        return Written(self, write_id, self._values_in(f"write={write_id}", "part="))
+        values = self._values_in(f"write={write_id}", "part=")
+        names = [_NO_VALUE if value == _NO_VALUE_FOLDER else value for value in values]
+        return Written(self, write_id, names)
 
     def _values_in(self, folder: str, prefix: str) -> list[str]:
         names = self._folder.entries(folder)
