@@ -102,6 +102,7 @@ def _slice_keys(groups: Groups, rows: np.ndarray) -> Columns:
 
 
 def _list_exits(ratio: float, batches: Iterator[Groups]) -> Iterator[Columns]:
+    """For each tick at which an entering bar could end, the progress at the stretch's end."""
     stretch_numbers = count()
     for stretches in batches:
         prices, exits = stretches.values("price").tolist(), []
@@ -120,6 +121,7 @@ def _list_exits(ratio: float, batches: Iterator[Groups]) -> Iterator[Columns]:
 
 
 def _follow_exits(ratio: float, batches: Iterator[Groups]) -> Iterator[Columns]:
+    """The progress with which each slice of a day is entered."""
     day = number = stretch = None
     for days in batches:
         entering = []

@@ -52,6 +52,7 @@ class Call(argparse.Namespace):
     spark: SparkSession
 
     def table(self, option: str, layout: Layout | None = None) -> Table:
+        """The table at an option's path. An option named after a layer implies the layout."""
         return (layout or LAYERS[option]).at(self.spark, getattr(self, option))
 
     def whitelist(self) -> Whitelist:
@@ -62,6 +63,7 @@ class Call(argparse.Namespace):
         return StreamRun(self.checkpoint, self.interval)
 
     def stream(self, *, needs_ids: bool = True) -> DataFrame:
+        """The deliveries from --source in the given --format."""
         if self.format == "kafka":
             return streams.stream_kafka_topic(self.spark, *self.source.rsplit("/", 1))
         if self.format == "parquet":
@@ -71,6 +73,7 @@ class Call(argparse.Namespace):
         return streams.stream_json_lines(self.spark, self.source, self.files_per_batch)
 
     def deliver(self, result: DataFrame) -> None:
+        """Write the result to --output, or show its first rows."""
         if self.output:
             result.write.parquet(self.output)
         else:

@@ -20,6 +20,7 @@ _SCORE_LEVELS = 100_000
 
 
 def model_path(folder: str) -> str:
+    """Where Spark keeps the fitted model inside its folder."""
     return f"{folder}/model"
 
 
@@ -29,11 +30,13 @@ def has_model(spark: SparkSession, folder: str) -> bool:
 
 
 def save_report(spark: SparkSession, folder: str, report: Mapping[str, object]) -> None:
+    """Log and store how the model did on the cases that it was not trained on."""
     log.info("quality of the model in %s: %s", folder, report)
     Folder(spark, folder).create_text("report.json", json.dumps(report))
 
 
 def load_report(spark: SparkSession, folder: str) -> dict:
+    """The report that training left in the folder."""
     return json.loads(Folder(spark, folder).read_text("report.json"))
 
 

@@ -212,6 +212,7 @@ def _choose_cuts(
 def _assign_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
 ) -> DataFrame:
+    """Add `slice`: 0 for a key without cuts, otherwise 1 plus the cuts at or before the row."""
     if not cuts.num_rows:
         return rows.selectExpr("*", "0 AS slice")
     cut_table = F.broadcast(rows.sparkSession.createDataFrame(cuts))

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.corporate_actions import adjusted_closes
 from tickloom.functions.columns import first_match, named
-from tickloom.functions.prices import BAR, is_finite
+from tickloom.functions.prices import is_finite
 from tickloom.functions.times import utc_date
 from tickloom.operators.bars import HISTORY, MAX_PLAUSIBLE_RETURN, daily_bars
 from tickloom.operators.calendar import sessions_spanning
 from tickloom.operators.ordered import distinct_in_order
 from tickloom.operators.validation import unusable_ticks, usable_ticks
-from tickloom.sources.layers import REPORT_KEY, SILVER, TRADE_KEY
+from tickloom.sources.layers import GOLD, REPORT_KEY, SILVER, TRADE_KEY
 from tickloom.sources.table import Layout, Table
 
 SUMMARY_QUARANTINE = Layout(f"{SILVER.schema}, reason string")
@@ -116,16 +116,12 @@ def stale_bars(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """Where gold differs from what silver now gives, on the dates for which silver has ticks.
 
     The `finding` is missing (no stored row), orphaned (no ticks), outdated (no stored row has the
-    right values) or duplicated (one has, but it is not alone).
+    right values) or duplicated (one has, but it is not alone). Both sides are aggregated together,
+    since Spark cannot split the hot keys of a full join.
     """
-    key, bar = ["date", "symbol"], f"struct({', '.join(BAR)})"
     ticks = usable_ticks(silver)
-    due = daily_bars(ticks).selectExpr(*key, f"{bar} AS due")
-    stored = (
-        gold.join(F.broadcast(ticks.selectExpr("date").distinct()), "date", "semi")
-        .groupBy(*key, *named(stored=bar))
-        .agg(*named(copies="count(*)"))
-    )
+    due = daily_bars(ticks).selectExpr(*GOLD.columns, "true AS is_due")
+    stored = gold.join(F.broadcast(ticks.selectExpr("date").distinct()), "date", "semi")
     finding = first_match(
         missing="stored_rows = 0",
         orphaned="silver_volume IS NULL",
@@ -133,14 +129,16 @@ def stale_bars(gold: DataFrame, silver: DataFrame) -> DataFrame:
         duplicated="stored_rows > 1",
     )
     return (
-        due.join(stored, key, "full")
-        .groupBy(*key)
+        due.union(stored.selectExpr(*GOLD.columns, "false AS is_due"))
+        .groupBy(*GOLD.columns)
+        .agg(*named(copies="count_if(NOT is_due)", is_due="max(is_due)"))
+        .groupBy("date", "symbol")
         .agg(
             *named(
-                stored_rows="coalesce(sum(copies), 0)",
-                stored_volume="max(stored.total_volume)",
-                silver_volume="max(due.total_volume)",
-                has_right_row="max(stored <=> due)",
+                stored_rows="sum(copies)",
+                stored_volume="max(IF(copies > 0, total_volume, NULL))",
+                silver_volume="max(IF(is_due, total_volume, NULL))",
+                has_right_row="max(is_due AND copies > 0)",
             )
         )
         .selectExpr("* EXCEPT (has_right_row)", f"{finding} AS finding")

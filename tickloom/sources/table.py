@@ -60,6 +60,7 @@ class Layout:
         return f"coalesce(string({self.partition_by or 'NULL'}), '{_NO_VALUE}')"
 
     def at(self, spark: SparkSession, path: str) -> Table:
+        """The table of this layout at a path; it need not exist yet."""
         return Table(spark, path, self)
 
 

@@ -127,6 +127,7 @@ def ingest_vendor_files(
 
 
 def _judged_messages(batch: DataFrame, whitelist: Whitelist) -> DataFrame:
+    """Each decoded tick with its `message_id` and the `reason` why it may not enter silver."""
     return judge_ticks(accepted_messages(batch).drop("publish_time"), whitelist)
 
 
