@@ -275,3 +275,30 @@ def test_ties_at_the_open_and_close_are_broken_by_the_exact_price(spark, day):
     bars = daily_bars(usable_ticks(frame(spark, SILVER.schema, ticks)))
     expected = [(str(pair), *pair) for pair in pairs]
     assert_same_rows(bars.select("symbol", "open_price", "close_price"), expected)
+
+
+def test_a_refresh_notices_slow_loads_and_removed_copies(spark):
+    ticks, bars = scratch_table(spark, SILVER), scratch_table(spark, GOLD)
+
+    def load_tick(traded_at, price, loaded_at):
+        tick = (at(traded_at), "INFY", price, 10, "NSE", "api", at(loaded_at))
+        ticks.append(frame(spark, SILVER.schema, [tick]))
+
+    def assert_refresh_gives(*changes):
+        refreshed = gold.refresh(ticks, bars)
+        assert_same_rows(bars.read(), daily_bars(usable_ticks(ticks.read())))
+        assert_same_rows(refreshed.selectExpr("day(date)", "change"), list(enumerate(changes, 1)))
+
+    load_tick("2026-06-01 09:30", 100.0, loaded_at="2026-06-03 04:00")
+    load_tick("2026-06-02 09:30", 101.0, loaded_at="2026-06-03 04:00")
+    assert_refresh_gives("inserted", "inserted")
+    untouched = bars.read(["2026-06-01"]).inputFiles()
+
+    # This load began before the others, but ends after they have been taken in, and runs twice.
+    for _ in range(2):
+        load_tick("2026-06-02 09:45", 103.0, loaded_at="2026-06-03 03:30")
+    assert_refresh_gives("kept", "updated")
+    silver.deduplicate(ticks, ticks, [date(2026, 6, 2)])
+    assert_refresh_gives("kept", "updated")
+    assert_refresh_gives("kept", "kept")
+    assert bars.read(["2026-06-01"]).inputFiles() == untouched

@@ -96,7 +96,7 @@ def backfill(call: Call) -> None:
 
 @command("silver", "gold", "loaded-before")
 def refresh(call: Call) -> None:
-    """Rebuild the gold dates that have gained ticks since the last refresh."""
+    """Rebuild the gold dates whose ticks have changed since the last refresh."""
     gold.refresh(call.table("silver"), call.table("gold"), call.loaded_before)
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import first_match, named
+from tickloom.functions.prices import BAR
 from tickloom.functions.times import utc_date
 from tickloom.operators.bars import BAR_PREFERENCE, daily_bars, timed_bars
 from tickloom.operators.ordered import in_order
@@ -75,12 +77,22 @@ def backfill(silver: Table, gold: Table, first_date: date, last_date: date) -> D
     return rebuilt.union(written.other_rows().selectExpr("*", "false"))
 
 
+@dataclass(frozen=True)
+class _Progress:
+    """How far gold has read silver: to the `latest_load`, and all of that `version` if known."""
+
+    source: str | None = None
+    version: int | None = None
+    latest_load: int | None = None
+
+
 def refresh(silver: Table, gold: Table, loaded_before: datetime | None = None) -> DataFrame:
-    """Rebuild the gold dates that have gained ticks since the last refresh, however late.
+    """Rebuild the gold dates whose ticks have changed since the last refresh, however old.
 
-    The greatest `processed_at` taken in is committed together with the bars. Ticks loaded at or
-    after `loaded_before` wait for a later run; set it to the start of any load still under way.
-    Returns the whole table with each bar's `change`: inserted, updated or kept.
+    The progress is committed together with the bars. A table's own commits tell which dates have
+    changed, so no others are opened and a load that ends out of turn is not missed. In plain
+    Parquet, new ticks are found by `processed_at`. Ticks loaded at or after `loaded_before` wait
+    for a later run. Returns the whole table with each bar's `change`: inserted, updated or kept.
     """
 
     def ticks(partitions: list[str] | None = None) -> DataFrame:
@@ -89,27 +101,41 @@ def refresh(silver: Table, gold: Table, loaded_before: datetime | None = None) -
             return rows
         return rows.where(F.isnull("processed_at") | (F.col("processed_at") < loaded_before))
 
-    done = gold.create().position("refresh")
-    is_new = "true" if done is None else f"processed_at > timestamp_micros({done})"
-    latest_load_by_partition = dict(
-        ticks()
-        .where(is_new)
-        .groupBy(*named(part=silver.layout.partition_name))
+    done, version = _Progress(**(gold.create().position("refresh") or {})), silver.version()
+    is_first_run = done.latest_load is None
+    is_new = "true" if is_first_run else f"processed_at > timestamp_micros({done.latest_load})"
+    if done.source == silver.path and done.version is not None:
+        suspects = ticks(silver.changed_since(done.version))
+    else:
+        suspects = ticks().where(is_new)
+    latest_load_by_date = dict(
+        suspects.groupBy(*named(part=silver.layout.partition_name))
         .agg(*named(latest_load=f"max({_LOAD_MICROS})"))
         .collect()
     )
-    if not latest_load_by_partition:
+    if not latest_load_by_date:
         return gold.read().selectExpr("*", "'kept' AS change")
 
-    reached = max(latest_load_by_partition.values())
-    touched = ticks(list(latest_load_by_partition)).where(f"{_LOAD_MICROS} <= {reached}")
-    bars = daily_bars(touched, all_ticks="true", new_ticks=is_new)
-    change = first_match(inserted="new_ticks = all_ticks", updated="new_ticks > 0", kept="true")
-    changed = bars.selectExpr(*GOLD.columns, f"{change} AS change")
-    written = gold.replace(changed, Step("refresh", reached))
+    dates = list(latest_load_by_date)
+    reached = max({done.latest_load, *latest_load_by_date.values()} - {None})
+    bars = _bars_with_change(
+        ticks(dates).where(f"{_LOAD_MICROS} <= {reached}"), is_new, stored=gold.read(dates)
+    )
+    progress = _Progress(silver.path, version if loaded_before is None else None, reached)
+    written = gold.replace(bars, Step("refresh", asdict(progress)))
     return written.rows("change string").union(written.other_rows().selectExpr("*", "'kept'"))
 
 
+def _bars_with_change(ticks: DataFrame, is_new: str, stored: DataFrame) -> DataFrame:
+    bar = f"struct({', '.join(BAR)})"
+    earlier = stored.groupBy(*_BAR_KEY).agg(*named(earlier=f"max({bar})"))
+    change = first_match(
+        inserted="earlier IS NULL", updated=f"new_ticks > 0 OR earlier != {bar}", kept="true"
+    )
+    bars = daily_bars(ticks, new_ticks=is_new).join(earlier, _BAR_KEY, "left")
+    return bars.selectExpr(*GOLD.columns, f"{change} AS change")
+
+
 def judge_bars(gold: DataFrame) -> DataFrame:
     """Add each stored row's `verdict`: the first rule it breaks, or else kept or superseded."""
     checked = gold.selectExpr("*", f"{first_match(**BAR_RULES)} AS fault")

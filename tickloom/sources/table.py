@@ -40,7 +40,7 @@ class Step(NamedTuple):
     """A writer's unit of work, such as a micro-batch. Repeating its last step writes nothing."""
 
     writer: str
-    position: int | str
+    position: int | str | dict
 
 
 @dataclass(frozen=True)
@@ -70,6 +70,7 @@ class _Commit:
     number: int = 0
     writes_by_partition: dict[str, list[str]] = field(default_factory=dict)
     last_steps: dict[str, dict] = field(default_factory=dict)
+    last_changes: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,11 @@ class Table:
         commit = self._latest()
         return commit.number if commit else None
 
-    def position(self, writer: str) -> int | str | None:
+    def changed_since(self, version: int) -> list[str]:
+        """The names of the partitions that were written after that version."""
+        return sorted(name for name, last in self._latest().last_changes.items() if last > version)
+
+    def position(self, writer: str) -> int | str | dict | None:
         """The position of the writer's last committed step."""
         commit = self._latest()
         return commit.last_steps.get(writer, {}).get("position") if commit else None
@@ -259,7 +264,9 @@ class Table:
         steps = dict(latest.last_steps)
         if step:
             steps[step.writer] = {"position": step.position, "write_id": written.write_id}
-        self._save(_Commit(latest.layout, latest.number + 1, stored, steps))
+        number = latest.number + 1
+        changes = {**latest.last_changes, **dict.fromkeys(written.partitions, number)}
+        self._save(_Commit(latest.layout, number, stored, steps, changes))
 
     def _written(self, write_id: str) -> Written:
         values = self._values_in(f"write={write_id}", "part=")
