@@ -101,6 +101,15 @@ def test_a_rewrite_does_not_erase_what_another_job_appended_meanwhile(table, row
     assert_same_rows(table.read(), [*ROWS, (MONDAY, 7)])
 
 
+def test_an_idle_writer_catches_up_after_old_commits_have_expired(table, rows_of):
+    for value in 7, 8:
+        reopened(table).append(rows_of((MONDAY, value)))
+    for commit in sorted(Path(table.path).glob("_commits/*.json"))[:-1]:
+        commit.unlink()
+    table.append(rows_of((MONDAY, 9)))
+    assert_same_rows(reopened(table).read(), [*ROWS, (MONDAY, 7), (MONDAY, 8), (MONDAY, 9)])
+
+
 def test_plain_parquet_is_read_but_never_written(spark, tmp_path, rows_of):
     path = str(tmp_path / "plain")
     rows_of(*ROWS).write.parquet(path)

@@ -278,11 +278,16 @@ class Table:
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def _latest(self) -> _Commit | None:
-        if self._seen is None or self._folder.exists(_commit_name(self._seen.number + 1)):
+        if self._seen is None or not self._is_newest(self._seen.number):
             if name := self._folder.last_match("_commits/*.json"):
                 self._seen = _Commit(**json.loads(self._folder.read_text(f"_commits/{name}")))
         return self._seen
 
+    def _is_newest(self, number: int) -> bool:
+        """Commit files expire oldest first, so one that is gone may have lost its successor too."""
+        exists = self._folder.exists
+        return not exists(_commit_name(number + 1)) and exists(_commit_name(number))
+
     def _save(self, commit: _Commit) -> None:
         self._folder.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))
         self._seen = commit
