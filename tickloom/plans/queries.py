@@ -86,7 +86,7 @@ def compact_silver_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of gold after the bars of silver were merged into it."""
-    bars = scratch_copy(input_table(spark, data_dir, "gold_bars"))
+    bars = scratch_copy(input_table(spark, data_dir, "gold_bars"), cluster=True)
     return gold.upsert_bars(input_table(spark, data_dir, "silver_ticks"), bars)
 
 
@@ -97,7 +97,7 @@ def backfill_gold_dates(
     last_date: date = date(2025, 2, 28),
 ) -> DataFrame:
     """A copy of gold after a range of dates was rebuilt from silver."""
-    bars = scratch_copy(input_table(spark, data_dir, "gold_bars"))
+    bars = scratch_copy(input_table(spark, data_dir, "gold_bars"), cluster=True)
     return gold.backfill(input_table(spark, data_dir, "silver_ticks"), bars, first_date, last_date)
 
 

@@ -36,10 +36,13 @@ def scratch_table(spark: SparkSession, layout: Layout) -> Table:
     return layout.at(spark, scratch_path(spark, "table"))
 
 
-def scratch_copy(source: Table) -> Table:
-    """A copy of a table that jobs are free to change."""
+def scratch_copy(source: Table, *, cluster: bool = False) -> Table:
+    """A copy of a table that jobs are free to change.
+
+    It takes no shuffle, unless `cluster` asks for one because every task holds very many dates.
+    """
     copy = scratch_table(source.spark, source.layout)
-    copy.append(source.read())
+    copy.append(source.read(), cluster=cluster)
     return copy
 
 
