@@ -7,6 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tickloom.session import shuffle_partitions
 
@@ -16,7 +17,7 @@ _MAX_SALTS = 2_000
 
 
 class Lookup:
-    """A flat table that is broadcast if it measures small, and joined on salted hot keys if not.
+    """A table that is broadcast if it measures small, and joined on salted hot keys if not.
 
     The table is read once to measure it, so it should be stored or cheap to compute.
     """
@@ -27,10 +28,7 @@ class Lookup:
 
     @cached_property
     def _bytes(self) -> int:
-        widths = [
-            f"coalesce(octet_length({name}), 0) + 8L" if kind in ("string", "binary") else "8L"
-            for name, kind in self._table.dtypes
-        ]
+        widths = [_width(field.name, field.dataType) for field in self._table.schema]
         total = f"coalesce(sum({' + '.join(widths)} + {_ROW_OVERHEAD_BYTES}), 0)"
         return self._table.selectExpr(total).first()[0]
 
@@ -50,3 +48,15 @@ class Lookup:
         salted_table = self._table.withColumn("salt", every_salt).hint("merge")
         salted_rows = rows.withColumn("salt", salt)
         return salted_rows.join(salted_table, [*self._keys, "salt"], how).drop("salt")
+
+
+def _width(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in one of Spark's rows."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}), 0) + 8L"
+    if isinstance(kind, StructType):
+        return " + ".join(["16L", *(_width(f"{value}.{f.name}", f.dataType) for f in kind)])
+    if isinstance(kind, ArrayType):
+        added = f"(total, item) -> total + {_width('item', kind.elementType)}"
+        return f"coalesce(aggregate({value}, 24L, {added}), 8L)"
+    return "8L"
