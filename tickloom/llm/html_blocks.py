@@ -79,7 +79,7 @@ def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
     """All paths, each after its parent, and the visible blocks in page order."""
     reader = _BlockReader()
     # Browsers read marked sections as comments; Python's parser raises on unknown ones.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     reader.close()
     reader.end_block()
     return reader.paths, reader.blocks

@@ -47,20 +47,25 @@ _PRIMES = np.array(
 )
 
 
-def adjusted_counts(rows: DataFrame, symbols_of: Symbols, order: int) -> DataFrame:
-    """From `model` and `text` to `model`, `gram` and `count`, for all lengths up to `order`.
+def count_grams(rows: DataFrame, symbols_of: Symbols, order: int) -> DataFrame:
+    """From `model` and `text` to `model`, each `gram` of `order` symbols, and its `count`.
 
-    The longest n-grams count their occurrences, the others the distinct symbols seen before them.
     From here on a model is known by the `xxhash64` of its name, so null is a name like any other.
     """
     texts = rows.select(F.xxhash64("model").alias("model"), text_bytes().alias("text"))
     count = partial(_count_grams, symbols_of=symbols_of, order=order)
     partial_counts = texts.mapInArrow(count, "model long, gram array<int>, count long")
-    longest = partial_counts.groupBy("model", "gram").agg(F.sum("count").alias("count"))
+    return partial_counts.groupBy("model", "gram").agg(F.sum("count").alias("count"))
+
+
+def adjusted_counts(longest: DataFrame) -> DataFrame:
+    """Add the shorter n-grams, each counted by the distinct symbols that were seen before it."""
     longest = materialize(longest)
-    tails = f"transform(slice(gram, 1, {order - 1}), (head, i) -> (head, slice(gram, i + 2, {order})))"
-    shorter = longest.selectExpr("model", f"inline({tails}) AS (head, gram)").groupBy("model", "gram")
-    return materialize(longest.union(shorter.agg(F.count_distinct("head"))))
+    heads = "slice(gram, 1, size(gram) - 1)"
+    tails = f"transform({heads}, (head, i) -> (head, slice(gram, i + 2, size(gram))))"
+    shorter = longest.selectExpr("model", f"inline({tails}) AS (head, gram)")
+    continuations = shorter.groupBy("model", "gram").agg(F.count_distinct("head"))
+    return materialize(longest.union(continuations))
 
 
 def estimate(
@@ -71,6 +76,8 @@ def estimate(
     Single symbols back off to `base` (`model`, `gram`, `probability`), or without one to a uniform
     distribution. `unseen` is the base probability of any symbol that is not listed.
     """
+    if order < 2:
+        raise ValueError("the order must be at least 2")
     grams = materialize(_discounted(counts))
     contexts = grams.groupBy("model", F.col("context").alias("gram")).agg(*named(b="max(backoff)"))
     weights = [contexts.selectExpr("model", "gram", f"ln(b * IF(size(gram) = 0, {unseen}D, 1))")]

@@ -2,8 +2,8 @@
 
 Each language gets a Kneser-Ney model over characters, counted on all its documents. Characters need
 no vocabulary, and unlike words they recur so often that a document hardly flatters its own score.
-Junk is either unusually surprising or unusually predictable, so a document must lie within a band
-around its language's median.
+Junk is either unusually surprising or unusually predictable, so a document's perplexity per word
+must lie within a band around its language's median.
 """
 
 from __future__ import annotations
@@ -45,8 +45,8 @@ class QualityRules:
     min_words: int = 10
     max_repeat_percent: int = 20
     order: int = 5
-    deviations: float = 4.0
-    min_half_width: float = 0.05
+    deviations: float = 3.0
+    min_half_width: float = 0.5
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -57,7 +57,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     - `n_dup_lines`: lines with a word that equal an earlier line.
     - `n_repeat_words`: words in runs of five that occur more than once in the text.
     - `base_failed`: too few words, or too many of them in such runs.
-    - `perplexity` per character, and the band from `min_perplexity` to `max_perplexity`, which is
+    - `perplexity` per word, and the band from `min_perplexity` to `max_perplexity`, which is
       taken from all documents of the language that pass the base rules (null if none does).
     - `kept`, and if not, the `reason`.
 
@@ -65,21 +65,22 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     rows count, and are judged, as often as they occur.
     """
     texts = docs.select("doc_id", "text", F.col("lang").alias("model"))
-    counts = kneser_ney.adjusted_counts(texts, characters, rules.order)
+    counts = kneser_ney.adjusted_counts(kneser_ney.count_grams(texts, characters, rules.order))
     models = kneser_ney.estimate(counts, rules.order, unseen=1 / (_CODE_POINTS + 1))
     statistics = map_texts(_statistics, pa.struct(dict.fromkeys(STATISTICS, pa.int64())))
     measured = models.score(texts, characters).select(
         "doc_id",
         F.xxhash64("model").alias("model"),
         statistics.alias("statistics"),
-        *named(entropy="-log_likelihood / (coalesce(length(text), 0) + 1)"),
+        "log_likelihood",
     )
     base_failed = (
         f"n_words < {rules.min_words} "
         f"OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     )
-    measured = materialize(measured).select("doc_id", "model", "entropy", "statistics.*")
-    measured = measured.withColumn("base_failed", F.expr(base_failed))
+    measured = materialize(measured).select("doc_id", "model", "log_likelihood", "statistics.*")
+    entropy = "-log_likelihood / (n_words + 1)"
+    measured = measured.select("*", *named(base_failed=base_failed, entropy=entropy))
 
     widening = "sqrt(greatest(1, usual_words / greatest(n_words, 1)))"
     reach = f"greatest({rules.deviations} * deviation, {rules.min_half_width}) * {widening}"

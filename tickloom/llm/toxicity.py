@@ -3,8 +3,9 @@
 A text's evidence is the difference of its two log-likelihoods per word. Toxic examples are scarce,
 so left to themselves the models would differ mostly by chance. They therefore share what is rare:
 
-- A word keeps counts of its own per class only if they differ significantly. All other words back
-  off to one shared symbol, within which they have their pooled frequency in both models.
+- A word keeps counts of its own per class only if it is significantly, and several times, more
+  frequent in toxic text. All others back off to one shared symbol, within which they have their
+  pooled frequency in both models.
 - Below single words, both models back off to the same pooled continuation counts, so an expression
   that one class has never seen still has a well-founded probability there.
 """
@@ -32,34 +33,20 @@ from tickloom.session import shuffle_partitions
 from tickloom.sources.scratch import materialize
 
 _CLASSES = ("toxic", "ordinary")
-_SHARED_SYMBOL = 1
+# Also the boundary of a text, so that neither model learns anything from the lengths of texts.
+_SHARED_SYMBOL = 0
 # A word's occurrences count once per distinct run of this many words, so that copies prove nothing.
 _CONTEXT_WORDS = 5
 _ASCII_MARKS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 # Latin-1 marks, general punctuation, CJK punctuation and emoji.
-_OTHER_MARKS = re.compile("[\x80-\xbf -⯿　-〿\U0001f000-\U0001faff]")
-
-
-@dataclass(frozen=True)
-class _Vocabulary:
-    """The hashes of the words that have symbols of their own."""
-
-    hashes: Broadcast
-
-    def symbols(self, text: bytes) -> np.ndarray:
-        known, words = self.hashes.value, _words(text)
-        if not len(known):
-            return np.full(len(words), _SHARED_SYMBOL, np.uint32)
-        at = np.searchsorted(known, words)
-        own = np.where(known.take(at, mode="clip") == words, at + 1, 0)
-        return (own + _SHARED_SYMBOL).astype(np.uint32)
+_OTHER_MARKS = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u303f\U0001f000-\U0001faff]")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Both language models, and the logistic curve that turns their verdict into a probability."""
 
-    vocabulary: _Vocabulary
+    telling_words: Broadcast
     models: kneser_ney.SortedArrays
     slope: float = 1.0
     intercept: float = 0.0
@@ -68,7 +55,7 @@ class ToxicityModel:
         """Toxic less ordinary log-likelihood of `text`, per word; null if it has no words."""
 
         def ratios(texts: list[bytes]) -> pa.Array:
-            symbols = [self.vocabulary.symbols(text) for text in texts]
+            symbols = [_backed_off(_words(text), self.telling_words.value) for text in texts]
             toxic, ordinary = (
                 self.models.log_likelihoods(symbols, [_model_id(name)] * len(texts))
                 for name in _CLASSES
@@ -80,7 +67,8 @@ class ToxicityModel:
 
     def score(self) -> Column:
         """The probability that `text` is toxic. A text without words scores 0."""
-        return F.coalesce(1 / (1 + F.exp(-self.slope * self.log_ratio() - self.intercept)), F.lit(0.0))
+        log_odds = self.slope * self.log_ratio() + self.intercept
+        return F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows that score under the threshold, with all their columns."""
@@ -92,22 +80,25 @@ def train_toxicity(
     labels: DataFrame,
     order: int = 2,
     significance: float = 10.83,
+    min_lift: float = 4.0,
     max_class_documents: int = 10_000,
 ) -> ToxicityModel:
     """Fit a model on the `text` of the documents that `labels` marks as `toxic` 1 or 0.
 
-    Of each class, the `max_class_documents` ids with the least hash are used; this bounds the model,
-    which is broadcast. `significance` is the G statistic that a word's counts must reach (10.83 is
-    a chance of 1 in 1,000). Null ids and labels are ignored, repeated rows count once, and an id
-    labelled both ways is toxic. Without examples of both classes, no text scores 0.5 or more.
+    Of each class, the `max_class_documents` ids with the least hash are used; this bounds the
+    model, which is broadcast. A word needs a G statistic of `significance` (10.83 is a chance of 1
+    in 1,000) and `min_lift` times its ordinary frequency to have counts of its own. Null ids and
+    labels are ignored, repeated rows count once, and an id labelled both ways is toxic. Without
+    examples of both classes, no text scores 0.5 or more.
     """
     examples = _examples(docs, labels, max_class_documents)
-    telling = _telling_words(examples, significance)
-    vocabulary = _Vocabulary(docs.sparkSession.sparkContext.broadcast(telling))
-    counts = kneser_ney.adjusted_counts(examples, vocabulary.symbols, order)
-    models = kneser_ney.estimate(counts, order, 1 / (len(telling) + 2), _shared_base(counts))
-    raw = ToxicityModel(vocabulary, models.broadcast())
-    return ToxicityModel(vocabulary, raw.models, *_calibrate(examples, raw))
+    seen = _distinct_occurrences(examples, order)
+    telling = _telling_words(seen, significance, min_lift)
+    counts = kneser_ney.adjusted_counts(_class_counts(seen, telling, order))
+    words = np.sort(telling.toArrow()["word"].to_numpy())
+    models = kneser_ney.estimate(counts, order, 1 / (len(words) + 2), _shared_base(counts))
+    raw = ToxicityModel(docs.sparkSession.sparkContext.broadcast(words), models.broadcast())
+    return ToxicityModel(raw.telling_words, raw.models, *_calibrate(examples, raw))
 
 
 def _model_id(name: str) -> int:
@@ -116,9 +107,16 @@ def _model_id(name: str) -> int:
 
 
 def _words(text: bytes) -> np.ndarray:
+    """The lower-cased words without punctuation, as hashes above the shared symbol."""
     if not text.isascii():
         text = _OTHER_MARKS.sub(" ", decoded(text).lower()).encode()
-    return word_hashes(text.lower().translate(_ASCII_MARKS_TO_SPACES).split()).view(np.int64)
+    hashes = word_hashes(text.lower().translate(_ASCII_MARKS_TO_SPACES).split())
+    return np.maximum((hashes >> np.uint64(33)).astype(np.int32), _SHARED_SYMBOL + 1)
+
+
+def _backed_off(words: np.ndarray, telling: np.ndarray) -> np.ndarray:
+    nearest = telling.take(np.searchsorted(telling, words), mode="clip") if len(telling) else 0
+    return np.where(nearest == words, words, _SHARED_SYMBOL).view(np.uint32)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -129,42 +127,55 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
         for name in _CLASSES
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(toxic.union(ordinary)), "doc_id")
-    distinct = texts.distinct().repartition(shuffle_partitions(docs.sparkSession), "doc_id")
-    return materialize(distinct.select("model", "text"))
-
-
-def _occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    padding = np.zeros(_CONTEXT_WORDS - 1, np.int64)
-    for batch in small_batches(batches):
-        texts = [_words(text) for text in batch["text"].to_pylist()]
-        padded = (np.concatenate([padding, words]).view(np.uint64) for words in texts)
-        contexts = np.concatenate([window_hashes(words, _CONTEXT_WORDS) for words in padded])
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-        yield pa.record_batch(
-            {
-                "toxic": np.repeat(toxic, [len(words) for words in texts]),
-                "word": np.concatenate(texts),
-                "context": (contexts >> np.uint64(33)).astype(np.int32),
-            }
-        )
-
-
-def _telling_words(examples: DataFrame, significance: float) -> np.ndarray:
-    """The sorted hashes of the words whose frequency differs between the classes."""
-    texts = examples.select(F.expr("model = 'toxic' AS toxic"), text_bytes().alias("text"))
-    seen = texts.mapInArrow(_occurrences, "toxic boolean, word long, context int").distinct()
-    counts = materialize(
-        seen.groupBy("word").agg(*named(toxic="count_if(toxic)", ordinary="count_if(NOT toxic)"))
-    )
-    totals = counts.agg(*(F.sum(name) for name in _CLASSES)).first()
-    if not all(totals):
-        return np.empty(0, np.int64)
+    spread = texts.repartition(shuffle_partitions(docs.sparkSession), "doc_id", "text")
+    return materialize(spread.distinct().selectExpr("model = 'toxic' AS toxic", "text"))
+
+
+def _distinct_occurrences(examples: DataFrame, order: int) -> DataFrame:
+    """Per class, a row for each distinct run of words: its last as `w0`, the one before as `w1`, ..."""
+    width = max(_CONTEXT_WORDS, order)
+    boundary = np.zeros(width - 1, np.int32)
+
+    def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            texts = [np.append(_words(text), boundary) for text in batch["text"].to_pylist()]
+            words = np.concatenate([boundary, *texts])
+            toxic = batch["toxic"].to_numpy(zero_copy_only=False)
+            contexts = window_hashes(words.view(np.uint32), width) >> np.uint64(33)
+            yield pa.record_batch(
+                {
+                    "toxic": np.repeat(toxic, [len(text) for text in texts]),
+                    "context": contexts.astype(np.int32),
+                    **{f"w{back}": np.roll(words, back)[width - 1 :] for back in range(order)},
+                }
+            )
+
+    schema = "toxic boolean, context int, " + ", ".join(f"w{back} int" for back in range(order))
+    texts = examples.select("toxic", text_bytes().alias("text"))
+    return materialize(texts.mapInArrow(occurrences, schema).distinct().drop("context"))
+
+
+def _telling_words(seen: DataFrame, significance: float, min_lift: float) -> DataFrame:
+    """Each `word` that is clearly more frequent in toxic text."""
+    by_class = named(toxic="count_if(toxic)", ordinary="count_if(NOT toxic)")
+    totals = [total + 1 for total in seen.agg(*by_class).first()]
     terms = [
         f"IF({name} = 0, 0, {name} * ln({name} / (toxic + ordinary) / {total / sum(totals)}D))"
         for name, total in zip(_CLASSES, totals)
     ]
-    telling = counts.where(f"2 * ({' + '.join(terms)}) >= {significance}").select("word")
-    return np.sort(telling.toArrow()["word"].to_numpy())
+    counts = seen.where("w0 != 0").groupBy(F.col("w0").alias("word")).agg(*by_class)
+    lifted = counts.where(f"toxic / {totals[0]} >= {min_lift}D * ordinary / {totals[1]}")
+    return materialize(lifted.where(f"2 * ({' + '.join(terms)}) >= {significance}").select("word"))
+
+
+def _class_counts(seen: DataFrame, telling: DataFrame, order: int) -> DataFrame:
+    """Both classes' n-gram counts, with all but the telling words backed off to the shared symbol."""
+    for back in range(order):
+        own = telling.selectExpr(f"word AS w{back}", f"word AS own{back}")
+        seen = seen.join(F.broadcast(own), f"w{back}", "left")
+    symbols = ", ".join(f"coalesce(own{back}, {_SHARED_SYMBOL})" for back in reversed(range(order)))
+    model = f"IF(toxic, {_model_id('toxic')}L, {_model_id('ordinary')}L)"
+    return seen.groupBy(*named(model=model, gram=f"array({symbols})")).count()
 
 
 def _shared_base(counts: DataFrame) -> DataFrame:
@@ -177,7 +188,7 @@ def _shared_base(counts: DataFrame) -> DataFrame:
 
 def _calibrate(examples: DataFrame, model: ToxicityModel) -> tuple[float, float]:
     """Slope and intercept of a logistic curve that crosses 0.5 where it makes the fewest errors."""
-    scored = examples.select(model.log_ratio().alias("ratio"), F.expr("model = 'toxic' AS toxic"))
+    scored = examples.select(model.log_ratio().alias("ratio"), "toxic")
     scored = scored.toArrow().drop_null().sort_by("ratio")
     ratios, toxic = scored["ratio"].to_numpy(), scored["toxic"].to_numpy()
     if toxic.all() or not toxic.any():
