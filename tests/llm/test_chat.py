@@ -43,7 +43,8 @@ def test_deltas_edits_regenerations_and_deletions(spark):
     ]
     (formatted,) = records(chat.format_chats(corpus(spark, events[::-1], EVENTS)))
     assert formatted["text"] == (
-        r"<|im_start|>user<|im_sep|>Hello<|im_end|><|im_start|>assistant<|im_sep|>Hi <\/s><|im_end|>"
+        "<|im_start|>user<|im_sep|>Hello<|im_end|>"
+        r"<|im_start|>assistant<|im_sep|>Hi <\/s><|im_end|>"
     )
     masked = [formatted["text"][span["start"] : span["end"]] for span in formatted["loss_spans"]]
     assert masked == [r"Hi <\/s>"]
@@ -52,7 +53,8 @@ def test_deltas_edits_regenerations_and_deletions(spark):
 @pytest.mark.parametrize("turns_per_part", [3, 256])
 def test_random_logs_read_back_as_a_loop_folds_them(spark, turns_per_part):
     random, events, expected = Random(12), [], []
-    for conv_id, length in [(None, 2), (0, 400), *((n, random.randrange(1, 9)) for n in range(1, 60))]:
+    lengths = {None: 2, 0: 400} | {conv_id: random.randrange(1, 9) for conv_id in range(1, 60)}
+    for conv_id, length in lengths.items():
         turns = []
         for turn in range(length):
             role, text = random.choice(["user", "assistant", hostile_text(random)]), ""
@@ -60,7 +62,8 @@ def test_random_logs_read_back_as_a_loop_folds_them(spark, turns_per_part):
             for kind in ["message", *later]:
                 said = hostile_text(random)
                 text = text + said if kind == "delta" else said
-                events += [(conv_id, turn, len(events), kind, role, said)] * random.choice([1, 1, 2])
+                deliveries = random.choice([1, 1, 2])
+                events += [(conv_id, turn, len(events), kind, role, said)] * deliveries
             turns.append((role, text))
         expected.append(audit_row(conv_id, turns))
     random.shuffle(events)
@@ -75,7 +78,8 @@ def test_nulls_ties_and_a_very_long_message(spark):
     rows += [(1, None, None), (2, "assistant", long_text)]
     events = [(1, turn, None, "message", role, text) for turn, role, text in rows]
     audit = chat.audit_chats(chat.format_chats(corpus(spark, events, EVENTS)))
-    turns = [*(("user", text) for text in "aab"), ("", ""), ("assistant", long_text), ("user", "last")]
+    turns = [("user", text) for text in "aab"]
+    turns += [("", ""), ("assistant", long_text), ("user", "last")]
     assert_same_rows(audit.drop("formatted_chars"), [audit_row(1, turns)])
 
 

@@ -48,7 +48,8 @@ def textbook_model(texts):
 @pytest.fixture(scope="module")
 def training():
     random = Random(4)
-    return [*((name, prose(random, 40)) for name in ["a", "a", "a", None]), ("tiny", "x"), ("a", None)]
+    texts = [(name, prose(random, 40)) for name in ["a", "a", "a", None]]
+    return [*texts, ("tiny", "x"), ("a", None)]
 
 
 @pytest.fixture(scope="module")

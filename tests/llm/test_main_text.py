@@ -11,8 +11,9 @@ from tickloom.llm import queries
 from tickloom.llm.main_text import extract_main_text, main_text
 
 FIRST = "The river rose overnight, and by dawn, the lower town was under water. Nobody was hurt."
-SECOND = "Repairs will take weeks, officials said; the bridge, built long ago, stays closed for now."
-BODY = f"<p>{FIRST}</p><h2>Next</h2><ul><li>Pumps<li>Sand</ul><blockquote><p>Wet</blockquote><p>{SECOND}"
+SECOND = "Repairs will take weeks, officials said; the bridge, built long ago, stays shut for now."
+BODY = f"""<p>{FIRST}</p><h2>Next</h2><ul><li>Pumps<li>Sand</ul><blockquote><p>Wet</blockquote>
+    <p>{SECOND}"""
 ARTICLE = f"Flood\n{FIRST}\nNext\nPumps\nSand\nWet\n{SECOND}"
 MENU = "<ul>" + '<li><a href="/x">Section name</a>' * 6 + "</ul>"
 REMARK = "I was there, and I must say, it was far worse than you write. Shame, really."
@@ -28,10 +29,12 @@ LAYOUTS = {
         <footer>Filed under weather.</footer></article><section id="comments">{comments("c")}
         </section></main><aside><p>{REMARK * 9}</aside><form><p>Your name, please.</form>""",
     "named divisions": f"""<div class="cookieNotice">{REMARK}</div><div class="page has-sidebar">
-        <div id="top">{MENU}</div><div class="post"><h1>Flood</h1><div class="text">{BODY}</div></div>
+        <div id="top">{MENU}</div>
+        <div class="post"><h1>Flood</h1><div class="text">{BODY}</div></div>
         <div class="sidebar"><p>{REMARK * 5}</div><div>{comments("comment")}</div></div>""",
     "opaque classes": f"""<div class="k">{MENU}</div><div class="q"><div class="z"><h1>Flood</h1>
-        {BODY}</div><div class="w">{comments("v")}</div></div><div class="y">All rights kept.</div>""",
+        {BODY}</div><div class="w">{comments("v")}</div></div>
+        <div class="y">All rights kept.</div>""",
     "table": f"""<table><tr><td class="l">{MENU}<td class="m"><h1>Flood</h1>{BODY}
         <tr><td class="b">Imprint</table>""",
     "page in a form": f"<form><nav>{MENU}</nav><div><h1>Flood</h1>{BODY}</div></form>",
@@ -48,9 +51,9 @@ def test_only_the_article_is_left(layout):
     "page, text",
     [
         ("<p>a &amp;amp; b&nbsp;&#233;&#x1F600; &lt;p&gt;\n\t c</p>", "a &amp; b é😀 <p> c"),
-        ("<p>un<b>bro</b>ken <a href=x>link</a>, then more<br>next", "unbroken link, then more\nnext"),
+        ("<p>un<b>bro</b>ken <a href=x>link</a>, more<br>next", "unbroken link, more\nnext"),
         ('<p>a<script>s = "</p><p>no"</script><!-- <p>no --><style>p{}</style> b', "a b"),
-        ('<p>shown<span hidden>no</span><p style="display: none">no<p><b>open<p>on', "shown\nopen\non"),
+        ('<p>a<span hidden>no</span><p style="display: none">no<p><b>open<p>on', "a\nopen\non"),
         ("<p>x <![odd]> y</i></div><button>no</button>", "x y"),
         ("plain text", "plain text"),
         (f"<nav>{MENU}</nav><article></article><footer>Only this, sadly.</footer>", ""),

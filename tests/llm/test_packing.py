@@ -46,7 +46,8 @@ def checksummed(sequences):
 
 def test_the_query_packs_all_documents_tightly(spark, market_dir):
     pieces = queries.packed_pieces(spark, market_dir).toArrow()
-    assert assert_exact_cover(pieces, stored(market_dir, "documents", "doc_id", "text"), 2048) > 0.995
+    rows = stored(market_dir, "documents", "doc_id", "text")
+    assert assert_exact_cover(pieces, rows, 2048) > 0.995
 
 
 def test_awkward_texts_get_the_ids_of_the_library(spark):
@@ -58,7 +59,8 @@ def test_awkward_texts_get_the_ids_of_the_library(spark):
 def test_best_fit_alone_cuts_few_documents(spark, open_windows, least_fill):
     random = Random(10)
     rows = [(doc_id, prose(random, random.randrange(25))) for doc_id in range(900)]
-    pieces = checksummed(pack(spark, rows, capacity=100, open_windows=open_windows, max_padding=100))
+    sequences = pack(spark, rows, capacity=100, open_windows=open_windows, max_padding=100)
+    pieces = checksummed(sequences)
     assert assert_exact_cover(pieces, rows, 100) > least_fill
     assert sum(len(own) > 1 for own in grouped(pieces, ["doc_id"]).values()) < 40
 

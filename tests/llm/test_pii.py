@@ -60,7 +60,8 @@ def test_the_query_matches_the_rules_without_python_or_a_shuffle(spark, market_d
         assert row["base_sha256"] == sha256(",".join(labels).encode()).hexdigest()
         assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in RULES)
         assert [label for label in row["spans"].split(",") if label in labels] == labels
-        assert re.search("[0-9]{3}|@|[0-9][.][0-9]+[.][0-9]", texts[row["doc_id"]]) or not row["spans"]
+        if not re.search("[0-9]{3}|@|[0-9][.][0-9]+[.][0-9]", texts[row["doc_id"]]):
+            assert not row["spans"]
 
 
 def test_rules_hold_in_tangled_and_very_long_texts(spark, model):

@@ -36,7 +36,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     pieces = grouped(corpus_pipeline.run(spark, str(tmp_path)), ["doc_id"], ["start"])
     tokenizer = Tokenizer.from_file(str(tokenizer_file(queries.PACKING_TOKENIZER)))
     read_back = {
-        doc_id: tokenizer.decode(np.frombuffer(b"".join(p["ids"] for p in own), "<u4")[:-1].tolist())
+        doc_id: tokenizer.decode(np.frombuffer(b"".join(p["ids"] for p in own), "<u4")[:-1])
         for (doc_id,), own in pieces.items()
     }
     changed = {201: texts[201].replace(f"{passage} ", ""), 202: "mail me: [EMAIL] today", 203: ""}

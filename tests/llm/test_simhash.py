@@ -16,7 +16,8 @@ def plain_fingerprint(text):
     lowered = re.sub("[A-Z]", lambda match: match[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     starts = range(max(len(words) - 3, 1) if words else 0)
-    hashes = np.array([xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in starts], "u8")
+    shingles = (" ".join(words[start : start + 4]).encode() for start in starts)
+    hashes = np.array([xxh64_intdigest(shingle, 42) for shingle in shingles], "u8")
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 

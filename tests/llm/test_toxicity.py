@@ -1,4 +1,4 @@
-"""Toxicity scores on held-out documents. The insults here are nonsense words made up for the test."""
+"""Toxicity scores on held-out documents. The insults here are words made up for the test."""
 
 import zlib
 from collections import Counter

@@ -90,7 +90,8 @@ class WordEncoder:
         self._lengths, self._shorter = [0] * self._size, [_NONE] * self._size
         self._compatible = _Memo(lambda pair: self._stay_apart(*divmod(pair, self._size)))
 
-        tokens = {self._marked(token): ids[token] for token in self._reachable(ids, model["merges"])}
+        reachable = self._reachable(ids, model["merges"])
+        tokens = {self._marked(token): ids[token] for token in reachable}
         self._automaton = ahocorasick.Automaton()
         for text, token in tokens.items():
             self._automaton.add_word(text, (token, len(text) - 1))
@@ -104,7 +105,8 @@ class WordEncoder:
         word = self._marked(word + self._suffix)
         # Matches arrive by their end, so the longest one of each start is written last.
         longest = {end - back: token for end, (token, back) in self._automaton.iter(word)}
-        lengths, shorter, compatible, size = self._lengths, self._shorter, self._compatible, self._size
+        lengths, shorter = self._lengths, self._shorter
+        compatible, size = self._compatible, self._size
         tokens, dead_ends, position = [], set(), 0
         token = longest.get(0, _NONE)
         while position < len(word):
@@ -180,7 +182,8 @@ class TextEncoder:
             return self._split_settled(text)
         library = self._vocabulary.library_tokenizer
         text = library.normalizer.normalize_str(text) if library.normalizer else text
-        return [token_bytes(word).decode() for word, _ in library.pre_tokenizer.pre_tokenize_str(text)]
+        words = library.pre_tokenizer.pre_tokenize_str(text)
+        return [token_bytes(word).decode() for word, _ in words]
 
 
 def _settled_splitter(spec: dict) -> Callable[[str], list[str]] | None:
@@ -189,7 +192,13 @@ def _settled_splitter(spec: dict) -> Callable[[str], list[str]] | None:
         case None, {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}:
             return regex.compile(BYTE_LEVEL_PATTERN).findall
         case (
-            {"normalizers": [{"type": "NFC"}, {"pattern": {"Regex": r"\s+"}}, {"type": "Lowercase"}]},
+            {
+                "normalizers": [
+                    {"type": "NFC"},
+                    {"pattern": {"Regex": r"\s+"}, "content": " "},
+                    {"type": "Lowercase"},
+                ]
+            },
             {
                 "pretokenizers": [
                     {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},

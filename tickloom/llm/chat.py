@@ -40,7 +40,7 @@ def unescape(text: Column) -> Column:
 
 
 def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """The final messages: `conv_id`, `part`, `turn`, `message` (within the turn), `role` and `text`.
+    """The final messages: `conv_id`, `part`, `turn`, `message` (in the turn), `role` and `text`.
 
     Events are applied in the order of `seq`, nulls first, and ties in that of `EVENT_KINDS`, role
     and text. A repeated event counts once, unless its `seq` is null. Events of unknown kinds are
@@ -82,8 +82,8 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
 def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """Per conversation and part: `n_turns`, the formatted `text`, and its `loss_spans`.
 
-    The spans (`start`, exclusive `end`, in code points) hold exactly the escaped texts of the trained
-    role, in order.
+    The spans (`start`, exclusive `end`, in code points) hold exactly the escaped texts of the
+    trained role, in order.
     """
     header = F.concat(F.lit(TURN_START), escape(F.col("role")), F.lit(ROLE_END))
     turns = messages.select(
@@ -120,7 +120,7 @@ def parse_turns(text: Column) -> Column:
 
 
 def audit_chats(formatted: DataFrame) -> DataFrame:
-    """Per conversation, sizes and SHA-256 digests of what can be read back from its formatted parts.
+    """Per conversation, sizes and SHA-256 digests of what is read back from its formatted parts.
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_sha256` and
     `loss_chars` cover the unescaped text within the loss spans. A digest cannot be taken in pieces,
@@ -128,13 +128,14 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
     """
     turns = parse_turns(F.col("text"))
     masked = F.transform(
-        "loss_spans", lambda span: unescape(F.substring("text", span.start + 1, span.end - span.start))
+        "loss_spans",
+        lambda span: unescape(F.substring("text", span.start + 1, span.end - span.start)),
     )
     parts = formatted.withColumn("turns", turns).select(
         "conv_id",
         F.struct(F.isnull("part"), "part").alias("place"),
         F.size("turns").alias("n_turns"),
-        F.expr(r"array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), '') AS said"),
+        F.expr(r"concat_ws('', transform(turns, t -> t.role || '\n' || t.text || '\n')) AS said"),
         F.array_join(masked, "").alias("trained"),
         F.length("text").alias("chars"),
     )

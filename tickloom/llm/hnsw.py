@@ -29,7 +29,7 @@ class Graph:
 
     @staticmethod
     def build(vectors: np.ndarray, degree: int, beam: int) -> Graph:
-        """Insert the vectors in their order, which must be random as it also decides their levels."""
+        """Insert the vectors in their order, which decides their levels and so must be random."""
         shapes = _layer_shapes(len(vectors), degree)
         graph = Graph(vectors, [np.full(shape, NO_NODE, np.int32) for shape in shapes])
         done = 1
@@ -112,7 +112,7 @@ class Graph:
         return scores
 
     def _diverse(self, nodes: np.ndarray, scores: np.ndarray, width: int) -> np.ndarray:
-        """Prefer the candidates that no nearer chosen one stands in for; fill up with the others."""
+        """Prefer the candidates that no nearer chosen one stands in for; then take the others."""
         vectors = self.vectors[nodes]
         hides = vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]
         is_hidden = nodes == NO_NODE

@@ -1,4 +1,4 @@
-"""Reading a web page, however ill-formed, into blocks of text and the tag paths that lead to them."""
+"""Reading a web page, however ill-formed, into blocks of text and their tag paths."""
 
 from __future__ import annotations
 
@@ -34,10 +34,11 @@ _IMPLIED_ENDS = {
 
 # Words in classes, ids and ARIA roles that mark what surrounds an article.
 _CHROME_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies copyright dialog disclaimer foot footer masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related replies "
-    "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer "
+    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
+    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
+    "subscribe toolbar widget".split()
 )
 # Class names that start like this describe a layout or a topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())

@@ -3,9 +3,10 @@
 Several models, told apart by the column `model`, are built at once over texts that a given function
 turns into non-zero 32-bit symbols. Every text is set between runs of the boundary symbol 0.
 
-A model is stored as two arrays, sorted n-gram hashes and weights. An n-gram's weight is what it adds
-to the log-probability over backing off, plus its own backoff as a context. A text's log-likelihood
-is then just the sum of the weights of all n-grams in it, however the arrays are partitioned.
+A model is stored as two arrays, sorted n-gram hashes and weights. An n-gram's weight is what it
+adds to the log-probability over backing off, plus its own backoff as a context. A text's
+log-likelihood is then just the sum of the weights of all n-grams in it, however the arrays are
+partitioned.
 """
 
 from __future__ import annotations
@@ -137,7 +138,7 @@ class NgramModels:
         return SortedArrays(self.table.sparkSession.sparkContext.broadcast(arrays), self.order)
 
     def score(self, rows: DataFrame, symbols_of: Symbols) -> DataFrame:
-        """Add the natural `log_likelihood` of each `text` under its `model`; 0 if that is unknown."""
+        """Add the natural `log_likelihood` of each `text` under its `model`, 0 if it is unknown."""
         if self.table.count() > BROADCAST_GRAMS:
             return self._score_by_join(rows, symbols_of)
         arrays = self.broadcast()
@@ -145,7 +146,8 @@ class NgramModels:
         def score(texts: list[bytes], models: list[int]) -> np.ndarray:
             return arrays.log_likelihoods([symbols_of(text) for text in texts], models)
 
-        return rows.withColumn("log_likelihood", map_texts(score, pa.float64(), F.xxhash64("model")))
+        scores = map_texts(score, pa.float64(), F.xxhash64("model"))
+        return rows.withColumn("log_likelihood", scores)
 
     def _score_by_join(self, rows: DataFrame, symbols_of: Symbols) -> DataFrame:
         model = F.xxhash64("model")
@@ -203,13 +205,14 @@ class _Tally:
 
     @staticmethod
     def merged(tallies: Sequence[_Tally]) -> _Tally:
-        hashes, models, grams, counts = map(np.concatenate, zip(*(vars(t).values() for t in tallies)))
+        fields = zip(*(vars(tally).values() for tally in tallies))
+        hashes, models, grams, counts = map(np.concatenate, fields)
         rows, hashes = pd.factorize(hashes)
         places = _one_place_each(rows, len(hashes))
         return _Tally(hashes, models[places], grams[places], np.bincount(rows, counts).astype(int))
 
     def keys_by_length(self) -> Iterator[np.ndarray]:
-        """Spark's `xxhash64(model, reverse(tail))` for the tails of length 0, 1, ... of each gram."""
+        """Spark's `xxhash64(model, reverse(tail))` for each gram's tails of length 0, 1, ..."""
         mixed = _rotate(self.models.view(np.uint64) * _PRIMES[1], 31) * _PRIMES[0]
         keys = _avalanche(_rotate((_PRIMES[4] + 42 + 8) ^ mixed, 27) * _PRIMES[0] + _PRIMES[3])
         yield keys.view(np.int64)
@@ -267,7 +270,7 @@ def _keys_by_text(
         rows = np.repeat(np.arange(batch.num_rows), np.diff(starts, append=len(occurrences)))
         for keys in tally.keys_by_length():
             asked = pa.table({"row": rows, "key": keys[occurrences]})
-            counted = asked.group_by(["row", "key"], use_threads=False).aggregate([([], "count_all")])
-            for part in counted.to_batches():
+            pairs = asked.group_by(["row", "key"], use_threads=False)
+            for part in pairs.aggregate([("key", "count")]).to_batches():
                 digests = batch["digest"].take(part["row"])
-                yield pa.record_batch({"digest": digests, "key": part["key"], "n": part["count_all"]})
+                yield pa.record_batch([digests, *part.columns[1:]], ["digest", "key", "n"])

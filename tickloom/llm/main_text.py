@@ -144,7 +144,7 @@ def _smoothed(
 
 
 def _wraps_page(best: TagPath, blocks: list[Block]) -> bool:
-    """Whether the marks of chrome on the best path are those of a wrapper, such as a page's form."""
+    """Whether the best path owes its marks of chrome to a wrapper, such as a form around all."""
     return any(b.path.tag == "h1" and b.path.chrome_marks == best.chrome_marks for b in blocks)
 
 
@@ -155,5 +155,6 @@ def _with_headline(blocks: list[Block], chosen: set[TagPath], best: TagPath) ->
         for block in reversed(blocks[: blocks.index(content[0])]):
             is_site_name = block.path.in_header and not block.path.in_article
             if block.path.tag == "h1" and not is_site_name and not block.link_chars:
-                return [block, *content] if block.path.chrome_marks <= best.chrome_marks else content
+                is_chrome = block.path.chrome_marks > best.chrome_marks
+                return content if is_chrome else [block, *content]
     return content

@@ -71,7 +71,8 @@ def search_index(index: DataFrame, queries: DataFrame, k: int = 5, beam: int = 9
     found = shards.join(blocks.hint("merge"), keys).mapInArrow(
         search, "query_id long, vec_id long, score double"
     )
-    best = found.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    pairs = found.repartition("query_id").groupBy("query_id", "vec_id")
+    best = pairs.agg(F.max("score").alias("score"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = best.withColumn("rank", F.row_number().over(nearest_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -132,7 +133,8 @@ def _search(batches: Iterable[pa.RecordBatch], k: int, beam: int) -> Iterator[pa
         for row in batch.to_struct_array():
             query_ids, queries = _members(row["members"])
             vectors, neighbours, vec_ids, first_ids = (
-                row[name].values.to_numpy() for name in ("vectors", "neighbours", "vec_ids", "first_ids")
+                row[name].values.to_numpy()
+                for name in ("vectors", "neighbours", "vec_ids", "first_ids")
             )
             vectors = vectors.reshape(-1, queries.shape[1])
             graph = Graph.from_flat(_units(vectors), neighbours, row["degree"].as_py())
@@ -142,7 +144,8 @@ def _search(batches: Iterable[pa.RecordBatch], k: int, beam: int) -> Iterator[pa
             for column in found.T:
                 askers = np.flatnonzero(column != NO_NODE)
                 nodes, asked = column[askers], queries[askers]
-                scores = (asked * vectors[nodes]).sum(axis=1) / (_norms(asked) * _norms(vectors[nodes]))
+                near = vectors[nodes]
+                scores = (asked * near).sum(axis=1) / (_norms(asked) * _norms(near))
                 # A node's ids all tie, so only its k least, and the query's own, can matter.
                 places = first_ids[nodes, None] + np.arange(k + 1)
                 rows, columns = np.nonzero(places < first_ids[nodes + 1, None])
@@ -154,6 +157,7 @@ def _best_hits(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k
     hits = pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
     pairs = hits.filter(query_ids != vec_ids).group_by(["query_id", "vec_id"], use_threads=False)
     best = pairs.aggregate([("score", "max")]).rename_columns(hits.column_names)
-    best = best.sort_by([("query_id", "ascending"), ("score", "descending"), ("vec_id", "ascending")])
+    order = {"query_id": "ascending", "score": "descending", "vec_id": "ascending"}
+    best = best.sort_by(list(order.items()))
     ranks = np.arange(len(best)) - group_heads(best["query_id"].to_numpy())
     return pa.record_batch({name: best[name].to_numpy()[ranks < k] for name in hits.column_names})

@@ -69,9 +69,9 @@ class PackingRules:
 def pack_documents(docs: DataFrame, tokenizer: str | Path, rules: PackingRules) -> DataFrame:
     """One row per sequence: `sequence_id`, `n_tokens`, `padded_tokens`, `ids` and `pieces`.
 
-    Every row is a document, a repeated one too: the ids of its `text`, then the end id, which is all
-    that a null or empty text has. `ids` holds little-endian unsigned 32-bit integers, unpadded. A
-    sequence is meant to be padded to the capacity unless its length is a power of two. Each piece
+    Every row is a document, a repeated one too: the ids of its `text`, then the end id, which is
+    all that a null or empty text has. `ids` holds little-endian unsigned 32-bit integers, unpadded.
+    A sequence is meant to be padded to the capacity unless its length is a power of two. Each piece
     names its `doc_id`, its `start` among that document's `doc_tokens` ids, its `length`, and its
     `offset` in the sequence. Sequence ids are unique but not consecutive.
     """

@@ -1,4 +1,4 @@
-"""SQL expressions that propose spans of personal data in a text and describe them to a classifier."""
+"""SQL expressions that propose spans of personal data and describe them to a classifier."""
 
 from __future__ import annotations
 
@@ -42,7 +42,8 @@ GENERATORS = [
     ),
     Generator(
         "email",
-        r"(?<![\w.%+-])[\w.%+-]{1,64}+(?: ?[\[(]at[\])] ?| @ | at (?=[\w-]{1,63}+ dot ))[\w-]{1,63}+"
+        r"(?<![\w.%+-])[\w.%+-]{1,64}+"
+        r"(?: ?[\[(]at[\])] ?| @ | at (?=[\w-]{1,63}+ dot ))[\w-]{1,63}+"
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]{2,63}+){1,4}",
     ),
     Generator("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}+:){2,7}\p{XDigit}{1,4}+(?![\w:])"),

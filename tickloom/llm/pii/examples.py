@@ -18,7 +18,7 @@ from tickloom.llm.pii.candidates import CUES, IMPERSONAL_CUES
 
 ANNOTATED_SCHEMA = "text string, spans array<struct<kind string, start int, end int>>"
 
-# In the formats below, these characters stand for a random one of their set, and ! for a Luhn digit.
+# In the formats below, these stand for a random character of their set, and ! for a Luhn digit.
 _WILDCARDS = {"#": string.digits, "^": "23456789", "%": "0123456789abcdef", "~": "aeioulmnrst"}
 
 # Formats that are personal data wherever they stand.
@@ -31,7 +31,7 @@ _EVIDENT = {
         *("+^# ### ### ####", "0^ ## ## ## ##", "0^# #### ####", "(0^##) ### ###"),
     ],
     "national_id": ["###-##-####"],
-    "iban": ["DE## #### #### #### #### ##", "ES######################", "GB## ABCD #### #### #### ##"],
+    "iban": ["DE## #### #### #### #### ##", "ES" + "#" * 22, "GB## ABCD #### #### #### ##"],
 }
 # Formats that are personal data only after a cue.
 _AMBIGUOUS = {
@@ -45,9 +45,10 @@ _HARMLESS = [
     *("1#:3#:4#", "^:0#:2#", "$^########", "^## ### ### km", "^########## bytes", "17########"),
     *("17###########", "0.#########", "##.##########", "978##########", "978-#-###-#####-#"),
     *("9###############", "1###-####-####-####", "AB##CDEF####", "~~~-###-###-####-~"),
-    *("## @ ##.##", "~~#########~", "19## 19## 20##", "#.#.####.###.###", "add::face", "^######## EUR"),
+    *("## @ ##.##", "~~#########~", "19## 19## 20##", "#.#.####.###.###", "add::face"),
+    "^######## EUR",
 ]
-_OPENINGS = ["", "Thanks. ", "as noted, the ", "Bitte beachten: ", "voir ", "~~~~~ ~~~ ", "~~ ~~~~.\n"]
+_OPENINGS = ["", "Thanks. ", "as noted, the ", "Bitte: ", "voir ", "~~~~~ ~~~ ", "~~ ~~~~.\n"]
 _JOINTS = [" ", ": ", " is ", " no. ", " = "]
 _ENDINGS = ["", ".", ", thanks", " ~~~~ ~~", ".\n~~~~", " (~~~)"]
 

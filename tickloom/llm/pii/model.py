@@ -59,8 +59,10 @@ def train_pii_model(
     if labelled.select("calibrates", "label").distinct().count() < 4:
         raise ValueError("too few annotated texts with true and with false candidates")
 
-    growing = labelled.where("NOT calibrates").select("label", array_to_vector("x").alias("features"))
-    boosted = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=3, seed=1)
+    growing = labelled.where("NOT calibrates").withColumn("features", array_to_vector("x"))
+    boosted = GBTClassifier(
+        maxIter=trees, maxDepth=depth, stepSize=0.5, minInstancesPerNode=3, seed=1
+    )
     forest = boosted.fit(growing)
     margin = " + ".join(
         f"{weight}D * {_tree_sql(iter(tree.toDebugString.splitlines()[1:]))}"
@@ -75,7 +77,8 @@ def train_pii_model(
     if slope <= 0:
         raise ValueError("the trees do not tell true from false candidates in held-out texts")
     wanted = log(min_probability / (1 - min_probability)) - curve.intercept
-    return PiiModel(margin, {kind: (wanted - offset) / slope for kind, offset in zip(KINDS, offsets)})
+    thresholds = {kind: (wanted - offset) / slope for kind, offset in zip(KINDS, offsets)}
+    return PiiModel(margin, thresholds)
 
 
 @lru_cache(maxsize=1)

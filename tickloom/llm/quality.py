@@ -140,5 +140,5 @@ def _repeat_words(words: list[bytes]) -> int:
     repeated = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(repeated):
         return 0
-    starts = np.flatnonzero(repeated.take(np.searchsorted(repeated, windows), mode="clip") == windows)
+    starts = np.flatnonzero(np.isin(windows, repeated))
     return int(covered(starts, starts + REPEAT_WINDOW, len(words)).sum())

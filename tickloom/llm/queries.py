@@ -43,7 +43,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     ruled = F.filter("spans", lambda span: span.by_rule)
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(ruled, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter(ruled, lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     def entry(span: Column) -> Column:
         label = F.concat_ws(":", span.kind, span.start, span.end).alias("label")
@@ -83,7 +84,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
     docs = read_table(spark, data_dir, "documents")
     sequences = packing.pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_RULES)
     return packing.pieces_of(sequences).select(

@@ -74,7 +74,7 @@ def drop_near_duplicates(
 
 
 def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Edges (`node`, lesser `root`) that connect all distinct `fingerprint`s within the distance."""
+    """Edges (`node`, lesser `root`) that connect the distinct `fingerprint`s that are so near."""
     half = (max_distance + 1) // 2
     routes = _routed(prints, half).groupBy("bits", "route")
     meetings = routes.agg(F.collect_list("fingerprint").alias("fingerprints"))

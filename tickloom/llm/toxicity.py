@@ -28,7 +28,6 @@ from tickloom.functions.columns import named
 from tickloom.llm import kneser_ney
 from tickloom.llm.batches import decoded, map_texts, small_batches, text_bytes
 from tickloom.llm.words import window_hashes, word_hashes
-from tickloom.operators.lookup import Lookup
 from tickloom.session import shuffle_partitions
 from tickloom.sources.scratch import materialize
 
@@ -132,7 +131,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _distinct_occurrences(examples: DataFrame, order: int) -> DataFrame:
-    """Per class, a row for each distinct run of words: its last as `w0`, the one before as `w1`, ..."""
+    """Per class, each distinct run of words: its last word as `w0`, the one before as `w1`, ..."""
     width = max(_CONTEXT_WORDS, order)
     boundary = np.zeros(width - 1, np.int32)
 
@@ -169,7 +168,7 @@ def _telling_words(seen: DataFrame, significance: float, min_lift: float) -> Dat
 
 
 def _class_counts(seen: DataFrame, telling: DataFrame, order: int) -> DataFrame:
-    """Both classes' n-gram counts, with all but the telling words backed off to the shared symbol."""
+    """Both classes' n-gram counts, in which all but the telling words are the shared symbol."""
     for back in range(order):
         own = telling.selectExpr(f"word AS w{back}", f"word AS own{back}")
         seen = seen.join(F.broadcast(own), f"w{back}", "left")

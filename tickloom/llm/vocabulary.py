@@ -43,7 +43,7 @@ def token_bytes(token: str) -> bytes:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file of a few megabytes, read where the job is submitted and sent to executors."""
+    """A tokenizer file of a few megabytes, read where the job is submitted, and broadcast."""
 
     source: Broadcast
 
