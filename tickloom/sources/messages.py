@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.functions.columns import compute_once, first_match, named
 from tickloom.functions.prices import is_finite
@@ -50,24 +51,26 @@ def _with_usual_fields(messages: DataFrame) -> DataFrame:
 
 
 def _parse_sealed(item_type: str, text: str = _TEXT) -> str:
-    """Parse `{"items": [<payload>, {"seal": <its hash>}]}`.
+    """Parse `{"items": [<seal>, <payload>, <seal>]}`, where a seal holds the payload's hash.
 
-    `from_json` ignores whatever follows the first JSON value. In this wrapping, the seal comes
-    out as the second of two items only if the payload is exactly one value.
+    `from_json` ignores whatever follows the first JSON value. In this wrapping, the seals come out
+    as the first and last of three items only if the payload is exactly one value. One that closes
+    the list and opens another loses a seal, and it cannot forge its own hash.
     """
-    wrapped = f"""concat('{{"items":[', {text}, ',{{"seal":"', {_SEAL}, '"}}]}}')"""
+    seal = f"""'{{"seal":"', {_SEAL}, '"}}'"""
+    wrapped = f"""concat('{{"items":[', {seal}, ',', {text}, ',', {seal}, ']}}')"""
     parsed = f"from_json({wrapped}, 'items array<{item_type}>, corrupt string', {_STRICT})"
     return f"CASE WHEN is_valid_utf8({_TEXT}) THEN {parsed} END"
 
 
 def _is_one_value(parsed: str, seal_of: str = "{}['seal']") -> str:
     """The parser also recovers from some syntax errors, which shows only in `corrupt`."""
-    seal = seal_of.format(f"get({parsed}.items, 1)")
-    return f"{parsed}.corrupt IS NULL AND array_size({parsed}.items) = 2 AND {seal} = {_SEAL}"
+    seals = (f"{seal_of.format(f'get({parsed}.items, {at})')} = {_SEAL}" for at in (0, 2))
+    return f"{parsed}.corrupt IS NULL AND array_size({parsed}.items) = 3 AND {' AND '.join(seals)}"
 
 
 def _is_one_object(parsed: str) -> str:
-    return f"{_is_one_value(parsed)} AND get({parsed}.items, 0) IS NOT NULL"
+    return f"{_is_one_value(parsed)} AND get({parsed}.items, 1) IS NOT NULL"
 
 
 def _lacks(key: str) -> str:
@@ -101,7 +104,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     value_fault = first_match(
         bad_price=f"price IS NULL OR NOT {is_finite('price')}", bad_volume="volume IS NULL"
     )
-    parsed_fields = f"IF({_is_one_object('parsed')}, parsed.items[0], NULL)"
+    parsed_fields = f"IF({_is_one_object('parsed')}, parsed.items[1], NULL)"
     return (
         _with_usual_fields(messages)
         .selectExpr("*", f"IF(usual IS NULL, {_parse_sealed(_TICK_AS_TEXT)}, NULL) AS parsed")
@@ -159,15 +162,18 @@ def message_fields(messages: DataFrame) -> DataFrame:
     return (
         compute_once(messages, parsed=_parse_sealed("map<string, string>", marked))
         .where(_is_one_object("parsed"))
-        .selectExpr("*", "map_entries(parsed.items[0]) AS entries")
+        .selectExpr("*", "map_entries(parsed.items[1]) AS entries")
         .transform(compute_once, fields=fields)
         .drop("parsed", "entries")
     )
 
 
 def encode_messages(ticks: DataFrame) -> DataFrame:
-    """Each tick with its price in whole paise, halves to even, and its one-line JSON `message`."""
+    """Round each tick's price to whole paise, and add its one-line JSON `message`.
+
+    The price's exact binary value is rounded, halves to even, so 2.675 gives 2.67.
+    """
+    price = "IF(rint(price * 100) / 100 = price, price, double(format_number(price, '0.00')))"
     fields = ", ".join([f"{format_time('timestamp')} AS timestamp", *TICK_COLUMNS[1:]])
-    return ticks.selectExpr(
-        "timestamp", "symbol", "bround(price, 2) AS price", "volume", "exchange", "data_source"
-    ).select("*", *named(message=f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"))
+    message = f"to_json(struct({fields}), map('ignoreNullFields', 'false'))"
+    return ticks.withColumn("price", F.expr(price)).select("*", *named(message=message))
