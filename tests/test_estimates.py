@@ -114,10 +114,7 @@ def test_few_symbols_get_their_exact_neighbours(spark, data_dir, monkeypatch, ti
     assert neighbour_recall(queries.approx_similar_symbols(spark, data_dir), data_dir) == 1
 
 
-def test_the_search_in_cells_reaches_its_recall(spark, large_dir, monkeypatch):
-    monkeypatch.setattr(neighbours, "ONE_CELL_VECTORS", 100)
-    monkeypatch.setattr(neighbours, "CELL_VECTORS", 25)
-    monkeypatch.setattr(neighbours, "TILE_VECTORS", 20)
+def test_the_search_in_cells_reaches_its_recall(spark, large_dir):
     assert 0.93 <= neighbour_recall(queries.approx_similar_symbols(spark, large_dir), large_dir) < 1
 
 

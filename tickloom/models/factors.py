@@ -10,14 +10,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from tickloom.operators.vectors import centred_return_vectors, to_lists, to_matrix
-
-# About forty years of sessions, for which the Gram matrix takes 800 MB.
-MAX_DATES = 10_000
+from tickloom.operators.vectors import centred_return_vectors, sum_over_tasks, to_matrix
 
 # A factor this much weaker than the first is rounding noise: the matrix has a lower rank.
 _NEGLIGIBLE_SHARE = 1e-12
@@ -29,7 +24,8 @@ def risk_factors(gold: DataFrame, count: int = 3) -> DataFrame:
     A factor's loadings have unit length and are signed so that they do not sum to less than 0.
     """
     vectors = centred_return_vectors(gold)
-    shares, projection = _decompose(*_gram_and_sums(vectors), count)
+    sums = sum_over_tasks(vectors, lambda rows: np.vstack([rows.T @ rows, rows.sum(axis=0)]))
+    shares, projection = ((), None) if sums is None else _decompose(sums[:-1], sums[-1], count)
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,33 +44,6 @@ def risk_factors(gold: DataFrame, count: int = 3) -> DataFrame:
     return vectors.mapInArrow(project, schema)
 
 
-def _gram_and_sums(vectors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The Gram matrix over dates and the sum of all vectors, from one pass."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            matrix = to_matrix(batch["vector"])
-            if matrix.shape[1] > MAX_DATES:
-                raise ValueError(f"risk factors take a history of at most {MAX_DATES} dates")
-            part = np.vstack([matrix.T @ matrix, matrix.sum(axis=0)])
-            total = part if total is None else total + part
-        if total is not None:
-            yield pa.record_batch({"row": np.arange(len(total)), "cells": to_lists(total)})
-
-    rows = (
-        vectors.selectExpr("vector")
-        .mapInArrow(add_up, "row bigint, cells array<double>")
-        .groupBy("row")
-        .agg(Summarizer.sum(array_to_vector("cells")))
-        .collect()
-    )
-    if not rows:
-        return np.zeros((1, 1)), np.zeros(1)
-    stacked = np.array([cells.toArray() for _, cells in sorted(rows)])
-    return stacked[:-1], stacked[-1]
-
-
 def _decompose(gram: np.ndarray, sums: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The factors' shares of variance, and the matrix that turns a vector into its loadings."""
     variances, directions = np.linalg.eigh(gram)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
@@ -22,15 +24,14 @@ _TRAITS = {
     "mean_range": "avg((high_price - low_price) / close_price)",
 }
 
-# K-means can settle badly, so it starts afresh until at most this share of the variance is left.
-_GOOD_RESIDUAL_SHARE = 0.45
-_MAX_STARTS = 5
-
 
-def segment_symbols(gold: DataFrame, centres: Table, segments: int = 4) -> DataFrame:
+def segment_symbols(
+    gold: DataFrame, centres: Table, segments: int = 4, starts: int = 5
+) -> DataFrame:
     """Cluster the symbols that have enough returns by their standardised traits.
 
-    The mean traits of each segment are written to `centres`.
+    K-means can settle badly, so the best of several `starts` is taken. The mean traits of each
+    segment are written to `centres`.
     """
     traits = materialize(
         with_returns(clean_bars(gold))
@@ -40,14 +41,13 @@ def segment_symbols(gold: DataFrame, centres: Table, segments: int = 4) -> DataF
         .drop("returns")
     )
     moments = (f"struct(avg({name}), stddev_pop({name}))" for name in _TRAITS)
-    symbols, *scales = traits.selectExpr("count(*)", *moments).first()
+    scales = traits.selectExpr(*moments).first()
     standardised = [
         f"({name} - {mean}D) / {spread}D" for name, (mean, spread) in zip(_TRAITS, scales) if spread
     ]
     if standardised:
         points = with_features(traits, standardised)
-        good_cost = _GOOD_RESIDUAL_SHARE * symbols * len(standardised)
-        assigned = _best_clustering(points, segments, good_cost).transform(points).drop("features")
+        assigned = _best_clustering(points, segments, starts).transform(points).drop("features")
     else:
         assigned = traits.selectExpr("*", "0 AS segment")
 
@@ -56,11 +56,10 @@ def segment_symbols(gold: DataFrame, centres: Table, segments: int = 4) -> DataF
     return assigned
 
 
-def _best_clustering(points: DataFrame, segments: int, good_cost: float) -> KMeansModel:
-    models = []
-    for seed in range(_MAX_STARTS):
-        clustering = KMeans(k=segments, maxIter=100, seed=seed, predictionCol="segment")
-        models.append(clustering.fit(points))
-        if models[-1].summary.trainingCost <= good_cost:
-            break
-    return min(models, key=lambda model: model.summary.trainingCost)
+def _best_clustering(points: DataFrame, segments: int, starts: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, maxIter=100, seed=seed, predictionCol="segment").fit(points)
+
+    # Each start is a chain of short jobs, so side by side they take little longer than one.
+    with ThreadPoolExecutor(starts) as pool:
+        return min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)

@@ -15,7 +15,6 @@ MAX_PERSISTENCE = 0.99
 _GRID_STEPS = 20
 _REFINEMENTS = 4
 
-_EM_PASSES = 25
 # Prior days of staying in and leaving a regime: a regime is expected to last about a month.
 _PRIOR_MOVES = np.array([[19.0, 1.0], [1.0, 19.0]])[:, :, None]
 # Prior variances of the calm and the turbulent regime, as multiples of the symbol's own.
@@ -83,16 +82,17 @@ def _best_garch(
     }
 
 
-def regimes(gold: DataFrame) -> DataFrame:
+def regimes(gold: DataFrame, tolerance: float = 1e-4) -> DataFrame:
     """Label each return as calm or turbulent with a two-state hidden Markov model per symbol.
 
-    The states differ in variance and are learned by expectation-maximisation. `spell` numbers a
-    symbol's unbroken stretches in one regime, and `regime_volatility` is that regime's daily
-    standard deviation. Labels draw on the whole history, so they describe it and forecast nothing.
+    The states differ in variance and are learned by expectation-maximisation, until no day's
+    probability moves by more than the `tolerance`. `spell` numbers a symbol's unbroken stretches in
+    one regime, and `regime_volatility` is that regime's daily standard deviation. Labels draw on
+    the whole history, so they describe it and forecast nothing.
     """
 
     def kernel(symbols: Groups) -> Iterator[Columns]:
-        turbulence, (calm, turbulent) = _fit_regimes(symbols.matrix("daily_return") ** 2)
+        turbulence, (calm, turbulent) = _fit_regimes(symbols.matrix("daily_return") ** 2, tolerance)
         is_turbulent = turbulence > 0.5
         switches = np.diff(is_turbulent, axis=0, prepend=is_turbulent[:1])
         yield {
@@ -110,25 +110,37 @@ def regimes(gold: DataFrame) -> DataFrame:
     return map_groups(plausible_returns(gold), ["symbol"], ["date"], kernel, schema)
 
 
-def _fit_regimes(squares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _fit_regimes(squares: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
     """Each day's probability of turbulence, and the calm and turbulent variance of each symbol."""
     observed = ~np.isnan(squares)[:, None]
     scale = np.nanmean(squares, axis=0)
     squares = np.nan_to_num(squares / np.where(scale > 0, scale, 1))[:, None]
     variances = _PRIOR_VARIANCES * np.ones_like(scale)
     moves = _PRIOR_MOVES * np.ones_like(scale)
-    for _ in range(_EM_PASSES):
-        fit = -(np.log(variances) + squares / variances) / 2
-        likelihood = np.exp(observed * (fit - fit.max(axis=1, keepdims=True)))
-        weights, counted = _smooth(likelihood, moves / moves.sum(axis=1, keepdims=True), observed)
-        moves = _PRIOR_MOVES + counted
-        variances = (_PRIOR_DAYS * _PRIOR_VARIANCES + (weights * squares).sum(axis=0)) / (
-            _PRIOR_DAYS + weights.sum(axis=0)
-        )
+    weights = np.zeros((len(squares), 2, len(scale)))
+    # A symbol drops out once it has converged, so its fit does not depend on the others.
+    moving = np.arange(len(scale))
+    while len(moving):
+        state = (array[..., moving] for array in (squares, observed, variances, moves))
+        revised, variances[..., moving], moves[..., moving] = _improve_regimes(*state)
+        change = np.abs(revised - weights[..., moving]).max(axis=(0, 1))
+        weights[..., moving] = revised
+        moving = moving[change > tolerance]
     turbulence = np.where(variances[1] >= variances[0], weights[:, 1], weights[:, 0])
     return np.clip(turbulence, 0, 1), np.sort(variances, axis=0) * scale
 
 
+def _improve_regimes(
+    squares: np.ndarray, observed: np.ndarray, variances: np.ndarray, moves: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pass: the state weights under these parameters, and the variances and moves they give."""
+    fit = -(np.log(variances) + squares / variances) / 2
+    likelihood = np.exp(observed * (fit - fit.max(axis=1, keepdims=True)))
+    weights, counted = _smooth(likelihood, moves / moves.sum(axis=1, keepdims=True), observed)
+    summed = _PRIOR_DAYS * _PRIOR_VARIANCES + (weights * squares).sum(axis=0)
+    return weights, summed / (_PRIOR_DAYS + weights.sum(axis=0)), _PRIOR_MOVES + counted
+
+
 def _smooth(
     likelihood: np.ndarray, transition: np.ndarray, observed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

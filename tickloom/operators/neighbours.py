@@ -1,14 +1,16 @@
-"""Nearest neighbours by cosine, searched in clustered cells at a measured recall.
+"""Nearest neighbours by cosine, searched in clustered cells.
 
-Vectors are clustered into cells, and each one is compared only with the members of its nearest
-cells. How many cells that takes depends on the data, so it is not a setting: it is read off the
-exact neighbours of a sample. Cells are cut into tiles of bounded size, so a crowded one is
-spread over many tasks.
+All vectors are clustered into as many cells as a cell has members, and each is compared only with
+the members of its nearest cells. How many cells that takes depends on the data, so it is not a
+setting: the number doubles until the cells last added hardly yield any neighbours. Cells are cut
+into tiles of bounded size, so a crowded one is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,78 +25,67 @@ from tickloom.operators.series import Columns, Groups, map_groups
 from tickloom.operators.vectors import to_lists, to_matrix
 from tickloom.sources.scratch import materialize
 
-# Up to this many vectors, one cell for all is exact and cheaper than clustering.
-ONE_CELL_VECTORS = 30_000
 TILE_VECTORS = 2_048
-CELL_VECTORS = 1_024
-_MAX_CELLS = 8_192
-_TRAINING_VECTORS_PER_CELL = 100
-_RECALL_SAMPLE = 500
+_FIRST_PROBES = 8
+_MOST_SIMILAR_FIRST = "(PARTITION BY symbol ORDER BY similarity DESC, neighbour)"
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, recall: float = 0.96) -> DataFrame:
-    """`symbol`, `place`, `neighbour` and exact `similarity` for stored vectors of positive norm."""
-    total = vectors.count()
-    centres = _cell_centres(vectors, total, count) if total > ONE_CELL_VECTORS else ()
-    if len(centres) < 2:
-        return _search(_in_one_cell(vectors), _in_one_cell(vectors), count)
-
-    probes = _probes_needed(vectors, total, centres, count, recall)
-    placed = materialize(_with_nearest_cells(vectors, centres, probes))
-    seekers = placed.selectExpr(*vectors.columns, "explode(cells) AS cell")
-    return _search(seekers, placed.selectExpr(*vectors.columns, "cells[0] AS cell"), count)
+def nearest_neighbours(vectors: DataFrame, count: int, min_gain: float = 0.02) -> DataFrame:
+    """`symbol`, `place`, `neighbour` and exact `similarity` for stored vectors of positive norm.
 
-
-def _in_one_cell(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("*", "0L AS cell")
+    The search ends once every symbol has its neighbours and less than the share `min_gain` of all
+    of them come from the farther half of the cells searched.
+    """
+    total = vectors.count()
+    centres = _cell_centres(vectors, total)
+    members = materialize(_in_nearest_cells(vectors, centres, range(1)))
+    depths, earlier = range(_FIRST_PROBES), []
+    while True:
+        found = _search(materialize(_in_nearest_cells(vectors, centres, depths)), members, count)
+        place = f"row_number() OVER {_MOST_SIMILAR_FIRST} AS place"
+        ranked = reduce(DataFrame.union, earlier, found).selectExpr("*", place)
+        best = materialize(ranked.where(f"place <= {count}"))
+        rows, far = best.selectExpr("count(*)", f"count_if(2 * depth >= {depths.stop})").first()
+        if depths.stop >= len(centres) or rows == total * count and far < min_gain * rows:
+            return best.select("symbol", "place", "neighbour", "similarity")
+        depths, earlier = range(depths.stop, 2 * depths.stop), [best.drop("place")]
 
 
 def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return to_matrix(rows["vector"]) / rows["norm"].to_numpy()[:, None]
 
 
-def _cells_by_nearness(rows: pa.Table | pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-_unit_vectors(rows) @ centres.T, axis=1)
-
-
-def _cell_centres(vectors: DataFrame, total: int, count: int) -> np.ndarray:
-    """Centres of cells that have enough members to give each of them its neighbours."""
-    cells = min(max(total // CELL_VECTORS, 2), _MAX_CELLS)
-    sample = vectors.sample(min(1.0, cells * _TRAINING_VECTORS_PER_CELL / total), seed=1)
-    clustering = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=10, seed=1)
-    model = clustering.fit(sample.select(array_to_vector("vector").alias("features")))
-    sized = zip(model.clusterCenters(), model.summary.clusterSizes)
-    return np.array([centre / np.linalg.norm(centre) for centre, size in sized if size > 2 * count])
-
+def _cell_centres(vectors: DataFrame, total: int) -> np.ndarray:
+    """Unit vectors, of which there are about the square root of the total."""
+    if not total:
+        return np.empty((0, 0))
+    unit = array_to_vector(F.expr("transform(vector, x -> x / norm)"))
+    units = vectors.select(unit.alias("features"))
+    clustering = KMeans(k=max(isqrt(total), 2), initMode="random", maxIter=10, seed=1)
+    centres = np.array(clustering.fit(units).clusterCenters())
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
 
-def _probes_needed(
-    vectors: DataFrame, total: int, centres: np.ndarray, count: int, recall: float
-) -> int:
-    """How many of their nearest cells hold the wanted share of a sample's true neighbours."""
-    sample = materialize(vectors.sample(min(1.0, _RECALL_SAMPLE / total), seed=2))
-    truth = _search(_in_one_cell(sample), _in_one_cell(vectors), count)
-    neighbours = vectors.selectExpr("symbol AS neighbour", "struct(vector, norm) AS found")
-    pairs = neighbours.join(F.broadcast(truth.join(sample, "symbol")), "neighbour").toArrow()
-    home_cells = _cells_by_nearness(pa.Table.from_struct_array(pairs["found"]), centres)[:, :1]
-    depths = np.argmax(_cells_by_nearness(pairs, centres) == home_cells, axis=1) + 1
-    return int(np.quantile(depths, recall, method="higher"))
 
+def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, depths: range) -> DataFrame:
+    """Add `cells`: each vector's cells at these places in order of nearness, from `first_depth`."""
 
-def _with_nearest_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, TILE_VECTORS):
                 rows = batch.slice(start, TILE_VECTORS)
-                cells = _cells_by_nearness(rows, centres)[:, :probes]
-                yield rows.append_column("cells", to_lists(cells))
+                cells = np.argsort(-_unit_vectors(rows) @ centres.T, axis=1, kind="stable")
+                yield rows.append_column("cells", to_lists(cells[:, depths.start : depths.stop]))
 
     schema = "symbol string, vector array<double>, norm double, cells array<bigint>"
-    return vectors.selectExpr("symbol", "vector", "norm").mapInArrow(place, schema)
+    placed = vectors.select("symbol", "vector", "norm").mapInArrow(place, schema)
+    return placed.withColumn("first_depth", F.lit(depths.start))
 
 
 def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Each seeker's most similar other symbols among the members of the cells it is listed for."""
+    """Each seeker's most similar other symbols in every tile of the cells that it is listed for."""
     sides = seekers.selectExpr("*", "true AS seeks").union(members.selectExpr("*", "false"))
+    sides = sides.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (step, cell)")
+    sides = sides.selectExpr("* EXCEPT (first_depth, step)", "first_depth + step AS depth")
     grids = sides.groupBy("cell").agg(
         *named(
             grid_rows=f"ceil(count_if(seeks) / {TILE_VECTORS})",
@@ -113,10 +104,8 @@ def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
         for tile in groups:
             yield from _best_in_tile(tile, count)
 
-    schema = "symbol string, neighbour string, similarity double"
-    found = map_groups(tiled, ["cell", "tile"], ["seeks", "symbol"], kernel, schema)
-    place = "row_number() OVER (PARTITION BY symbol ORDER BY similarity DESC, neighbour) AS place"
-    return found.selectExpr("symbol", place, "neighbour", "similarity").where(f"place <= {count}")
+    schema = "symbol string, neighbour string, similarity double, depth int"
+    return map_groups(tiled, ["cell", "tile"], ["seeks", "symbol"], kernel, schema)
 
 
 def _best_in_tile(tile: pa.Table, count: int) -> Iterator[Columns]:
@@ -137,5 +126,6 @@ def _best_in_tile(tile: pa.Table, count: int) -> Iterator[Columns]:
             "symbol": own_names.filter(left),
             "neighbour": names.take(best[left]),
             "similarity": np.clip(scores[left], -1, 1),
+            "depth": seekers["depth"].to_numpy()[left],
         }
         similarity[rows, best] = -np.inf

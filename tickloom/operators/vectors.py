@@ -2,42 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
+from tickloom.functions.columns import named
 from tickloom.operators.bars import MIN_RETURNS, plausible_returns
-from tickloom.operators.series import Columns, Groups, map_groups
 from tickloom.sources.scratch import materialize
 
 
 def centred_return_vectors(gold: DataFrame) -> DataFrame:
-    """`symbol`, `vector` and its `norm` for symbols with enough returns, stored for repeated use.
+    """`symbol`, `return_count`, `vector` and its `norm` for symbols with enough returns, stored.
 
-    A vector holds per date the return less the symbol's mean return, and 0 where there is none.
+    A vector has a place for each date on which one of these symbols has a return. It holds the
+    return less the symbol's mean return, and 0 where there is none.
     """
-    days = gold.where("date IS NOT NULL").selectExpr("unix_date(date)").distinct().collect()
+    series = materialize(
+        plausible_returns(gold)
+        .groupBy("symbol")
+        .agg(*named(series="sort_array(collect_list((unix_date(date) AS day, daily_return)))"))
+        .where(f"size(series) >= {MIN_RETURNS}")
+        .selectExpr("symbol", "series.day AS days", "series.daily_return AS returns")
+    )
+    days = series.selectExpr("explode(days)").distinct().collect()
     calendar = np.sort([day for (day,) in days])
 
-    def kernel(symbols: Groups) -> Iterator[Columns]:
-        returns = symbols.matrix("daily_return")
-        # Taking off the first return beforehand makes a constant series come out as exact zeros.
-        returns = returns - returns[0]
-        centred = symbols.per_row(returns - np.nanmean(returns, axis=0))
-        vectors = np.zeros((len(symbols.starts), len(calendar)))
-        vectors[symbols.group_of_row, np.searchsorted(calendar, symbols.values("day"))] = centred
-        kept = symbols.lengths >= MIN_RETURNS
-        yield {
-            "symbol": symbols.array("symbol").take(symbols.starts[kept]),
-            "vector": to_lists(vectors[kept]),
-            "norm": np.linalg.norm(vectors[kept], axis=1),
-        }
-
-    returns = plausible_returns(gold).selectExpr("symbol", "unix_date(date) AS day", "daily_return")
-    schema = "symbol string, vector array<double>, norm double"
-    return materialize(map_groups(returns, ["symbol"], ["day"], kernel, schema))
+    def spread_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pc.list_parent_indices(batch["days"]).to_numpy()
+            returns, counts = batch["returns"].flatten().to_numpy(), np.bincount(rows)
+            # Taking off the first return beforehand turns a constant series into exact zeros.
+            returns = returns - returns[np.cumsum(counts) - counts][rows]
+            vectors = np.zeros((batch.num_rows, len(calendar)))
+            places = np.searchsorted(calendar, batch["days"].flatten())
+            vectors[rows, places] = returns - (np.bincount(rows, returns) / counts)[rows]
+            yield pa.record_batch(
+                {
+                    "symbol": batch["symbol"],
+                    "return_count": counts,
+                    "vector": to_lists(vectors),
+                    "norm": np.linalg.norm(vectors, axis=1),
+                }
+            )
+
+    schema = "symbol string, return_count bigint, vector array<double>, norm double"
+    return materialize(series.mapInArrow(spread_out, schema))
+
+
+def sum_over_tasks(
+    vectors: DataFrame, summarise: Callable[[np.ndarray], np.ndarray]
+) -> np.ndarray | None:
+    """Add up a matrix that is computed from each batch of vectors; None if there are none.
+
+    The matrix must be bounded by the number of dates. Its rows are added in parallel.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(summarise(to_matrix(batch["vector"])) for batch in batches)
+        if isinstance(total, np.ndarray):
+            yield pa.record_batch({"row": np.arange(len(total)), "cells": to_lists(total)})
+
+    rows = (
+        vectors.select("vector")
+        .mapInArrow(add_up, "row bigint, cells array<double>")
+        .groupBy("row")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("cells"))).alias("cells"))
+        .toArrow()
+    )
+    return to_matrix(rows.sort_by("row")["cells"]) if rows.num_rows else None
 
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
