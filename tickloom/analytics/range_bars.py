@@ -24,7 +24,6 @@ from tickloom.functions.prices import MERGED_BAR
 from tickloom.operators.ordered import in_order
 from tickloom.operators.series import Columns, Groups, scan_groups
 from tickloom.operators.validation import usable_ticks
-from tickloom.sources.layers import BAR_SCHEMA
 
 _DAY = ["symbol", "date"]
 _SLICE = [*_DAY, "slice"]
@@ -39,7 +38,8 @@ _PROGRESS_SCHEMA = f"{_SLICE_SCHEMA}, bars_ended bigint, open_low double, open_h
 _EXIT_SCHEMA = f"{_PROGRESS_SCHEMA}, stretch bigint, step bigint, low double, high double"
 _FRAGMENT_SCHEMA = (
     f"{_SLICE_SCHEMA}, bar_no bigint, start_time timestamp, end_time timestamp, "
-    f"tick_count bigint, {BAR_SCHEMA}"
+    "tick_count bigint, open_price double, high_price double, low_price double, "
+    "close_price double, volume_upper bigint, volume_lower bigint"
 )
 
 
@@ -55,46 +55,77 @@ def range_bars(silver: DataFrame, ratio: float = 1.005) -> DataFrame:
         # There is one row per slice of a busy day, and the number of slices is capped.
         ticks = ticks.join(F.broadcast(entering), _SLICE, "left")
     fragments = scan_groups(ticks, _SLICE, _ORDER, partial(_cut_bars, ratio), _FRAGMENT_SCHEMA)
+    fragments = fragments.selectExpr("*", f"volume_upper * {2**32} + volume_lower AS total_volume")
 
     complete = f"high_price >= {ratio}D * low_price AS complete"
     bars = fragments.groupBy(*_DAY, "bar_no").agg(*named(**MERGED_BAR))
     return bars.selectExpr("date", "symbol", "bar_no", *MERGED_BAR, complete)
 
 
-def _extend(
-    ratio: float, prices: list[float], start: int, stop: int, progress: Progress
-) -> tuple[int, Progress]:
-    """Add prices to the open bar until it ends or `stop` comes: the next row, and the progress."""
-    ended, low, high = progress
-    for row in range(start, stop):
-        price = prices[row]
-        if not low <= price <= high:
-            low, high = min(low, price), max(high, price)
-            if high >= ratio * low:
-                return row + 1, (ended + 1, inf, 0.0)
-    return stop, (ended, low, high)
+class _Prices:
+    """A batch's prices, with the row at which a bar would end that started at each of them.
 
-
-def _outcome(
-    ratio: float, prices: list[float], start: int, stop: int, known: dict[int, Progress]
-) -> Progress:
-    """The progress at `stop` from a new bar at `start`.
-
-    Different starts soon lead to the same bars, so outcomes are remembered in `known`.
+    All those ends are found at once, so Python only hops from bar to bar and visits no other tick.
     """
-    path = []
-    while start not in known:
-        following, progress = _extend(ratio, prices, start, stop, (0, inf, 0.0))
-        if following == stop:
-            known[start] = progress
+
+    def __init__(self, groups: Groups, ratio: float):
+        self.values, self._ratio = groups.values("price"), ratio
+        size = len(self.values)
+        # The extremes of 1, 2, 4, ... prices from each row on. No bar gets past the last entry.
+        lows, highs = [np.append(self.values, 0)], [np.append(self.values, inf)]
+        while (span := 1 << len(lows) - 1) < groups.lengths.max():
+            ahead = np.minimum(np.arange(size + 1) + span, size)
+            lows.append(np.minimum(lows[-1], lows[-1][ahead]))
+            highs.append(np.maximum(highs[-1], highs[-1][ahead]))
+        ends, low, high = np.arange(size), np.full(size, inf), np.zeros(size)
+        for level in reversed(range(len(lows))):
+            lower, higher = np.minimum(low, lows[level][ends]), np.maximum(high, highs[level][ends])
+            with np.errstate(over="ignore"):
+                goes_on = higher < ratio * lower
+            low, high = np.where(goes_on, lower, low), np.where(goes_on, higher, high)
+            ends += goes_on << level
+        self._ends = ends.tolist()
+
+    def extremes(self, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+        """The running low and high of a new bar at `start`, until it ends or `stop` comes."""
+        prices = self.values[start : min(self._ends[start] + 1, stop)]
+        return np.minimum.accumulate(prices), np.maximum.accumulate(prices)
+
+    def bar_starts(self, start: int, stop: int) -> Iterator[int]:
+        """From a new bar at `start` on. The last is `stop` itself if a bar ends right before it."""
+        while start <= stop:
+            yield start
+            start = self._ends[start] + 1 if start < stop else stop + 1
+
+    def after_open_bar(self, start: int, stop: int, low: float, high: float) -> int:
+        """The row after a bar that enters with this range has ended, or one beyond `stop`."""
+        if low == inf:
+            return self._ends[start] + 1
+        lows, highs = self.extremes(start, stop)
+        has_ended = np.maximum(highs, high) >= self._ratio * np.minimum(lows, low)
+        return start + int(has_ended.argmax()) + 1 if has_ended[-1] else stop + 1
+
+    def widened(self, start: int, stop: int, low: float = inf, high: float = 0.0) -> tuple:
+        """The given range, widened by these rows."""
+        prices = self.values[start:stop]
+        return float(prices.min(initial=low)), float(prices.max(initial=high))
+
+    def outcome(self, start: int, stop: int, known: dict[int, Progress]) -> Progress:
+        """The progress at `stop` from a new bar at `start`.
+
+        Different starts soon lead to the same bars, so outcomes are remembered in `known`.
+        """
+        path = []
+        for first in self.bar_starts(start, stop):
+            if first in known:
+                break
+            path.append(first)
         else:
-            path.append(start)
-            start = following
-    ended, low, high = known[start]
-    for earlier in reversed(path):
-        ended += 1
-        known[earlier] = (ended, low, high)
-    return ended, low, high
+            known[path.pop()] = (0, *self.widened(first, stop))
+        ended, low, high = known[first]
+        for bars, earlier in enumerate(reversed(path), start=1):
+            known[earlier] = (ended + bars, low, high)
+        return known[start]
 
 
 def _slice_keys(groups: Groups, rows: np.ndarray) -> Columns:
@@ -105,16 +136,13 @@ def _list_exits(ratio: float, batches: Iterator[Groups]) -> Iterator[Columns]:
     """For each tick at which an entering bar could end, the progress at the stretch's end."""
     stretch_numbers = count()
     for stretches in batches:
-        prices, exits = stretches.values("price").tolist(), []
+        prices, exits = _Prices(stretches, ratio), []
         for (start, stop), stretch in zip(stretches.spans(), stretch_numbers):
-            low, high, known = inf, 0.0, {}
-            for row in range(start, stop):
-                if not low <= prices[row] <= high:
-                    low, high = min(low, prices[row]), max(high, prices[row])
-                    outcome = _outcome(ratio, prices, row + 1, stop, known)
-                    exits.append((stretch, row, low, high, *outcome))
-                    if high >= ratio * low:
-                        break
+            (lows, highs), known = prices.extremes(start, stop), {}
+            widens = (np.diff(lows, prepend=inf) != 0) | (np.diff(highs, prepend=0) != 0)
+            for step in np.flatnonzero(widens).tolist():
+                outcome = prices.outcome(start + step + 1, stop, known)
+                exits.append((stretch, start + step, lows[step], highs[step], *outcome))
         names = ["stretch", "step", "low", "high", *_NO_PROGRESS]
         columns = dict(zip(names, map(np.array, zip(*exits))))
         yield {**_slice_keys(stretches, columns["step"]), **columns}
@@ -153,18 +181,21 @@ def _entering(slices: Groups) -> Iterator[Progress]:
 def _cut_bars(ratio: float, batches: Iterator[Groups]) -> Iterator[Columns]:
     """Emit each bar in fragments, one for every slice and batch that it reaches into."""
     for slices in batches:
-        price = slices.values("price")
-        prices, firsts, numbers = price.tolist(), [], []
+        prices, firsts, numbers = _Prices(slices, ratio), [], []
         for (start, stop), on_entry in zip(slices.spans(), _entering(slices)):
             if start > 0 or not slices.is_continued:
                 progress = on_entry
-            while start < stop:
-                firsts.append(start)
-                numbers.append(progress[0] + 1)
-                start, progress = _extend(ratio, prices, start, stop, progress)
-
-        firsts = np.array(firsts)
-        lasts = np.append(firsts[1:], len(prices)) - 1
+            ended, low, high = progress
+            own = [start, *prices.bar_starts(prices.after_open_bar(start, stop, low, high), stop)]
+            bars = len(own) - (own[-1] == stop)
+            firsts += own[:bars]
+            numbers += range(ended + 1, ended + 1 + bars)
+        # Only the batch's last slice can go on in the next batch.
+        entered_with = (low, high) if len(own) == 1 else ()
+        progress = (ended + len(own) - 1, *prices.widened(own[-1], stop, *entered_with))
+
+        price, volume, firsts = prices.values, slices.values("volume"), np.array(firsts)
+        lasts = np.append(firsts[1:], len(price)) - 1
         yield {
             **_slice_keys(slices, firsts),
             "bar_no": numbers,
@@ -175,5 +206,7 @@ def _cut_bars(ratio: float, batches: Iterator[Groups]) -> Iterator[Columns]:
             "high_price": np.maximum.reduceat(price, firsts),
             "low_price": np.minimum.reduceat(price, firsts),
             "close_price": price[lasts],
-            "total_volume": np.add.reduceat(slices.values("volume"), firsts),
+            # NumPy would wrap around in silence, so Spark puts the sums of the halves together.
+            "volume_upper": np.add.reduceat(volume >> 32, firsts),
+            "volume_lower": np.add.reduceat(volume & 0xFFFFFFFF, firsts),
         }
