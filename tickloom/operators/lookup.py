@@ -1,4 +1,4 @@
-"""Joining many rows to a table of one row per key, when a few keys hold much of the data."""
+"""Joins that stay balanced when a few keys hold much of the data."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from tickloom.session import shuffle_partitions
 
 BROADCAST_BYTES = 32 << 20
+BLOCK_ROWS = 64
 _ROW_OVERHEAD_BYTES = 32
 _MAX_SALTS = 2_000
 
@@ -50,6 +51,20 @@ class Lookup:
         return salted_rows.join(salted_table, [*self._keys, "salt"], how).drop("salt")
 
 
+def join_in_blocks(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: str, right_rows: str
+) -> DataFrame:
+    """An inner join for keys that may be hot on both sides.
+
+    The key column `right_rows` says how many right rows have the key. They are hashed by
+    `spread_by` into blocks of bounded size, and the left rows go to each block.
+    """
+    blocks = f"ceil({right_rows} / {BLOCK_ROWS})"
+    left = left.selectExpr("*", f"explode(sequence(0, {blocks} - 1)) AS block")
+    right = right.selectExpr("*", f"pmod(xxhash64({spread_by}), {blocks}) AS block")
+    return left.join(right, [*keys, "block"]).drop("block")
+
+
 def _width(value: str, kind: DataType) -> str:
     """SQL for about the bytes that a value takes in one of Spark's rows."""
     if isinstance(kind, (StringType, BinaryType)):

@@ -7,7 +7,8 @@ import logging
 from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import named
-from tickloom.operators.lookup import Lookup
+from tickloom.operators.lookup import Lookup, join_in_blocks
+from tickloom.operators.ordered import in_order
 from tickloom.operators.validation import Whitelist
 from tickloom.sources.layers import TICK_COLUMNS
 from tickloom.sources.scratch import materialize
@@ -116,49 +117,61 @@ def _files_with_original(postings: DataFrame) -> DataFrame:
     return files.join(originals, content).selectExpr("file_name", "ticks", "original")
 
 
+def _shared_bundles(postings: DataFrame) -> DataFrame:
+    """Collapse the ticks that exactly the same files hold into one `tick` with a `weight`.
+
+    However many ticks a family of near copies shares, it thus pairs up only once on them.
+    """
+    holder_sums = {
+        f"sum_{seed}": f"sum(cast(xxhash64({seed}, file_name) AS decimal(28)))" for seed in (1, 2)
+    }
+    bundles = (
+        postings.groupBy("tick")
+        .agg(*named(holders="count(*)", **holder_sums))
+        .where("holders > 1")
+        .groupBy("holders", *holder_sums)
+        .agg(*named(tick="min(tick)", weight="count(*)"))
+        .drop(*holder_sums)
+    )
+    return materialize(Lookup(materialize(bundles), ["tick"]).join(postings))
+
+
 def _large_overlaps(postings: DataFrame) -> DataFrame:
     """`smaller`, `larger` and `shared_ticks` for files that share half of the smaller's `ticks`.
 
-    Such a pair must meet on one of any set of more than half of the smaller file's ticks. Its
-    rarest ticks are taken to find the partners, and its others are only looked up in those.
+    Such a pair must meet on one of any set of more than half of the smaller file's ticks. The
+    bundles with the fewest holders for their weight are taken to find the partners, and the others
+    are only looked up in those.
     """
-    holders = postings.groupBy("tick").agg(*named(holders="count(*)")).where("holders > 1")
-    shared = materialize(Lookup(materialize(holders), ["tick"]).join(postings))
-
-    as_common = "sum(count) OVER (PARTITION BY file_name ORDER BY holders DESC)"
-    rarity_limits = (
-        shared.groupBy("file_name", "ticks", "holders")
-        .count()
-        .selectExpr("file_name", "holders", f"2 * {as_common} >= ticks AS reaches_half")
-        .where("reaches_half")
-        .groupBy("file_name")
-        .agg(*named(rarity_limit="max(holders)"))
-    )
-    probing = (
-        Lookup(rarity_limits, ["file_name"])
-        .join(shared)
-        .selectExpr("tick", "file_name AS smaller", "ticks", "holders <= rarity_limit AS is_rare")
+    shared = _shared_bundles(postings)
+    costs = shared.selectExpr("*", "holders / weight AS cost")
+    by_cost = in_order(costs, ["file_name"], ["cost", "tick"])
+    probing = materialize(
+        by_cost.with_totals(from_here={"rest": ("sum", "weight")}).selectExpr(
+            *("tick", "file_name AS smaller", "ticks", "weight", "holders"),
+            "2 * rest >= ticks AS is_rare",
+        )
     )
-    held = shared.selectExpr("tick", "file_name AS larger", "ticks AS larger_ticks")
+    held = shared.selectExpr("tick", "holders", "file_name AS larger", "ticks AS larger_ticks")
     pair = ["smaller", "larger", "ticks"]
 
-    on_rare_ticks = (
-        probing.where("is_rare")
-        .join(held, "tick")
+    on_rare_ticks = materialize(
+        join_in_blocks(probing.where("is_rare"), held, ["tick", "holders"], "larger", "holders")
         .where("ticks < larger_ticks OR ticks = larger_ticks AND smaller < larger")
         .groupBy(*pair)
-        .agg(*named(matches="count(*)"))
+        .agg(*named(weight="sum(weight)"))
     )
+    partners = Lookup(on_rare_ticks.groupBy("smaller").count(), ["smaller"])
+    common, pairs = map(partners.join, (probing.where("NOT is_rare"), on_rare_ticks.drop("weight")))
     on_common_ticks = (
-        probing.where("NOT is_rare")
-        .join(on_rare_ticks, ["smaller", "ticks"])
+        join_in_blocks(common, pairs, ["smaller", "ticks", "count"], "larger", "count")
         .join(held, ["tick", "larger"], "semi")
-        .selectExpr(*pair, "1L AS matches")
+        .select(*pair, "weight")
     )
     return (
         on_rare_ticks.union(on_common_ticks)
         .groupBy(*pair)
-        .agg(*named(shared_ticks="sum(matches)"))
+        .agg(*named(shared_ticks="sum(weight)"))
         .where("2 * shared_ticks >= ticks")
         .drop("ticks")
     )
