@@ -21,7 +21,7 @@ def adjusted_closes(gold: DataFrame, actions: DataFrame) -> DataFrame:
     from_the_end = Window.partitionBy("symbol").orderBy(F.desc("date"))
     factor = F.product(F.expr("split_factor * dividend_factor")).over(from_the_end)
     return (
-        _closes_with_factors(gold, actions)
+        closes_with_factors(gold, actions)
         .select("date", "symbol", "close_price", factor.alias("factor"))
         .selectExpr("*", "close_price * factor AS adjusted_close")
     )
@@ -41,7 +41,7 @@ def event_study(gold: DataFrame, actions: DataFrame, reach: int = 5) -> DataFram
         for bars in range(-reach, reach + 1)
     )
     returns = (
-        _closes_with_factors(gold, actions)
+        closes_with_factors(gold, actions)
         .selectExpr(
             "date",
             f"try_divide(close_price, {expected_close}) - 1 AS daily_return",
@@ -66,7 +66,7 @@ def event_study(gold: DataFrame, actions: DataFrame, reach: int = 5) -> DataFram
     )
 
 
-def _closes_with_factors(gold: DataFrame, actions: DataFrame) -> DataFrame:
+def closes_with_factors(gold: DataFrame, actions: DataFrame) -> DataFrame:
     """Each close with the factors of the splits and dividends between it and the next bar.
 
     Repeated notices count once. Listing the months up to each bar's successor makes the match an

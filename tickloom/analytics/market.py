@@ -13,6 +13,7 @@ from tickloom.operators.bars import (
     plausible_returns,
     with_returns,
 )
+from tickloom.sources.scratch import materialize
 
 
 def movers(gold: DataFrame, places: int = 10) -> DataFrame:
@@ -79,7 +80,7 @@ def rolling_betas(gold: DataFrame, lookback: int = 60) -> DataFrame:
 
     Spark would recompute a sliding frame for every row; differences of running sums do not.
     """
-    returns = plausible_returns(gold)
+    returns = materialize(plausible_returns(gold))
     # The market has one row per date, so the calendar bounds the broadcast.
     market = returns.groupBy("date").agg(*named(market_return="avg(daily_return)"))
     terms = {

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.analytics.corporate_actions import adjusted_closes
+from tickloom.analytics.corporate_actions import closes_with_factors
 from tickloom.functions.columns import first_match, named
 from tickloom.functions.prices import is_finite
 from tickloom.functions.times import utc_date
@@ -149,12 +149,13 @@ def stale_bars(gold: DataFrame, silver: DataFrame) -> DataFrame:
 def price_gaps(gold: DataFrame, actions: DataFrame) -> DataFrame:
     """Moves of the close that are implausibly large before or after splits and dividends.
 
-    The `finding` is explained, unannounced (a notice is probably missing) or contradicted (the
-    date or ratio of a notice is in doubt).
+    The `finding` is explained if the notices account for the move. Otherwise it is contradicted if
+    a notice is in doubt, being a split or the cause of the gap, and else unannounced: the notice of
+    a split is probably missing, even if a dividend fell on that day.
     """
 
-    def move(price: str) -> str:
-        return f"try_divide({price}, lag({price}) OVER {HISTORY}) - 1"
+    def move_from(price: str) -> str:
+        return f"try_divide(close_price, lag({price}) OVER {HISTORY}) - 1"
 
     def is_gap(size: str) -> str:
         """The margin keeps rounding from tipping a move that is right at the limit over it."""
@@ -162,18 +163,20 @@ def price_gaps(gold: DataFrame, actions: DataFrame) -> DataFrame:
 
     moves = named(
         previous_date=f"lag(date) OVER {HISTORY}",
-        raw_return=move("close_price"),
-        adjusted_return=move("adjusted_close"),
-        has_notice=f"factor != lag(factor) OVER {HISTORY}",
+        raw_return=move_from("close_price"),
+        adjusted_return=move_from("close_price * split_factor * dividend_factor"),
+        has_split=f"lag(split_factor) OVER {HISTORY} != 1",
     )
     finding = first_match(
-        unannounced="NOT has_notice", contradicted=is_gap("adjusted_return"), explained="true"
+        explained=f"NOT {is_gap('adjusted_return')}",
+        contradicted=f"has_split OR NOT {is_gap('raw_return')}",
+        unannounced="true",
     )
     return (
-        adjusted_closes(gold, actions)
+        closes_with_factors(gold, actions)
         .select("date", "symbol", *moves)
         .where(f"{is_gap('raw_return')} OR {is_gap('adjusted_return')}")
-        .selectExpr("* EXCEPT (has_notice)", f"{finding} AS finding")
+        .selectExpr("* EXCEPT (has_split)", f"{finding} AS finding")
     )
 
 
