@@ -6,7 +6,7 @@ import pytest
 from tests.samples import write_awkward_data, write_empty_data
 from tickloom.operators import ordered
 from tickloom.session import build_session
-from tickloom.sources.folder import Folder
+from tickloom.sources.table import Table
 
 
 @pytest.fixture(scope="session")
@@ -20,8 +20,10 @@ def spark(tmp_path_factory):
             # Jobs this short end before the optimising compiler would pay off.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                " -Djdk.lang.Process.launchMechanism=vfork"
             ),
             "spark.buffer.pageSize": "1m",
+            "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Far from UTC and with daylight saving, to show that no result depends on the zone.
@@ -33,14 +35,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_data(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def market_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -60,24 +68,50 @@ def data_dir(request):
 
 @pytest.fixture
 def outage(monkeypatch):
-    """Make a table's next commits fail, either "before" or "after" they have reached storage."""
-    planned = {}
-    create_text = Folder.create_text
+    """Make a table's next writes fail.
+
+    They fail "before" or "after" their files are in place. In a "crash", the files are in place and
+    the job gets no chance to tidy up.
+    """
+    planned, crashed = {}, set()
+    save, tidy_up = Table._save, Table._try_to_withdraw
 
-    def unreliable(folder, name, text):
-        moment = planned[folder.path].pop() if planned.get(folder.path) else None
+    def unreliable(table, *arguments, **options):
+        moment = planned[table.path].pop() if planned.get(table.path) else None
+        (crashed.add if moment == "crash" else crashed.discard)(table.path)
         if moment != "before":
-            create_text(folder, name, text)
+            save(table, *arguments, **options)
         if moment:
             raise OSError("storage outage")
 
     def plan(table, moment, times=1):
         planned[table.path] = [moment] * times
 
-    monkeypatch.setattr(Folder, "create_text", unreliable)
+    monkeypatch.setattr(Table, "_save", unreliable)
+    monkeypatch.setattr(
+        Table, "_try_to_withdraw", lambda table, step: table.path in crashed or tidy_up(table, step)
+    )
     return plan
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The physical plan of everything that is written, counted or fetched during a test."""
+    seen, frame_type = [], type(spark.range(0))
+
+    def recording(action):
+        def record(rows):
+            seen.append(rows._jdf.queryExecution().sparkPlan().toString())
+            return action(rows)
+
+        return record
+
+    for name in ("collect", "count", "isEmpty", "toArrow"):
+        monkeypatch.setattr(frame_type, name, recording(getattr(frame_type, name)))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return seen
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

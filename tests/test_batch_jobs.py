@@ -12,6 +12,7 @@ from tickloom.operators.bars import daily_bars
 from tickloom.operators.validation import Whitelist, usable_ticks
 from tickloom.plans import bronze, gold, queries, retry, silver
 from tickloom.plans.daily_run import RunFailed, RunReport, run_daily
+from tickloom.plans.refresh import refresh
 from tickloom.quality.layers import stale_bars
 from tickloom.sources.dataset import input_table, listed_whitelist, load
 from tickloom.sources.layers import GOLD, SILVER, TICK_COLUMNS
@@ -60,7 +61,7 @@ def test_a_failed_load_raises(spark, tmp_path):
         )
 
 
-@pytest.mark.parametrize("moment", ["before", "after"])
+@pytest.mark.parametrize("moment", ["before", "after", "crash"])
 def test_a_retried_summary_writes_each_bar_once(spark, awkward_dir, source, waits, outage, moment):
     bars = scratch_table(spark, GOLD).create()
     outage(bars, moment)
@@ -75,7 +76,7 @@ def test_the_summary_gives_up_after_three_attempts(spark, source, waits, outage)
     with pytest.raises(OSError):
         gold.summarise(source("silver_ticks"), bars)
     assert waits == [5, 10]
-    assert bars.read().isEmpty()
+    assert spark.read.parquet(bars.path).isEmpty()
 
 
 def test_the_daily_run_loads_each_file_once(spark, tmp_path, inbox, waits, outage):
@@ -88,7 +89,7 @@ def test_the_daily_run_loads_each_file_once(spark, tmp_path, inbox, waits, outag
     assert_same_rows(bars.read(), MORNING_BARS)
 
     (inbox / "evening.csv").write_text(EVENING)
-    outage(ticks, "after")
+    outage(ticks, "crash")
     outage(bars, "before", times=3)
     with pytest.raises(RunFailed) as failure:
         run()
@@ -104,7 +105,7 @@ def test_promoting_again_inserts_nothing(spark, awkward_dir, source):
     quarantine = scratch_table(spark, silver.TICK_QUARANTINE)
     job = source("bronze_ticks"), ticks, quarantine, listed_whitelist(spark, awkward_dir)
     inserted = silver.promote_bronze(*job)
-    rejects = quarantine.read()
+    rejects = quarantine.read().toArrow()
     assert silver.promote_bronze(*job).isEmpty()
     assert_same_rows(ticks.read(), source("silver_ticks").read().union(inserted))
     assert_same_rows(quarantine.read(), rejects)
@@ -121,12 +122,12 @@ def test_promoting_one_date_leaves_the_others_for_later(spark, awkward_dir, sour
     quarantine = scratch_table(spark, silver.TICK_QUARANTINE)
     job = source("bronze_ticks"), ticks, quarantine, listed_whitelist(spark, awkward_dir)
     first = silver.promote_bronze(*job, dates=[day])
-    assert quarantine.partitions() == ticks.partitions_of(first) == [str(day)]
+    assert ticks.partitions_of(quarantine.read()) == ticks.partitions_of(first) == [str(day)]
     rest = silver.promote_bronze(*job)
     assert on_day(rest, day).isEmpty()
     assert_same_rows(first.union(rest), defined(awkward_dir, "promote_bronze_to_silver"))
 
-    rejects = quarantine.read()
+    rejects = quarantine.read().toArrow()
     silver.promote_bronze(*job, dates=[day])
     assert_same_rows(quarantine.read(), rejects)
 
@@ -179,7 +180,8 @@ def test_upserting_again_leaves_the_same_bars(awkward_dir, source):
     bars = scratch_copy(source("gold_bars"))
     for _ in range(2):
         gold.upsert_bars(source("silver_ticks"), bars)
-        assert_same_rows(bars.read(), defined(awkward_dir, "upsert_daily_summary").drop("change"))
+        plain = bars.spark.read.parquet(bars.path).select(GOLD.columns)
+        assert_same_rows(plain, defined(awkward_dir, "upsert_daily_summary").drop("change"))
 
 
 def test_a_backfill_rewrites_only_the_dates_it_rebuilds(awkward_dir, source):
@@ -189,7 +191,7 @@ def test_a_backfill_rewrites_only_the_dates_it_rebuilds(awkward_dir, source):
         gold.backfill(source("silver_ticks"), bars, date(2025, 2, 17), date(2025, 2, 28))
     assert_same_rows(bars.read(), defined(awkward_dir, "backfill_gold_dates").drop("rebuilt"))
     gone = {file.split("/")[-2] for file in files - set(bars.read().inputFiles())}
-    assert gone == {"part=2025-02-17", "part=2025-02-18"}
+    assert gone == {"day=2025-02-17", "day=2025-02-18"}
     with pytest.raises(ValueError):
         gold.backfill(source("silver_ticks"), bars, date(2025, 2, 18), date(2025, 2, 17))
 
@@ -200,7 +202,7 @@ def test_a_refresh_rebuilds_only_dates_with_new_ticks(spark):
         ticks.append(frame(spark, SILVER.schema, [tick]))
 
     def changes():
-        return gold.refresh(ticks, bars).selectExpr("day(date)", "open_price", "change")
+        return refresh(ticks, bars).selectExpr("day(date)", "open_price", "change")
 
     ticks, bars = scratch_table(spark, SILVER), scratch_table(spark, GOLD)
     load_tick("2025-03-03 05:00", 10.0, None)
@@ -212,9 +214,9 @@ def test_a_refresh_rebuilds_only_dates_with_new_ticks(spark):
     assert_same_rows(changes(), [(3, 9.0, "updated"), (4, 20.0, "kept")])
     assert bars.read(["2025-03-04"]).inputFiles() == files
 
-    version = bars.version()
+    digests = bars.file_digests()
     assert_same_rows(changes(), [(3, 9.0, "kept"), (4, 20.0, "kept")])
-    assert bars.version() == version
+    assert bars.file_digests() == digests
 
 
 def test_an_interrupted_repair_in_place_loses_and_doubles_nothing(
@@ -277,7 +279,7 @@ def test_ties_at_the_open_and_close_are_broken_by_the_exact_price(spark, day):
     assert_same_rows(bars.select("symbol", "open_price", "close_price"), expected)
 
 
-def test_a_refresh_notices_slow_loads_and_removed_copies(spark):
+def test_a_refresh_notices_slow_loads_removed_copies_and_emptied_dates(spark):
     ticks, bars = scratch_table(spark, SILVER), scratch_table(spark, GOLD)
 
     def load_tick(traded_at, price, loaded_at):
@@ -285,7 +287,7 @@ def test_a_refresh_notices_slow_loads_and_removed_copies(spark):
         ticks.append(frame(spark, SILVER.schema, [tick]))
 
     def assert_refresh_gives(*changes):
-        refreshed = gold.refresh(ticks, bars)
+        refreshed = refresh(ticks, bars)
         assert_same_rows(bars.read(), daily_bars(usable_ticks(ticks.read())))
         assert_same_rows(refreshed.selectExpr("day(date)", "change"), list(enumerate(changes, 1)))
 
@@ -301,4 +303,15 @@ def test_a_refresh_notices_slow_loads_and_removed_copies(spark):
     silver.deduplicate(ticks, ticks, [date(2026, 6, 2)])
     assert_refresh_gives("kept", "updated")
     assert_refresh_gives("kept", "kept")
+    ticks.overwrite(ticks.read().limit(0), dates=[date(2026, 6, 2)])
+    assert_refresh_gives("kept")
     assert bars.read(["2026-06-01"]).inputFiles() == untouched
+
+
+@pytest.mark.parametrize("query", [queries.backfill_gold_dates, queries.refresh_changed_bars])
+def test_date_ranges_reach_the_scan_of_plain_parquet(spark, awkward_dir, plans, query):
+    query(spark, awkward_dir)
+    rebuilds = [plan for plan in plans if "silver_ticks" in plan and "open_price" in plan]
+    assert rebuilds
+    for plan in rebuilds:
+        assert "GreaterThanOrEqual(timestamp," in plan and "LessThan(timestamp," in plan

@@ -8,9 +8,11 @@ from tests.support import assert_same_rows, defined
 from tickloom.cli import COMMANDS, main
 from tickloom.plans import retry
 from tickloom.plans.gold import BAR_HISTORY
+from tickloom.plans.release import HELD_BARS
 from tickloom.quality.layers import SUMMARY_QUARANTINE
 from tickloom.quality.vendor_files import LINE_QUARANTINE, LOAD_AUDIT
 from tickloom.sources.layers import BRONZE, GOLD, SILVER
+from tickloom.sources.ledger import LEDGER
 from tickloom.streaming.prices import LATEST_PRICES
 
 VENDOR_FILE = """timestamp,symbol,price,volume,exchange,data_source
@@ -34,7 +36,7 @@ def stored(spark, tmp_path):
     return lambda layout, name: layout.at(spark, str(tmp_path / name)).read()
 
 
-def test_loading_summarising_and_cleaning_up_after_a_rerun(run, stored, capsys):
+def test_loading_summarising_and_cleaning_up_after_a_rerun(run, stored):
     for _ in range(2):
         run("load-csv --input @in --silver @silver")
     run("deduplicate --silver @silver")
@@ -51,9 +53,31 @@ def test_loading_summarising_and_cleaning_up_after_a_rerun(run, stored, capsys):
     run("backfill --silver @silver --gold @gold --first-date 2026-06-01 --last-date 2026-06-02")
     assert_same_rows(stored(GOLD, "gold"), BARS)
 
-    capsys.readouterr()
-    run("unused-folders --target @gold")
-    assert len(capsys.readouterr().out.split()) == 5
+    run("archive --silver @silver --gold @gold --archive @archive --before 2026-06-02")
+    run("refresh --silver @silver --gold @gold")
+    assert (stored(SILVER, "silver").count(), stored(SILVER, "archive").count()) == (0, 2)
+    assert_same_rows(stored(GOLD, "gold"), BARS)
+
+
+def test_history_is_replayed_with_ids_and_accounted_for(run, stored):
+    run("load-csv --input @in --silver @history --ledger @ledger")
+    for _ in range(2):
+        run("publish --silver @history --target @deliveries --format parquet")
+    layers = "--bronze @bronze --silver @silver --gold @gold"
+    run(f"stream-gold --source @deliveries {layers} --checkpoint @state --ledger @ledger")
+    assert_same_rows(stored(GOLD, "gold"), BARS)
+    loaded = [("load", "accepted", 2), ("load", "header", 1), ("load", "unknown_symbol", 1)]
+    streamed = [("stream", "accepted", 2), ("stream", "redelivery", 2)]
+    assert_same_rows(stored(LEDGER, "ledger").drop("counted_at"), loaded + streamed)
+
+
+def test_a_day_outside_the_calendar_is_held_back(run, stored, awkward_dir):
+    run("load-csv --input @in --silver @silver")
+    listed = f"--listed {awkward_dir}/listed_symbols.parquet"
+    calendar = f"--calendar {awkward_dir}/trading_days.parquet"
+    run(f"release --silver @silver --gold @gold --held @held {listed} {calendar}")
+    assert stored(GOLD, "gold").isEmpty()
+    assert_same_rows(stored(HELD_BARS, "held"), [(*BARS[0], "closed_day")])
 
 
 def test_the_daily_run_reports_its_status(run, stored, capsys, monkeypatch):

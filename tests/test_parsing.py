@@ -16,10 +16,19 @@ from tests.support import assert_same_rows, at, defined, frame, records, tuples
 from tickloom.functions.times import format_time, parse_time, utc_date
 from tickloom.operators.validation import Whitelist
 from tickloom.plans.queries import publish_ticks_as_json
-from tickloom.sources.layers import TICK_COLUMNS
+from tickloom.plans.silver import load_vendor_files
+from tickloom.sources.layers import SILVER, TICK_COLUMNS
 from tickloom.sources.messages import decode_messages, message_fields, without_usual_values
+from tickloom.sources.scratch import scratch_table
 from tickloom.sources.streams import MESSAGE_SCHEMA, from_kafka_records
-from tickloom.sources.vendor_files import judge_lines, read_lines, read_numbered_lines
+from tickloom.sources.vendor_files import (
+    UnreadableName,
+    judge_lines,
+    read_lines,
+    read_numbered_lines,
+)
+from tickloom.streaming.ingest import ingest_vendor_files
+from tickloom.streaming.run import StreamRun
 
 TIME_FORM = r"\d{4}-\d\d-\d\d([T ](?!24)\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:[0-5]\d)?)?"
 NUMBER_FORM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
@@ -99,10 +108,14 @@ def mangled_messages(spark):
         '{"symbol":"A","price":"12.5","volume":30.5,"x":[{}]}',
         '{"price":1,"symbol":false,"volume":"7"}',
         USUAL_START + ',"x":"y","n":1.5}',
+        # These try to break out of the list in which payloads are parsed.
+        '{"symbol":"A","price":1}],"items":[{"symbol":"B","price":2}',
+        '1],"corrupt":null,"items":[{"seal":""},{"symbol":"B","price":2}',
     ]
     endings = [b"}", b"}}", b',"price":7}', b',"pr\\u0069ce":7}', b',"x":"\xff"}', b',"x":01}']
     payloads = [
         *RAW_PAYLOADS,
+        *map(str.encode, bases),
         *(USUAL_START.encode() + ending for ending in endings),
         b'{"symbol":"A","price":1,"volume":9223372036854775807}',
         b'{"symbol":"A","price":1,"trace":"' + b"\\n>" * 20_000 + b'"}',
@@ -150,7 +163,7 @@ def test_published_messages_carry_their_ticks(spark, data_dir):
         assert message == {key: row[key] for key in message}
 
     def in_paise(price):
-        return float(Decimal(repr(price)).quantize(Decimal("0.01"), ROUND_HALF_EVEN))
+        return float(Decimal(price).quantize(Decimal("0.01"), ROUND_HALF_EVEN))
 
     ticks = tuples(defined(data_dir, "ticks").select(TICK_COLUMNS))
     expected = [(*tick[:2], in_paise(tick[2]), *tick[3:]) for tick in ticks]
@@ -174,6 +187,37 @@ def test_whitelists_are_parameters(spark, tmp_path):
     )
 
 
+def test_a_byte_order_mark_stays_wherever_its_line_is(spark, tmp_path, setting):
+    good, mark = "2026-06-01,TCS,1,1,NSE,api", "\N{BYTE ORDER MARK}"
+    files = {
+        "a [1]%.csv": [mark + good, *[good] * 20, mark + good],
+        "b.csv": [mark + ",".join(TICK_COLUMNS), good],
+        "c {2}.csv": [good, mark + good],
+    }
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, lines in files.items():
+        (inbox / name).write_text("\n".join(lines), "utf-8")
+    setting("spark.sql.files.maxPartitionBytes", "200")
+    expected = [(name, no, line) for name in files for no, line in enumerate(files[name], 1)]
+    assert_same_rows(read_numbered_lines(spark, str(inbox)), expected)
+
+    silver, run = scratch_table(spark, SILVER), StreamRun(str(tmp_path / "checkpoint"))
+    ingest_vendor_files(str(inbox), silver, Whitelist(), run).awaitTermination()
+    assert silver.read().count() == 22
+    assert load_vendor_files(str(inbox), silver, Whitelist()).count() == 22
+
+
+def test_a_file_that_spark_would_skip_is_reported(spark, tmp_path):
+    (tmp_path / "deeper").mkdir()
+    for name in ("a.csv", "_SUCCESS", ".upload"):
+        (tmp_path / name).write_text("line")
+    assert_same_rows(read_lines(spark, str(tmp_path)), [("a.csv", "line")])
+    (tmp_path / "deeper" / "_b.csv").write_text("line")
+    with pytest.raises(UnreadableName, match="_b.csv"):
+        read_lines(spark, str(tmp_path))
+
+
 def test_kafka_records_get_distinct_ids(spark):
     schema = "partition int, offset bigint, timestamp timestamp, value binary"
     time = at("2025-03-24")

@@ -1,5 +1,6 @@
 """The plans that only large inputs trigger, forced on small ones, give the same results."""
 
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -8,6 +9,8 @@ from tests.support import assert_same_rows, defined, frame
 from tickloom.catalog import named_queries
 from tickloom.operators import correlation, lookup, ordered
 from tickloom.operators.components import connected_components
+from tickloom.operators.validation import Whitelist
+from tickloom.quality import vendor_files
 from tickloom.sources.scratch import scratch_path
 
 QUERIES = named_queries()
@@ -91,11 +94,28 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, hot_position):
 
 
 @pytest.mark.parametrize("name", ["daily_vwap_twap", "price_spikes", "trailing_tick_vwap"])
-def test_without_a_hot_key_ticks_are_shuffled_once(spark, market_dir, capsys, name):
+def test_without_a_hot_key_ticks_are_shuffled_once(spark, market_dir, capsys, plans, name):
     QUERIES[name](spark, market_dir).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == plan.count("FileScan") == 1
     assert "data_source" not in plan
+    # Looking for hot keys beforehand takes a count and a sample.
+    assert [eager.count("FileScan") for eager in plans] == [1, 1]
+
+
+def test_near_copies_of_a_file_pair_up_once_on_all_that_they_share(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BLOCK_ROWS", 7)
+    files = [f"copy-{number:02}" for number in range(30)]
+    lines = [
+        (name, f"2026-06-01,TCS,1,{volume},NSE,api")
+        for number, name in enumerate(files)
+        for volume in (*range(200), 1_000 + number)
+    ]
+    lines = frame(spark, "file_name string, line string", lines)
+    bundles = vendor_files._shared_bundles(lines.withColumnRenamed("line", "tick"))
+    assert bundles.count() == len(files)
+    expected = [(*pair, 201, 201, 200, False) for pair in combinations(files, 2)]
+    assert_same_rows(vendor_files.resent_files(lines, Whitelist()), expected)
 
 
 def test_long_chains_become_one_component_each(spark):

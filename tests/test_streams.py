@@ -1,5 +1,6 @@
 """Streams fed in many batches, with crashes and restarts, store what a single batch would."""
 
+import json
 import os
 from collections import Counter
 from datetime import timedelta
@@ -10,15 +11,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, defined, grouped, records, tuples
+from tests.support import arrow_table, assert_same_rows, at, defined, grouped, records, tuples
 from tickloom.plans.bronze import publish_ticks
 from tickloom.sources.dataset import input_table, listed_whitelist
 from tickloom.sources.layers import BRONZE, GOLD, TICK_COLUMNS
+from tickloom.sources.ledger import LEDGER, ledger_totals
 from tickloom.sources.scratch import scratch_table
-from tickloom.sources.streams import stream_json_lines, stream_message_files
+from tickloom.sources.streams import MESSAGE_SCHEMA, stream_json_lines, stream_message_files
 from tickloom.streaming import health, ingest, prices, windows
 from tickloom.streaming.run import StreamRun
 from tickloom.streaming.sinks import PENDING
+from tickloom.streaming.ticks import overdue_ticks
+
+MERGING_COLUMNS = ["start_time", "end_time", "is_final"]
 
 
 @pytest.fixture
@@ -28,7 +33,7 @@ def expected(awkward_dir):
 
 @pytest.fixture
 def feed(spark, awkward_dir, tmp_path, outage):
-    """Deliver the messages in five files while a table's commit fails, first unmade, then made."""
+    """Deliver the messages in five files while a table's write fails, first unmade, then made."""
     inbox, clock = tmp_path / "inbox", count(1_700_000_000)
     inbox.mkdir()
 
@@ -57,7 +62,7 @@ def feed(spark, awkward_dir, tmp_path, outage):
         land(first)
         land(first[:0])
         run()
-        for part, moment in (second, "before"), (third, "after"):
+        for part, moment in (second, "before"), (third, "crash"):
             land(part)
             outage(victim, moment)
             with pytest.raises(StreamingQueryException, match="storage outage"):
@@ -95,21 +100,25 @@ def test_three_layers(spark, awkward_dir, feed, expected, victim):
     layouts = BRONZE, ingest.MESSAGE_SILVER, ingest.LIVE_GOLD
     bronze, silver, gold = (scratch_table(spark, layout) for layout in layouts)
     targets = bronze, silver, gold, listed_whitelist(spark, awkward_dir)
+    ledger = scratch_table(spark, LEDGER) if targets[victim] is gold else None
     feed(
-        lambda rows, run: ingest.ingest_to_gold(rows, *targets, run),
+        lambda rows, run: ingest.ingest_to_gold(rows, *targets, run, ledger),
         targets[victim],
         in_order=False,
     )
     assert_same_rows(bronze.read(), expected("stream_messages_to_bronze"))
     assert_same_rows(silver.read(), expected("stream_messages_to_silver"))
     assert_same_rows(GOLD.at(spark, gold.path).read(), expected("stream_messages_to_gold"))
+    if ledger:
+        entries = [row for row in tuples(expected("dropped_rows_ledger")) if row[0] == "stream"]
+        assert_same_rows(ledger_totals(ledger), entries)
 
 
 def test_minute_bars_and_ticks_set_aside(spark, feed, expected):
     bars = scratch_table(spark, windows.MINUTE_BARS)
     aside = scratch_table(spark, windows.UNTIMELY_TICKS)
     feed(lambda rows, run: windows.track_minute_bars(rows, bars, aside, run), bars, in_order=True)
-    assert_same_rows(bars.read().drop("is_final"), expected("stream_minute_bars"))
+    assert_same_rows(bars.read().drop(*MERGING_COLUMNS), expected("stream_minute_bars"))
     starts = [row["bar_start"] for row in records(bars.read([PENDING]))]
     assert max(starts) - min(starts) <= timedelta(minutes=21)
     delays = tuples(expected("live_ticks").select(["message_id", "delay_seconds"]))
@@ -145,7 +154,23 @@ def test_single_table_streams(spark, feed, expected, name):
     job, layout, in_order = WATCHERS[name]
     target = scratch_table(spark, layout)
     feed(lambda rows, run: job(rows, target, run), target, in_order=in_order)
-    assert_same_rows(target.read().drop("is_final"), expected(name))
+    rows = spark.read.parquet(target.path).select(expected(name).column_names)
+    assert_same_rows(rows.dropna() if layout is windows.DIVERGENCE else rows, expected(name))
+
+
+@pytest.mark.parametrize("name", ["stream_trading_bursts", "stream_price_jumps"])
+def test_a_tick_that_comes_after_its_rows_are_final_is_set_aside(spark, tmp_path, name):
+    job, layout, _ = WATCHERS[name]
+    target, inbox = scratch_table(spark, layout), tmp_path / "inbox"
+    inbox.mkdir()
+    for number, clock in enumerate(["05:00", "04:00"]):
+        time = f"2025-03-24T{clock}"
+        payload = json.dumps({"timestamp": time, "symbol": "TCS", "price": 1}).encode()
+        delivery = arrow_table(MESSAGE_SCHEMA, [(number, at(time), payload)])
+        pq.write_table(delivery, inbox / f"{number}.parquet")
+        stream = stream_message_files(spark, str(inbox))
+        job(stream, target, StreamRun(str(tmp_path / "checkpoint"))).awaitTermination()
+    assert_same_rows(overdue_ticks(target).read().select("message_id", "reason"), [(1, "overdue")])
 
 
 def test_vendor_files_are_loaded_once_as_they_land(spark, market_dir, tmp_path, outage):
@@ -163,7 +188,7 @@ def test_vendor_files_are_loaded_once_as_they_land(spark, market_dir, tmp_path,
         ingest.ingest_vendor_files(*job, files_per_batch=4).awaitTermination()
 
     land_and_load(files[::2], modified_at=1_700_000_000)
-    outage(silver, "after")
+    outage(silver, "crash")
     with pytest.raises(StreamingQueryException, match="storage outage"):
         land_and_load(files[1::2], modified_at=1_600_000_000)
     land_and_load([], modified_at=0)

@@ -1,13 +1,13 @@
 from datetime import date
-from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import assert_same_rows, frame
-from tickloom.sources.table import Layout, Step, Table, TableError
+from tests.support import assert_same_rows, at, frame
+from tickloom.sources.table import NO_DAY, Layout, Step, Table, TableError
 
-LAYOUT = Layout("date date, value bigint", partition_by="date")
+LAYOUT = Layout("date date, value bigint", dated_by="date")
 MONDAY, TUESDAY = date(2025, 3, 24), date(2025, 3, 25)
 ROWS = [(MONDAY, 1), (TUESDAY, 2), (None, 3)]
 
@@ -25,13 +25,21 @@ def table(spark, tmp_path, rows_of):
 
 
 def reopened(table):
-    return Table.open(table.spark, table.path)
+    return Table.open(table.spark, table.path, "date")
+
+
+def assert_holds(table, rows):
+    """For the table's own reader, for Spark's plain one, and for another engine."""
+    assert_same_rows(reopened(table).read(), rows)
+    assert_same_rows(table.spark.read.parquet(table.path).select(LAYOUT.columns), rows)
+    plain = duckdb.sql(f"SELECT date, value FROM '{table.path}/day=*/*.parquet'").fetchall()
+    assert_same_rows(plain, rows)
 
 
 def test_a_new_table_is_empty_and_has_its_schema(spark, tmp_path):
-    rows = LAYOUT.at(spark, str(tmp_path)).create().read()
-    assert rows.dtypes == [("date", "date"), ("value", "bigint")]
-    assert rows.isEmpty()
+    table = LAYOUT.at(spark, str(tmp_path)).create()
+    assert reopened(table).layout == LAYOUT
+    assert_holds(table, [])
 
 
 def test_reading_an_absent_table_fails(spark, tmp_path):
@@ -48,73 +56,57 @@ def test_a_partition_is_read_without_the_others(table):
 def test_replace_touches_only_the_written_partitions(table, rows_of):
     untouched = table.read([str(TUESDAY)]).inputFiles()
     table.replace(rows_of((MONDAY, 9)))
-    assert_same_rows(reopened(table).read(), [(MONDAY, 9), *ROWS[1:]])
+    assert_holds(table, [(MONDAY, 9), *ROWS[1:]])
     assert table.read([str(TUESDAY)]).inputFiles() == untouched
 
 
-def test_an_append_can_take_the_place_of_a_partition(table, rows_of):
-    table.append(rows_of((MONDAY, 9)), instead_of=["none"])
-    assert_same_rows(reopened(table).read(), [(MONDAY, 9), *ROWS[:2]])
-
-
 def test_overwriting_some_dates_empties_those_that_get_no_rows(table, rows_of):
     table.overwrite(rows_of((MONDAY, 9)), dates=[MONDAY, TUESDAY])
-    assert_same_rows(reopened(table).read_dates([]), [(MONDAY, 9), (None, 3)])
+    assert_holds(table, [(MONDAY, 9), (None, 3)])
     assert table.read_dates([TUESDAY]).isEmpty()
 
 
-def test_a_reader_keeps_its_rows_while_the_table_is_overwritten(table, rows_of):
-    before = table.read()
-    table.overwrite(rows_of((MONDAY, 9)))
-    assert_same_rows(before, ROWS)
-    assert_same_rows(table.read(), [(MONDAY, 9)])
-    unused = table.unused_folders()
-    assert len(unused) == 3 and all(Path(folder).exists() for folder in unused)
-
+def test_a_table_can_be_overwritten_from_its_own_rows(table):
+    table.overwrite(table.read().where("value = 2").selectExpr("date", "value * 2 AS value"))
+    assert_holds(table, [(TUESDAY, 4)])
 
-def test_a_repeated_step_writes_nothing_and_returns_its_first_rows(table, rows_of):
-    table.append(rows_of((MONDAY, 4)), Step("feed", 0))
-    repeated = reopened(table).append(rows_of((MONDAY, 5)), Step("feed", 0))
-    table.append(rows_of((MONDAY, 6)), Step("other feed", 0))
-    assert_same_rows(repeated.rows(), [(MONDAY, 4)])
-    assert_same_rows(table.read(), [*ROWS, (MONDAY, 4), (MONDAY, 6)])
 
-
-def test_a_write_that_fails_midway_leaves_no_rows(spark, table):
-    value = "IF(id = 7, raise_error('lost'), id) AS value"
-    with pytest.raises(Exception, match="lost"):
-        table.append(spark.range(8).selectExpr(f"DATE'{MONDAY}' AS date", value), cluster=False)
-    assert_same_rows(reopened(table).read(), ROWS)
+def test_a_retried_step_takes_the_place_of_its_first_attempt(table, rows_of):
+    table.append(rows_of((MONDAY, 4), (date(2025, 3, 26), 4)), Step("feed-0"))
+    table.append(rows_of((MONDAY, 6)), Step("other-0"))
+    repeated = reopened(table).append(rows_of((MONDAY, 5)), Step("feed-0", is_retry=True))
+    assert_same_rows(repeated.rows(), [(MONDAY, 5)])
+    assert_holds(table, [*ROWS, (MONDAY, 5), (MONDAY, 6)])
 
 
-def test_a_wrong_row_count_is_refused(table, rows_of):
-    with pytest.raises(TableError, match="1 rows instead of 3"):
-        table.overwrite(rows_of(ROWS[0]), expected_rows=3)
-    assert_same_rows(table.read(), ROWS)
+def test_an_append_that_fails_with_its_files_in_place_withdraws_them(table, rows_of, outage):
+    outage(table, "after")
+    with pytest.raises(OSError):
+        table.append(rows_of((MONDAY, 4), (date(2025, 3, 26), 5)))
+    assert_holds(table, ROWS)
 
 
-def test_a_rewrite_does_not_erase_what_another_job_appended_meanwhile(table, rows_of):
-    doubled = table.read().selectExpr("date", "value * 2 AS value")
-    reopened(table).append(rows_of((MONDAY, 7)))
-    with pytest.raises(TableError, match="another job"):
-        table.replace(doubled)
-    assert_same_rows(table.read(), [*ROWS, (MONDAY, 7)])
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_a_write_that_fails_midway_leaves_no_rows(spark, table, write):
+    value = "IF(id = 7, raise_error('lost'), id) AS value"
+    with pytest.raises(Exception, match="lost"):
+        write(table, spark.range(8).selectExpr(f"DATE'{MONDAY}' AS date", value), cluster=False)
+    assert_holds(table, ROWS)
 
 
-def test_an_idle_writer_catches_up_after_old_commits_have_expired(table, rows_of):
-    for value in 7, 8:
-        reopened(table).append(rows_of((MONDAY, value)))
-    for commit in sorted(Path(table.path).glob("_commits/*.json"))[:-1]:
-        commit.unlink()
-    table.append(rows_of((MONDAY, 9)))
-    assert_same_rows(reopened(table).read(), [*ROWS, (MONDAY, 7), (MONDAY, 8), (MONDAY, 9)])
+def test_days_of_plain_parquet_are_cut_at_midnight_utc(spark, tmp_path):
+    layout, path = Layout("time timestamp", dated_by="time"), str(tmp_path / "plain")
+    days = ("1969-12-31", "2025-03-24", "2025-03-25", "2025-03-26")
+    rows = [(at(f"{day} {time}"),) for day in days for time in ("00:00", "23:59:59.999999")]
+    frame(spark, layout.schema, [*rows, (None,)]).write.parquet(path)
+    assert_same_rows(layout.at(spark, path).read(days[:3]), rows[:6])
 
 
 def test_plain_parquet_is_read_but_never_written(spark, tmp_path, rows_of):
     path = str(tmp_path / "plain")
     rows_of(*ROWS).write.parquet(path)
     plain = LAYOUT.at(spark, path)
-    assert_same_rows(plain.read([str(TUESDAY), "none"]), ROWS[1:])
+    assert_same_rows(plain.read([str(TUESDAY), NO_DAY]), ROWS[1:])
     with pytest.raises(TableError, match="other data"):
         plain.overwrite(rows_of())
     assert_same_rows(plain.read(), ROWS)

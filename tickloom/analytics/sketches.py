@@ -16,7 +16,7 @@ from tickloom.sources.messages import accepted_messages
 from tickloom.sources.table import Layout, Table
 
 DAILY_SKETCHES = Layout(
-    "date date, tick_count bigint, symbols binary, trades binary", partition_by="date"
+    "date date, tick_count bigint, symbols binary, trades binary", dated_by="date"
 )
 
 # Quantiles are off by about 0.02 percent in rank, and distinct counts by about 0.8 percent.

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.cli import batch, live, reports
 from tickloom.cli.options import Call, Command
-from tickloom.session import STREAM_SETTINGS, build_session
+from tickloom.session import build_session
 
 COMMANDS = [
     member
@@ -26,7 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     call = _parser().parse_args(arguments, Call())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    call.spark = SparkSession.getActiveSession() or build_session(overrides=STREAM_SETTINGS)
+    call.spark = SparkSession.getActiveSession() or build_session()
     outcome = call.action(call)
     if isinstance(outcome, StreamingQuery):
         outcome.awaitTermination()

@@ -8,7 +8,10 @@ from dataclasses import asdict
 
 from tickloom.cli.options import LAYERS, WHITELIST, Call, command
 from tickloom.plans import bronze, gold, silver
+from tickloom.plans.archive import ARCHIVE, archive_ticks
 from tickloom.plans.daily_run import RunFailed, run_daily
+from tickloom.plans.refresh import refresh as refresh_bars
+from tickloom.plans.release import HELD_BARS, ReleaseLimits, release_bars
 from tickloom.quality import layers as layer_checks
 from tickloom.quality import vendor_files as vendor_checks
 from tickloom.sources.streams import MESSAGE_SCHEMA
@@ -17,11 +20,18 @@ from tickloom.sources.vendor_files import read_lines, read_numbered_lines
 
 log = logging.getLogger(__name__)
 
+_LIMITS = {
+    name.replace("_", "-"): {"type": int, "default": default}
+    for name, default in asdict(ReleaseLimits()).items()
+}
+_PUBLISHED_FORMAT = {"choices": ["json-lines", "parquet"], "default": "json-lines"}
 
-@command("input", "silver", *WHITELIST)
+
+@command("input", "silver", "ledger", *WHITELIST)
 def load_csv(call: Call) -> None:
     """Append the valid lines of a folder of vendor files to silver."""
-    silver.load_vendor_files(call.input, call.table("silver"), call.whitelist())
+    ticks = call.table("silver")
+    silver.load_vendor_files(call.input, ticks, call.whitelist(), call.ledger_table())
 
 
 @command("input", "quarantine", "audit", *WHITELIST)
@@ -41,18 +51,18 @@ def merge_csv(call: Call) -> None:
     silver.merge_vendor_lines(lines, call.table("silver"), call.whitelist())
 
 
-@command("silver", "gold")
+@command("silver", "gold", "ledger")
 def summarise(call: Call) -> None:
     """Append the daily bars of silver to gold."""
-    gold.summarise(call.table("silver"), call.table("gold"))
+    gold.summarise(call.table("silver"), call.table("gold"), ledger=call.ledger_table())
 
 
-@command("input", "silver", "gold", "checkpoint", *WHITELIST)
+@command("input", "silver", "gold", "checkpoint", "ledger", *WHITELIST)
 def daily_run(call: Call) -> int:
     """Load the new vendor files, bring gold up to date and print the status as JSON."""
-    tables = call.table("silver"), call.table("gold")
+    places = call.input, call.table("silver"), call.table("gold"), call.checkpoint
     try:
-        report = run_daily(call.input, *tables, call.checkpoint, call.whitelist())
+        report = run_daily(*places, call.whitelist(), ledger=call.ledger_table())
     except RunFailed as failure:
         log.exception("daily run failed")
         report = failure.report
@@ -78,7 +88,7 @@ def deduplicate(call: Call) -> None:
 @command("ticks", "dates")
 def compact(call: Call) -> None:
     """Rewrite bronze or silver as few sorted files per trading date and show the manifest."""
-    table = Table.open(call.spark, call.ticks)
+    table = Table.open(call.spark, call.ticks, dated_by="timestamp")
     silver.compact(table, table, call.dates).orderBy("date").show(truncate=False)
 
 
@@ -97,7 +107,7 @@ def backfill(call: Call) -> None:
 @command("silver", "gold", "loaded-before")
 def refresh(call: Call) -> None:
     """Rebuild the gold dates whose ticks have changed since the last refresh."""
-    gold.refresh(call.table("silver"), call.table("gold"), call.loaded_before)
+    refresh_bars(call.table("silver"), call.table("gold"), call.loaded_before)
 
 
 @command("gold", "quarantine")
@@ -127,10 +137,11 @@ def replay(call: Call) -> None:
     bronze.replay_messages(retained, call.table("bronze"))
 
 
-@command("silver", "target")
+@command("silver", "target", format=_PUBLISHED_FORMAT)
 def publish(call: Call) -> None:
-    """Write the silver ticks to a folder as JSON lines."""
-    bronze.publish_ticks(call.table("silver"), call.target)
+    """Write the silver ticks to a folder as JSON lines, or as Parquet deliveries with ids."""
+    write = bronze.publish_deliveries if call.format == "parquet" else bronze.publish_ticks
+    write(call.table("silver"), call.target)
 
 
 @command("layer", "input", "target")
@@ -140,7 +151,17 @@ def import_parquet(call: Call) -> None:
     call.table("target", layout).append(call.table("input", layout).read())
 
 
-@command("target")
-def unused_folders(call: Call) -> None:
-    """Print the folders of a table that no longer hold any of its rows."""
-    print(*Table.open(call.spark, call.target).unused_folders(), sep="\n")
+@command("silver", "gold", "archive", "before")
+def archive(call: Call) -> None:
+    """Move the ticks of old dates from silver to the archive, once gold holds their bars."""
+    tables = call.table("silver"), call.table("gold"), call.table("archive", ARCHIVE)
+    archive_ticks(*tables, call.before)
+
+
+@command("silver", "gold", "held", "listed", "calendar", "dates", "output", **_LIMITS)
+def release(call: Call) -> None:
+    """Write to gold the bars of the dates that pass the checks, and hold back the others."""
+    tables = call.table("silver"), call.table("gold"), call.table("held", HELD_BARS)
+    references = map(call.spark.read.parquet, (call.listed, call.calendar))
+    limits = ReleaseLimits(**{name: getattr(call, name) for name in asdict(ReleaseLimits())})
+    call.deliver(release_bars(*tables, *references, limits, call.dates))

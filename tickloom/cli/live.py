@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.cli.options import LAYERS, WHITELIST, Call, command
+from tickloom.plans.warehouse import Warehouse
 from tickloom.sources.layers import BRONZE
 from tickloom.streaming import health, ingest, prices, windows
 
@@ -37,23 +38,32 @@ def stream_silver(call: Call) -> StreamingQuery:
     return ingest.ingest_to_silver(call.stream(), ticks, rejects, call.whitelist(), call.run())
 
 
-@command(*_STREAM, *LAYERS, *WHITELIST)
+@command(*_STREAM, *LAYERS, "ledger", *WHITELIST)
 def stream_gold(call: Call) -> StreamingQuery:
     """Carry tick messages through bronze and silver to gold."""
     layouts = BRONZE, ingest.MESSAGE_SILVER, ingest.LIVE_GOLD
     tables = map(call.table, LAYERS, layouts)
-    return ingest.ingest_to_gold(call.stream(), *tables, call.whitelist(), call.run())
+    return ingest.ingest_to_gold(
+        call.stream(), *tables, call.whitelist(), call.run(), call.ledger_table()
+    )
 
 
-@command("input", "silver", *_RUN, *WHITELIST)
+@command("input", "silver", "ledger", *_RUN, *WHITELIST)
 def stream_files(call: Call) -> StreamingQuery:
     """Load vendor files into silver as they land in a folder."""
     ticks = call.table("silver", ingest.FILE_SILVER)
     return ingest.ingest_vendor_files(
-        call.input, ticks, call.whitelist(), call.run(), call.files_per_batch
+        call.input, ticks, call.whitelist(), call.run(), call.files_per_batch, call.ledger_table()
     )
 
 
+@command("source", "format", "files-per-batch", "input", "warehouse", *WHITELIST)
+def update_warehouse(call: Call) -> None:
+    """Take new messages and vendor files into the three layers as named SQL tables."""
+    warehouse = Warehouse(call.spark, call.warehouse)
+    warehouse.update(call.stream(needs_ids=False), call.input, call.whitelist())
+
+
 @command(*_STREAM, "target", "set-aside")
 def stream_minute_bars(call: Call) -> StreamingQuery:
     """Keep one-minute bars of the live ticks and set untimely ticks aside."""

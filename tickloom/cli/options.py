@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.operators.validation import DEFAULT_EXCHANGES, DEFAULT_SYMBOLS, Whitelist
 from tickloom.sources import streams
 from tickloom.sources.layers import BRONZE, GOLD, SILVER
+from tickloom.sources.ledger import LEDGER
 from tickloom.sources.table import Layout, Table
 from tickloom.streaming.run import StreamRun
 
@@ -36,6 +37,8 @@ _OPTIONS = {
     "files-per-batch": {"type": int, "help": "work off a backlog in steps of this many files"},
     "interval": {"help": "such as '5 seconds'; without it, stop once nothing is waiting"},
     "dead-letters": {"help": "table for the messages that cannot be decoded"},
+    "ledger": {"help": "table that counts the accepted and dropped rows by reason"},
+    "before": {"required": True, "type": date.fromisoformat, "help": "the first date that stays"},
     "first-date": {"required": True, "type": date.fromisoformat},
     "last-date": {"required": True, "type": date.fromisoformat},
     "dates": {"nargs": "+", "type": date.fromisoformat, "default": (), "help": "default: all"},
@@ -55,6 +58,9 @@ class Call(argparse.Namespace):
         """The table at an option's path. An option named after a layer implies the layout."""
         return (layout or LAYERS[option]).at(self.spark, getattr(self, option))
 
+    def ledger_table(self) -> Table | None:
+        return self.table("ledger", LEDGER) if self.ledger else None
+
     def whitelist(self) -> Whitelist:
         listed = self.spark.read.parquet(self.symbol_table) if self.symbol_table else self.symbols
         return Whitelist(listed, self.exchanges)

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.functions.times import DAY, MICROS
+from tickloom.operators.lookup import Lookup
 from tickloom.operators.novelty import not_yet_stored
 from tickloom.operators.validation import usable_ticks
 from tickloom.sources.layers import TICK_COLUMNS
-from tickloom.sources.messages import accepted_messages, encode_messages
+from tickloom.sources.messages import accepted_messages, decode_messages, encode_messages
 from tickloom.sources.scratch import materialize
-from tickloom.sources.table import Table
+from tickloom.sources.table import Layout, Table
 
 RETENTION_SECONDS = 7 * DAY
 
+_FILE_NUMBERS = Layout("file string, number bigint")
+_ROW_BITS = 34
+
 
 def replay_messages(
     messages: DataFrame, bronze: Table, retention_seconds: int = RETENTION_SECONDS
@@ -30,14 +34,41 @@ def replay_messages(
     ticks = materialize(accepted_messages(retained).drop("publish_time"))
     stored = bronze.create().read(bronze.partitions_of(ticks))
     missing = not_yet_stored(ticks, stored, TICK_COLUMNS, message_id="min(message_id)")
-    return bronze.append(missing).rows("message_id bigint").selectExpr("message_id", *TICK_COLUMNS)
+    missing = materialize(missing.select("message_id", *TICK_COLUMNS))
+    bronze.append(missing)
+    return missing
 
 
 def publish_ticks(silver: Table, folder: str) -> DataFrame:
     """Add the usable ticks to a folder as JSON lines, so that a stream can replay history.
 
-    Returns each message next to the values that it carries.
+    Returns the folder's messages, each next to the values that it decodes to.
+    """
+    encode_messages(usable_ticks(silver.read())).select("message").write.mode("append").text(folder)
+    stored = silver.spark.read.text(folder).selectExpr("binary(value) AS payload")
+    return decode_messages(stored).selectExpr(*TICK_COLUMNS, "string(payload) AS message")
+
+
+def publish_deliveries(silver: Table, folder: str) -> None:
+    """Add the usable ticks to a folder as deliveries with ids, which every stream job can read.
+
+    A tick's id is the number of its file and its row in it, so it takes no shuffle, and identical
+    ticks differ. The files' numbers are stored first. Publishing again, after a stop or a new load,
+    thus only redelivers what was sent before, provided that silver was not rewritten in between.
+    Each message counts as published at the time of its trade.
     """
-    messages = encode_messages(usable_ticks(silver.read()))
-    messages.selectExpr("message").write.mode("append").text(folder)
-    return messages
+    placed = silver.read().selectExpr("*", "_metadata.file_path AS file", "_metadata.row_index")
+    numbered = _FILE_NUMBERS.at(silver.spark, f"{folder}/_files").create()
+    known = numbered.read()
+    last = known.selectExpr("coalesce(max(number), 0)").first()[0]
+    new_files = placed.select("file").distinct().join(known, "file", "anti")
+    number = f"{last}L + row_number() OVER (ORDER BY file) AS number"
+    numbered.append(new_files.selectExpr("file", number))
+
+    messages = encode_messages(usable_ticks(Lookup(numbered.read(), ["file"]).join(placed)))
+    deliveries = messages.selectExpr(
+        f"shiftleft(number, {_ROW_BITS}) + row_index AS message_id",
+        "timestamp AS publish_time",
+        "binary(message) AS payload",
+    )
+    deliveries.write.mode("append").parquet(folder)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from tickloom.operators.validation import Whitelist
-from tickloom.plans.gold import refresh
+from tickloom.plans.refresh import refresh
 from tickloom.plans.retry import RETRY_WAITS_SECONDS, with_retries
 from tickloom.sources.table import Table
 from tickloom.streaming.ingest import ingest_vendor_files
@@ -39,17 +39,20 @@ def run_daily(
     checkpoint: str,
     whitelist: Whitelist,
     waits: Sequence[float] = RETRY_WAITS_SECONDS,
+    ledger: Table | None = None,
 ) -> RunReport:
     """Load the vendor files that no run has loaded yet, then rebuild the gold dates they touch.
 
     The checkpoint folder remembers the loaded files, and gold how far it has read silver, so a
-    run that is restarted or repeated leaves the same rows.
+    run that is restarted or repeated leaves the same rows. The verdicts on all lines are logged,
+    and added to the `ledger` if there is one.
     """
 
-    def load_new_files() -> None:
-        ingest_vendor_files(folder, silver, whitelist, StreamRun(checkpoint)).awaitTermination()
+    def load_new_files(attempt: int) -> None:
+        run = StreamRun(checkpoint)
+        ingest_vendor_files(folder, silver, whitelist, run, ledger=ledger).awaitTermination()
 
-    stages = {"silver": load_new_files, "gold": lambda: refresh(silver, gold)}
+    stages = {"silver": load_new_files, "gold": lambda attempt: refresh(silver, gold)}
     attempts = {}
     for stage, action in stages.items():
         try:

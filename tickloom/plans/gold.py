@@ -2,53 +2,73 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import first_match, named
-from tickloom.functions.prices import BAR
 from tickloom.functions.times import utc_date
 from tickloom.operators.bars import BAR_PREFERENCE, daily_bars, timed_bars
 from tickloom.operators.ordered import in_order
-from tickloom.operators.validation import BAR_RULES, usable_ticks
+from tickloom.operators.validation import BAR_RULES, SUMMARY_RULES, usable_ticks
 from tickloom.plans.retry import RETRY_WAITS_SECONDS, with_retries
 from tickloom.sources.layers import BAR_SCHEMA, GOLD
+from tickloom.sources.ledger import record_outcomes
 from tickloom.sources.scratch import materialize
 from tickloom.sources.table import Layout, Step, Table
 
 BAR_QUARANTINE = Layout(f"{GOLD.schema}, verdict string")
 BAR_HISTORY = Layout(
     f"date date, symbol string, version int, valid_from date, valid_to date, {BAR_SCHEMA}",
-    partition_by="date",
+    dated_by="date",
 )
 
 _BAR_KEY = ["date", "symbol"]
 
-# Rows without a load time count as loaded before all others.
-_LOAD_MICROS = f"coalesce(unix_micros(processed_at), {-(2**62)})"
-
 
 def summarise(
-    silver: Table, gold: Table, waits: Sequence[float] = RETRY_WAITS_SECONDS
+    silver: Table,
+    gold: Table,
+    waits: Sequence[float] = RETRY_WAITS_SECONDS,
+    ledger: Table | None = None,
 ) -> DataFrame:
     """Append one bar per date and symbol of silver to gold, trying again after each wait.
 
-    A failed attempt leaves no bars behind. Returns the gold table.
+    A failed attempt leaves no bars behind. A `ledger` gets the numbers of used and refused rows,
+    from the same pass. Returns the gold table.
     """
-    this_run = Step("summarise", uuid.uuid4().hex)
-    with_retries(
-        "daily summary",
-        lambda: gold.append(daily_bars(usable_ticks(silver.read())), this_run),
-        waits,
-    )
+    load_id = Step().load_id
+
+    def append_bars(attempt: int) -> None:
+        step = Step(load_id, is_retry=attempt > 1)
+        if ledger is None:
+            gold.append(daily_bars(usable_ticks(silver.read())), step)
+            return
+        bars = materialize(_bars_by_outcome(silver.read()))
+        counts = dict(bars.groupBy("outcome").agg(F.sum("tick_count")).collect())
+        record_outcomes("summary", counts, ledger, step)
+        try:
+            gold.append(bars.where("outcome = 'accepted' AND high_price >= low_price"), step)
+        except Exception:
+            ledger.create().withdraw(step)
+            raise
+
+    with_retries("daily summary", append_bars, waits)
     return gold.read()
 
 
+def _bars_by_outcome(silver: DataFrame) -> DataFrame:
+    """The bars, and for each reason of refusal one blank bar that only counts its rows."""
+    judged = silver.selectExpr("*", f"{first_match(**SUMMARY_RULES, accepted='true')} AS outcome")
+    values = ("timestamp", "symbol", "price", "volume")
+    blanked = {name: f"IF(outcome = 'accepted', {name}, NULL)" for name in values}
+    ticks = judged.select("outcome", *named(**blanked))
+    return timed_bars(ticks.selectExpr("*", f"{utc_date()} AS date"), "outcome")
+
+
 def upsert_bars(silver: Table, gold: Table) -> DataFrame:
     """Merge the bars of all silver ticks into gold, so that reruns add no duplicates.
 
@@ -59,8 +79,8 @@ def upsert_bars(silver: Table, gold: Table) -> DataFrame:
     kept = stored.join(bars, _BAR_KEY, "anti").selectExpr("*", "'kept' AS change")
     stored_keys = stored.selectExpr(*_BAR_KEY, "'replaced' AS change").distinct()
     fresh = bars.join(stored_keys, _BAR_KEY, "left").fillna({"change": "inserted"})
-    written = gold.replace(kept.unionByName(fresh))
-    return written.rows("change string").union(written.other_rows().selectExpr("*", "'kept'"))
+    merged = materialize(kept.unionByName(fresh))
+    return merged.union(gold.replace(merged).other_rows().selectExpr("*", "'kept'"))
 
 
 def backfill(silver: Table, gold: Table, first_date: date, last_date: date) -> DataFrame:
@@ -77,65 +97,6 @@ def backfill(silver: Table, gold: Table, first_date: date, last_date: date) -> D
     return rebuilt.union(written.other_rows().selectExpr("*", "false"))
 
 
-@dataclass(frozen=True)
-class _Progress:
-    """How far gold has read silver: to the `latest_load`, and all of that `version` if known."""
-
-    source: str | None = None
-    version: int | None = None
-    latest_load: int | None = None
-
-
-def refresh(silver: Table, gold: Table, loaded_before: datetime | None = None) -> DataFrame:
-    """Rebuild the gold dates whose ticks have changed since the last refresh, however old.
-
-    The progress is committed together with the bars. A table's own commits tell which dates have
-    changed, so no others are opened and a load that ends out of turn is not missed. In plain
-    Parquet, new ticks are found by `processed_at`. Ticks loaded at or after `loaded_before` wait
-    for a later run. Returns the whole table with each bar's `change`: inserted, updated or kept.
-    """
-
-    def ticks(partitions: list[str] | None = None) -> DataFrame:
-        rows = usable_ticks(silver.read(partitions))
-        if loaded_before is None:
-            return rows
-        return rows.where(F.isnull("processed_at") | (F.col("processed_at") < loaded_before))
-
-    done, version = _Progress(**(gold.create().position("refresh") or {})), silver.version()
-    is_first_run = done.latest_load is None
-    is_new = "true" if is_first_run else f"processed_at > timestamp_micros({done.latest_load})"
-    if done.source == silver.path and done.version is not None:
-        suspects = ticks(silver.changed_since(done.version))
-    else:
-        suspects = ticks().where(is_new)
-    latest_load_by_date = dict(
-        suspects.groupBy(*named(part=silver.layout.partition_name))
-        .agg(*named(latest_load=f"max({_LOAD_MICROS})"))
-        .collect()
-    )
-    if not latest_load_by_date:
-        return gold.read().selectExpr("*", "'kept' AS change")
-
-    dates = list(latest_load_by_date)
-    reached = max({done.latest_load, *latest_load_by_date.values()} - {None})
-    bars = _bars_with_change(
-        ticks(dates).where(f"{_LOAD_MICROS} <= {reached}"), is_new, stored=gold.read(dates)
-    )
-    progress = _Progress(silver.path, version if loaded_before is None else None, reached)
-    written = gold.replace(bars, Step("refresh", asdict(progress)))
-    return written.rows("change string").union(written.other_rows().selectExpr("*", "'kept'"))
-
-
-def _bars_with_change(ticks: DataFrame, is_new: str, stored: DataFrame) -> DataFrame:
-    bar = f"struct({', '.join(BAR)})"
-    earlier = stored.groupBy(*_BAR_KEY).agg(*named(earlier=f"max({bar})"))
-    change = first_match(
-        inserted="earlier IS NULL", updated=f"new_ticks > 0 OR earlier != {bar}", kept="true"
-    )
-    bars = daily_bars(ticks, new_ticks=is_new).join(earlier, _BAR_KEY, "left")
-    return bars.selectExpr(*GOLD.columns, f"{change} AS change")
-
-
 def judge_bars(gold: DataFrame) -> DataFrame:
     """Add each stored row's `verdict`: the first rule it breaks, or else kept or superseded."""
     checked = gold.selectExpr("*", f"{first_match(**BAR_RULES)} AS fault")
@@ -152,10 +113,9 @@ def repair(gold: Table, target: Table, quarantine: Table) -> DataFrame:
     """
     judged = materialize(judge_bars(gold.read()))
     # The quarantine comes first, so a stop in between cannot lose the rejected rows, and its step
-    # names the version that was judged, so the next run does not add them again.
-    version = gold.version()
-    step = Step(f"repair {gold.path}", uuid.uuid4().hex if version is None else version)
-    quarantine.append(judged.where("verdict != 'kept'"), step)
+    # names the files that were judged, so the next run does not add their rejects twice.
+    files = hashlib.sha256(str(gold.file_digests()).encode()).hexdigest()
+    quarantine.append(judged.where("verdict != 'kept'"), Step(f"repair-{files}", is_retry=True))
     target.overwrite(judged.where("verdict = 'kept'").drop("verdict"))
     return judged
 

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.plans import bronze, gold, silver, views
+from tickloom.plans import archive, bronze, gold, release, silver, views
 from tickloom.plans.daily_run import run_daily
-from tickloom.sources.dataset import input_table, listed_whitelist, load, vendor_folder
-from tickloom.sources.layers import GOLD, SILVER
+from tickloom.plans.refresh import refresh
+from tickloom.plans.warehouse import Warehouse
+from tickloom.sources.dataset import (
+    input_table,
+    listed_whitelist,
+    load,
+    message_stream,
+    vendor_folder,
+)
+from tickloom.sources.layers import BRONZE, GOLD, SILVER
+from tickloom.sources.ledger import LEDGER, ledger_totals
 from tickloom.sources.scratch import scratch_copy, scratch_path, scratch_table
+from tickloom.streaming.ingest import LIVE_GOLD, MESSAGE_SILVER, ingest_to_gold
+from tickloom.streaming.run import StreamRun
 
 
 def load_csv_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +118,8 @@ def refresh_changed_bars(
 ) -> DataFrame:
     """Gold as built from the loads before a first run, then refreshed with all later loads."""
     ticks, bars = input_table(spark, data_dir, "silver_ticks"), scratch_table(spark, GOLD)
-    gold.refresh(ticks, bars, loaded_before=first_run_at)
-    return gold.refresh(ticks, bars)
+    refresh(ticks, bars, loaded_before=first_run_at)
+    return refresh(ticks, bars)
 
 
 def repair_gold_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,3 +147,49 @@ def combined_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars from silver, filled in with provisional bars from bronze."""
     inputs = ("silver_ticks", "bronze_ticks", "listed_symbols")
     return views.bars_with_provisional(*(load(spark, data_dir, name) for name in inputs))
+
+
+def archive_expired_ticks(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 3, 1)
+) -> DataFrame:
+    """Rows per date in copies of silver and gold, and in the archive that old ticks moved to."""
+    ticks = scratch_copy(input_table(spark, data_dir, "silver_ticks"))
+    bars = scratch_copy(input_table(spark, data_dir, "gold_bars"), cluster=True)
+    archived = scratch_table(spark, archive.ARCHIVE)
+    archive.archive_ticks(ticks, bars, archived, cutoff)
+    return archive.retention_manifest(ticks.read(), archived.read(), bars.read())
+
+
+def gated_gold_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each silver date's checks and verdict, with the bars that it released to a new gold table."""
+    return release.release_bars(
+        input_table(spark, data_dir, "silver_ticks"),
+        scratch_table(spark, GOLD),
+        scratch_table(spark, release.HELD_BARS),
+        load(spark, data_dir, "listed_symbols"),
+        load(spark, data_dir, "trading_days"),
+    )
+
+
+def dropped_rows_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows the stream, the file load and the daily summary accept or drop, and why."""
+    ledger, whitelist = scratch_table(spark, LEDGER), listed_whitelist(spark, data_dir)
+    live_layers = (scratch_table(spark, layout) for layout in (BRONZE, MESSAGE_SILVER, LIVE_GOLD))
+    messages, run = message_stream(spark, data_dir), StreamRun(scratch_path(spark, "checkpoint"))
+    ingest_to_gold(messages, *live_layers, whitelist, run, ledger).awaitTermination()
+    files = vendor_folder(spark, data_dir)
+    silver.load_vendor_files(files, scratch_table(spark, SILVER), whitelist, ledger)
+    ticks = input_table(spark, data_dir, "silver_ticks")
+    gold.summarise(ticks, scratch_table(spark, GOLD), ledger=ledger)
+    return ledger_totals(ledger)
+
+
+def update_sql_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What SQL sees in named copies of the layers after new messages and files were taken in."""
+    warehouse = Warehouse(spark, scratch_path(spark, "warehouse"), f"scratch_{uuid.uuid4().hex}_")
+    warehouse.bronze.append(load(spark, data_dir, "bronze_ticks"), cluster=False)
+    warehouse.silver.append(load(spark, data_dir, "silver_ticks"), cluster=False)
+    warehouse.gold.append(load(spark, data_dir, "gold_bars"))
+    arrivals = message_stream(spark, data_dir), vendor_folder(spark, data_dir)
+    warehouse.update(*arrivals, listed_whitelist(spark, data_dir))
+    return warehouse.contents()

@@ -12,15 +12,18 @@ RETRY_WAITS_SECONDS = (5, 10)
 
 
 def with_retries(
-    name: str, action: Callable[[], object], waits: Sequence[float] = RETRY_WAITS_SECONDS
+    name: str, action: Callable[[int], object], waits: Sequence[float] = RETRY_WAITS_SECONDS
 ) -> int:
-    """Try once, and once more after each wait. Return the attempts used or raise the last error."""
+    """Try once, and once more after each wait. Return the attempts used or raise the last error.
+
+    The action is given the number of the attempt, from 1.
+    """
     for attempt, wait in enumerate(waits, start=1):
         try:
-            action()
+            action(attempt)
             return attempt
         except Exception:
             log.warning("%s: attempt %d failed, next in %s s", name, attempt, wait, exc_info=True)
             sleep(wait)
-    action()
+    action(len(waits) + 1)
     return len(waits) + 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from tickloom.functions.columns import first_match, named
 from tickloom.functions.times import utc_date
@@ -13,24 +13,45 @@ from tickloom.operators.novelty import not_yet_stored
 from tickloom.operators.ordered import distinct_in_order, in_order
 from tickloom.operators.validation import Whitelist, judge_ticks, stamped
 from tickloom.sources.layers import REPORT_KEY, SILVER, TICK_COLUMNS, TICK_SCHEMA, TRADE_KEY
+from tickloom.sources.ledger import record_outcomes
 from tickloom.sources.scratch import materialize
-from tickloom.sources.table import Layout, Table
-from tickloom.sources.vendor_files import accepted_lines, read_lines
+from tickloom.sources.table import Layout, Step, Table, TableError, Written
+from tickloom.sources.vendor_files import VERDICTS, accepted_lines, judge_lines, read_lines
 
-TICK_QUARANTINE = Layout(f"{TICK_SCHEMA}, reason string", partition_by=utc_date())
+TICK_QUARANTINE = Layout(f"{TICK_SCHEMA}, reason string", dated_by="timestamp")
 
 _REPORTED_VALUES = ["price", "volume"]
 
 
-def load_vendor_files(folder: str, silver: Table, whitelist: Whitelist) -> DataFrame:
+def load_vendor_files(
+    folder: str, silver: Table, whitelist: Whitelist, ledger: Table | None = None
+) -> DataFrame:
     """Append the valid lines of all files in a folder to silver.
 
-    A bad line is left out and never fails the load. A load that does fail raises its error and
-    appends nothing. Returns the appended rows.
+    A bad line is left out, and counted, but never fails the load. A load that does fail raises its
+    error and appends nothing. Returns the appended rows.
     """
-    ticks = accepted_lines(read_lines(silver.spark, folder), whitelist).drop("file_name")
+    lines, step = read_lines(silver.spark, folder), Step()
+    if ledger:
+        ledger.create()
+    return append_valid_lines(lines, silver, whitelist, ledger, step).rows()
+
+
+def append_valid_lines(
+    lines: DataFrame, silver: Table, whitelist: Whitelist, ledger: Table | None, step: Step
+) -> Written:
+    """Append the accepted lines, and count the verdicts on all lines in the same pass."""
+    verdicts = Observation()
+    counts = named(**{name: f"count_if(verdict = '{name}')" for name in VERDICTS})
+    ticks = judge_lines(lines, whitelist).observe(verdicts, *counts).where("verdict = 'accepted'")
     # A vendor file covers a few dates, so the load needs no shuffle at all.
-    return silver.append(stamped(ticks), cluster=False).rows()
+    written = silver.append(stamped(ticks), step, cluster=False)
+    try:
+        record_outcomes("load", verdicts.get, ledger, step)
+    except Exception:
+        silver.withdraw(step)
+        raise
+    return written
 
 
 def merge_vendor_lines(lines: DataFrame, silver: Table, whitelist: Whitelist) -> DataFrame:
@@ -56,8 +77,8 @@ def merge_vendor_lines(lines: DataFrame, silver: Table, whitelist: Whitelist) ->
             f"{change} AS change",
         )
     )
-    written = silver.replace(merged)
-    return written.rows("change string").union(written.other_rows().selectExpr("*", "'kept'"))
+    merged = materialize(merged)
+    return merged.union(silver.replace(merged).other_rows().selectExpr("*", "'kept'"))
 
 
 def promote_bronze(
@@ -96,20 +117,23 @@ def deduplicate(silver: Table, target: Table, dates: Sequence[date] = ()) -> Dat
         .where("processed_at <=> last_load")
         .selectExpr(*SILVER.columns, "copies")
     )
-    return target.overwrite(survivors, dates=dates).rows("copies bigint")
+    survivors = materialize(survivors)
+    target.overwrite(survivors, dates=dates)
+    return survivors
 
 
 def compact(source: Table, target: Table, dates: Sequence[date] = ()) -> DataFrame:
     """Rewrite a tick table as few files per trading date, sorted by symbol and time.
 
-    The new files replace the target's only if they hold as many rows as the source. The target
-    may be the table itself, and naming some `dates` leaves a stream free to append to the others.
-    Returns a manifest with one row per rewritten date, read from the new files.
+    The job fails unless the new files hold as many rows as the source did. The target may be the
+    table itself, and naming some `dates` leaves a stream free to append to the others. Returns a
+    manifest with one row per rewritten date, read from the new files.
     """
     rows = source.read_dates(dates)
-    written = target.overwrite(
-        rows, dates=dates, sort_by=["symbol", "timestamp"], expected_rows=rows.count()
-    )
+    expected = rows.count()
+    written = target.overwrite(rows, dates=dates, sort_by=["symbol", "timestamp"])
+    if (found := written.rows().count()) != expected:
+        raise TableError(f"{target.path}: wrote {found} rows instead of {expected}")
     per_file_and_symbol = (
         written.rows()
         .selectExpr("*", "_metadata.file_name AS file", f"{utc_date()} AS date")

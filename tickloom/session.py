@@ -22,16 +22,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
-# For streams whose state outgrows the executors' heap.
-STREAM_SETTINGS = {
-    f"{_STATE_STORE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None

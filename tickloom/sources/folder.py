@@ -1,9 +1,7 @@
-"""Small text files in a folder on any file system that Spark can reach."""
+"""Listing a folder, and small files in it, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +10,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._resolve("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _resolve(self, name: str):
@@ -27,25 +26,36 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._resolve(name))]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest file name that matches a glob pattern."""
-        matches = self._files.globStatus(self._resolve(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._resolve(name))
+    def files_named(self, pattern: str) -> list[str]:
+        """The full paths of the files, at any depth, whose name matches a glob pattern."""
+        found, depth = [], ""
+        while self._files.globStatus(self._resolve(f"{depth}*")):
+            matches = self._files.globStatus(self._resolve(depth + pattern))
+            found += [match.getPath().toString() for match in matches if match.isFile()]
+            depth += "*/"
+        return found
+
+    def first_bytes(self, path: str, count: int) -> bytes:
+        """The start of a file, given by its full path."""
+        stream = self._files.open(self._hadoop_path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readNBytes(count))
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.first_bytes(f"{self.path}/{name}", 2**31 - 1).decode()
+
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft, target = self._resolve(f"{name}.{uuid.uuid4().hex}.draft"), self._resolve(name)
-        stream = self._files.create(draft, False)
+        """Create a file. An existing one is never replaced."""
+        stream = self._files.create(self._resolve(name), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+
+    def discard_at_exit(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self.exists() or not self._files.mkdirs(self._resolve("")):
+            raise FileExistsError(self.path)
+        self._files.deleteOnExit(self._resolve(""))

@@ -1,6 +1,5 @@
 """The three layers: bronze as streamed, silver as validated, gold as daily bars."""
 
-from tickloom.functions.times import utc_date
 from tickloom.sources.table import Layout
 
 TICK_SCHEMA = (
@@ -12,9 +11,9 @@ BAR_SCHEMA = (
     "total_volume bigint"
 )
 
-BRONZE = Layout(TICK_SCHEMA, partition_by=utc_date())
-SILVER = Layout(f"{TICK_SCHEMA}, processed_at timestamp", partition_by=utc_date())
-GOLD = Layout(f"date date, symbol string, {BAR_SCHEMA}", partition_by="date")
+BRONZE = Layout(TICK_SCHEMA, dated_by="timestamp")
+SILVER = Layout(f"{TICK_SCHEMA}, processed_at timestamp", dated_by="timestamp")
+GOLD = Layout(f"date date, symbol string, {BAR_SCHEMA}", dated_by="date")
 
 TICK_COLUMNS = BRONZE.columns
 

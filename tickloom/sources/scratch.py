@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.folder import Folder
 from tickloom.sources.table import Layout, Table
 
 
@@ -18,17 +18,21 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    own_folder = tempfile.mkdtemp(prefix="tickloom-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
+
+
+@cache
+def _own_folder(spark: SparkSession, shared_folder: str) -> str:
+    folder = Folder(spark, f"{shared_folder}/tickloom-{uuid.uuid4().hex}")
+    folder.discard_at_exit()
+    return folder.path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing has used yet, in a folder that goes when the application ends."""
+    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_table(spark: SparkSession, layout: Layout) -> Table:

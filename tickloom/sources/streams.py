@@ -7,6 +7,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 MESSAGE_SCHEMA = "message_id bigint, publish_time timestamp, payload binary"
 
+# A message id has the broker's partition above this many bits of position within it.
+_OFFSET_BITS = 48
+BROKER_PARTITION = f"shiftright(message_id, {_OFFSET_BITS})"
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes all waiting files in one batch, or only that many."""
@@ -50,7 +54,7 @@ def stream_kafka_topic(spark: SparkSession, servers: str, topic: str) -> DataFra
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """One topic's records as deliveries; partition and offset together make the message id."""
     return records.selectExpr(
-        "shiftleft(bigint(`partition`), 48) | `offset` AS message_id",
+        f"shiftleft(bigint(`partition`), {_OFFSET_BITS}) | `offset` AS message_id",
         "timestamp AS publish_time",
         "value AS payload",
     )

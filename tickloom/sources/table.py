@@ -1,304 +1,282 @@
-"""Partitioned Parquet tables whose writes appear whole or not at all.
+"""Tables as plain Parquet folders, one subfolder per day, written by Spark's own writers.
 
-Spark's own append and overwrite modes change a folder file by file, so a job that stops halfway
-leaves rows doubled or lost. Here every write goes to a new subfolder, and a small commit file then
-says which subfolders make up each partition:
+    <table>/day=2025-03-24/*.parquet
 
-    <table>/write=<id>/part=2025-03-24/*.parquet
-    <table>/_commits/0000000007.json
-
-Nothing is ever deleted; `Table.unused_folders` lists what a retention policy may expire.
+Any Parquet reader gets a table's rows, with two more columns: `day`, and the `load_id` of the write
+that stored the row. Rows are added by Spark's append and days are rewritten by its dynamic
+partition overwrite, so a write whose tasks fail changes nothing. A job that stops later than that
+recognises its own rows by their `load_id` when it runs again.
 """
 
 from __future__ import annotations
 
-import json
+import hashlib
+import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
-from typing import NamedTuple
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tickloom.functions.times import DAY, utc_date
 from tickloom.sources.folder import Folder
 
-# The partition of the rows that have no date, and what Spark calls its folder.
-_NO_VALUE = "none"
-_NO_VALUE_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+log = logging.getLogger(__name__)
 
-# Judges a stored partition by its name and the names of those that were just written.
-_IsDropped = Callable[[str, Collection[str]], bool]
+# The partition of the rows that have no day, and what Spark calls its folder.
+NO_DAY = "none"
+_NO_DAY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableError(RuntimeError):
-    """A write was refused; the table is as it was before."""
+    """A table, or rows for it, are not what a job expects."""
+
 
+@dataclass(frozen=True)
+class Step:
+    """A unit of work, such as a micro-batch. A retry may find rows of an earlier attempt."""
 
-class Step(NamedTuple):
-    """A writer's unit of work, such as a micro-batch. Repeating its last step writes nothing."""
+    load_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    is_retry: bool = False
 
-    writer: str
-    position: int | str | dict
+    @property
+    def wrote_row(self) -> str:
+        """SQL for whether a stored row is this step's."""
+        return f"load_id <=> '{self.load_id}'"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's flat schema, and the SQL expression that assigns its rows to partitions."""
+    """A table's flat schema, and the date or timestamp column whose UTC date is a row's day.
+
+    Without such a column, or where the condition `dated_if` fails, a row has no day.
+    """
 
     schema: str
-    partition_by: str | None = None
+    dated_by: str | None = None
+    dated_if: str = "true"
+
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(map(str.split, self.schema.split(",")))
 
     @property
     def columns(self) -> list[str]:
-        return [column.split()[0] for column in self.schema.split(",")]
+        return list(self.types)
+
+    @property
+    def day(self) -> str:
+        """The SQL expression for a row's day."""
+        day = utc_date(self.dated_by) if self._is_timed else self.dated_by or "date(NULL)"
+        return f"IF({self.dated_if}, {day}, NULL)"
 
     @property
     def partition_name(self) -> str:
         """The SQL expression for the name of a row's partition."""
-        return f"coalesce(string({self.partition_by or 'NULL'}), '{_NO_VALUE}')"
+        return f"coalesce(string({self.day}), '{NO_DAY}')"
+
+    @property
+    def _is_timed(self) -> bool:
+        return self.types.get(self.dated_by) == "timestamp"
+
+    def in_partitions(self, names: Collection[str]) -> str:
+        """A filter for those days in the form of ranges, which a Parquet scan can apply."""
+        bound = f"timestamp_seconds({{}}L * {DAY})" if self._is_timed else "date_from_unix_date({})"
+        days = {(date.fromisoformat(name) - date(1970, 1, 1)).days for name in {*names} - {NO_DAY}}
+        tests = [f"{self.dated_by} IS NULL" if NO_DAY in names else "false"]
+        for _, run in groupby(enumerate(sorted(days)), lambda numbered: numbered[1] - numbered[0]):
+            run = [day for _, day in run]
+            start, end = bound.format(run[0]), bound.format(run[-1] + 1)
+            tests.append(f"{self.dated_by} >= {start} AND {self.dated_by} < {end}")
+        return " OR ".join(tests)
 
     def at(self, spark: SparkSession, path: str) -> Table:
         """The table of this layout at a path; it need not exist yet."""
         return Table(spark, path, self)
 
 
-@dataclass
-class _Commit:
-    layout: dict[str, str | None]
-    number: int = 0
-    writes_by_partition: dict[str, list[str]] = field(default_factory=dict)
-    last_steps: dict[str, dict] = field(default_factory=dict)
-    last_changes: dict[str, int] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Written:
     """What one write stored."""
 
     table: Table
-    write_id: str
-    partitions: list[str]
+    step: Step
 
-    def rows(self, extra_schema: str = "") -> DataFrame:
-        """The rows as stored, optionally with columns that were written beyond the layout."""
-        schema = ", ".join(filter(None, [self.table.layout.schema, extra_schema]))
-        folders = [self.table.folder_of(self.write_id, name) for name in self.partitions]
-        empty_folder = f"{self.table.path}/write={self.write_id}"
-        return _read_folders(self.table.spark, schema, folders or [empty_folder])
+    def rows(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows as stored. Naming their partitions saves listing the others."""
+        return self.table.read(partitions, self.step.wrote_row)
 
     def other_rows(self) -> DataFrame:
-        """The rows of the partitions that this write left alone."""
-        return self.table.read(set(self.table.partitions()) - set(self.partitions))
+        """The rows that this write left alone."""
+        return self.table.read(where=f"NOT {self.step.wrote_row}")
 
 
 class Table:
-    """A table at a path. Plain Parquet data can be opened as well, but only to be read."""
+    """A table at a path. Parquet data that is not arranged by day can be read but not written."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        self._seen: _Commit | None = None
-        self._read_at: _Commit | None = None
+        # True from creating the table until first writing to it, when there is nothing to look up.
+        self.is_new = False
+        self._is_checked = False
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table with the layout that it was created with."""
-        commit = cls(spark, path, Layout(""))._latest()
-        if commit is None:
-            raise TableError(f"{path} is not a table")
-        return cls(spark, path, Layout(**commit.layout))
+    def open(cls, spark: SparkSession, path: str, dated_by: str) -> Table:
+        """An existing table with the columns that its files have."""
+        types = spark.read.parquet(path).drop("day", "load_id").dtypes
+        return cls(spark, path, Layout(", ".join(map(" ".join, types)), dated_by))
 
     def create(self) -> Table:
-        """Create the table, empty, unless it exists."""
-        commit = self._latest()
-        if commit is None:
-            if set(self._folder.entries()) - {"_commits"}:
-                raise TableError(f"{self.path} holds other data; import it into a new table")
-            self._save(_Commit(asdict(self.layout)))
-        elif Layout(**commit.layout) != self.layout:
-            raise TableError(f"{self.path} has other columns or partitions: {commit.layout}")
+        """Create the table, with one empty file that carries its schema, unless it exists."""
+        if self._is_checked:
+            return self
+        if not all(name.startswith(("day=", "_", ".")) for name in self._folder.entries()):
+            raise TableError(f"{self.path} holds other data; import it into a new table")
+        if stored := self.partitions():
+            types = self.spark.read.parquet(self._folder_of(stored[-1])).drop("load_id").dtypes
+            if dict(types) != self.layout.types:
+                raise TableError(f"{self.path} has other columns: {types}")
+        else:
+            self.clear([NO_DAY])
+        self.is_new, self._is_checked = not stored, True
         return self
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows as of now; files outside the given partitions are not even listed."""
-        commit = self._read_at = self._latest()
-        if commit is None:
-            rows = _read_folders(self.spark, self.layout.schema, [self.path])
-            if partitions is None:
-                return rows
-            return rows.where(F.expr(self.layout.partition_name).isin(list(partitions)))
-        stored = commit.writes_by_partition
-        wanted = sorted(stored if partitions is None else stored.keys() & set(partitions))
-        folders = [self.folder_of(write_id, name) for name in wanted for write_id in stored[name]]
-        return _read_folders(self.spark, self.layout.schema, folders)
+    def read(self, partitions: Iterable[str] | None = None, where: str | None = None) -> DataFrame:
+        """The rows, until their days are rewritten. Other partitions are not even listed."""
+        stored = self._stored(partitions)
+        return (stored.where(where) if where else stored).select(self.layout.columns)
 
     def read_dates(self, dates: Sequence[date]) -> DataFrame:
-        """The rows of some dates of a table that is partitioned by date; all if none is named."""
+        """The rows of some days; all if none is named."""
         return self.read(map(str, dates) if dates else None)
 
     def partitions(self) -> list[str]:
-        """The names of the stored partitions."""
-        commit = self._latest()
-        return sorted(commit.writes_by_partition) if commit else []
+        """The names of the stored partitions, some of which may be empty."""
+        folders = (name for name in self._folder.entries() if name.startswith("day="))
+        return sorted(map(_partition_in, folders))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that the rows belong to, of which there is one per date."""
         names = rows.selectExpr(self.layout.partition_name).distinct()
         return [name for (name,) in names.collect()]
 
-    def version(self) -> int | None:
-        """The number of writes so far; plain Parquet data has none."""
-        commit = self._latest()
-        return commit.number if commit else None
+    def reached_by(self, step: Step, among: Iterable[str] | None = None) -> list[str]:
+        """The partitions that hold rows of the step, found by the files' statistics."""
+        return self.partitions_of(self.read(among, step.wrote_row))
 
-    def changed_since(self, version: int) -> list[str]:
-        """The names of the partitions that were written after that version."""
-        return sorted(name for name, last in self._latest().last_changes.items() if last > version)
+    def file_digests(self) -> dict[str, str]:
+        """Per partition, a digest of its file names, which changes with every write to it."""
+        digests = defaultdict(hashlib.sha256)
+        for file in sorted(self.read().inputFiles()):
+            digests[_partition_in(file.split("/")[-2])].update(file.encode())
+        return {name: digest.hexdigest() for name, digest in digests.items()}
 
-    def position(self, writer: str) -> int | str | dict | None:
-        """The position of the writer's last committed step."""
-        commit = self._latest()
-        return commit.last_steps.get(writer, {}).get("position") if commit else None
+    def append(self, rows: DataFrame, step: Step | None = None, *, cluster: bool = True) -> Written:
+        """Add rows, in place of any that an earlier attempt at the step added.
 
-    def append(
+        `cluster=False` saves a shuffle when each task holds rows of only a few days.
+        """
+        step = step or Step()
+        stamped = self._stamped(rows, step)
+        if step.is_retry:
+            self.withdraw(step)
+        try:
+            self._save(stamped, "append", cluster)
+        except Exception:
+            self._try_to_withdraw(step)
+            raise
+        return Written(self, step)
+
+    def replace(
         self,
         rows: DataFrame,
         step: Step | None = None,
         *,
-        instead_of: Collection[str] = (),
         cluster: bool = True,
+        sort_by: Sequence[str] = (),
     ) -> Written:
-        """Add rows, and in the same commit drop what the partitions in `instead_of` held.
-
-        `cluster=False` saves a shuffle when each task holds rows of only a few partitions.
-        """
-        return self._write(rows, step, lambda name, written: name in instead_of, cluster=cluster)
-
-    def replace(self, rows: DataFrame, step: Step | None = None) -> Written:
         """Replace the partitions that the rows belong to, and no others."""
-        return self._write(rows, step, lambda name, written: name in written)
+        step = step or Step()
+        self._save(self._stamped(rows, step), "overwrite", cluster, sort_by)
+        return Written(self, step)
 
     def overwrite(
         self,
         rows: DataFrame,
         step: Step | None = None,
         *,
-        dates: Sequence[date] = (),
+        dates: Collection[date | str] = (),
         sort_by: Sequence[str] = (),
-        expected_rows: int | None = None,
     ) -> Written:
-        """Replace what `read_dates` returns: the named dates, or else the whole table."""
-        names = set(map(str, dates))
-        return self._write(
-            rows, step, lambda name, written: not names or name in names, sort_by, expected_rows
-        )
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced partitions and of failed writes. Ask only while nothing writes."""
-        stored = self._latest().writes_by_partition
-        return [
-            self.folder_of(write_id, name)
-            for write_id in self._values_in("", "write=")
-            for name in self._written(write_id).partitions
-            if write_id not in stored.get(name, ())
-        ]
-
-    def folder_of(self, write_id: str, partition: str) -> str:
-        """Where a write put the rows of a partition."""
-        value = _NO_VALUE_FOLDER if partition == _NO_VALUE else partition
-        return f"{self.path}/write={write_id}/part={value}"
-
-    def _write(
-        self,
-        rows: DataFrame,
-        step: Step | None,
-        is_dropped: _IsDropped,
-        sort_by: Sequence[str] = (),
-        expected_rows: int | None = None,
-        cluster: bool = True,
-    ) -> Written:
-        started_at = self.create()._seen
-        based_on, self._read_at = self._read_at or started_at, None
-        done = started_at.last_steps.get(step.writer) if step else None
-        if done and done["position"] == step.position:
-            return self._written(done["write_id"])
-
-        written = self._write_files(rows, sort_by, cluster)
-        if expected_rows is not None and (found := written.rows().count()) != expected_rows:
-            raise TableError(f"{self.path}: wrote {found} rows instead of {expected_rows}")
-        self._commit(written, step, is_dropped, based_on)
+        """Replace the named days, or else all; those that get no rows are left empty."""
+        stale = set() if self.create().is_new else set(self.partitions())
+        written = self.replace(rows, step, sort_by=sort_by)
+        if stale := stale & set(map(str, dates)) if dates else stale:
+            self.clear(stale.difference(self.reached_by(written.step, stale)))
         return written
 
-    def _write_files(self, rows: DataFrame, sort_by: Sequence[str], cluster: bool) -> Written:
-        offered = {f"{name} {kind}" for name, kind in rows.dtypes}
-        if lacking := set(self.layout.schema.split(", ")) - offered:
-            raise TableError(f"{self.path} needs the columns {', '.join(sorted(lacking))}")
-
-        # The writer sorts by this column, which is much faster for dates than for their names.
-        rows = rows.selectExpr("*", f"{self.layout.partition_by or 'string(NULL)'} AS part")
-        if cluster and self.layout.partition_by:
-            # Unlike repartition, a rebalance splits a large partition over many tasks.
-            rows = rows.hint("rebalance", "part")
+    def withdraw(self, step: Step) -> None:
+        """Rewrite the partitions that hold rows of the step without these rows."""
+        if reached := self.reached_by(step):
+            others = self._stored(reached).where(f"NOT {step.wrote_row}")
+            if kept := self.partitions_of(others):
+                self._save(others, "overwrite", cluster=False)
+            self.clear(set(reached).difference(kept))
+
+    def clear(self, partitions: Iterable[str]) -> None:
+        """Overwrite partitions with no rows, which a dynamic overwrite cannot express."""
+        for name in sorted(partitions):
+            self._no_rows().write.mode("overwrite").parquet(self._folder_of(name))
+
+    def _try_to_withdraw(self, step: Step) -> None:
+        """An append that fails while its files are being moved into place may have left some."""
+        try:
+            self.withdraw(step)
+        except Exception:
+            log.exception("%s may still hold rows of the failed load %s", self.path, step.load_id)
+
+    def _stamped(self, rows: DataFrame, step: Step) -> DataFrame:
+        self.create()
+        if lacking := sorted(self.layout.types.items() - set(rows.dtypes)):
+            raise TableError(f"{self.path} needs the columns {', '.join(map(' '.join, lacking))}")
+        return rows.selectExpr(*self.layout.columns, f"'{step.load_id}' AS load_id")
+
+    def _save(self, rows: DataFrame, mode: str, cluster: bool, sort_by: Sequence[str] = ()) -> None:
+        self.is_new = False
+        rows = rows.selectExpr("*", f"{self.layout.day} AS day")
+        if cluster and self.layout.dated_by:
+            # Unlike repartition, a rebalance splits a large day over many tasks.
+            rows = rows.hint("rebalance", "day")
         if sort_by:
-            rows = rows.sortWithinPartitions("part", *sort_by)
-        write_id = uuid.uuid4().hex
-        rows.write.partitionBy("part").parquet(f"{self.path}/write={write_id}")
-        return self._written(write_id)
-
-    def _commit(
-        self, written: Written, step: Step | None, is_dropped: _IsDropped, based_on: _Commit
-    ) -> None:
-        latest, names = self._latest(), set(written.partitions)
-        stored = {}
-        for name, writes in latest.writes_by_partition.items():
-            if not is_dropped(name, names):
-                stored[name] = writes
-            elif writes != based_on.writes_by_partition.get(name):
-                raise TableError(f"{self.path} was changed by another job; run this one again")
-        for name in written.partitions:
-            stored[name] = [*stored.get(name, ()), written.write_id]
-        steps = dict(latest.last_steps)
-        if step:
-            steps[step.writer] = {"position": step.position, "write_id": written.write_id}
-        number = latest.number + 1
-        changes = {**latest.last_changes, **dict.fromkeys(written.partitions, number)}
-        self._save(_Commit(latest.layout, number, stored, steps, changes))
-
-    def _written(self, write_id: str) -> Written:
-        values = self._values_in(f"write={write_id}", "part=")
-        names = [_NO_VALUE if value == _NO_VALUE_FOLDER else value for value in values]
-        return Written(self, write_id, names)
-
-    def _values_in(self, folder: str, prefix: str) -> list[str]:
-        names = self._folder.entries(folder)
-        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
-
-    def _latest(self) -> _Commit | None:
-        if self._seen is None or not self._is_newest(self._seen.number):
-            if name := self._folder.last_match("_commits/*.json"):
-                self._seen = _Commit(**json.loads(self._folder.read_text(f"_commits/{name}")))
-        return self._seen
-
-    def _is_newest(self, number: int) -> bool:
-        """Commit files expire oldest first, so one that is gone may have lost its successor too."""
-        exists = self._folder.exists
-        return not exists(_commit_name(number + 1)) and exists(_commit_name(number))
-
-    def _save(self, commit: _Commit) -> None:
-        self._folder.create_text(_commit_name(commit.number), json.dumps(asdict(commit)))
-        self._seen = commit
-
-
-def _commit_name(number: int) -> str:
-    return f"_commits/{number:010d}.json"
-
-
-def _read_folders(spark: SparkSession, schema: str, folders: list[str]) -> DataFrame:
-    if folders:
-        return spark.read.schema(schema).parquet(*folders)
-    nulls = (f"{kind}(NULL) AS {name}" for name, kind in map(str.split, schema.split(",")))
-    return spark.range(0).selectExpr(*nulls).limit(0)
+            rows = rows.sortWithinPartitions("day", *sort_by)
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day").parquet(self.path)
+
+    def _stored(self, partitions: Iterable[str] | None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.layout.schema}, load_id string")
+        if partitions is None:
+            return reader.parquet(self.path)
+        wanted, stored = set(partitions), self.partitions()
+        if not stored:
+            return reader.parquet(self.path).where(self.layout.in_partitions(wanted))
+        folders = [self._folder_of(name) for name in stored if name in wanted]
+        return reader.parquet(*folders) if folders else self._no_rows()
+
+    def _no_rows(self) -> DataFrame:
+        types = {**self.layout.types, "load_id": "string"}
+        nulls = (f"{kind}(NULL) AS {name}" for name, kind in types.items())
+        return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+    def _folder_of(self, partition: str) -> str:
+        value = _NO_DAY_VALUE if partition == NO_DAY else partition
+        return f"{self.path}/day={value}"
+
+
+def _partition_in(folder: str) -> str:
+    return folder.removeprefix("day=").replace(_NO_DAY_VALUE, NO_DAY)

@@ -6,7 +6,14 @@ because a rejected line has to be kept as it was written, with the reason.
 
 from __future__ import annotations
 
+import re
+from codecs import BOM_UTF8
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.columns import compute_once, first_match, named
 from tickloom.functions.prices import is_finite
@@ -14,22 +21,60 @@ from tickloom.functions.text import parse_decimal, parse_integer, strip
 from tickloom.functions.times import parse_time
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.validation import TICK_RULES, Whitelist
+from tickloom.sources.folder import Folder
 from tickloom.sources.layers import TICK_COLUMNS
 from tickloom.sources.scratch import materialize
 from tickloom.sources.streams import file_stream
 
 # A carriage return before the line end is white space like any other, and is stripped as such.
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_GLOB_CHARACTERS = r"[\\*?\[\]{}]"
+
+# Each verdict on a line, with its condition, in order of precedence.
+VERDICTS = {
+    "header": "startswith(line, 'timestamp')",
+    "too_few_fields": "data_source IS NULL",
+    "bad_number": f"price IS NULL OR NOT {is_finite('price')} OR volume IS NULL",
+    **TICK_RULES,
+    "bad_timestamp": "timestamp IS NULL",
+    "accepted": "true",
+}
+
+_POSITION = {
+    "path": "_metadata.file_path",
+    "offset": "_metadata.file_block_start",
+    "serial": "monotonically_increasing_id()",
+}
+
+
+class UnreadableName(ValueError):
+    """A folder holds files that Spark would pass over in silence."""
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `line` for every line of the files in and below a folder."""
-    return _name_lines(spark.read.options(**_READ_OPTIONS).text(folder))
+    """`file_name` and `line` for every line of the files in and below a folder.
+
+    A name that starts with a dot marks an upload in progress, which is left for later. Spark cannot
+    open names that start with an underscore either, so these are reported as an error.
+    """
+    _require_readable_names(spark, folder)
+    return read_files(spark, [folder])
+
 
+def read_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """Like `read_lines`, for the files that glob patterns match."""
+    return _placed_lines(spark, patterns).select("file_name", "line")
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_lines`, as a stream that sees each file once."""
-    return _name_lines(file_stream(spark, files_per_batch).options(**_READ_OPTIONS).text(folder))
+
+def stream_file_patterns(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """A stream with a `pattern` for `read_files` for each file that lands; it opens no file."""
+    _require_readable_names(spark, folder)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").options(**_READ_OPTIONS)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    pattern = rf"regexp_replace(path, r'{_GLOB_CHARACTERS}', r'\\$0') AS pattern"
+    return reader.schema(schema).load(folder).selectExpr(pattern)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,12 +85,8 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     between, because a second read might cut the files into other blocks.
     """
     block = ["file_name", "path", "offset"]
-    position = {
-        "path": "_metadata.file_path",
-        "offset": "_metadata.file_block_start",
-        "serial": "monotonically_increasing_id()",
-    }
-    lines = materialize(_name_lines(spark.read.options(**_READ_OPTIONS).text(folder), **position))
+    _require_readable_names(spark, folder)
+    lines = materialize(_placed_lines(spark, [folder]))
     last_line_no = "sum(lines) OVER (PARTITION BY file_name ORDER BY path, offset)"
     shifts = (
         lines.groupBy(*block)
@@ -56,7 +97,45 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return numbered.selectExpr("file_name", "serial + shift AS line_no", "line")
 
 
-def _name_lines(text: DataFrame, **more: str) -> DataFrame:
+def _require_readable_names(spark: SparkSession, folder: str) -> None:
+    hidden = Folder(spark, folder).files_named("_*")
+    if hidden := [path for path in hidden if not path.endswith("/_SUCCESS")]:
+        raise UnreadableName(f"rename these files, whose names start with _: {', '.join(hidden)}")
+
+
+def _placed_lines(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
+    """Lines with their position, and with the byte order mark that Spark takes off a file's first.
+
+    Only the first blocks of marked files are shuffled, to find their first lines.
+    """
+
+    def read(files: Sequence[str]) -> DataFrame:
+        escaped = [re.sub(_GLOB_CHARACTERS, r"\\\g<0>", file) for file in files]
+        return _name_lines(reader.text(escaped))
+
+    reader = spark.read.options(**_READ_OPTIONS)
+    lines = _name_lines(reader.text(list(patterns)))
+    files = [unquote(file) for file in lines.inputFiles()]
+    if not (marked := _marked_files(spark, files)):
+        return lines
+    is_first = "serial = min(serial) OVER (PARTITION BY path)"
+    restored = F.expr(f"IF({is_first}, '\N{BYTE ORDER MARK}' || line, line)")
+    lines = read(marked)
+    lines = lines.where("offset = 0").withColumn("line", restored).union(lines.where("offset > 0"))
+    plain = sorted(set(files).difference(marked))
+    return lines.union(read(plain)) if plain else lines
+
+
+def _marked_files(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    if not files:
+        return []
+    storage = Folder(spark, files[0])
+    with ThreadPoolExecutor(8) as pool:
+        starts = pool.map(lambda file: storage.first_bytes(file, len(BOM_UTF8)), files)
+        return [file for file, start in zip(files, starts) if start == BOM_UTF8]
+
+
+def _name_lines(text: DataFrame) -> DataFrame:
     """A large file may arrive in parts, in a folder called `file_name=<escaped name>`."""
     folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
     folder_value = f"substr({folder}, length('file_name=') + 1)"
@@ -65,7 +144,7 @@ def _name_lines(text: DataFrame, **more: str) -> DataFrame:
         WHEN {folder} = 'file_name=__HIVE_DEFAULT_PARTITION__' THEN ''
         ELSE {_unescape(folder_value)}
     END"""
-    return text.select(*named(file_name=_unescape(escaped), line="value", **more))
+    return text.select(*named(file_name=_unescape(escaped), line="value", **_POSITION))
 
 
 def _unescape(text: str) -> str:
@@ -74,22 +153,13 @@ def _unescape(text: str) -> str:
 
 def restore_files(lines: DataFrame, folder: str) -> None:
     """Write archived lines back to text files in a new folder; large files come out in parts."""
-    # Text readers swallow a byte order mark at the start of a file. A blank line keeps it in place.
-    line = "IF(startswith(line, '\N{BYTE ORDER MARK}'), '\\n' || line, line)"
-    files = lines.selectExpr("file_name", line).hint("rebalance", "file_name")
+    files = lines.select("file_name", "line").hint("rebalance", "file_name")
     files.write.partitionBy("file_name").text(folder)
 
 
 def judge_lines(lines: DataFrame, whitelist: Whitelist) -> DataFrame:
     """Add the six tick columns and a `verdict`: header, the first rule broken, or accepted."""
-    verdict = first_match(
-        header="startswith(line, 'timestamp')",
-        too_few_fields="data_source IS NULL",
-        bad_number=f"price IS NULL OR NOT {is_finite('price')} OR volume IS NULL",
-        **TICK_RULES,
-        bad_timestamp="timestamp IS NULL",
-        accepted="true",
-    )
+    verdict = first_match(**VERDICTS)
     texts = {f"{name}_text": strip(f"get(fields, {at})") for at, name in enumerate(TICK_COLUMNS)}
     parsed = (
         lines.selectExpr("*", f"split(line, ',', {len(TICK_COLUMNS) + 1}) AS fields")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import first_match, named
-from tickloom.functions.times import MINUTE, period_start, utc_date
+from tickloom.functions.times import MINUTE, period_start
 from tickloom.sources.messages import decode_messages
 from tickloom.sources.scratch import cached
 from tickloom.sources.table import Layout, Step, Table
@@ -17,10 +17,10 @@ from tickloom.streaming.ticks import IS_EARLY, IS_LATE
 INGEST_HEALTH = Layout(
     "window_start timestamp, deliveries bigint, messages bigint, dropped bigint, late bigint, "
     "early bigint, alert boolean",
-    partition_by=utc_date("window_start"),
+    dated_by="window_start",
 )
 _SEEN_MESSAGES = Layout(
-    "message_id bigint, window_start timestamp, outcome string", INGEST_HEALTH.partition_by
+    "message_id bigint, window_start timestamp, outcome string", INGEST_HEALTH.dated_by
 )
 
 _OUTCOMES = {"dropped": "reason IS NOT NULL", "late": IS_LATE, "early": IS_EARLY}

@@ -7,29 +7,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import named
 from tickloom.functions.prices import MERGED_BAR
-from tickloom.functions.times import utc_date
 from tickloom.operators.bars import timed_bars
 from tickloom.operators.validation import Whitelist, judge_ticks, stamped, usable_ticks
+from tickloom.plans.silver import append_valid_lines
 from tickloom.sources.layers import GOLD, SILVER, TICK_COLUMNS, TICK_SCHEMA
-from tickloom.sources.messages import accepted_messages, decode_messages
+from tickloom.sources.ledger import record_outcomes
+from tickloom.sources.messages import decode_messages
 from tickloom.sources.scratch import cached
 from tickloom.sources.streams import MESSAGE_SCHEMA
 from tickloom.sources.table import Layout, Step, Table
-from tickloom.sources.vendor_files import accepted_lines, stream_lines
+from tickloom.sources.vendor_files import read_files, stream_file_patterns
 from tickloom.streaming.run import StreamRun
 from tickloom.streaming.sinks import append_new_messages, fold_batch
 
-DEAD_LETTERS = Layout(f"{MESSAGE_SCHEMA}, reason string", partition_by=utc_date("publish_time"))
-MESSAGE_QUARANTINE = Layout(
-    f"message_id bigint, {TICK_SCHEMA}, reason string", partition_by=utc_date()
+DEAD_LETTERS = Layout(f"{MESSAGE_SCHEMA}, reason string", dated_by="publish_time")
+MESSAGE_QUARANTINE = Layout(f"message_id bigint, {TICK_SCHEMA}, reason string", "timestamp")
+_MESSAGE_OUTCOMES = Layout(
+    "message_id bigint, publish_time timestamp, outcome string", dated_by="publish_time"
 )
 
+# In the ledger, a value out of range must not pass for one that could not be decoded.
+_OUTCOME = """coalesce(fault, CASE reason
+    WHEN 'bad_price' THEN 'nonpositive_price' WHEN 'bad_volume' THEN 'negative_volume' ELSE reason
+END, 'accepted')"""
+
 # These extend a layer's columns, so every batch job can read them as that layer.
-FILE_SILVER = Layout(f"file_name string, {SILVER.schema}", SILVER.partition_by)
-MESSAGE_SILVER = Layout(f"message_id bigint, {SILVER.schema}", SILVER.partition_by)
+FILE_SILVER = Layout(f"file_name string, {SILVER.schema}", SILVER.dated_by)
+MESSAGE_SILVER = Layout(f"message_id bigint, {SILVER.schema}", SILVER.dated_by)
 LIVE_GOLD = Layout(
     f"{GOLD.schema}, start_time timestamp, end_time timestamp, tick_count bigint",
-    GOLD.partition_by,
+    GOLD.dated_by,
 )
 
 
@@ -70,7 +77,8 @@ def ingest_to_silver(
     def write(batch: DataFrame, step: Step) -> None:
         with cached(_judged_messages(batch, whitelist)) as judged:
             _append_valid(judged, silver, step)
-            append_new_messages(quarantine, judged.where("reason IS NOT NULL"), step)
+            invalid = judged.where("fault IS NULL AND reason IS NOT NULL")
+            append_new_messages(quarantine, invalid.select(MESSAGE_QUARANTINE.columns), step)
 
     return run.start(messages, write)
 
@@ -82,22 +90,34 @@ def ingest_to_gold(
     gold: Table,
     whitelist: Whitelist,
     run: StreamRun,
+    ledger: Table | None = None,
 ) -> StreamingQuery:
     """Carry messages through bronze and silver, and keep the daily bars in gold current.
 
     The ticks that are new to silver are summarised and merged into the stored bars, so a late
-    tick revises its own day without that day's ticks being read again.
+    tick revises its own day without that day's ticks being read again. A `ledger` gets the outcome
+    of every delivery; to tell redeliveries, all ids are then kept in a table beside the checkpoint.
     """
     for table in (bronze, silver, gold):
         table.create()
+    seen = _MESSAGE_OUTCOMES.at(gold.spark, f"{run.checkpoint}/seen-messages")
+
+    def account(judged: DataFrame, step: Step) -> None:
+        outcomes = judged.selectExpr("message_id", "publish_time", f"{_OUTCOME} AS outcome")
+        first_deliveries = append_new_messages(seen.create(), outcomes, step)
+        counts = dict(first_deliveries.groupBy("outcome").count().collect())
+        counts["redelivery"] = judged.count() - sum(counts.values())
+        record_outcomes("stream", counts, ledger, step)
 
     def merge_bars(bars: DataFrame) -> DataFrame:
         return bars.groupBy("symbol", "date").agg(*named(**MERGED_BAR))
 
     def write(batch: DataFrame, step: Step) -> None:
         with cached(_judged_messages(batch, whitelist)) as judged:
-            bronze.append(judged.selectExpr(*TICK_COLUMNS), step, cluster=False)
+            bronze.append(judged.where("fault IS NULL"), step, cluster=False)
             new_ticks = usable_ticks(_append_valid(judged, silver, step))
+            if ledger:
+                account(judged, step)
         fold_batch(gold, timed_bars(new_ticks), step, merge_bars)
 
     return run.start(messages, write)
@@ -109,6 +129,7 @@ def ingest_vendor_files(
     whitelist: Whitelist,
     run: StreamRun,
     files_per_batch: int | None = None,
+    ledger: Table | None = None,
 ) -> StreamingQuery:
     """Append the valid lines of each file that lands in a folder to silver, each file once.
 
@@ -118,18 +139,18 @@ def ingest_vendor_files(
     silver.create()
 
     def write(batch: DataFrame, step: Step) -> None:
-        ticks = stamped(accepted_lines(batch, whitelist))
-        silver.append(ticks.selectExpr(*silver.layout.columns), step, cluster=False)
+        if patterns := [pattern for (pattern,) in batch.collect()]:
+            append_valid_lines(read_files(silver.spark, patterns), silver, whitelist, ledger, step)
 
-    # Spark does not prune a stream's columns by what its batch function reads.
-    lines = stream_lines(silver.spark, folder, files_per_batch)
-    return run.start(lines if "file_name" in silver.layout.columns else lines.select("line"), write)
+    return run.start(stream_file_patterns(silver.spark, folder, files_per_batch), write)
 
 
 def _judged_messages(batch: DataFrame, whitelist: Whitelist) -> DataFrame:
-    """Each decoded tick with its `message_id` and the `reason` why it may not enter silver."""
-    return judge_ticks(accepted_messages(batch).drop("publish_time"), whitelist)
+    """Each delivery with the `fault` why it is no tick, or the `reason` why silver refuses it."""
+    decoded = decode_messages(batch).drop("payload").withColumnRenamed("reason", "fault")
+    return judge_ticks(decoded, whitelist)
 
 
 def _append_valid(judged: DataFrame, silver: Table, step: Step) -> DataFrame:
-    return append_new_messages(silver, stamped(judged.where("reason IS NULL").drop("reason")), step)
+    valid = judged.where("fault IS NULL AND reason IS NULL").select("message_id", *TICK_COLUMNS)
+    return append_new_messages(silver, stamped(valid), step)

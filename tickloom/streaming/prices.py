@@ -15,8 +15,14 @@ from tickloom.operators.ordered import distinct_in_order
 from tickloom.sources.scratch import cached, materialize
 from tickloom.sources.table import Layout, Step, Table
 from tickloom.streaming.run import StreamRun
-from tickloom.streaming.sinks import PENDING, fold_batch, horizons, settling_layout
-from tickloom.streaming.ticks import IS_EARLY, IS_ON_TIME, TOLERANCE_SECONDS, live_ticks
+from tickloom.streaming.sinks import Horizons, fold_batch, settling_layout, store_settling
+from tickloom.streaming.ticks import (
+    IS_EARLY,
+    IS_ON_TIME,
+    TOLERANCE_SECONDS,
+    live_ticks,
+    overdue_ticks,
+)
 
 LATEST_PRICES = Layout(
     "symbol string, exchange string, timestamp timestamp, price double, volume bigint, "
@@ -25,7 +31,7 @@ LATEST_PRICES = Layout(
 BAND_ALERTS = Layout(
     "date date, symbol string, direction string, band_percent int, message_id bigint, "
     "price double, reference_price double, publish_time timestamp",
-    partition_by="date",
+    dated_by="date",
 )
 PRICE_JUMPS = settling_layout(
     "message_id bigint, symbol string, timestamp timestamp, price double, previous_price double, "
@@ -128,11 +134,16 @@ def detect_price_jumps(
     )
 
     def write(batch: DataFrame, step: Step) -> None:
+        if step.is_retry and recent.reached_by(step):
+            return
         waiting = recent.read()
-        arrived = live_ticks(batch).where(IS_ON_TIME).selectExpr(*waiting.columns)
-        with cached(arrived):
-            before, after = horizons(waiting, arrived, "publish_time", TOLERANCE_SECONDS)
-            ticks = waiting.union(arrived.where(f"timestamp >= {before}"))
+        with cached(live_ticks(batch).where(IS_ON_TIME)) as arrived:
+            times = waiting, "publish_time", arrived, "publish_time"
+            before, after, are_overrun = Horizons.of(*times, TOLERANCE_SECONDS)
+            if are_overrun:
+                overdue = arrived.where(f"timestamp < {before}").distinct()
+                overdue_ticks(target).append(overdue.selectExpr("*", "'overdue' AS reason"), step)
+            ticks = waiting.union(arrived.where(f"timestamp >= {before}").select(waiting.columns))
             jumps = (
                 distinct_in_order(ticks, keys, order)
                 .with_previous()
@@ -144,8 +155,8 @@ def detect_price_jumps(
                     f"timestamp < {after} AS is_final",
                 )
             )
-            # Jumps are committed first: after a stop in between, the same ticks are still waiting.
-            target.append(jumps, step, instead_of=[PENDING])
+            # Jumps are stored first: after a stop in between, the same ticks are still waiting.
+            store_settling(target, jumps, step)
             recent.overwrite(still_needed(ticks, after), step)
 
     def still_needed(ticks: DataFrame, horizon: str) -> DataFrame:

@@ -7,9 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.plans.bronze import publish_deliveries
 from tickloom.sources.dataset import input_table, listed_whitelist, message_stream, vendor_folder
 from tickloom.sources.layers import BRONZE, GOLD
 from tickloom.sources.scratch import scratch_path, scratch_table
+from tickloom.sources.streams import stream_message_files
 from tickloom.sources.table import Layout, Table
 from tickloom.streaming import health, ingest, prices, windows
 from tickloom.streaming.run import StreamRun
@@ -58,16 +60,14 @@ def stream_messages_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_messages_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily bars after all messages have passed through bronze and silver."""
-    gold = scratch_table(spark, ingest.LIVE_GOLD)
-    ingest.ingest_to_gold(
-        message_stream(spark, data_dir),
-        scratch_table(spark, BRONZE),
-        scratch_table(spark, ingest.MESSAGE_SILVER),
-        gold,
-        listed_whitelist(spark, data_dir),
-        _new_run(spark),
-    ).awaitTermination()
-    return gold.read().selectExpr(*GOLD.columns)
+    return _through_all_layers(spark, data_dir, message_stream(spark, data_dir))
+
+
+def replay_history_through_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily bars after the silver ticks were published with ids and streamed back in."""
+    folder = scratch_path(spark, "deliveries")
+    publish_deliveries(input_table(spark, data_dir, "silver_ticks"), folder)
+    return _through_all_layers(spark, data_dir, stream_message_files(spark, folder))
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     set_aside = scratch_table(spark, windows.UNTIMELY_TICKS)
     messages = message_stream(spark, data_dir)
     windows.track_minute_bars(messages, bars, set_aside, _new_run(spark)).awaitTermination()
-    return bars.read().drop("is_final")
+    return bars.read().drop("start_time", "end_time", "is_final")
 
 
 def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,8 @@ def stream_sliding_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_exchange_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread between the last BSE and NSE price of each minute."""
-    return _drain(spark, data_dir, windows.track_exchange_divergence, windows.DIVERGENCE)
+    minutes = _drain(spark, data_dir, windows.track_exchange_divergence, windows.DIVERGENCE)
+    return minutes.where("spread_bps IS NOT NULL").drop("nse_time", "bse_time")
 
 
 def stream_trading_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +120,15 @@ def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return _drain(spark, data_dir, health.monitor_ingest, health.INGEST_HEALTH)
 
 
+def _through_all_layers(spark: SparkSession, data_dir: str, messages: DataFrame) -> DataFrame:
+    layouts = BRONZE, ingest.MESSAGE_SILVER, ingest.LIVE_GOLD
+    *lower_layers, gold = (scratch_table(spark, layout) for layout in layouts)
+    whitelist = listed_whitelist(spark, data_dir)
+    stream = ingest.ingest_to_gold(messages, *lower_layers, gold, whitelist, _new_run(spark))
+    stream.awaitTermination()
+    return gold.read().selectExpr(*GOLD.columns)
+
+
 def _new_run(spark: SparkSession) -> StreamRun:
     return StreamRun(scratch_path(spark, "checkpoint"))
 

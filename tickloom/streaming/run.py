@@ -8,10 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom.sources.folder import Folder
 from tickloom.sources.table import Step
 
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -25,30 +24,17 @@ class StreamRun:
     interval: str | None = None
 
     def start(
-        self,
-        stream: DataFrame,
-        write_batch: Callable[[DataFrame, Step], None],
-        output_mode: str = "append",
+        self, stream: DataFrame, write_batch: Callable[[DataFrame, Step], None]
     ) -> StreamingQuery:
         """Spark repeats the batch during which it stopped; tables recognise it by its step."""
         spark = stream.sparkSession
+        progress = Folder(spark, self.checkpoint)
+        unfinished = set(progress.entries("offsets")).difference(progress.entries("commits"))
 
         def write_step(batch: DataFrame, batch_id: int) -> None:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write_batch(batch, Step(f"stream {query_id or self.checkpoint}", batch_id))
+            write_batch(batch, Step(f"{query_id}-{batch_id}", str(batch_id) in unfinished))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
-            stream.writeStream.foreachBatch(write_step)
-            .outputMode(output_mode)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-        )
-        # No job here waits for a watermark to emit, so batches without data would only cost time.
-        # The stream copies the session's settings as it starts.
-        previous = spark.conf.get(_EMPTY_BATCHES)
-        spark.conf.set(_EMPTY_BATCHES, "false")
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(_EMPTY_BATCHES, previous)
+        writer = stream.writeStream.foreachBatch(write_step).trigger(**trigger)
+        return writer.option("checkpointLocation", self.checkpoint).start()

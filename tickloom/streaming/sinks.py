@@ -1,17 +1,27 @@
-"""Ways to merge a micro-batch into a table that rewrite as little of it as they can."""
+"""Ways to merge a micro-batch into a table that rewrite as little of it as they can.
+
+Each is safe to repeat for the batch during which a stream stopped.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.functions.times import MICROS, utc_date
+from tickloom.functions.columns import named
+from tickloom.functions.times import MICROS
 from tickloom.sources.scratch import cached
-from tickloom.sources.table import Layout, Step, Table
+from tickloom.sources.streams import BROKER_PARTITION
+from tickloom.sources.table import NO_DAY, Layout, Step, Table
 
 # The partition of the rows that later ticks may still revise.
-PENDING = "pending"
+PENDING = NO_DAY
+
+# Neighbouring broker partitions share a range of ids once there are more, to keep filters short.
+_MAX_ID_RANGES = 128
 
 
 def settling_layout(schema: str, time: str) -> Layout:
@@ -19,36 +29,34 @@ def settling_layout(schema: str, time: str) -> Layout:
 
     A micro-batch thus rewrites the last few minutes only, and dates are only ever appended to.
     """
-    partition = f"IF(is_final, string({utc_date(time)}), '{PENDING}')"
-    return Layout(f"{schema}, is_final boolean", partition)
-
-
-def horizons(stored: DataFrame, new: DataFrame, time: str, lag_seconds: int) -> tuple[str, str]:
-    """SQL for the instants that lag the latest `time` before and after a batch."""
-    times = stored.selectExpr(f"unix_micros({time}) AS before", f"unix_micros({time}) AS after")
-    times = times.union(new.selectExpr("NULL", f"unix_micros({time})"))
-    before, after = (
-        f"timestamp_micros({-(2**60) if latest is None else latest - lag_seconds * MICROS})"
-        for latest in times.selectExpr("max(before)", "max(after)").first()
-    )
-    return before, after
-
-
-def settle_batch(
-    table: Table,
-    changes: DataFrame,
-    step: Step,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    time: str,
-    lag_seconds: int,
-) -> None:
-    """Merge changes into the pending rows; those whose `time` lags the latest enough are final."""
-    pending = table.read([PENDING]).drop("is_final")
-    with cached(changes):
-        before, after = horizons(pending, changes, time, lag_seconds)
-        merged = merge(pending, changes.where(f"{time} >= {before}"))
-        rows = merged.selectExpr("*", f"{time} < {after} AS is_final")
-        table.append(rows, step, instead_of=[PENDING], cluster=False)
+    return Layout(f"{schema}, is_final boolean", dated_by=time, dated_if="is_final")
+
+
+class Horizons(NamedTuple):
+    """SQL for the instants from which ticks are still taken, before a batch and after it."""
+
+    before: str
+    after: str
+    # Whether the batch has a tick from before the first of them.
+    are_overrun: bool
+
+    @staticmethod
+    def of(stored: DataFrame, time: str, ticks: DataFrame, new_time: str, lag: int) -> Horizons:
+        """They are `lag` seconds behind the latest stored `time`, and `new_time` of the ticks."""
+        times = stored.selectExpr(f"{time} AS before", f"{time} AS after", "NULL AS earliest")
+        times = times.union(ticks.selectExpr("NULL", new_time, "timestamp"))
+        extremes = ("max(before)", "max(after)", "min(earliest)")
+        *latest, earliest = times.selectExpr(*(f"unix_micros({sql})" for sql in extremes)).first()
+        before, after = (-(2**60) if micros is None else micros - lag * MICROS for micros in latest)
+        instants = (f"timestamp_micros({micros})" for micros in (before, after))
+        return Horizons(*instants, earliest is not None and earliest < before)
+
+
+def store_settling(table: Table, rows: DataFrame, step: Step) -> None:
+    """Append the final rows, and only then replace the pending ones, from which they came."""
+    with cached(rows):
+        table.append(rows.where("is_final"), step, cluster=False)
+        table.overwrite(rows.where("NOT is_final"), step, dates=[PENDING])
 
 
 def fold_batch(
@@ -56,29 +64,38 @@ def fold_batch(
 ) -> None:
     """Replace the touched partitions by `reduce` of their rows and the changes.
 
-    The changes must have been reduced already, since an empty table takes them as they are.
+    The changes must have been reduced already, since a new table takes them as they are.
     """
-    if not table.partitions():
-        table.append(changes, step, cluster=False)
+    if table.is_new:
+        table.replace(changes, step, cluster=False)
         return
     with cached(changes):
-        stored = table.read(table.partitions_of(changes))
-        table.replace(reduce(stored.unionByName(changes)), step)
+        touched = set(table.partitions_of(changes))
+        done = table.reached_by(step, touched) if step.is_retry else []
+        due = changes.where(~F.expr(table.layout.partition_name).isin(done))
+        table.replace(reduce(table.read(touched.difference(done)).unionByName(due)), step)
 
 
 def append_new_messages(table: Table, rows: DataFrame, step: Step) -> DataFrame:
     """Append one row for each `message_id` that the table lacks, and return the appended rows.
 
     The table itself is the memory, so a redelivery is recognised however late it comes and no
-    stream state grows. A copy belongs to the same partition as its original, and the range of ids
-    lets the scan skip most of that partition's files.
+    stream state grows. A copy belongs to the same day as its original, and the range of ids in each
+    broker partition lets the scan skip most of that day's files.
     """
-    new = rows.distinct()
-    if table.partitions():
-        partitions, least, greatest = rows.selectExpr(
-            f"collect_set({table.layout.partition_name})", "min(message_id)", "max(message_id)"
-        ).first()
-        stored = table.read(partitions)
-        known = stored.where(stored["message_id"].between(least, greatest))
+    if step.is_retry:
+        table.withdraw(step)
+    new, days = rows.distinct(), None
+    if not table.is_new:
+        extents = named(
+            days=f"collect_set({table.layout.partition_name})",
+            least="min(message_id)",
+            greatest="max(message_id)",
+        )
+        spans = sorted(rows.groupBy(F.expr(BROKER_PARTITION)).agg(*extents).collect())
+        days, size = {day for span in spans for day in span.days}, len(spans) // _MAX_ID_RANGES + 1
+        runs = (spans[first : first + size] for first in range(0, len(spans), size))
+        ranges = (f"message_id BETWEEN {run[0].least} AND {run[-1].greatest}" for run in runs)
+        known = table.read(days, " OR ".join(["false", *ranges]))
         new = new.join(known, "message_id", "anti")
-    return table.append(new, step, cluster=False).rows()
+    return table.append(new, Step(step.load_id), cluster=False).rows(days)

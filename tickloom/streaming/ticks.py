@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.functions.times import MICROS, MINUTE, micros_between
 from tickloom.operators.validation import usable_ticks
+from tickloom.sources.layers import TICK_SCHEMA
 from tickloom.sources.messages import accepted_messages
+from tickloom.sources.table import Layout, Table
+
+UNTIMELY_TICKS = Layout(
+    f"message_id bigint, publish_time timestamp, {TICK_SCHEMA}, reason string", "publish_time"
+)
 
 # A tick is on time if it is stamped within this distance of its publication, either way.
 TOLERANCE_SECONDS = 10 * MINUTE
@@ -29,25 +31,10 @@ def live_ticks(messages: DataFrame) -> DataFrame:
     return usable_ticks(accepted_messages(messages))
 
 
-def each_message_once(ticks: DataFrame, event_time: str = "timestamp") -> DataFrame:
-    """Drop a stream's redeliveries, behind a watermark that no on-time tick can fall behind.
+def overdue_ticks(target: Table) -> Table:
+    """Where a windowed stream keeps the on-time ticks that came after their rows were final.
 
-    Streaming deduplication does no work before its shuffle, so a message that is redelivered
-    endlessly would flood one task. Its copies are therefore thinned out where they are read.
+    That takes messages out of publication order, as from a lagging broker partition. The table is a
+    subfolder of the stream's own, which readers of that pass over. It is made when first needed.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
-
-    return (
-        ticks.mapInArrow(thin_out, ticks.schema)
-        .withWatermark(event_time, f"{DISORDER_SECONDS} seconds")
-        .dropDuplicates(["message_id", event_time])
-    )
-
-
-def on_time_ticks(messages: DataFrame) -> DataFrame:
-    """The on-time live ticks of a stream, each message once, with a watermark on `timestamp`."""
-    columns = "message_id", "timestamp", "symbol", "price", "volume", "exchange"
-    return each_message_once(live_ticks(messages).where(IS_ON_TIME).selectExpr(*columns))
+    return UNTIMELY_TICKS.at(target.spark, f"{target.path}/_overdue")

@@ -1,43 +1,55 @@
 """Event-time windows over the live ticks. Messages are expected in publication order.
 
-Windows are aggregated in update mode and upserted, so the tables show a window from its first
-tick on and the last windows of a day do not wait for the next day's watermark.
+Each micro-batch is reduced to fragments of windows, which are merged into the table's pending rows.
+So a window shows from its first tick on, and the last windows of a day do not wait for the next.
+Spark's stateful operators are not used: they drop late rows without a trace, and their
+deduplication sends every copy of a message to one task.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.columns import first_match, named
-from tickloom.functions.prices import BAR, MERGED_BAR, TIMED_BAR, spread_bps
-from tickloom.functions.times import MICROS, MINUTE, micros_between, period_number, utc_date
-from tickloom.sources.layers import BAR_SCHEMA, TICK_SCHEMA
-from tickloom.sources.scratch import cached
-from tickloom.sources.table import Layout, Step, Table
+from tickloom.functions.prices import MERGED_BAR, TIMED_BAR, spread_bps
+from tickloom.functions.times import MICROS, MINUTE, micros_between, period_number, period_start
+from tickloom.operators.bars import timed_bars
+from tickloom.sources.layers import BAR_SCHEMA
+from tickloom.sources.table import Step, Table
 from tickloom.streaming.run import StreamRun
-from tickloom.streaming.sinks import settle_batch, settling_layout
+from tickloom.streaming.sinks import (
+    PENDING,
+    Horizons,
+    append_new_messages,
+    settling_layout,
+    store_settling,
+)
 from tickloom.streaming.ticks import (
     DISORDER_SECONDS,
     IS_EARLY,
     IS_LATE,
-    each_message_once,
+    UNTIMELY_TICKS,
     live_ticks,
-    on_time_ticks,
+    overdue_ticks,
 )
 
 MINUTE_BARS = settling_layout(
-    f"symbol string, bar_start timestamp, {BAR_SCHEMA}, tick_count bigint", time="bar_start"
+    f"symbol string, bar_start timestamp, {BAR_SCHEMA}, tick_count bigint, "
+    "start_time timestamp, end_time timestamp",
+    time="bar_start",
 )
 SLIDING_VWAP = settling_layout(
     "symbol string, window_start timestamp, tick_count bigint, total_volume bigint, vwap double",
     time="window_start",
 )
 DIVERGENCE = settling_layout(
-    "symbol string, minute_start timestamp, nse_price double, bse_price double, spread_bps double",
+    "symbol string, minute_start timestamp, nse_price double, bse_price double, spread_bps double, "
+    "nse_time timestamp, bse_time timestamp",
     time="minute_start",
 )
 BURSTS = settling_layout(
@@ -45,46 +57,68 @@ BURSTS = settling_layout(
     "total_volume bigint, high_price double, low_price double",
     time="end_time",
 )
-UNTIMELY_TICKS = Layout(
-    f"message_id bigint, publish_time timestamp, {TICK_SCHEMA}, reason string",
-    partition_by=utc_date("publish_time"),
-)
 
 _BURST_MEASURES = [column for column in BURSTS.columns if column in TIMED_BAR]
+_MINUTE_START = period_start("timestamp", MINUTE)
+
+
+@dataclass(frozen=True)
+class _Windowing:
+    """How ticks become the rows of a settling table.
+
+    `latest_time` is SQL for the latest time, in the column that dates the table, among the rows
+    that a tick changes. None of these lies more than `reach_seconds` before the tick.
+    """
+
+    fragments: Callable[[DataFrame], DataFrame]
+    merge: Callable[[DataFrame], DataFrame]
+    latest_time: str
+    reach_seconds: int
+    is_worth_keeping: str = "true"
+
+    def start(
+        self, messages: DataFrame, target: Table, run: StreamRun, set_aside: Table | None = None
+    ) -> StreamingQuery:
+        """Count each message once, by a table of the ticks seen that lies beside the checkpoint."""
+        time = target.create().layout.dated_by
+        seen = UNTIMELY_TICKS.at(target.spark, f"{run.checkpoint}/seen-ticks").create()
+        reason = f"{first_match(late=IS_LATE, early=IS_EARLY)} AS reason"
+
+        def write(batch: DataFrame, step: Step) -> None:
+            if step.is_retry and target.reached_by(step, [PENDING]):
+                return
+            ticks = append_new_messages(seen, live_ticks(batch).selectExpr("*", reason), step)
+            on_time, pending = ticks.where("reason IS NULL"), target.read([PENDING])
+            horizons = Horizons.of(pending, time, on_time, self.latest_time, DISORDER_SECONDS)
+            if set_aside:
+                set_aside.append(ticks.where("reason IS NOT NULL"), step, cluster=False)
+            if horizons.are_overrun:
+                overdue = on_time.where(f"timestamp < {horizons.before}")
+                overdue_ticks(target).append(overdue.fillna({"reason": "overdue"}), step)
+
+            fragments = self.fragments(on_time.where(f"timestamp >= {horizons.before}"))
+            merged = self.merge(pending.select(fragments.columns).union(fragments))
+            is_final = f"{micros_between(time, horizons.after)} > {self.reach_seconds * MICROS}"
+            rows = merged.selectExpr("*", f"{is_final} AS is_final")
+            store_settling(target, rows.where(f"NOT is_final OR {self.is_worth_keeping}"), step)
+
+        return run.start(messages, write)
 
 
 def track_minute_bars(
     messages: DataFrame, bars: Table, set_aside: Table, run: StreamRun
 ) -> StreamingQuery:
-    """Keep one-minute bars of the on-time ticks, and set the late and early ticks aside.
+    """Keep one-minute bars of the on-time ticks, and set the late and early ticks aside."""
 
-    An untimely tick passes through the aggregation as a group of its own, timed by its
-    publication, so one stream decodes and deduplicates for both tables.
-    """
-    bars.create()
-    set_aside.create()
-    minutes = (
-        live_ticks(messages)
-        .selectExpr("*", f"{first_match(late=IS_LATE, early=IS_EARLY)} AS reason")
-        .selectExpr(
-            *("message_id", "timestamp", "symbol", "price", "volume"),
-            "IF(reason IS NULL, timestamp, publish_time) AS event_time",
-            f"IF(reason IS NULL, NULL, struct({', '.join(UNTIMELY_TICKS.columns)})) AS untimely",
-        )
-        .transform(each_message_once, "event_time")
-        .groupBy("symbol", F.window("event_time", "1 minute"), "untimely")
-        .agg(*named(**BAR, tick_count="count(*)"))
-        .selectExpr("symbol", "window.start AS bar_start", *BAR, "tick_count", "untimely")
-    )
+    def fragments(ticks: DataFrame) -> DataFrame:
+        minutes = ticks.selectExpr("*", f"{_MINUTE_START} AS date")
+        return timed_bars(minutes).withColumnRenamed("date", "bar_start")
 
-    def write(changed: DataFrame, step: Step) -> None:
-        with cached(changed):
-            untimely = changed.where("untimely IS NOT NULL").selectExpr("untimely.*")
-            set_aside.append(untimely, step, cluster=False)
-            on_time = changed.where("untimely IS NULL").drop("untimely")
-            _upsert_windows(bars, "bar_start", MINUTE, on_time, step)
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("symbol", "bar_start").agg(*named(**MERGED_BAR))
 
-    return run.start(minutes, write, output_mode="update")
+    windowing = _Windowing(fragments, merge, _MINUTE_START, MINUTE)
+    return windowing.start(messages, bars, run, set_aside.create())
 
 
 def track_sliding_vwap(
@@ -95,46 +129,48 @@ def track_sliding_vwap(
     slide_seconds: int = 5 * MINUTE,
 ) -> StreamingQuery:
     """Keep each symbol's volume-weighted average price over sliding windows."""
-    totals = {
-        "tick_count": "count(*)",
-        "total_volume": "sum(volume)",
-        "vwap": "try_divide(sum(price * volume), sum(volume))",
-    }
-    window = F.window("timestamp", f"{length_seconds} seconds", f"{slide_seconds} seconds")
-    windows = (
-        on_time_ticks(messages)
-        .groupBy("symbol", window)
-        .agg(*named(**totals))
-        .selectExpr("symbol", "window.start AS window_start", *totals)
-    )
-    write = partial(_upsert_windows, target.create(), "window_start", length_seconds)
-    return run.start(windows, write, output_mode="update")
+
+    def fragments(ticks: DataFrame) -> DataFrame:
+        window = F.window("timestamp", f"{length_seconds} seconds", f"{slide_seconds} seconds")
+        values = named(tick_count="1L", total_volume="volume", vwap="price")
+        return ticks.select("symbol", window.start.alias("window_start"), *values)
+
+    def merge(rows: DataFrame) -> DataFrame:
+        totals = named(
+            tick_count="sum(tick_count)",
+            total_volume="sum(total_volume)",
+            vwap="try_divide(sum(vwap * total_volume), sum(total_volume))",
+        )
+        return rows.groupBy("symbol", "window_start").agg(*totals)
+
+    latest_start = period_start("timestamp", slide_seconds)
+    return _Windowing(fragments, merge, latest_start, length_seconds).start(messages, target, run)
 
 
 def track_exchange_divergence(messages: DataFrame, target: Table, run: StreamRun) -> StreamingQuery:
     """Keep the last NSE and BSE price of every minute in which a symbol traded on both.
 
     One aggregation holds two prices per minute, where a join of two streams would hold all ticks.
+    A minute that is not final may still lack one of them, and with it the spread.
     """
+    exchanges = ("nse", "bse")
 
-    def last_price(exchange: str) -> str:
-        return f"max(IF(exchange = '{exchange}', struct(timestamp, price), NULL)).price"
-
-    minutes = (
-        on_time_ticks(messages)
-        .groupBy("symbol", F.window("timestamp", "1 minute"))
-        .agg(*named(nse_price=last_price("NSE"), bse_price=last_price("BSE")))
-        .where("nse_price IS NOT NULL AND bse_price IS NOT NULL")
-        .selectExpr(
-            "symbol",
-            "window.start AS minute_start",
-            "nse_price",
-            "bse_price",
-            f"{spread_bps('bse_price', 'nse_price')} AS spread_bps",
-        )
-    )
-    write = partial(_upsert_windows, target.create(), "minute_start", MINUTE)
-    return run.start(minutes, write, output_mode="update")
+    def fragments(ticks: DataFrame) -> DataFrame:
+        values = {
+            f"{exchange}_{name}": f"IF(exchange = '{exchange.upper()}', {column}, NULL)"
+            for exchange in exchanges
+            for name, column in (("time", "timestamp"), ("price", "price"))
+        }
+        return ticks.select("symbol", *named(minute_start=_MINUTE_START, **values))
+
+    def merge(rows: DataFrame) -> DataFrame:
+        last = {name: f"max(struct({name}_time, {name}_price))" for name in exchanges}
+        minutes = rows.groupBy("symbol", "minute_start").agg(*named(**last))
+        spread = f"{spread_bps('bse.bse_price', 'nse.nse_price')} AS spread_bps"
+        return minutes.selectExpr("symbol", "minute_start", "nse.*", "bse.*", spread)
+
+    windowing = _Windowing(fragments, merge, _MINUTE_START, MINUTE, "spread_bps IS NOT NULL")
+    return windowing.start(messages, target, run)
 
 
 def track_bursts(
@@ -146,36 +182,24 @@ def track_bursts(
     a symbol's ticks in one task. Here each batch is first reduced to one fragment per symbol and
     period of the silence's length, and the fragments are chained onto the pending bursts.
     """
-    target.create()
     in_order = "PARTITION BY symbol ORDER BY start_time, end_time"
     busy_until = f"max(end_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     after_silence = f"{micros_between(busy_until, 'start_time')} > {silence_seconds * MICROS}"
 
-    def chain(pending: DataFrame, fragments: DataFrame) -> DataFrame:
+    def fragments(ticks: DataFrame) -> DataFrame:
         return (
-            pending.unionByName(fragments)
-            .selectExpr("*", f"{after_silence} AS after_silence")
-            .selectExpr("*", f"count_if(after_silence) OVER ({in_order}) AS burst")
-            .groupBy("symbol", "burst")
-            .agg(*named(**{name: MERGED_BAR[name] for name in _BURST_MEASURES}))
-            .drop("burst")
-        )
-
-    def write(ticks: DataFrame, step: Step) -> None:
-        fragments = (
             ticks.groupBy("symbol", *named(period=period_number("timestamp", silence_seconds)))
             .agg(*named(**{name: TIMED_BAR[name] for name in _BURST_MEASURES}))
             .drop("period")
         )
-        settle_batch(target, fragments, step, chain, "end_time", DISORDER_SECONDS + silence_seconds)
-
-    return run.start(on_time_ticks(messages), write)
 
+    def chain(rows: DataFrame) -> DataFrame:
+        return (
+            rows.selectExpr("*", f"{after_silence} AS after_silence")
+            .selectExpr("*", f"count_if(after_silence) OVER ({in_order}) AS burst")
+            .groupBy("symbol", "burst")
+            .agg(*named(**{name: MERGED_BAR[name] for name in _BURST_MEASURES}))
+            .drop("burst")
+        )
 
-def _upsert_windows(
-    target: Table, start: str, length_seconds: int, changed: DataFrame, step: Step
-) -> None:
-    def newest(pending: DataFrame, new: DataFrame) -> DataFrame:
-        return pending.join(new, ["symbol", start], "anti").unionByName(new)
-
-    settle_batch(target, changed, step, newest, start, DISORDER_SECONDS + length_seconds)
+    return _Windowing(fragments, chain, "timestamp", silence_seconds).start(messages, target, run)
