@@ -12,6 +12,7 @@ from tickloom.analytics import (
     intraday,
     liquidity,
     market,
+    momentum,
     resampling,
     sampling,
     sketches,
@@ -214,3 +215,9 @@ def ex_date_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_at_risk_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol's value at risk was breached about as often as it should be."""
     return history.risk_coverage(load(spark, data_dir, "gold_bars"))
+
+
+def momentum_quintile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly returns of five portfolios sorted by the return of the past six months."""
+    gold = load(spark, data_dir, "gold_bars")
+    return momentum.momentum_portfolios(gold, load(spark, data_dir, "corporate_actions"))

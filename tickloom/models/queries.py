@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.models import factors, forecasts, segments, surveillance, volatility
+from tickloom.models import factors, forecasts, portfolio, segments, surveillance, volatility
 from tickloom.models.misprints import MisprintModel
 from tickloom.sources.dataset import load
 from tickloom.sources.scratch import scratch_path, scratch_table
@@ -75,3 +75,8 @@ def volatility_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_trading_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """All symbol-days, ranked by how unusual their intraday prices and volumes are."""
     return surveillance.unusual_days(load(spark, data_dir, "silver_ticks"))
+
+
+def minimum_variance_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's weight in the portfolio without short sales that has the least risk."""
+    return portfolio.least_risk_weights(load(spark, data_dir, "gold_bars"))
