@@ -99,8 +99,8 @@ def test_without_a_hot_key_ticks_are_shuffled_once(spark, market_dir, capsys, pl
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == plan.count("FileScan") == 1
     assert "data_source" not in plan
-    # Looking for hot keys beforehand takes a count and a sample.
-    assert [eager.count("FileScan") for eager in plans] == [1, 1]
+    # Beforehand, hot keys are looked for in one cached sample and nowhere else.
+    assert plans and not any("FileScan" in eager.partition("InMemory")[0] for eager in plans)
 
 
 def test_near_copies_of_a_file_pair_up_once_on_all_that_they_share(spark, monkeypatch):

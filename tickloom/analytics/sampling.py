@@ -26,13 +26,13 @@ def sample_per_day(silver: DataFrame, size: int = 5, seed: int = 0) -> DataFrame
         return f"IF(copy >= {copy}, -ln({uniform}) / (copies - {copy}), 0)"
 
     place = "row_number() OVER (PARTITION BY symbol, date ORDER BY drawn_at)"
+    counted = ticks.groupBy("date", *TICK_COLUMNS).agg(*named(copies="count(*)"))
     drawn = (
-        ticks.groupBy("date", *TICK_COLUMNS)
-        .agg(*named(copies="count(*)"))
-        .selectExpr("*", f"explode(sequence(0, least(copies, {size}) - 1)) AS copy")
+        counted.selectExpr("*", f"explode(sequence(0, least(copies, {size}) - 1)) AS copy")
         .selectExpr("*", f"{' + '.join(map(wait, range(size)))} AS drawn_at")
         .selectExpr("*", f"{place} AS place")
         .where(f"place <= {size}")
     )
-    weights = ticks.groupBy(*stratum).agg(*named(weight=f"count(*) / least(count(*), {size})"))
+    weight = f"sum(copies) / least(sum(copies), {size})"
+    weights = counted.groupBy(*stratum).agg(*named(weight=weight))
     return drawn.join(weights, stratum).selectExpr("date", *TICK_COLUMNS, "weight")

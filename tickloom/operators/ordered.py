@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import compute_once, named
 from tickloom.session import shuffle_partitions
-from tickloom.sources.scratch import materialize
+from tickloom.sources.scratch import cached, materialize
 
 SLICES_PER_TASK = 2
 SAMPLE_ROWS_PER_SLICE = 50
@@ -37,8 +37,8 @@ Totals = Mapping[str, tuple[str, str]]
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
     """Prepare rows for windows. Even rows that tie in the order are cut apart if they are many.
 
-    The rows are read twice to choose the cuts. These are then fixed, so a task that runs again
-    assigns the same slices.
+    The rows are read once beforehand to choose the cuts. These are then fixed, so a task that runs
+    again assigns the same slices.
     """
     cuts, has_hot_ties = _choose_cuts(rows, keys, order)
     if has_hot_ties:
@@ -189,23 +189,36 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"
 
 
+def _weighted_sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Positions with the number of rows that each stands for.
+
+    A task keeps ever fewer rows the more it has seen, so the total need not be counted first.
+    """
+    seen = f"monotonically_increasing_id() & {2**33 - 1}"
+    quota = 4 * SLICES_PER_TASK * SAMPLE_ROWS_PER_SLICE
+    weighted = rows.selectExpr(*keys, *order, f"1 + ({seen}) DIV {quota} AS sample_weight")
+    return weighted.where("rand(0) * sample_weight < 1").select(
+        *named(key_hash=_key_hash(keys), cut=_position(order), weight="sample_weight")
+    )
+
+
 def _choose_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> tuple[pa.Table, bool]:
     """The sorted `cuts` of each hot `key_hash`, and whether any tie fills more than a slice."""
     slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-    sample_size = slices * SAMPLE_ROWS_PER_SLICE
-    hot_keys = (
-        rows.selectExpr(*keys, *order)
-        .sample(sample_size / max(rows.count(), sample_size), seed=0)
-        .selectExpr(f"{_key_hash(keys)} AS key_hash", f"{_position(order)} AS cut")
-        .selectExpr("*", "row_number() OVER (PARTITION BY key_hash ORDER BY cut) AS place")
-        .where(f"place % {SAMPLE_ROWS_PER_SLICE} = 0")
-        .groupBy("key_hash")
-        .agg(*named(cuts="sort_array(collect_list(cut))"))
-        .selectExpr("*", "size(array_distinct(cuts)) < size(cuts) AS has_hot_ties")
-        .toArrow()
-    )
+    with cached(_weighted_sample(rows, keys, order)) as sample:
+        total = sample.selectExpr("coalesce(sum(weight), 0)").first()[0]
+        slice_rows = f"{max(total / slices, SAMPLE_ROWS_PER_SLICE)}D"
+        passed = f"sum(weight) OVER (PARTITION BY key_hash ORDER BY cut {_UP_TO_HERE})"
+        hot_keys = (
+            sample.selectExpr("*", f"{passed} AS passed")
+            .where(f"floor(passed / {slice_rows}) > floor((passed - weight) / {slice_rows})")
+            .groupBy("key_hash")
+            .agg(*named(cuts="sort_array(collect_list(cut))"))
+            .selectExpr("*", "size(array_distinct(cuts)) < size(cuts) AS has_hot_ties")
+            .toArrow()
+        )
     return hot_keys.select(["key_hash", "cuts"]), any(hot_keys["has_hot_ties"].to_pylist())
 
 
