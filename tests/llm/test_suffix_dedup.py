@@ -5,10 +5,9 @@ from random import Random
 
 import pytest
 
-from tests.llm.support import ODD_ROWS, corpus, prose, stored
+from tests.llm.support import ODD_ROWS, corpus, plan_of, prose, stored
 from tests.support import assert_same_rows, records
 from tickloom.llm import queries, suffix_dedup
-from tickloom.operators import lookup
 
 
 def plainly_trimmed(rows, length):
@@ -36,7 +35,6 @@ def test_the_query_matches_the_plain_search(spark, market_dir):
 @pytest.mark.parametrize("length, seed, slice_suffixes", [(12, 3, 2_000), (12, 4, 5), (10, 10, 3)])
 def test_tangled_repeats_in_any_slices(spark, monkeypatch, length, seed, slice_suffixes):
     monkeypatch.setattr(suffix_dedup, "SLICE_SUFFIXES", slice_suffixes)
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1 if slice_suffixes == 5 else 1 << 20)
     random = Random(seed)
     rows = [(n, " ".join(random.choices("aé", k=random.randrange(60)))) for n in range(80)]
     rows += [rows[7], (None, rows[9][1]), (99, "again " * 300), *ODD_ROWS]
@@ -57,9 +55,16 @@ def test_fifty_words_are_the_least_that_go_even_from_a_very_long_text(spark):
 
 def test_dropping_keeps_the_columns_and_loses_only_emptied_documents(spark):
     passage = prose(Random(3), 60)
-    rows = [(1, passage, 1), (2, f" {passage}", 1), (3, f"own {passage}", 1), (4, None, 1), (5, "", 1)]
+    texts = [passage, f" {passage}", f"own {passage}", None, ""]
+    rows = [(doc_id, text, 1) for doc_id, text in enumerate(texts, 1)]
     docs = corpus(spark, rows, "doc_id bigint, text string, n_chars bigint")
     kept = suffix_dedup.drop_repeats(docs)
     assert kept.dtypes == docs.dtypes
     expected = [(1, passage, len(passage)), (3, "own ", 4), (4, None, None), (5, "", 0)]
     assert_same_rows(kept.select("doc_id", "text", "n_chars"), expected)
+
+
+def test_the_texts_are_shuffled_once(spark, market_dir, capsys):
+    kept = suffix_dedup.drop_repeats(queries.read_table(spark, market_dir, "documents"))
+    kept.collect()
+    assert "ReusedExchange" in plan_of(kept, capsys)

@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import map_texts, small_batches, text_bytes
 from tickloom.llm.documents import DOCUMENT_KEY, keyed, with_text
 from tickloom.llm.words import MULTIPLIER, covered, group_heads, runs, window_hashes, word_hashes
-from tickloom.operators.lookup import Lookup
 from tickloom.sources.scratch import materialize
 
 # About the most suffixes of one seed that are compared at once. It never changes the result.
@@ -63,42 +62,45 @@ def drop_repeats(docs: DataFrame, min_words: int = 50, seed_words: int = 16) ->
 
 
 def _trimmed(docs: DataFrame, index: _SuffixArray) -> DataFrame:
-    rows = keyed(docs).withColumn("text", F.col("row.text"))
-    repeats = _repeats(rows.select(*DOCUMENT_KEY, text_bytes().alias("text")), index)
-    joined = Lookup(repeats, DOCUMENT_KEY).join(rows.drop("text"), "left")
+    rows = keyed(docs)
+    joined = rows.join(_repeats(rows, index).hint("merge"), DOCUMENT_KEY, "left")
     # Only the texts that change go to Python. The generator keeps filters from repeating that work.
     changing = joined.withColumn("text", F.when(F.col("spans").isNotNull(), F.col("row.text")))
     cut = changing.select("row", F.inline(F.array(map_texts(_cut, _TRIMMED, F.col("spans")))))
     return cut.withColumn("text", F.expr("IF(removed_words = 0, row.text, string(text))"))
 
 
-def _repeats(texts: DataFrame, index: _SuffixArray) -> DataFrame:
+def _repeats(rows: DataFrame, index: _SuffixArray) -> DataFrame:
     """Per document with repeats, their possibly overlapping `spans` of word positions."""
-    suffixes = Lookup(_shared_anchors(texts, index), DOCUMENT_KEY).join(texts)
-    suffixes = suffixes.mapInArrow(
+    texts = rows.select(*DOCUMENT_KEY, text_bytes("row.text").alias("text"))
+    anchors = _shared_anchors(texts, index)
+    # This join and the last both take whole rows, so Spark serves them from a single shuffle.
+    suffixes = rows.join(anchors.hint("merge"), DOCUMENT_KEY).mapInArrow(
         index.suffixes,
         f"{_PLACE}, seed long, slices int, least_left int, most_left int, after binary, "
         "before binary",
-    ).withColumn("slice", F.expr("xxhash64(seed, pmod(hash(id_key, text_key, position), slices))"))
-    matches = materialize(
-        suffixes.repartition("slice")
+    )
+    slices = F.expr("xxhash64(seed, pmod(hash(id_key, text_key, position), slices))")
+    matches = (
+        suffixes.withColumn("slice", slices)
+        .repartition("slice")
         .sortWithinPartitions("slice", "after")
         .mapInArrow(index.matches, f"{_PLACE}, end int, undecided long")
     )
-    # An undecided window has one row per slice at most.
-    rivals = Window.partitionBy("undecided").orderBy(*DOCUMENT_KEY, "position")
-    ranked = matches.where("undecided IS NOT NULL").withColumn("rank", F.rank().over(rivals))
-    repeated = matches.where("undecided IS NULL").union(ranked.where("rank > 1").drop("rank"))
+    # An undecided window has one row per slice at most. The other rows only pass through.
+    rivals = Window.partitionBy(F.coalesce("undecided", F.xxhash64(*DOCUMENT_KEY)))
+    ranked = matches.withColumn("rank", F.rank().over(rivals.orderBy(*DOCUMENT_KEY, "position")))
     spans = F.collect_set(F.array("position", "end")).alias("spans")
-    return materialize(repeated.groupBy(*DOCUMENT_KEY).agg(spans))
+    return ranked.where("undecided IS NULL OR rank > 1").groupBy(*DOCUMENT_KEY).agg(spans)
 
 
 def _shared_anchors(texts: DataFrame, index: _SuffixArray) -> DataFrame:
     """Per document, the `anchors` whose seed occurs again, as pairs of position and slice count."""
     anchors = materialize(texts.mapInArrow(index.anchors, f"{_PLACE}, seed long"))
     counts = anchors.groupBy("seed").count().where("count > 1")
-    seeds = materialize(counts.selectExpr("seed", f"int(ceil(count / {SLICE_SUFFIXES})) AS slices"))
-    shared = Lookup(seeds, ["seed"]).join(anchors).groupBy(*DOCUMENT_KEY)
+    seeds = counts.selectExpr("seed", f"int(ceil(count / {SLICE_SUFFIXES})) AS slices")
+    # With both sides stored, adaptive execution is free to split the partition of a hot seed.
+    shared = anchors.join(materialize(seeds).hint("merge"), "seed").groupBy(*DOCUMENT_KEY)
     return materialize(shared.agg(F.collect_set(F.array("position", "slices")).alias("anchors")))
 
 
@@ -129,7 +131,7 @@ class _SuffixArray:
 
     def suffixes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each listed anchor, the words of the windows that picked it, read outwards."""
-        for batch in small_batches(batches):
+        for batch in small_batches(map(_with_text, batches)):
             symbols, starts = _symbols(batch)
             seeds, windows, picks = self._minimisers(symbols, starts)
             rows = np.repeat(np.arange(batch.num_rows), batch["anchors"].value_lengths())
@@ -162,7 +164,8 @@ class _SuffixArray:
             for left, rows, is_later in self._extend(batch, after, before):
                 repeated[rows[is_later], self.reach - left] = True
                 if len(rows := rows[~is_later & is_sliced[rows]]):
-                    words = np.hstack([before[rows, left:0:-1], after[rows, : self.min_words - left]])
+                    right = self.min_words - left
+                    words = np.hstack([before[rows, left:0:-1], after[rows, :right]])
                     hashes = words @ np.cumprod(np.full(self.min_words, MULTIPLIER))
                     yield self._spans(batch, rows, positions[rows] - left, 1, hashes.view(np.int64))
             first, last = runs(repeated.ravel())
@@ -201,6 +204,10 @@ class _SuffixArray:
         return seeds, windows, least[windows].astype(np.uint32).astype(np.int64)
 
 
+def _with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.append_column("text", batch["row"].field("text").cast(pa.binary()))
+
+
 def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts in a row as non-zero numbers, and where each text starts."""
     texts = [word_hashes(text.split()) for text in batch["text"].to_pylist()]
