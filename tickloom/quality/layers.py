@@ -21,6 +21,14 @@ from tickloom.sources.table import Layout, Table
 
 SUMMARY_QUARANTINE = Layout(f"{SILVER.schema}, reason string")
 
+_CELL_VALUES = {
+    "string": ("text", "{}"),
+    "bigint": ("whole", "{}"),
+    "timestamp": ("whole", "unix_micros({})"),
+    "date": ("whole", "bigint(unix_date({}))"),
+    "double": ("real", "{}"),
+}
+
 
 def quarantine_unusable(silver: Table, quarantine: Table) -> DataFrame:
     """Replace the quarantine by the silver rows that the daily summary refuses, with the reason."""
@@ -30,35 +38,39 @@ def quarantine_unusable(silver: Table, quarantine: Table) -> DataFrame:
 def column_profile(layers: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls, exact distinct values and numeric ranges of every column.
 
-    Each column is read and grouped by itself. In a columnar format that reads no more than one
-    scan would, and it is faster than several distinct counts over whole rows.
+    Each layer is read once, and all cells are counted by value in a single aggregation.
     """
-    profiles = (
-        _profile(table, layer, name, kind)
-        for layer, table in layers.items()
-        for name, kind in table.dtypes
+    cells = reduce(DataFrame.union, (_cells(table, layer) for layer, table in layers.items()))
+    number = "IF(is_number, coalesce(real, whole), NULL)"
+    finite = f"IF({is_finite(number)}, {number}, NULL)"
+    is_null = "text IS NULL AND whole IS NULL AND real IS NULL"
+    statistics = named(
+        row_count="sum(cells)",
+        null_count=f"sum(IF({is_null}, cells, 0))",
+        distinct_count=f"count_if(NOT ({is_null}))",
+        non_finite=f"sum(IF(NOT {is_finite(number)}, cells, 0))",
+        min_value=f"min({finite})",
+        max_value=f"max({finite})",
     )
-    return reduce(DataFrame.union, profiles)
+    values = cells.groupBy(cells.drop("cells").columns).agg(*named(cells="sum(cells)"))
+    return values.groupBy("layer", "column_name").agg(*statistics)
 
 
-def _profile(table: DataFrame, layer: str, name: str, kind: str) -> DataFrame:
-    number = "double(value)" if kind in ("double", "bigint") else "double(NULL)"
-    finite = f"IF({is_finite(number)}, {number}, NULL)"
+def _cells(table: DataFrame, layer: str) -> DataFrame:
+    """One row per cell, with its value as `text`, as a `whole` number or as a `real` one."""
 
-    def rows_where(condition: str) -> str:
-        return f"coalesce(sum(IF({condition}, count, 0)), 0)"
+    def cell(name: str, kind: str) -> str:
+        slot, value = _CELL_VALUES[kind]
+        values = dict.fromkeys(["text", "whole", "real"], "NULL") | {slot: value.format(name)}
+        return f"'{name}', {kind in ('bigint', 'double')}, {', '.join(values.values())}"
 
-    statistics = named(
-        layer=f"'{layer}'",
-        column_name=f"'{name}'",
-        row_count=rows_where("true"),
-        null_count=rows_where("value IS NULL"),
-        distinct_count="count(value)",
-        non_finite=rows_where(f"NOT {is_finite(number)}"),
-        min_value=f"min({finite})",
-        max_value=f"max({finite})",
+    # A row that counts for nothing gives an empty table its profile too.
+    weightless = table.sparkSession.range(0, 1, 1, 1).selectExpr("0 AS cells")
+    rows = table.selectExpr("*", "1 AS cells").unionByName(weightless, allowMissingColumns=True)
+    stacked = f"stack({len(table.dtypes)}, {', '.join(cell(*column) for column in table.dtypes)})"
+    return rows.selectExpr(
+        f"'{layer}' AS layer", f"{stacked} AS (column_name, is_number, text, whole, real)", "cells"
     )
-    return table.groupBy(*named(value=name)).count().agg(*statistics)
 
 
 def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.folder import Folder
@@ -24,15 +25,15 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _own_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = Folder(spark, f"{shared_folder}/tickloom-{uuid.uuid4().hex}")
+def _own_folder(context: SparkContext, shared_folder: str) -> str:
+    folder = Folder(context, f"{shared_folder}/tickloom-{uuid.uuid4().hex}")
     folder.discard_at_exit()
     return folder.path
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing has used yet, in a folder that goes when the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_own_folder(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
 def scratch_table(spark: SparkSession, layout: Layout) -> Table:
