@@ -65,7 +65,7 @@ def test_the_textbook_probabilities_add_up_to_one(training):
         assert sum(probability((*context, s)) for s in range(ALPHABET)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("broadcast_grams", [1 << 22, 0], ids=["broadcast", "joined"])
+@pytest.mark.parametrize("broadcast_grams", [1 << 20, 100, 0], ids=["all", "frequent", "none"])
 def test_likelihoods_are_the_textbook_ones(spark, monkeypatch, training, models, broadcast_grams):
     monkeypatch.setattr(kneser_ney, "BROADCAST_GRAMS", broadcast_grams)
     asked = [*training, training[0], ("a", "unseen ÿ"), (None, ""), ("tiny", "xx kalo")]
@@ -74,4 +74,5 @@ def test_likelihoods_are_the_textbook_ones(spark, monkeypatch, training, models,
         probability = textbook_model([known for model, known in training if model == name])
         expected.append((name, text, sum(log(probability(gram)) for gram in grams_of(text))))
     rows = frame(spark, "model string, text string", [*asked, ("unknown", "x")])
-    assert_same_rows(models.score(rows, characters), [*expected, ("unknown", "x", 0.0)])
+    scored = models.score(rows.selectExpr("*", "text AS asked"), characters)
+    assert_same_rows(scored, [*expected, ("unknown", "x", 0.0)])

@@ -7,6 +7,8 @@ A model is stored as two arrays, sorted n-gram hashes and weights. An n-gram's w
 adds to the log-probability over backing off, plus its own backoff as a context. A text's
 log-likelihood is then just the sum of the weights of all n-grams in it, however the arrays are
 partitioned.
+So the most frequent n-grams, which make up nearly all of any text, are broadcast, and only a text's
+rare ones are joined with the rest.
 """
 
 from __future__ import annotations
@@ -30,11 +32,13 @@ from tickloom.sources.scratch import materialize
 
 Symbols = Callable[[bytes], np.ndarray]
 
-# Models up to this many n-grams (64 MB) are broadcast; larger ones are joined, to the same effect.
-BROADCAST_GRAMS = 1 << 22
+# The most n-grams that are broadcast (16 MB). It shapes the plan, never the result.
+BROADCAST_GRAMS = 1 << 20
 # How many distinct n-grams a task sums up before it passes them on.
 _BUFFERED_GRAMS = 1 << 20
 
+_FOUND = pa.struct({"total": pa.float64(), "missing": pa.list_(pa.int64())})
+
 # The five primes of XXH64.
 _PRIMES = np.array(
     [
@@ -60,13 +64,16 @@ def count_grams(rows: DataFrame, symbols_of: Symbols, order: int) -> DataFrame:
 
 
 def adjusted_counts(longest: DataFrame) -> DataFrame:
-    """Add the shorter n-grams, each counted by the distinct symbols that were seen before it."""
-    longest = materialize(longest)
+    """Add the shorter n-grams, each counted by the distinct symbols that were seen before it.
+
+    Every n-gram also gets its `frequency`, the number of its occurrences.
+    """
+    longest = materialize(longest).withColumn("frequency", F.col("count"))
     heads = "slice(gram, 1, size(gram) - 1)"
     tails = f"transform({heads}, (head, i) -> (head, slice(gram, i + 2, size(gram))))"
-    shorter = longest.selectExpr("model", f"inline({tails}) AS (head, gram)")
-    continuations = shorter.groupBy("model", "gram").agg(F.count_distinct("head"))
-    return materialize(longest.union(continuations))
+    shorter = longest.selectExpr("model", "frequency", f"inline({tails}) AS (head, gram)")
+    totals = F.count_distinct("head"), F.sum("frequency")
+    return materialize(longest.union(shorter.groupBy("model", "gram").agg(*totals)))
 
 
 def estimate(
@@ -80,20 +87,27 @@ def estimate(
     if order < 2:
         raise ValueError("the order must be at least 2")
     grams = materialize(_discounted(counts))
-    contexts = grams.groupBy("model", F.col("context").alias("gram")).agg(*named(b="max(backoff)"))
-    weights = [contexts.selectExpr("model", "gram", f"ln(b * IF(size(gram) = 0, {unseen}D, 1))")]
+    contexts = grams.groupBy("model", F.col("context").alias("gram")).agg(
+        *named(backoff="max(backoff)", frequency="sum(frequency)")
+    )
+    weights = [_keyed(contexts, f"ln(backoff * IF(size(gram) = 0, {unseen}D, 1))")]
     level = grams.where("length = 1").withColumn("lower", F.lit(unseen))
     if base is not None:
-        weights.append(base.selectExpr("model", "gram", f"ln(probability / {unseen}D)"))
+        weights.append(_keyed(base, f"ln(probability / {unseen}D)", frequency="0L"))
         lower = base.selectExpr("model", "gram", "probability AS lower")
         level = level.drop("lower").join(lower, ["model", "gram"])
     for length in range(1, order + 1):
-        weights.append(level.selectExpr("model", "gram", "log1p(own / (backoff * lower))"))
+        weights.append(_keyed(level, "log1p(own / (backoff * lower))"))
         lower = level.selectExpr("model", "gram AS tail", "own + backoff * lower AS lower")
         level = grams.where(f"length = {length + 1}").join(lower, ["model", "tail"])
-    parts = reduce(DataFrame.union, weights).toDF("model", "gram", "weight")
-    keys = parts.groupBy(F.xxhash64("model", F.reverse("gram")).alias("key"))
-    return NgramModels(materialize(keys.agg(*named(weight="sum(weight)")).orderBy("key")), order)
+    sums = named(weight="sum(weight)", commonness="int(4 * log2(1 + max(frequency)))")
+    table = reduce(DataFrame.union, weights).groupBy("key").agg(*sums)
+    return NgramModels(materialize(table.sortWithinPartitions("key")), order)
+
+
+def _keyed(grams: DataFrame, weight: str, frequency: str = "frequency") -> DataFrame:
+    key = "xxhash64(model, reverse(gram))"
+    return grams.select(*named(key=key, weight=weight, frequency=frequency))
 
 
 def _discounted(counts: DataFrame) -> DataFrame:
@@ -118,7 +132,7 @@ def _discounted(counts: DataFrame) -> DataFrame:
     context = Window.partitionBy("model", "context")
     total = F.sum("count").over(context)
     return grams.select(
-        *("model", "gram", "length", "context", "tail"),
+        *("model", "gram", "frequency", "length", "context", "tail"),
         ((F.col("count") - F.col("discount")) / total).alias("own"),
         (F.sum("discount").over(context) / total).alias("backoff"),
     )
@@ -126,38 +140,44 @@ def _discounted(counts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class NgramModels:
-    """A stored table of `key` and `weight`, in the order of the keys."""
+    """Files of `key` and `weight`, sorted by key. `commonness` grades an n-gram's frequency."""
 
     table: DataFrame
     order: int
 
-    def broadcast(self) -> SortedArrays:
-        """Send the arrays to all executors. The caller must know that they are small."""
-        stored = self.table.toArrow().sort_by("key")
-        arrays = stored["key"].to_numpy(), stored["weight"].to_numpy()
+    def broadcast(self, least_commonness: int = 0) -> SortedArrays:
+        """Send n-grams to all executors. The caller must know that they are few enough."""
+        chosen = self.table.where(F.col("commonness") >= least_commonness).drop("commonness")
+        arrays = [column.to_numpy() for column in chosen.toArrow().sort_by("key").columns]
         return SortedArrays(self.table.sparkSession.sparkContext.broadcast(arrays), self.order)
 
     def score(self, rows: DataFrame, symbols_of: Symbols) -> DataFrame:
-        """Add the natural `log_likelihood` of each `text` under its `model`, 0 if it is unknown."""
-        if self.table.count() > BROADCAST_GRAMS:
-            return self._score_by_join(rows, symbols_of)
-        arrays = self.broadcast()
-
-        def score(texts: list[bytes], models: list[int]) -> np.ndarray:
-            return arrays.log_likelihoods([symbols_of(text) for text in texts], models)
-
-        scores = map_texts(score, pa.float64(), F.xxhash64("model"))
-        return rows.withColumn("log_likelihood", scores)
-
-    def _score_by_join(self, rows: DataFrame, symbols_of: Symbols) -> DataFrame:
-        model = F.xxhash64("model")
-        rows = rows.withColumn("digest", F.unhex(F.concat(F.hex(model), F.md5(text_bytes()))))
-        texts = rows.select("digest", model.alias("model"), text_bytes().alias("text"))
-        ask = partial(_keys_by_text, symbols_of=symbols_of, order=self.order)
-        asked = texts.dropDuplicates(["digest"]).mapInArrow(ask, "digest binary, key long, n long")
-        answers = Lookup(self.table, ["key"]).join(asked, "left").groupBy("digest")
-        sums = materialize(answers.agg(*named(log_likelihood="coalesce(sum(n * weight), 0)")))
-        return Lookup(sums, ["digest"]).join(rows).drop("digest")
+        """Replace each `text` by its natural `log_likelihood` under its `model`, 0 if unknown."""
+        least_commonness = self._broadcast_limit()
+        arrays = self.broadcast(least_commonness)
+
+        def look_up(texts: list[bytes], models: list[int]) -> pa.Array:
+            symbols = [symbols_of(text) for text in texts]
+            return arrays.look_up(symbols, models, list_missing=least_commonness > 0)
+
+        found = rows.withColumn("found", map_texts(look_up, _FOUND, F.xxhash64("model")))
+        found = materialize(found.drop("text").withColumn("row", F.monotonically_increasing_id()))
+        found = found.withColumn("log_likelihood", F.col("found.total"))
+        if least_commonness:
+            rare = self.table.where(F.col("commonness") < least_commonness)
+            answers = found.selectExpr("row", "explode(found.missing) AS key").join(rare, "key")
+            rests = answers.groupBy("row").agg(*named(rest="sum(weight)"))
+            total = F.expr("log_likelihood + coalesce(rest, 0)")
+            found = found.join(rests, "row", "left").withColumn("log_likelihood", total)
+        return found.drop("row", "found", "rest")
+
+    def _broadcast_limit(self) -> int:
+        """The least commonness from which on the n-grams fit in a broadcast."""
+        room = BROADCAST_GRAMS
+        for commonness, grams in sorted(self.table.groupBy("commonness").count().collect())[::-1]:
+            if (room := room - grams) < 0:
+                return commonness + 1
+        return 0
 
 
 @dataclass(frozen=True)
@@ -167,18 +187,25 @@ class SortedArrays:
     arrays: Broadcast
     order: int
 
-    def log_likelihoods(self, texts: Sequence[np.ndarray], models: Sequence[int]) -> np.ndarray:
-        """The log-likelihood of each sequence of symbols, its end included, under its model."""
+    def look_up(
+        self, texts: Sequence[np.ndarray], models: Sequence[int], list_missing: bool = False
+    ) -> pa.StructArray:
+        """Per sequence of symbols, the `total` weight of its n-grams, and the `missing` keys."""
         stored, weights = self.arrays.value
-        if not len(stored):
-            return np.zeros(len(texts))
         occurrences, starts, tally = _Tally.of(texts, models, self.order)
-        sums = np.zeros(len(tally.counts))
-        for keys in tally.keys_by_length():
-            wanted, which = np.unique(keys, return_inverse=True)
-            at = np.searchsorted(stored, wanted).clip(max=len(stored) - 1)
-            sums += np.where(stored[at] == wanted, weights[at], 0)[which]
-        return np.add.reduceat(sums[occurrences], starts)
+        keys = np.stack(list(tally.keys_by_length()), axis=1)
+        wanted, which = np.unique(keys, return_inverse=True)
+        at = np.searchsorted(stored, wanted)
+        is_stored, found = at < np.searchsorted(stored, wanted, "right"), np.zeros(len(wanted))
+        found[is_stored] = weights[at[is_stored]]
+        totals = np.add.reduceat(found[which].sum(axis=1)[occurrences], starts)
+
+        is_missing = ~is_stored[which] & list_missing
+        places = np.flatnonzero(is_missing.any(axis=1)[occurrences])
+        rows, lengths = np.nonzero(is_missing[occurrences[places]])
+        per_text = np.diff(np.searchsorted(places[rows], starts), append=len(rows))
+        missing = list_array(keys[occurrences[places[rows]], lengths], per_text)
+        return pa.StructArray.from_arrays([totals, missing], fields=_FOUND)
 
 
 @dataclass(frozen=True)
@@ -243,34 +270,16 @@ def _avalanche(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 32
 
 
-def _tally_batch(batch: pa.RecordBatch, symbols_of: Symbols, order: int) -> tuple:
-    texts = [symbols_of(text) for text in batch["text"].to_pylist()]
-    return _Tally.of(texts, batch["model"].to_numpy(), order)
-
-
 def _count_grams(
     batches: Iterable[pa.RecordBatch], symbols_of: Symbols, order: int
 ) -> Iterator[pa.RecordBatch]:
     pending = []
     for batch in small_batches(batches):
-        pending.append(_tally_batch(batch, symbols_of, order)[-1])
+        texts = [symbols_of(text) for text in batch["text"].to_pylist()]
+        pending.append(_Tally.of(texts, batch["model"].to_numpy(), order)[-1])
         if sum(len(tally.counts) for tally in pending) > _BUFFERED_GRAMS:
             pending = [_Tally.merged(pending)]
             if len(pending[0].counts) > _BUFFERED_GRAMS * 0.7:
                 yield pending.pop().to_batch()
     if pending:
         yield _Tally.merged(pending).to_batch()
-
-
-def _keys_by_text(
-    batches: Iterable[pa.RecordBatch], symbols_of: Symbols, order: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
-        occurrences, starts, tally = _tally_batch(batch, symbols_of, order)
-        rows = np.repeat(np.arange(batch.num_rows), np.diff(starts, append=len(occurrences)))
-        for keys in tally.keys_by_length():
-            asked = pa.table({"row": rows, "key": keys[occurrences]})
-            pairs = asked.group_by(["row", "key"], use_threads=False)
-            for part in pairs.aggregate([("key", "count")]).to_batches():
-                digests = batch["digest"].take(part["row"])
-                yield pa.record_batch([digests, *part.columns[1:]], ["digest", "key", "n"])

@@ -68,17 +68,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     counts = kneser_ney.adjusted_counts(kneser_ney.count_grams(texts, characters, rules.order))
     models = kneser_ney.estimate(counts, rules.order, unseen=1 / (_CODE_POINTS + 1))
     statistics = map_texts(_statistics, pa.struct(dict.fromkeys(STATISTICS, pa.int64())))
-    measured = models.score(texts, characters).select(
-        "doc_id",
-        F.xxhash64("model").alias("model"),
-        statistics.alias("statistics"),
-        "log_likelihood",
-    )
+    scored = models.score(texts.withColumn("statistics", statistics), characters)
+    measured = scored.withColumn("model", F.xxhash64("model")).select("*", "statistics.*")
     base_failed = (
         f"n_words < {rules.min_words} "
         f"OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     )
-    measured = materialize(measured).select("doc_id", "model", "log_likelihood", "statistics.*")
     entropy = "-log_likelihood / (n_words + 1)"
     measured = measured.select("*", *named(base_failed=base_failed, entropy=entropy))
 

@@ -56,11 +56,11 @@ class ToxicityModel:
         def ratios(texts: list[bytes]) -> pa.Array:
             symbols = [_backed_off(_words(text), self.telling_words.value) for text in texts]
             toxic, ordinary = (
-                self.models.log_likelihoods(symbols, [_model_id(name)] * len(texts))
+                self.models.look_up(symbols, [_model_id(name)] * len(texts)).field("total")
                 for name in _CLASSES
             )
             words = np.array([len(text) for text in symbols])
-            return pc.if_else(words > 0, (toxic - ordinary) / (words + 1), None)
+            return pc.if_else(words > 0, pc.divide(pc.subtract(toxic, ordinary), words + 1), None)
 
         return map_texts(ratios, pa.float64())
 
