@@ -58,8 +58,9 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     prints = _fingerprinted(docs, shingle_words)
     members = _members(prints, max_distance)
     groups = members.groupBy("root").agg(F.min("first").doc_id.alias("component_id"))
-    components = materialize(Lookup(groups, ["root"]).join(members).drop("root", "first"))
-    found = Lookup(components, ["fingerprint"]).join(prints)
+    # With both sides stored, adaptive execution is free to split the partition of a large group.
+    components = members.join(materialize(groups).hint("merge"), "root").drop("root", "first")
+    found = prints.join(materialize(components).hint("merge"), "fingerprint")
     return found.select("doc_id", "fingerprint", "component_id")
 
 
