@@ -30,7 +30,7 @@ from tickloom.sources.scratch import materialize
 
 ID_TYPE = np.dtype("<u4")
 # The leftovers of this many tasks are merged together, which bounds the merging tasks too.
-MERGED_TASKS = 64
+MERGED_TASKS = 8
 
 _TASK_SHIFT = 32
 # From about a million spaces in a row, tiktoken's regex engine gives up.
