@@ -45,7 +45,7 @@ def build_index(
     if degree < 2 or beam < 2 * degree:
         raise ValueError("degree must be at least 2, and beam at least twice the degree")
     shards, count = _bundles(vectors, shard_size)
-    spread = shards.repartition(max(count, shuffle_partitions(vectors.sparkSession)), "bundle")
+    spread = shards.repartitionById(count, F.col("bundle").cast("int"))
     return materialize(spread.mapInArrow(partial(_build, degree=degree, beam=beam), INDEX_SCHEMA))
 
 
