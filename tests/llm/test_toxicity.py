@@ -52,6 +52,26 @@ def test_insults_go_while_copies_and_odd_labels_mislead_nothing(spark):
     assert_same_rows(docs.where("doc_id IN (900, 901, 902)").select(model.score()), [(0.0,)] * 3)
 
 
+def test_unseen_forms_of_an_insult_count_but_one_rambling_text_teaches_nothing(spark):
+    random = Random(7)
+
+    def inflected():
+        forms = ("grolb" + "".join(random.choices("aeioulmnrst", k=5)) for _ in range(3))
+        return " ".join(f"{prose(random, 30)} {form}" for form in forms)
+
+    def rambling(words):
+        return " ".join(random.choices(["tulip", "daisy", "poppy", "aster"], k=words))
+
+    training = [(n, inflected() if n < 20 else prose(random, 100)) for n in range(1, 150)]
+    training.append((0, f"{inflected()} {rambling(400)}"))
+    labels = frame(spark, LABELS, [(n, int(n < 20)) for n in range(150)])
+    model = toxicity.train_toxicity(corpus(spark, training), labels)
+
+    clean = [(1, rambling(50)), (2, prose(random, 100))]
+    kept = model.drop_toxic(corpus(spark, [*clean, (3, inflected()), (4, "Grolbiest!")]))
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = corpus(spark, [(1, "only plain words"), (2, "grolb")])
     model = toxicity.train_toxicity(docs, frame(spark, LABELS, [(1, 0)]), order=3)

@@ -4,8 +4,10 @@ A text's evidence is the difference of its two log-likelihoods per word. Toxic e
 so left to themselves the models would differ mostly by chance. They therefore share what is rare:
 
 - A word keeps counts of its own per class only if it is significantly, and several times, more
-  frequent in toxic text. All others back off to one shared symbol, within which they have their
-  pooled frequency in both models.
+  widespread among toxic texts. Any other word backs off to its stem, its first few letters, if the
+  words with that stem pass the same test together; so rare and unseen forms of an insult count.
+- All the rest back off to one shared symbol, within which they have their pooled frequency in both
+  models.
 - Below single words, both models back off to the same pooled continuation counts, so an expression
   that one class has never seen still has a well-founded probability there.
 """
@@ -32,10 +34,12 @@ from tickloom.session import shuffle_partitions
 from tickloom.sources.scratch import materialize
 
 _CLASSES = ("toxic", "ordinary")
+_FORMS = ("word", "stem")
 # Also the boundary of a text, so that neither model learns anything from the lengths of texts.
 _SHARED_SYMBOL = 0
 # A word's occurrences count once per distinct run of this many words, so that copies prove nothing.
 _CONTEXT_WORDS = 5
+_STEM_LETTERS = 4
 _ASCII_MARKS_TO_SPACES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 # Latin-1 marks, general punctuation, CJK punctuation and emoji.
 _OTHER_MARKS = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u303f\U0001f000-\U0001faff]")
@@ -45,7 +49,7 @@ _OTHER_MARKS = re.compile(r"[\x80-\xbf\u2000-\u2bff\u3000-\u303f\U0001f000-\U000
 class ToxicityModel:
     """Both language models, and the logistic curve that turns their verdict into a probability."""
 
-    telling_words: Broadcast
+    telling_symbols: Broadcast
     models: kneser_ney.SortedArrays
     slope: float = 1.0
     intercept: float = 0.0
@@ -54,7 +58,7 @@ class ToxicityModel:
         """Toxic less ordinary log-likelihood of `text`, per word; null if it has no words."""
 
         def ratios(texts: list[bytes]) -> pa.Array:
-            symbols = [_backed_off(_words(text), self.telling_words.value) for text in texts]
+            symbols = [_backed_off(text, self.telling_symbols.value) for text in texts]
             toxic, ordinary = (
                 self.models.look_up(symbols, [_model_id(name)] * len(texts)).field("total")
                 for name in _CLASSES
@@ -78,26 +82,27 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     order: int = 2,
-    significance: float = 10.83,
+    significance: float = 15.14,
     min_lift: float = 4.0,
     max_class_documents: int = 10_000,
 ) -> ToxicityModel:
     """Fit a model on the `text` of the documents that `labels` marks as `toxic` 1 or 0.
 
     Of each class, the `max_class_documents` ids with the least hash are used; this bounds the
-    model, which is broadcast. A word needs a G statistic of `significance` (10.83 is a chance of 1
-    in 1,000) and `min_lift` times its ordinary frequency to have counts of its own. Null ids and
-    labels are ignored, repeated rows count once, and an id labelled both ways is toxic. Without
-    examples of both classes, no text scores 0.5 or more.
+    model, which is broadcast. To have counts of its own, a word or stem needs a G statistic of
+    `significance` (15.14 is a chance of 1 in 10,000) and `min_lift` times its ordinary frequency,
+    where a word counts once per text. Null ids and labels are ignored, repeated rows count once,
+    and an id labelled both ways is toxic. Without examples of both classes, no text scores 0.5 or
+    more.
     """
     examples = _examples(docs, labels, max_class_documents)
     seen = _distinct_occurrences(examples, order)
-    telling = _telling_words(seen, significance, min_lift)
+    telling = _telling_symbols(seen, significance, min_lift)
     counts = kneser_ney.adjusted_counts(_class_counts(seen, telling, order))
-    words = np.sort(telling.toArrow()["word"].to_numpy())
-    models = kneser_ney.estimate(counts, order, 1 / (len(words) + 2), _shared_base(counts))
-    raw = ToxicityModel(docs.sparkSession.sparkContext.broadcast(words), models.broadcast())
-    return ToxicityModel(raw.telling_words, raw.models, *_calibrate(examples, raw))
+    symbols = np.sort(telling.toArrow()["symbol"].to_numpy())
+    models = kneser_ney.estimate(counts, order, 1 / (len(symbols) + 2), _shared_base(counts))
+    raw = ToxicityModel(docs.sparkSession.sparkContext.broadcast(symbols), models.broadcast())
+    return ToxicityModel(raw.telling_symbols, raw.models, *_calibrate(examples, raw))
 
 
 def _model_id(name: str) -> int:
@@ -105,17 +110,24 @@ def _model_id(name: str) -> int:
     return int(np.uint64(xxh64_intdigest(name.encode(), 42)).view(np.int64))
 
 
-def _words(text: bytes) -> np.ndarray:
-    """The lower-cased words without punctuation, as hashes above the shared symbol."""
+def _words_and_stems(text: bytes) -> np.ndarray:
+    """Per lower-cased word without punctuation: an even hash of it and an odd one of its stem."""
     if not text.isascii():
         text = _OTHER_MARKS.sub(" ", decoded(text).lower()).encode()
-    hashes = word_hashes(text.lower().translate(_ASCII_MARKS_TO_SPACES).split())
-    return np.maximum((hashes >> np.uint64(33)).astype(np.int32), _SHARED_SYMBOL + 1)
+    words = text.lower().translate(_ASCII_MARKS_TO_SPACES).decode().split()
+    whole, stems = (
+        (word_hashes(forms) >> np.uint64(34)).astype(np.int32)
+        for forms in (words, [word[:_STEM_LETTERS] for word in words])
+    )
+    return np.stack([2 * np.maximum(whole, 1), 2 * stems + 1], axis=1)
 
 
-def _backed_off(words: np.ndarray, telling: np.ndarray) -> np.ndarray:
-    nearest = telling.take(np.searchsorted(telling, words), mode="clip") if len(telling) else 0
-    return np.where(nearest == words, words, _SHARED_SYMBOL).view(np.uint32)
+def _backed_off(text: bytes, telling: np.ndarray) -> np.ndarray:
+    """Each word as itself if it is telling, else as its stem if that is, else the shared symbol."""
+    forms = _words_and_stems(text)
+    nearest = telling.take(np.searchsorted(telling, forms), mode="clip") if len(telling) else 0
+    word, stem = np.where(nearest == forms, forms, _SHARED_SYMBOL).T
+    return np.where(word == _SHARED_SYMBOL, stem, word).view(np.uint32)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
@@ -131,50 +143,70 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 def _distinct_occurrences(examples: DataFrame, order: int) -> DataFrame:
-    """Per class, each distinct run of words: its last word as `w0`, the one before as `w1`, ..."""
+    """Per class, each distinct run of words.
+
+    Its last word is `word0` with `stem0`, the one before `word1` with `stem1`, and so on.
+    `is_debut` says that in some text, the last word has not occurred before.
+    """
     width = max(_CONTEXT_WORDS, order)
-    boundary = np.zeros(width - 1, np.int32)
+    boundary = np.zeros((width - 1, 2), np.int32)
+    names = [f"{form}{back}" for back in range(order) for form in _FORMS]
 
     def occurrences(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            texts = [np.append(_words(text), boundary) for text in batch["text"].to_pylist()]
-            words = np.concatenate([boundary, *texts])
+            texts = map(_words_and_stems, batch["text"].to_pylist())
+            texts = [np.concatenate([text, boundary]) for text in texts]
+            forms = np.concatenate([boundary, *texts])
             toxic = batch["toxic"].to_numpy(zero_copy_only=False)
-            contexts = window_hashes(words.view(np.uint32), width) >> np.uint64(33)
+            contexts = window_hashes(forms[:, 0].view(np.uint32), width) >> np.uint64(33)
+            runs = np.hstack([np.roll(forms, back, axis=0) for back in range(order)])[width - 1 :]
             yield pa.record_batch(
                 {
                     "toxic": np.repeat(toxic, [len(text) for text in texts]),
+                    "is_debut": np.concatenate([_is_first(text[:, 0]) for text in texts]),
                     "context": contexts.astype(np.int32),
-                    **{f"w{back}": np.roll(words, back)[width - 1 :] for back in range(order)},
+                    **dict(zip(names, runs.T)),
                 }
             )
 
-    schema = "toxic boolean, context int, " + ", ".join(f"w{back} int" for back in range(order))
-    texts = examples.select("toxic", text_bytes().alias("text"))
-    return materialize(texts.mapInArrow(occurrences, schema).distinct().drop("context"))
+    schema = "toxic boolean, is_debut boolean, context int, " + " int, ".join(names) + " int"
+    found = examples.select("toxic", text_bytes().alias("text")).mapInArrow(occurrences, schema)
+    distinct = found.groupBy("toxic", "context", *names).agg(*named(is_debut="max(is_debut)"))
+    return materialize(distinct.drop("context"))
+
+
+def _is_first(words: np.ndarray) -> np.ndarray:
+    flags = np.zeros(len(words), bool)
+    flags[np.unique(words, return_index=True)[1]] = True
+    return flags & (words != _SHARED_SYMBOL)
 
 
-def _telling_words(seen: DataFrame, significance: float, min_lift: float) -> DataFrame:
-    """Each `word` that is clearly more frequent in toxic text."""
+def _telling_symbols(seen: DataFrame, significance: float, min_lift: float) -> DataFrame:
+    """As `symbol`, each word and stem that is clearly more widespread among toxic texts."""
+    debuts = seen.where("is_debut")
     by_class = named(toxic="count_if(toxic)", ordinary="count_if(NOT toxic)")
-    totals = [total + 1 for total in seen.agg(*by_class).first()]
+    totals = [total + 1 for total in debuts.agg(*by_class).first()]
     terms = [
         f"IF({name} = 0, 0, {name} * ln({name} / (toxic + ordinary) / {total / sum(totals)}D))"
         for name, total in zip(_CLASSES, totals)
     ]
-    counts = seen.where("w0 != 0").groupBy(F.col("w0").alias("word")).agg(*by_class)
+    symbols = debuts.selectExpr("toxic", "explode(array(word0, stem0)) AS symbol")
+    counts = symbols.groupBy("symbol").agg(*by_class)
     lifted = counts.where(f"toxic / {totals[0]} >= {min_lift}D * ordinary / {totals[1]}")
-    return materialize(lifted.where(f"2 * ({' + '.join(terms)}) >= {significance}").select("word"))
+    significant = lifted.where(f"2 * ({' + '.join(terms)}) >= {significance}")
+    return materialize(significant.select("symbol"))
 
 
 def _class_counts(seen: DataFrame, telling: DataFrame, order: int) -> DataFrame:
-    """Both classes' n-gram counts, in which all but the telling words are the shared symbol."""
-    for back in range(order):
-        own = telling.selectExpr(f"word AS w{back}", f"word AS own{back}")
-        seen = seen.join(F.broadcast(own), f"w{back}", "left")
-    symbols = ", ".join(f"coalesce(own{back}, {_SHARED_SYMBOL})" for back in reversed(range(order)))
+    """Both classes' n-gram counts, with every word backed off as in scoring."""
+    symbols = []
+    for back in reversed(range(order)):
+        for column in (f"{form}{back}" for form in _FORMS):
+            own = telling.selectExpr(f"symbol AS {column}", f"symbol AS own_{column}")
+            seen = seen.join(F.broadcast(own), column, "left")
+        symbols.append(f"coalesce(own_word{back}, own_stem{back}, {_SHARED_SYMBOL})")
     model = f"IF(toxic, {_model_id('toxic')}L, {_model_id('ordinary')}L)"
-    return seen.groupBy(*named(model=model, gram=f"array({symbols})")).count()
+    return seen.groupBy(*named(model=model, gram=f"array({', '.join(symbols)})")).count()
 
 
 def _shared_base(counts: DataFrame) -> DataFrame:
