@@ -72,6 +72,30 @@ def test_random_logs_read_back_as_a_loop_folds_them(spark, turns_per_part):
     assert formatted.agg(F.max("n_turns")).first()[0] == turns_per_part
 
 
+def test_messages_streamed_at_the_same_time_are_folded_apart(spark):
+    events = [
+        (1, 0, 1, "message", "tool", "4", "z"),
+        (1, 0, 2, "message", "assistant", "Let ", "y"),
+        (1, 0, 3, "delta", None, "2", "z"),
+        (1, 0, 4, "message", "user", "gone", None),
+        (1, 0, 5, "delta", None, "me see", "y"),
+        (1, 0, 6, "delete", None, None, None),
+        (1, 1, 7, "message", "user", "b", "w"),
+        (1, 1, 7, "message", "user", "a", "x"),
+    ]
+    messages = chat.fold_events(corpus(spark, events * 2, f"{EVENTS}, message_id string"))
+    expected = [(0, 1, "tool", "42"), (0, 2, "assistant", "Let me see")]
+    expected += [(1, 1, "user", "a"), (1, 2, "user", "b")]
+    assert_same_rows(messages.select("turn", "message", "role", "text"), expected)
+
+
+def test_the_audit_shuffles_only_long_conversations_again(spark, capsys):
+    formatted = chat.format_chats(frame(spark, EVENTS, [(1, 0, 0, "delta", "user", "hi")]))
+    plan = plan_of(chat.audit_chats(formatted), capsys)
+    exchanges = re.findall("Exchange hashpartitioning.*", plan)
+    assert ["part#" in exchange for exchange in exchanges] == [True, False, True]
+
+
 def test_nulls_ties_and_a_very_long_message(spark):
     long_text = "word " * 400_000
     rows = [(None, "user", "last"), (0, "user", "b"), (0, "user", "a"), (0, "user", "a")]

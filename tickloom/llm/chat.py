@@ -8,6 +8,9 @@ and a `text`. The kinds are:
 - `edit` and `regenerate` replace all its text so far with their own;
 - `delete` withdraws it, unless an edit or a regeneration follows.
 
+If the log has a column `message_id`, the events of each id are folded apart, so that several
+messages of one turn may be streamed at the same time.
+
 Logs are partitioned by conversation and sorted, in one shuffle. A long conversation is split into
 *parts* of a fixed number of turns, so that it spreads over tasks; its parts' texts concatenate.
 """
@@ -19,6 +22,9 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.operators.lookup import Lookup
+from tickloom.sources.scratch import materialize
+
 TURN_START, ROLE_END, TURN_END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 EVENT_KINDS = ["message", "regenerate", "edit", "delta", "delete"]
 
@@ -27,6 +33,7 @@ EVENT_KINDS = ["message", "regenerate", "edit", "delta", "delete"]
 _NEEDS_ESCAPE = r"<(?=\||/?s>|</?SYS>>)|\[(?=/?INST\])|\\"
 _TURN = f"(?s){re.escape(TURN_START)}(.*?){re.escape(ROLE_END)}(.*?){re.escape(TURN_END)}"
 _PART = ["conv_id", "part"]
+_STREAM = [*_PART, "turn", "message_id"]
 
 
 def escape(text: Column) -> Column:
@@ -45,19 +52,21 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     Events are applied in the order of `seq`, nulls first, and ties in that of `EVENT_KINDS`, role
     and text. A repeated event counts once, unless its `seq` is null. Events of unknown kinds are
     ignored, null roles and texts are empty, a null turn comes last, and a null `conv_id` is a
-    conversation like any other. Events before a turn's first `message` form a message too.
+    conversation like any other. Events before a turn's first `message` form a message too. A turn's
+    messages are numbered by their first `seq`; those of different ids that tie, by role and text.
     """
+    message_id = F.col("message_id") if "message_id" in events.columns else F.lit(0)
     log = events.where(F.col("kind").isin(EVENT_KINDS)).select(
         "conv_id",
         F.floor(F.col("turn") / turns_per_part).alias("part"),
-        *("turn", "seq", "kind"),
+        *("turn", message_id.alias("message_id"), "seq", "kind"),
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     order = ["seq", F.array_position(F.lit(EVENT_KINDS), F.col("kind")), "role", "text"]
-    turn = Window.partitionBy(*_PART, "turn").orderBy(*order)
-    so_far = turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stream = Window.partitionBy(*_STREAM).orderBy(*order)
+    so_far = stream.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = log.repartition(*_PART).withColumns(
-        {"step": F.row_number().over(turn), "first_delivery": F.rank().over(turn)}
+        {"step": F.row_number().over(stream), "first_delivery": F.rank().over(stream)}
     )
     versioned = numbered.where("seq IS NULL OR step = first_delivery").withColumns(
         {
@@ -65,18 +74,22 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
             "version": F.count_if(F.col("kind") != "delta").over(so_far),
         }
     )
-    versions = versioned.groupBy(*_PART, "turn", "message", "version").agg(
+    versions = versioned.groupBy(*_STREAM, "message", "version").agg(
+        F.min_by("seq", "step").alias("seq"),
         F.min_by("role", F.when(F.col("role") != "", F.col("step"))).alias("role"),
         F.bool_or(F.col("kind") == "delete").alias("is_deleted"),
         _joined("text", by="step").alias("text"),
     )
-    messages = versions.groupBy(*_PART, "turn", "message").agg(
+    messages = versions.groupBy(*_STREAM, "message").agg(
+        F.min_by("seq", "version").alias("seq"),
         F.min_by("role", F.when(F.col("role").isNotNull(), F.col("version"))).alias("role"),
         F.max_by(F.struct("is_deleted", "text"), "version").alias("last"),
     )
-    return messages.where("NOT last.is_deleted").selectExpr(
-        *_PART, "turn", "message", "coalesce(role, '') AS role", "last.text"
+    final = messages.where("NOT last.is_deleted").selectExpr(
+        *_PART, "turn", "seq", "message", "coalesce(role, '') AS role", "last.text"
     )
+    in_turn = Window.partitionBy(*_PART, "turn").orderBy("seq", "message", "role", "text")
+    return final.withColumn("message", F.row_number().over(in_turn)).drop("seq")
 
 
 def render(messages: DataFrame, trained_role: str = "assistant") -> DataFrame:
@@ -124,22 +137,31 @@ def audit_chats(formatted: DataFrame) -> DataFrame:
 
     `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_sha256` and
     `loss_chars` cover the unescaped text within the loss spans. A digest cannot be taken in pieces,
-    so unlike formatting, this audit needs each conversation's text to fit in one row.
+    so unlike formatting, this audit needs each conversation's text to fit in one row. Only the
+    conversations that reach beyond their first part are shuffled for that.
     """
+    parts = formatted.withColumn("conv_key", F.xxhash64("conv_id"))
+    long_ones = materialize(parts.where("NOT part <=> 0").select("conv_key").distinct())
+    long_ones = Lookup(long_ones, ["conv_key"])
+    in_place = _digests(long_ones.join(parts, "anti"), by=_PART).drop("part")
+    return in_place.union(_digests(long_ones.join(parts, "semi"), by=["conv_id"]))
+
+
+def _digests(formatted: DataFrame, by: list[str]) -> DataFrame:
     turns = parse_turns(F.col("text"))
     masked = F.transform(
         "loss_spans",
         lambda span: unescape(F.substring("text", span.start + 1, span.end - span.start)),
     )
     parts = formatted.withColumn("turns", turns).select(
-        "conv_id",
+        *by,
         F.struct(F.isnull("part"), "part").alias("place"),
         F.size("turns").alias("n_turns"),
         F.expr(r"concat_ws('', transform(turns, t -> t.role || '\n' || t.text || '\n')) AS said"),
         F.array_join(masked, "").alias("trained"),
         F.length("text").alias("chars"),
     )
-    return parts.groupBy("conv_id").agg(
+    return parts.groupBy(*by).agg(
         F.sum("n_turns").alias("n_turns"),
         F.sha2(_joined("said", by="place"), 256).alias("turns_sha256"),
         F.sum(F.length("trained")).alias("loss_chars"),
