@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import named
 from tickloom.operators.bars import plausible_returns
-from tickloom.operators.components import connected_components, merge_roots
-from tickloom.operators.correlation import Pairs, correlate_within_groups
+from tickloom.operators.components import connected_components
+from tickloom.operators.correlation import linked_roots, map_tiles, tile_pairs
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.neighbours import nearest_neighbours
 from tickloom.operators.series import Columns
@@ -21,9 +21,9 @@ from tickloom.operators.vectors import centred_return_vectors
 def peer_pairs(gold: DataFrame, listed: DataFrame) -> DataFrame:
     """The correlation of every two stocks of a peer group, over the dates both have a return on."""
 
-    def every_pair(tile: pa.Table, strips: Iterator[Pairs]) -> Iterator[Columns]:
+    def every_pair(tile: pa.Table) -> Iterator[Columns]:
         groups, symbols = tile["group"].combine_chunks(), tile["symbol"].combine_chunks()
-        for pairs in strips:
+        for pairs in tile_pairs(tile):
             yield {
                 "peer_group_id": groups.take(pairs.first),
                 "symbol_a": symbols.take(pairs.first),
@@ -37,7 +37,7 @@ def peer_pairs(gold: DataFrame, listed: DataFrame) -> DataFrame:
         "correlation double"
     )
     members = listed.selectExpr("symbol", "peer_group_id AS group")
-    return correlate_within_groups(plausible_returns(gold), members, every_pair, schema)
+    return map_tiles(plausible_returns(gold), members, every_pair, schema)
 
 
 def clusters(gold: DataFrame, listed: DataFrame, min_correlation: float = 0.6) -> DataFrame:
@@ -47,16 +47,13 @@ def clusters(gold: DataFrame, listed: DataFrame, min_correlation: float = 0.6) -
     symbol: to the least symbol that the tile connects it with.
     """
 
-    def spanning_edges(tile: pa.Table, strips: Iterator[Pairs]) -> Iterator[Columns]:
-        roots = np.arange(tile.num_rows)
-        for pairs in strips:
-            linked = pairs.correlation >= min_correlation
-            roots = merge_roots(roots, pairs.first[linked], pairs.second[linked])
+    def spanning_edges(tile: pa.Table) -> Iterator[Columns]:
+        roots = linked_roots(tile, min_correlation)
         nodes = np.flatnonzero(roots != np.arange(tile.num_rows))
         symbols = tile["symbol"].combine_chunks()
         yield {"node": symbols.take(nodes), "root": symbols.take(roots[nodes])}
 
-    edges = correlate_within_groups(
+    edges = map_tiles(
         plausible_returns(gold),
         listed.selectExpr("symbol", "sector AS group"),
         spanning_edges,

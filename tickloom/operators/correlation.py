@@ -8,6 +8,7 @@ many tasks. What a tile emits is up to the caller.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations_with_replacement, product
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.columns import named
 from tickloom.operators.bars import MIN_RETURNS
+from tickloom.operators.components import merge_roots
 from tickloom.operators.lookup import Lookup
 from tickloom.operators.series import Columns, Groups, map_groups
 
@@ -36,13 +38,13 @@ class Pairs(NamedTuple):
     correlation: np.ndarray
 
 
-def correlate_within_groups(
+def map_tiles(
     returns: DataFrame,
     members: DataFrame,
-    emit: Callable[[pa.Table, Iterator[Pairs]], Iterator[Columns]],
+    emit: Callable[[pa.Table], Iterator[Columns]],
     schema: str,
 ) -> DataFrame:
-    """Call `emit` with each tile's `symbol` and `group` rows and its pairs; each pair occurs once.
+    """Call `emit` with each tile's rows, sorted by `symbol`; each pair belongs to one tile.
 
     `members` gives each symbol's `group` in one row.
     """
@@ -75,22 +77,15 @@ def correlate_within_groups(
 
     def kernel(tiles: Groups) -> Iterator[Columns]:
         for tile in tiles:
-            yield from emit(tile, _pairs(tile))
+            yield from emit(tile)
 
     return map_groups(tiled, ["group", "low_block", "high_block"], ["symbol"], kernel, schema)
 
 
-def _pairs(tile: pa.Table) -> Iterator[Pairs]:
-    days, returns = tile["days"].combine_chunks(), tile["returns"].combine_chunks()
-    rows = pc.list_parent_indices(days).to_numpy()
-    calendar, columns = np.unique(days.flatten().to_numpy(), return_inverse=True)
-    values, present = np.zeros((2, tile.num_rows, len(calendar)))
-    values[rows, columns] = returns.flatten().to_numpy()
-    present[rows, columns] = 1
-
-    block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
-    left, right = np.flatnonzero(block <= other), np.flatnonzero(block >= other)
-    is_one_block = block[0] == other[0]
+def tile_pairs(tile: pa.Table) -> Iterator[Pairs]:
+    """The correlations of a tile, a strip of its symbols at a time."""
+    values, present = _matrices(tile)
+    left, right, is_one_block = _sides(tile)
     for start in range(0, len(left), STRIP_SYMBOLS):
         strip = left[start : start + STRIP_SYMBOLS]
         partners = right[start:] if is_one_block else right
@@ -106,23 +101,83 @@ def _pairs(tile: pa.Table) -> Iterator[Pairs]:
         )
 
 
-def _pearson(
+def linked_roots(tile: pa.Table, min_correlation: float) -> np.ndarray:
+    """For each of a tile's symbols, the least position that such correlations chain it to.
+
+    Only symbols with an open pair are correlated exactly: one that is not connected yet, and that
+    an upper bound does not rule out.
+    """
+    values, present = _matrices(tile)
+    rough = values.astype(np.float32), present.astype(np.float32)
+    *sides, is_one_block = _sides(tile)
+    left, right = (np.split(side, range(STRIP_SYMBOLS, len(side), STRIP_SYMBOLS)) for side in sides)
+    strips = combinations_with_replacement(left, 2) if is_one_block else product(left, right)
+    roots = np.arange(tile.num_rows)
+    for ones, others in strips:
+        if (is_open := roots[ones, None] != roots[others]).any():
+            is_open &= _may_reach(*rough, ones, others, min_correlation)
+        if is_open.any():
+            ones, others = ones[is_open.any(axis=1)], others[is_open.any(axis=0)]
+            shared, correlation = _pearson(values, present, ones, others)
+            rows, columns = np.nonzero((shared >= MIN_RETURNS) & (correlation >= min_correlation))
+            roots = merge_roots(roots, ones[rows], others[columns])
+    return roots
+
+
+def _matrices(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols by dates: the returns, and 1 where there is one. Both are 0 elsewhere."""
+    days, returns = tile["days"].combine_chunks(), tile["returns"].combine_chunks()
+    rows = pc.list_parent_indices(days).to_numpy()
+    dates = days.flatten().dictionary_encode()
+    columns = dates.indices.to_numpy()
+    values, present = np.zeros((2, tile.num_rows, len(dates.dictionary)))
+    values[rows, columns] = returns.flatten().to_numpy()
+    present[rows, columns] = 1
+    return values, present
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The positions of the symbols of both blocks, and whether these are the same block."""
+    block, other = tile["block"].to_numpy(), tile["other"].to_numpy()
+    return np.flatnonzero(block <= other), np.flatnonzero(block >= other), block[0] == other[0]
+
+
+def _may_reach(
+    values: np.ndarray, present: np.ndarray, left: np.ndarray, right: np.ndarray, limit: float
+) -> np.ndarray:
+    """False only for pairs whose correlation is surely under the limit, despite rounding.
+
+    A sum of n products is off by at most n roundings of the norms' product. If the means make up
+    less than half of the squares, the correlation is off by less than 16 times that.
+    """
+    shared, correlation, variation = _moments(values, present, left, right)
+    margin = 16 * values.shape[1] * np.finfo(values.dtype).eps
+    return (shared >= MIN_RETURNS) & ((correlation >= limit - margin) | (variation < 0.5))
+
+
+def _moments(
     values: np.ndarray, present: np.ndarray, left: np.ndarray, right: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Shared dates and the correlation over exactly those dates, for left rows by right rows."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shared dates, correlation, and the lesser share of squares that a side's mean leaves over."""
     x, y, has_x, has_y = values[left], values[right].T, present[left], present[right].T
     shared = has_x @ has_y
     sum_x, sum_y = x @ has_y, has_x @ y
     squares_x, squares_y = (x * x) @ has_y, has_x @ (y * y)
-    with np.errstate(divide="ignore", invalid="ignore"):
+    with np.errstate(all="ignore"):
         spread_x, spread_y = squares_x - sum_x**2 / shared, squares_y - sum_y**2 / shared
-        correlation = (x @ y - sum_x * sum_y / shared) / np.sqrt(spread_x * spread_y)
+        correlation = (x @ y - sum_x * sum_y / shared) / (np.sqrt(spread_x) * np.sqrt(spread_y))
+        return shared, correlation, np.minimum(spread_x / squares_x, spread_y / squares_y)
 
+
+def _pearson(
+    values: np.ndarray, present: np.ndarray, left: np.ndarray, right: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Shared dates and the correlation over exactly those dates, for left rows by right rows."""
+    shared, correlation, variation = _moments(values, present, left, right)
     # Sums cannot tell a constant series from a nearly constant one, so those are worked out singly.
-    doubtful = (spread_x < 1e-6 * squares_x) | (spread_y < 1e-6 * squares_y)
-    for row, column in zip(*np.nonzero(doubtful & (shared >= MIN_RETURNS))):
-        both = has_x[row] * has_y[:, column] > 0
-        one, another = x[row, both], y[both, column]
+    for row, column in zip(*np.nonzero((variation < 1e-6) & (shared >= MIN_RETURNS))):
+        pair = [left[row], right[column]]
+        one, another = values[pair][:, present[pair].all(axis=0)]
         varies = np.ptp(one) > 0 and np.ptp(another) > 0
         correlation[row, column] = np.corrcoef(one, another)[0, 1] if varies else np.nan
     return shared, np.clip(correlation, -1, 1)
