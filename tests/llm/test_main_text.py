@@ -38,6 +38,22 @@ LAYOUTS = {
     "table": f"""<table><tr><td class="l">{MENU}<td class="m"><h1>Flood</h1>{BODY}
         <tr><td class="b">Imprint</table>""",
     "page in a form": f"<form><nav>{MENU}</nav><div><h1>Flood</h1>{BODY}</div></form>",
+    "wrapper named after its sidebar": f"""<div>Skip</div><div class="layout sidebar-right">
+        <article><h2>Flood</h2>{BODY}</article><aside>{REMARK}</aside></div>""",
+    "wrapper named after its header": f"""<form><div class="page fixed-header"><header>{MENU}
+        </header><div class="t"><h1>Flood</h1>{BODY}</div></div></form>""",
+    "article named after its comments": f"""<div>Daily News</div><article class="comments-open">
+        <h1>Flood</h1>{BODY}</article><div class="comments">{comments("c")}</div>""",
+    "parts around an advert": f"""<div class="s"><h1>Flood</h1><p class="lead">{FIRST}</p>
+        <div class="one"><h2>Next</h2><div>Pumps</div><div>Sand</div></div><div class="ad">Buy.
+        </div><div class="two"><p>Wet<p>{SECOND}</div></div><div class="z">Imprint</div>""",
+    "header of a post": f"""<header><h1>Site</h1></header><div class="post">
+        <div class="post-header"><h1>Flood</h1><p>By someone</div><div>{BODY}</div></div>""",
+    "glued names": f"""<div id="content"><h1>Flood</h1>{BODY}<div class="sharebar">Share.</div>
+        <ins class="advert">Buy now.</ins><div id="commentlist"><p>{REMARK}</div></div>""",
+    "opaque comments inside": f"<article><h1>Flood</h1>{BODY}<div>{comments('v')}</div></article>",
+    "one long opaque comment": f"""<div class="a"><h1>Flood</h1>{BODY}</div>
+        <div class="b"><div class="c"><p>{REMARK * 5}</div></div>""",
     "bare": f"<title>Site</title><h1>Flood</h1>{BODY}",
 }
 

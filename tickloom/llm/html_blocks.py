@@ -33,13 +33,18 @@ _IMPLIED_ENDS = {
 }
 
 # Words in classes, ids and ARIA roles that mark what surrounds an article.
-_CHROME_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disclaimer foot footer "
-    "masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+_CHROME_WORDS = _ADVERT_WORDS | frozenset(
+    "alert banner complementary consent contentinfo copyright dialog disclaimer discussion disqus "
+    "foot masthead menu modal nav navbar navigation notice pager pagination popup recommended "
+    "related replies reply responses share sharebar sharing signup social subscribe toolbar "
+    "widget".split()
 )
+# These also mark it as a part of a longer word, as in "commentlist".
+_CHROME_PARTS = re.compile(
+    "adsby|advert|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar"
+)
+_ARTICLE_WORDS = frozenset("article entry main post story".split())
 # Class names that start like this describe a layout or a topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -48,15 +53,34 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class TagPath:
-    """A path of block elements from the root. Elements with equal tags and classes share one."""
+    """A path of block elements from the root. Elements with equal tags and classes share one.
+
+    `is_chrome` and `is_header` are what the markup says of the last element; `inherit` works out
+    what holds for the whole path.
+    """
 
     parent: TagPath | None = None
     tag: str = ""
-    chrome_marks: int = 0
+    is_chrome: bool = False
+    is_header: bool = False
     in_article: bool = False
+    in_chrome: bool = False
     in_header: bool = False
+    elements: int = 0
     children: dict[tuple, TagPath] = field(default_factory=dict, repr=False)
 
+    def inherit(self) -> None:
+        if self.parent:
+            self.in_chrome = self.is_chrome or self.parent.in_chrome
+            self.in_header = self.is_header or self.parent.in_header
+
+    def lineage(self) -> list[TagPath]:
+        """This path and its ancestors, innermost first."""
+        paths = [self]
+        while paths[-1].parent:
+            paths.append(paths[-1].parent)
+        return paths
+
 
 class Block(NamedTuple):
     """Text between two block boundaries. `container` numbers the element around its own."""
@@ -103,7 +127,7 @@ class _BlockReader(HTMLParser):
         if is_block:
             self._close_implied(tag)
         outer = self._open[-1]
-        is_hidden = outer.is_hidden or tag in _NOT_PROSE or bool(attrs) and _hides(attributes)
+        is_hidden = outer.is_hidden or tag in _NOT_PROSE or bool(attrs) and _hides(tag, attributes)
         is_link = outer.is_link or tag == "a" and "href" in attributes
         place = outer.path, outer.number, outer.container
         if is_block and not outer.is_hidden:
@@ -145,20 +169,18 @@ class _BlockReader(HTMLParser):
             self.handle_endtag(innermost)
 
     def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
-        labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-        names = [[word.lower() for word in _WORDS.findall(label)] for label in labels]
-        words = frozenset(word for name in names for word in name if name[0] not in _QUALIFIERS)
-        if tag in ("html", "body"):
-            words = frozenset()
+        words = frozenset() if tag in ("html", "body") else _label_words(attributes)
         if (tag, words) not in parent.children:
+            is_named_chrome = bool(words & _CHROME_WORDS or _CHROME_PARTS.search(" ".join(words)))
             parent.children[tag, words] = TagPath(
                 parent,
                 tag,
-                parent.chrome_marks + (tag in _CHROME_TAGS or not words.isdisjoint(_CHROME_WORDS)),
-                parent.in_article or not {"article", "main"}.isdisjoint({tag, *words}),
-                parent.in_header or tag == "header" or "header" in words,
+                is_chrome=tag in _CHROME_TAGS or is_named_chrome,
+                is_header=tag == "header" or "header" in words,
+                in_article=parent.in_article or not _ARTICLE_WORDS.isdisjoint({tag, *words}),
             )
             self.paths.append(parent.children[tag, words])
+        parent.children[tag, words].elements += 1
         return parent.children[tag, words]
 
 
@@ -166,6 +188,15 @@ def _is_block(tag: str) -> bool:
     return tag not in _INLINE and tag not in _NOT_PROSE
 
 
-def _hides(attributes: dict[str, str]) -> bool:
+def _label_words(attributes: dict[str, str]) -> frozenset[str]:
+    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    names = [[word.lower() for word in _WORDS.findall(label)] for label in labels]
+    return frozenset(word for name in names for word in name if name[0] not in _QUALIFIERS)
+
+
+def _hides(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether an element is invisible, or an inline advert, which has no path to be judged by."""
+    if tag in _INLINE and _label_words(attributes) & _ADVERT_WORDS:
+        return True
     is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return is_marked or _HIDING_STYLE.search(attributes.get("style", "")) is not None

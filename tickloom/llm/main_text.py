@@ -16,7 +16,7 @@ Pages are independent, so nothing is shuffled.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from math import prod
 
 import pyarrow as pa
@@ -28,11 +28,14 @@ from tickloom.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
 
 # Sentence punctuation of Latin, Arabic, Indic and East Asian scripts.
 _PUNCTUATION = re.compile("[.,;:!?،؟।。，、；：！？]")
-# What a score is multiplied by for each mark of page chrome on its path, for lying outside the
-# element that the page calls its article, and for each step away from the headline.
-_CHROME_WEIGHT, _OUTSIDE_WEIGHT, _STEP_WEIGHT = 0.001, 0.1, 0.7
+# What a score is multiplied by for lying outside the article, and for each step from the headline.
+_OUTSIDE_WEIGHT, _STEP_WEIGHT = 0.1, 0.7
 _MAX_STEPS = 6
 _MAX_LINK_SHARE = 0.6
+# From this many on, equal elements of several parts each are a list of comments or teasers.
+_MIN_RECORDS = 3
+_LANDMARKS = frozenset("article footer h1 main nav".split())
+_WRAPPERS = frozenset("article div form main section table td".split())
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.6) -> DataFrame:
@@ -54,6 +57,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.6) -> DataFrame:
 def main_text(html: str, threshold: float = 0.6) -> str:
     """The main text of one page."""
     paths, blocks = read_blocks(html)
+    _unwrap(paths, blocks)
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
@@ -64,19 +68,38 @@ def main_text(html: str, threshold: float = 0.6) -> str:
     weights = _markup_weights(paths, prose)
     scores = {path: _fused_ratios(own) * weights[path] for path, own in prose.items()}
     best = max(scores, key=scores.get)
-    if best.chrome_marks and not _wraps_page(best, blocks):
-        return ""
-    smoothed = _smoothed(paths, scores, best)
-    chosen = {
-        path
-        for path in prose
-        if smoothed[path] >= threshold * scores[best] and path.chrome_marks <= best.chrome_marks
-    }
-    return "\n".join(block.text for block in _with_headline(blocks, chosen, best))
+    headline = _headline(blocks[: blocks.index(prose[best][0]) + 1])
+    smoothed = _smoothed(paths, scores, best, _story(best, headline))
+    chosen = {path for path in prose if smoothed[path] >= threshold * scores[best]}
+    return "\n".join(block.text for block in blocks if block.path in chosen or block is headline)
+
+
+def _unwrap(paths: list[TagPath], blocks: list[Block]) -> None:
+    """Pass marks of chrome down the paths, except those of a wrapper such as a form around all.
+
+    A marked element is a wrapper if it has more text than the unmarked part of the page and one of
+    the landmarks that a page has once, while the unmarked part has no headline and no article.
+    """
+    regions, landmarks, chars = {None: None}, defaultdict(set), Counter()
+    for path in paths:
+        regions[path] = path if path.is_chrome or path.is_header else regions[path.parent]
+        if path.tag in _LANDMARKS and path.elements == 1:
+            landmarks[regions[path if path.tag in _WRAPPERS else path.parent]].add(path.tag)
+    for block in blocks:
+        chars[regions[block.path]] += len(block.text) - block.link_chars
+    unmarked = {block.path for block in blocks if regions[block.path] is None}
+    wrappers = [path for path in landmarks if chars[path] > chars[None] and path.tag in _WRAPPERS]
+    if wrappers and not any(path.in_article or path.tag == "h1" for path in unmarked):
+        for path in max(wrappers, key=lambda own: ("h1" in landmarks[own], chars[own])).lineage():
+            path.is_chrome = path.is_header = False
+    for path in paths:
+        path.inherit()
 
 
 def _may_be_prose(path: TagPath, blocks: list[Block]) -> bool:
-    """Lists of links are not, and of a header only an article's own headings are."""
+    """Chrome and lists of links are not, and of a header only an article's own headings are."""
+    if path.in_chrome:
+        return False
     if path.tag == "h1" and path.in_article:
         return True
     links, chars = sum(b.link_chars for b in blocks), sum(len(b.text) for b in blocks)
@@ -96,13 +119,11 @@ def _fused_ratios(blocks: list[Block]) -> float:
 
 
 def _markup_weights(paths: list[TagPath], prose: dict[TagPath, list]) -> dict[TagPath, float]:
-    plain = [path for path in prose if not path.chrome_marks]
-    has_article = any(path.in_article for path in plain)
-    headlines = [path for path in plain if path.tag == "h1"]
+    has_article = any(path.in_article and path.tag not in HEADINGS for path in prose)
+    headlines = [path for path in prose if path.tag == "h1"]
     steps = _steps_from(max(headlines, key=lambda path: path.in_article, default=None), paths)
     return {
-        path: _CHROME_WEIGHT ** min(path.chrome_marks, _MAX_STEPS)
-        * (_OUTSIDE_WEIGHT if has_article and not path.in_article else 1)
+        path: (_OUTSIDE_WEIGHT if has_article and not path.in_article else 1)
         * _STEP_WEIGHT ** min(steps[path.parent or path], _MAX_STEPS)
         for path in prose
     }
@@ -121,40 +142,52 @@ def _steps_from(headline: TagPath | None, paths: list[TagPath]) -> dict[TagPath,
     return steps
 
 
+def _headline(leading: list[Block]) -> Block | None:
+    """The last top-level heading among the blocks that is not the name of the site."""
+    for block in reversed(leading):
+        may_name_site = block.path.in_header or block.link_chars
+        if block.path.tag == "h1" and not block.path.in_chrome:
+            if block.path.in_article or not may_name_site:
+                return block
+    return None
+
+
+def _story(best: TagPath, headline: Block | None) -> TagPath | None:
+    """The `<article>` around the best path, or else the element it shares with the headline."""
+    around_headline = set(headline.path.lineage()) if headline else ()
+    around = [path for path in best.lineage() if path.tag not in ("", "html", "body", "h1")]
+    articles = [path for path in around if path.tag == "article"]
+    return next(iter(articles or [path for path in around if path in around_headline]), None)
+
+
 def _smoothed(
-    paths: list[TagPath], scores: dict[TagPath, float], best: TagPath
+    paths: list[TagPath], scores: dict[TagPath, float], best: TagPath, story: TagPath | None
 ) -> dict[TagPath, float]:
     """Every path lends its score to its container, and all paths within that take it on.
 
-    The best path lends it to the whole `<article>` around it, if there is one.
+    The best path lends it to the whole story, and scores outside the story count for less. Lists of
+    records take on nothing from around them.
     """
+    in_story = {None: story is None}
+    for path in paths:
+        in_story[path] = path is story or in_story[path.parent]
     lent = defaultdict(float)
     for path, score in scores.items():
         holds_own_text = path.parent is None or path.tag in ("article", "body", "div", "main", "td")
         container = path if holds_own_text else path.parent
-        lent[container] = max(lent[container], score)
-    article = best
-    while article and article.tag != "article":
-        article = article.parent
-    lent[article or best] = scores[best]
+        lent[container] = max(lent[container], score * (1 if in_story[path] else _OUTSIDE_WEIGHT))
+    lent[story or best] = scores[best]
+    records = _records(paths, scores).difference(best.lineage())
     smoothed = {None: 0.0}
     for path in paths:
-        smoothed[path] = max(smoothed[path.parent], lent[path])
+        smoothed[path] = max(0 if path in records else smoothed[path.parent], lent[path])
     return smoothed
 
 
-def _wraps_page(best: TagPath, blocks: list[Block]) -> bool:
-    """Whether the best path owes its marks of chrome to a wrapper, such as a form around all."""
-    return any(b.path.tag == "h1" and b.path.chrome_marks == best.chrome_marks for b in blocks)
-
-
-def _with_headline(blocks: list[Block], chosen: set[TagPath], best: TagPath) -> list[Block]:
-    """The chosen blocks, after the headline that precedes them if they have none of their own."""
-    content = [block for block in blocks if block.path in chosen]
-    if not any(path.tag == "h1" for path in chosen):
-        for block in reversed(blocks[: blocks.index(content[0])]):
-            is_site_name = block.path.in_header and not block.path.in_article
-            if block.path.tag == "h1" and not is_site_name and not block.link_chars:
-                is_chrome = block.path.chrome_marks > best.chrome_marks
-                return content if is_chrome else [block, *content]
-    return content
+def _records(paths: list[TagPath], scores: dict[TagPath, float]) -> set[TagPath]:
+    """Repeated containers with text on several paths, such as an author and a remark."""
+    parts = Counter(scores.keys())
+    for path in reversed(paths):
+        parts[path.parent] += parts[path]
+    repeated = (path for path in paths if path.elements >= _MIN_RECORDS)
+    return {path for path in repeated if path.tag in ("article", "div") and parts[path] > 1}
