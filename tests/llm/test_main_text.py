@@ -63,6 +63,30 @@ def test_only_the_article_is_left(layout):
     assert main_text(f"<!DOCTYPE html><html><head><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+def test_short_sections_after_a_long_lead_are_no_comments():
+    sections = '<div class="part"><h2>Day</h2><p>It rained</div>' * 3
+    page = f"<article><h1>Flood</h1><p>{FIRST}<p>{SECOND}{sections}{comments('v')}</article>"
+    assert main_text(page) == "\n".join(["Flood", FIRST, SECOND, *["Day", "It rained"] * 3])
+
+
+@pytest.mark.parametrize(
+    "element, is_kept",
+    [
+        ('h2 id="related-work"', True),
+        ('p id="3ad7"', True),
+        ('p id="ad37"', True),
+        ('p class="css-1ad3x"', True),
+        ('h2 class="related"', False),
+        ('p id="cookie-notice"', False),
+        ('div id="ad300"', False),
+        ('div class="ad300x250"', False),
+    ],
+)
+def test_anchors_and_generated_names_mark_nothing(element, is_kept):
+    page = f"<article><p>{FIRST}<{element}>Dykes</{element.split()[0]}><p>{SECOND}</article>"
+    assert main_text(page).split("\n") == [FIRST, *["Dykes"] * is_kept, SECOND]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

@@ -48,6 +48,9 @@ _ARTICLE_WORDS = frozenset("article entry main post story".split())
 # Class names that start like this describe a layout or a topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
 _WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# What tools generate: whole ids such as "ad3f", and the ends of names such as "css-1ad3x".
+_GENERATED_ID = re.compile("[0-9a-f-]{4,}")
+_GENERATED_END = re.compile("[0-9][0-9A-Za-z]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -169,7 +172,7 @@ class _BlockReader(HTMLParser):
             self.handle_endtag(innermost)
 
     def _step(self, parent: TagPath, tag: str, attributes: dict[str, str]) -> TagPath:
-        words = frozenset() if tag in ("html", "body") else _label_words(attributes)
+        words = frozenset() if tag in ("html", "body") else _label_words(tag, attributes)
         if (tag, words) not in parent.children:
             is_named_chrome = bool(words & _CHROME_WORDS or _CHROME_PARTS.search(" ".join(words)))
             parent.children[tag, words] = TagPath(
@@ -188,15 +191,20 @@ def _is_block(tag: str) -> bool:
     return tag not in _INLINE and tag not in _NOT_PROSE
 
 
-def _label_words(attributes: dict[str, str]) -> frozenset[str]:
-    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    names = [[word.lower() for word in _WORDS.findall(label)] for label in labels]
+def _label_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    """The words by which an author named an element. A heading's id only repeats its text."""
+    if not attributes:
+        return frozenset()
+    is_generated = tag != "div" and _GENERATED_ID.fullmatch(attributes.get("id", ""))
+    sources = ("class", "role") if tag in HEADINGS or is_generated else ("class", "id", "role")
+    labels = _GENERATED_END.sub("", " ".join(attributes.get(name, "") for name in sources))
+    names = [[word.lower() for word in _WORDS.findall(label)] for label in labels.split()]
     return frozenset(word for name in names for word in name if name[0] not in _QUALIFIERS)
 
 
 def _hides(tag: str, attributes: dict[str, str]) -> bool:
     """Whether an element is invisible, or an inline advert, which has no path to be judged by."""
-    if tag in _INLINE and _label_words(attributes) & _ADVERT_WORDS:
+    if tag in _INLINE and _label_words(tag, attributes) & _ADVERT_WORDS:
         return True
     is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return is_marked or _HIDING_STYLE.search(attributes.get("style", "")) is not None

@@ -185,9 +185,14 @@ def _smoothed(
 
 
 def _records(paths: list[TagPath], scores: dict[TagPath, float]) -> set[TagPath]:
-    """Repeated containers with text on several paths, such as an author and a remark."""
+    """Repeated containers with text on several paths, such as an author and a remark.
+
+    Divisions under high-ranking headings of their own are the sections of an article instead.
+    """
     parts = Counter(scores.keys())
     for path in reversed(paths):
         parts[path.parent] += parts[path]
-    repeated = (path for path in paths if path.elements >= _MIN_RECORDS)
+    titled = (path.parent for path in scores if path.tag in ("h2", "h3"))
+    sections = {path for path in titled if path.tag == "div"}
+    repeated = (path for path in paths if path.elements >= _MIN_RECORDS and path not in sections)
     return {path for path in repeated if path.tag in ("article", "div") and parts[path] > 1}
