@@ -4,18 +4,21 @@
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns of the documents. Each result is stored as Parquet and read back, so
-a lost executor costs only the running tasks.
+a lost executor costs only the running tasks. The command keeps all stages' results below OUTPUT, and
+if it is started again, it goes on after the last stage that finished.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.llm import packing, queries, simhash, suffix_dedup
 from tickloom.llm.pii.model import starter_model
 from tickloom.llm.pii.redaction import redact
+from tickloom.llm.stages import StageResult, run_stages
 from tickloom.llm.vocabulary import tokenizer_file
 from tickloom.session import build_session
 from tickloom.sources.scratch import materialize
@@ -64,9 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, output: str) -> list[StageResult]:
+    """Like `run`, but keep every stage's rows below `output`, and skip the finished stages."""
+    return run_stages(STAGES, queries.read_table(spark, sf_dir, "documents"), sf_dir, output)
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
     parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for the results of this data's stages")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data).write.parquet(arguments.output)
+    for result in run_resumably(build_session(), arguments.data, arguments.output):
+        print(json.dumps(result._asdict()))
