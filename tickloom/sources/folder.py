@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -49,9 +51,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file. An existing one is never replaced."""
+        self._create(name, text.encode())
+
+    def add_file(self, suffix: str, content: bytes) -> None:
+        """Create a file under a new name, hidden from Spark's readers until it is complete."""
+        name = f"part-{uuid.uuid4().hex}{suffix}"
+        self._create(f".{name}", content)
+        if not self._files.rename(self._resolve(f".{name}"), self._resolve(name)):
+            raise OSError(f"cannot create {self.path}/{name}")
+
+    def _create(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._resolve(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -19,7 +19,11 @@ from dataclasses import dataclass, field
 from datetime import date
 from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tickloom.functions.times import DAY, utc_date
 from tickloom.sources.folder import Folder
@@ -143,7 +147,7 @@ class Table:
             if dict(types) != self.layout.types:
                 raise TableError(f"{self.path} has other columns: {types}")
         else:
-            self.clear([NO_DAY])
+            self._store_schema()
         self.is_new, self._is_checked = not stored, True
         return self
 
@@ -234,6 +238,13 @@ class Table:
         for name in sorted(partitions):
             self._no_rows().write.mode("overwrite").parquet(self._folder_of(name))
 
+    def _store_schema(self) -> None:
+        """A file without rows is not worth a Spark job."""
+        schema = to_arrow_schema(StructType.fromDDL(f"{self.layout.schema}, load_id string"))
+        file = pa.BufferOutputStream()
+        pq.ParquetWriter(file, schema).close()
+        Folder(self.spark, self._folder_of(NO_DAY)).add_file(".parquet", bytes(file.getvalue()))
+
     def _try_to_withdraw(self, step: Step) -> None:
         """An append that fails while its files are being moved into place may have left some."""
         try:
