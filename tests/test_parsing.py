@@ -140,6 +140,23 @@ def test_texts_are_those_that_a_strict_json_parser_finds(mangled_messages):
                 assert row[key] == message.get(key), row
 
 
+def test_bare_numbers_are_taken_as_they_are_written(spark):
+    volumes = {
+        "1.50": 1,
+        "1e2": 100,
+        "-0": 0,
+        "-2.5E+0": -2,
+        "9007199254740993.5": 2**53 + 1,
+        "9223372036854775807.9": 2**63 - 1,
+        "1e999": None,
+    }
+    form = r'{"x":"\" 1.0","sym\u0062ol":#,"price":2,"volume":#,"exchange":[1],"data_source": # }'
+    rows = [(1, at("2025-03-24"), form.replace("#", number).encode()) for number in volumes]
+    decoded = decode_messages(frame(spark, MESSAGE_SCHEMA, rows))
+    expected = [(number, volume, "[1]", number) for number, volume in volumes.items()]
+    assert_same_rows(decoded.select("symbol", "volume", "exchange", "data_source"), expected)
+
+
 @pytest.mark.parametrize("blanked", [False, True])
 def test_keys_and_types_are_those_that_a_strict_json_parser_finds(mangled_messages, blanked):
     names = {str: "string", bool: "boolean", list: "array", dict: "object", type(None): "null"}

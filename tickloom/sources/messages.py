@@ -30,6 +30,7 @@ _USUAL_START = (
 )
 _OTHER_KEY = f"""(?!"(?:{"|".join(TICK_COLUMNS)})"){_STRING}"""
 _USUAL_FORM = rf"{_USUAL_START}(?:, ?{_OTHER_KEY}: ?(?:{_STRING}|{_NUMBER}))*+\}}\z"
+_UP_TO_BARE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
 _BLANK_START = '{"timestamp":"","symbol":"","price":0,"volume":0,"exchange":"","data_source":""'
 
 
@@ -78,6 +79,25 @@ def _lacks(key: str) -> str:
     return f"(fields.{key} IS NULL AND NOT array_contains(json_object_keys({_TEXT}), '{key}'))"
 
 
+def _with_written_numbers(messages: DataFrame) -> DataFrame:
+    """Put back into `fields` the numbers that the parser has respelled, such as 1.50 and 1e2.
+
+    Only a payload that may have such a number is read again, with all its numbers in quotes.
+    """
+    keys = ["symbol", "volume", "exchange", "data_source"]
+    texts = f"concat_ws(' ', '', {', '.join(f'fields.{key}' for key in keys)}, '')"
+    is_suspect = rf"usual IS NULL AND {texts} RLIKE r'\d\.\d|Infinity| 0 '"
+    quoted = f"""regexp_replace({_TEXT}, r'{_UP_TO_BARE_NUMBER}', '$1"$2"')"""
+    written = f"IF({is_suspect}, from_json({quoted}, '{_TICK_AS_TEXT}'), NULL)"
+    restored = {
+        key: f"IF({is_decimal(f'written.{key}')}, written.{key}, fields.{key})" for key in keys
+    }
+    fields = ", ".join(f"{restored.get(key, f'fields.{key}')} AS {key}" for key in TICK_COLUMNS)
+    return messages.selectExpr("*", f"{written} AS written").withColumn(
+        "fields", F.expr(f"IF(written IS NULL, fields, struct({fields}, '' AS seal))")
+    )
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the six tick columns to each delivery, and the `reason` if it cannot be a tick.
 
@@ -109,6 +129,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         _with_usual_fields(messages)
         .selectExpr("*", f"IF(usual IS NULL, {_parse_sealed(_TICK_AS_TEXT)}, NULL) AS parsed")
         .selectExpr("*", f"coalesce(usual, {parsed_fields}) AS fields")
+        .transform(_with_written_numbers)
         .transform(
             compute_once,
             timestamp=parse_time("fields.timestamp"),
