@@ -23,7 +23,12 @@ COMMANDS = [
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    call = _parser().parse_args(arguments, Call())
+    return run_command("tickloom", COMMANDS, arguments)
+
+
+def run_command(program: str, commands: Sequence[Command], arguments: Sequence[str] | None) -> int:
+    """Run the one of a program's commands that the arguments name, and return its exit status."""
+    call = _parser(program, commands).parse_args(arguments, Call())
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
     call.spark = SparkSession.getActiveSession() or build_session()
@@ -34,10 +39,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return outcome or 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickloom")
+def _parser(program: str, commands: Sequence[Command]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         purpose = command.action.__doc__
         subparser = subparsers.add_parser(command.name, help=purpose, description=purpose)
         subparser.set_defaults(action=command.action)
