@@ -10,7 +10,7 @@ from tests.llm.support import DOCUMENTS, ODD_ROWS, corpus, plan_of, stored
 from tests.support import assert_same_rows, frame, records
 from tickloom.llm import queries
 from tickloom.llm.pii.examples import starter_examples
-from tickloom.llm.pii.model import starter_model, train_pii_model
+from tickloom.llm.pii.model import PiiModel, starter_model, train_pii_model
 from tickloom.llm.pii.redaction import find_personal_data, redact
 
 
@@ -113,6 +113,11 @@ def test_redaction_follows_format_and_context(spark, model):
     assert_same_rows(redacted.select("doc_id", "text", "n_chars"), expected)
 
 
+def test_a_stored_model_is_the_same_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    assert PiiModel.load(spark, str(tmp_path)) == model
+
+
 def test_training_needs_examples(spark):
     with pytest.raises(ValueError, match="too few"):
         train_pii_model(starter_examples(spark, size=1))

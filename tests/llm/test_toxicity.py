@@ -72,6 +72,19 @@ def test_unseen_forms_of_an_insult_count_but_one_rambling_text_teaches_nothing(s
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_stored_model_scores_as_before(spark, tmp_path):
+    random = Random(8)
+    texts = [(n, insulting(random) if n < 20 else prose(random, 100)) for n in range(150)]
+    docs = corpus(spark, [*texts, *ODD_ROWS])
+    labels = frame(spark, LABELS, [(n, int(n < 20)) for n in range(150)])
+    model = toxicity.train_toxicity(docs, labels)
+    model.save(spark, str(tmp_path))
+    loaded = toxicity.ToxicityModel.load(spark, str(tmp_path))
+    scores = tuples(docs.select(model.score().alias("before"), loaded.score().alias("after")))
+    assert all(before == after for before, after in scores)
+    assert sum(after >= 0.5 for _, after in scores) == 20
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = corpus(spark, [(1, "only plain words"), (2, "grolb")])
     model = toxicity.train_toxicity(docs, frame(spark, LABELS, [(1, 0)]), order=3)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import lru_cache
 from math import log
 
@@ -15,15 +16,15 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.pii.candidates import FEATURE_ARRAY, GENERATORS, KINDS, candidates, kind_of, let
 from tickloom.llm.pii.examples import starter_examples
+from tickloom.sources.folder import Folder
 from tickloom.sources.scratch import materialize
 
+_MODEL_FILE = "personal-data.json"
+
 
 @dataclass(frozen=True)
 class PiiModel:
-    """The trees' summed vote as SQL over the feature array `x`, and the vote each kind needs.
-
-    Both are plain values, so `dataclasses.asdict` gives a form that can be stored as JSON.
-    """
+    """The trees' summed vote as SQL over the feature array `x`, and the vote each kind needs."""
 
     margin: str
     thresholds: dict[str, float]
@@ -39,6 +40,15 @@ class PiiModel:
         voted = f"{let('x', FEATURE_ARRAY, self.margin)} >= array({needed})[c.generator]"
         return f"CASE c.generator {rules} ELSE {voted} END"
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that has no such model yet."""
+        Folder(spark, folder).create_text(_MODEL_FILE, json.dumps(asdict(self)))
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> PiiModel:
+        """A stored model. Its trees are run as SQL, so load only what you would run as code."""
+        return PiiModel(**json.loads(Folder(spark, folder).read_text(_MODEL_FILE)))
+
 
 def train_pii_model(
     annotated: DataFrame,

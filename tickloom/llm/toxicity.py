@@ -14,6 +14,7 @@ so left to themselves the models would differ mostly by chance. They therefore s
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -31,8 +32,10 @@ from tickloom.llm import kneser_ney
 from tickloom.llm.batches import decoded, map_texts, small_batches, text_bytes
 from tickloom.llm.words import window_hashes, word_hashes
 from tickloom.session import shuffle_partitions
+from tickloom.sources.folder import Folder
 from tickloom.sources.scratch import materialize
 
+_MODEL_FILE = "toxicity.json"
 _CLASSES = ("toxic", "ordinary")
 _FORMS = ("word", "stem")
 # Also the boundary of a text, so that neither model learns anything from the lengths of texts.
@@ -77,6 +80,24 @@ class ToxicityModel:
         """The rows that score under the threshold, with all their columns."""
         return docs.where(self.score() < threshold)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a folder that has no such model yet."""
+        keys, weights = self.models.arrays.value
+        arrays = {"symbols": self.telling_symbols.value, "keys": keys, "weights": weights}
+        stored = {name: array.tolist() for name, array in arrays.items()}
+        stored |= {"order": self.models.order, "slope": self.slope, "intercept": self.intercept}
+        Folder(spark, folder).create_text(_MODEL_FILE, json.dumps(stored))
+
+    @staticmethod
+    def load(spark: SparkSession, folder: str) -> ToxicityModel:
+        """A stored model, which gives exactly the scores that it gave before."""
+        stored = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+        broadcast = spark.sparkContext.broadcast
+        arrays = [np.array(stored["keys"], np.int64), np.array(stored["weights"], np.float64)]
+        models = kneser_ney.SortedArrays(broadcast(arrays), stored["order"])
+        symbols = broadcast(np.array(stored["symbols"], np.int32))
+        return ToxicityModel(symbols, models, stored["slope"], stored["intercept"])
+
 
 def train_toxicity(
     docs: DataFrame,
