@@ -54,6 +54,11 @@ LAYOUTS = {
     "opaque comments inside": f"<article><h1>Flood</h1>{BODY}<div>{comments('v')}</div></article>",
     "one long opaque comment": f"""<div class="a"><h1>Flood</h1>{BODY}</div>
         <div class="b"><div class="c"><p>{REMARK * 5}</div></div>""",
+    "comments as articles": f"""<article><h1>Flood</h1>{BODY}<section><article><p>{REMARK * 6}
+        <article><p>Agreed.</article></article></section></article>""",
+    "article in an article": f"<article><h1>Flood</h1><article>{BODY}</article></article>",
+    "roles and a side column": f"""<div class="c"><div class="x"><h1>Flood</h1>{BODY}
+        <div role="search">Find more.</div></div><div class="side"><p>{REMARK * 4}</div></div>""",
     "bare": f"<title>Site</title><h1>Flood</h1>{BODY}",
 }
 
@@ -96,6 +101,9 @@ def test_anchors_and_generated_names_mark_nothing(element, is_kept):
         ('<p>a<span hidden>no</span><p style="display: none">no<p><b>open<p>on', "a\nopen\non"),
         ("<p>x <![odd]> y</i></div><button>no</button>", "x y"),
         ("plain text", "plain text"),
+        ("<article>a</p>b</br>c<span class='sr-only'>no</span>", "a\nb\nc"),
+        ("<article><p>a, b.<h2><a href='#c'>c</a></h2><ul><li><a href='#c'>no</a>", "a, b.\nc"),
+        ("<article><p>a.<ul><li>See <a href=x>the full report</a>.", "a.\nSee the full report."),
         (f"<nav>{MENU}</nav><article></article><footer>Only this, sadly.</footer>", ""),
     ],
 )

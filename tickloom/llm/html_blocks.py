@@ -35,15 +35,20 @@ _IMPLIED_ENDS = {
 # Words in classes, ids and ARIA roles that mark what surrounds an article.
 _ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
 _CHROME_WORDS = _ADVERT_WORDS | frozenset(
-    "alert banner complementary consent contentinfo copyright dialog disclaimer discussion disqus "
-    "foot masthead menu modal nav navbar navigation notice pager pagination popup recommended "
-    "related replies reply responses share sharebar sharing signup social subscribe toolbar "
-    "widget".split()
+    "alert alertdialog aside banner complementary consent contentinfo copyright dialog disclaimer "
+    "discussion disqus foot gdpr masthead menu modal nav navbar navigation notice pager pagination "
+    "popup rail recommended related replies reply responses search share sharebar sharing side "
+    "signup social subscribe toolbar widget".split()
 )
 # These also mark it as a part of a longer word, as in "commentlist".
 _CHROME_PARTS = re.compile(
     "adsby|advert|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar"
 )
+# Names of inline text that only screen readers are given, and of inline notices.
+_UNREAD_NAMES = [
+    frozenset(name.split("-"))
+    for name in ("cookie-notice", "screen-reader", "sr-only", "visually-hidden")
+]
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 # Class names that start like this describe a layout or a topic, as in "has-sidebar".
 _QUALIFIERS = frozenset("category has no tag with without".split())
@@ -131,7 +136,7 @@ class _BlockReader(HTMLParser):
             self._close_implied(tag)
         outer = self._open[-1]
         is_hidden = outer.is_hidden or tag in _NOT_PROSE or bool(attrs) and _hides(tag, attributes)
-        is_link = outer.is_link or tag == "a" and "href" in attributes
+        is_link = outer.is_link or tag == "a" and _leads_away(attributes.get("href"), outer.path)
         place = outer.path, outer.number, outer.container
         if is_block and not outer.is_hidden:
             self.end_block()
@@ -141,6 +146,9 @@ class _BlockReader(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        # Browsers supply the start tags that these two lack.
+        if tag in ("br", "p") and not self._open_tags[tag] and not self._open[-1].is_hidden:
+            self.end_block()
         while self._open_tags[tag]:
             if self._open[-1].number != self._open[-2].number:
                 if tag in _INLINE and tag not in ("a", "button"):
@@ -191,6 +199,11 @@ def _is_block(tag: str) -> bool:
     return tag not in _INLINE and tag not in _NOT_PROSE
 
 
+def _leads_away(target: str | None, path: TagPath) -> bool:
+    """A heading's link to a place in the page is a link to itself."""
+    return target is not None and not (path.tag in HEADINGS and target.startswith("#"))
+
+
 def _label_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     """The words by which an author named an element. A heading's id only repeats its text."""
     if not attributes:
@@ -203,8 +216,9 @@ def _label_words(tag: str, attributes: dict[str, str]) -> frozenset[str]:
 
 
 def _hides(tag: str, attributes: dict[str, str]) -> bool:
-    """Whether an element is invisible, or an inline advert, which has no path to be judged by."""
-    if tag in _INLINE and _label_words(tag, attributes) & _ADVERT_WORDS:
-        return True
+    """Whether an element is invisible, or inline chrome, which has no path to be judged by."""
+    if tag in _INLINE and (words := _label_words(tag, attributes)):
+        if words & _ADVERT_WORDS or any(name <= words for name in _UNREAD_NAMES):
+            return True
     is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     return is_marked or _HIDING_STYLE.search(attributes.get("style", "")) is not None

@@ -34,6 +34,8 @@ _MAX_STEPS = 6
 _MAX_LINK_SHARE = 0.6
 # From this many on, equal elements of several parts each are a list of comments or teasers.
 _MIN_RECORDS = 3
+# More punctuation than a byline has.
+_MIN_STORY_MARKS = 3
 _LANDMARKS = frozenset("article footer h1 main nav".split())
 _WRAPPERS = frozenset("article div form main section table td".split())
 
@@ -62,6 +64,7 @@ def main_text(html: str, threshold: float = 0.6) -> str:
     for block in blocks:
         by_path[block.path].append(block)
     prose = {path: own for path, own in by_path.items() if _may_be_prose(path, own)}
+    prose = _without_replies(paths, prose)
     if not prose:
         return ""
 
@@ -103,8 +106,32 @@ def _may_be_prose(path: TagPath, blocks: list[Block]) -> bool:
     if path.tag == "h1" and path.in_article:
         return True
     links, chars = sum(b.link_chars for b in blocks), sum(len(b.text) for b in blocks)
-    is_own_heading = path.in_article and path.tag in HEADINGS
-    return links <= _MAX_LINK_SHARE * chars and (is_own_heading or not path.in_header)
+    are_sentences = links < chars and all(_PUNCTUATION.match(b.text[-1]) for b in blocks)
+    if links > _MAX_LINK_SHARE * chars and not (path.in_article and are_sentences):
+        return False
+    return not path.in_header or path.in_article and path.tag in HEADINGS
+
+
+def _without_replies(paths: list[TagPath], prose: dict[TagPath, list]) -> dict[TagPath, list]:
+    """In HTML, an untitled `<article>` within one that has sentences of its own is a comment."""
+    owners, marks = {None: None}, Counter()
+    for path in paths:
+        owners[path] = path if path.tag == "article" else owners[path.parent]
+    nested = {path for path in paths if path.tag == "article" and owners[path.parent]}
+    if not (nested := nested.difference(owners[path] for path in prose if path.tag == "h1")):
+        return prose
+    for path, blocks in prose.items():
+        if path.tag not in HEADINGS:
+            marks[owners[path]] += _count_marks(blocks)
+    replies = {None: False}
+    for path in paths:
+        is_reply = path in nested and marks[owners[path.parent]] >= _MIN_STORY_MARKS
+        replies[path] = is_reply or replies[path.parent]
+    return {path: blocks for path, blocks in prose.items() if not replies[path]}
+
+
+def _count_marks(blocks: list[Block]) -> int:
+    return sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
 
 
 def _fused_ratios(blocks: list[Block]) -> float:
@@ -113,7 +140,7 @@ def _fused_ratios(blocks: list[Block]) -> float:
     Dividing by the containers sets one article of many paragraphs above many comments of one.
     """
     chars = sum(len(block.text) - block.link_chars for block in blocks)
-    marks = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
+    marks = _count_marks(blocks)
     divisors = len(blocks), len({block.container for block in blocks})
     return prod(1 + amount / divisor for amount in (chars, marks) for divisor in divisors) ** 0.25
 
