@@ -9,6 +9,7 @@ import pytest
 from tests.llm.support import DOCUMENTS, ODD_ROWS, corpus, plan_of, stored
 from tests.support import assert_same_rows, frame, records
 from tickloom.llm import queries
+from tickloom.llm.pii import redaction
 from tickloom.llm.pii.examples import starter_examples
 from tickloom.llm.pii.model import PiiModel, starter_model, train_pii_model
 from tickloom.llm.pii.redaction import find_personal_data, redact
@@ -113,6 +114,39 @@ def test_redaction_follows_format_and_context(spark, model):
     assert_same_rows(redacted.select("doc_id", "text", "n_chars"), expected)
 
 
+@pytest.mark.parametrize("gap", [" ", "\n"], ids=["one_line", "cues_end_lines"])
+def test_personal_data_is_redacted_at_every_offset_of_a_long_text(spark, model, gap):
+    # The address, account, date and number are made up for this test.
+    values = ["jo [at] example [dot] org", "GB29 NWBK 6016 1331 9268 19"]
+    values += ["1984-03-12", "2025550143"]
+    form = f" mail {{}} or use {{}} if born{gap}{{}} and call{gap}{{}} today"
+    plain = form.format(*values)
+    hidden = form.format("[EMAIL]", "[IBAN]", "[BIRTH_DATE]", "[PHONE]")
+    shifts, copies = range(len(plain)), 20_000 // len(plain) + 1
+    docs = corpus(spark, [(shift, "x" * shift + plain * copies) for shift in shifts])
+    texts = {row["doc_id"]: row["text"] for row in records(redact(docs, model))}
+    assert [sum(text.count(value) for text in texts.values()) for value in values] == [0, 0, 0, 0]
+    assert [shift for shift in shifts if texts[shift] != "x" * shift + hidden * copies] == []
+
+
+def test_pieces_give_the_results_of_one_scan_of_the_whole_text(spark, model, monkeypatch):
+    random = Random(5)
+    # Made-up sentences, run together so that each is context for its neighbours.
+    sentences = [row["text"] for row in records(starter_examples(spark, size=1_000, seed=7))]
+    texts = [joint.join(random.choices(sentences, k=400)) for joint in [" ", ", ", "\n", "😀"] * 4]
+    texts += [text.replace("\n", " ") for text in texts]
+    docs = corpus(spark, list(enumerate(texts)))
+
+    def results():
+        rows = find_personal_data(docs, model).join(redact(docs, model), "doc_id")
+        return {row["doc_id"]: row for row in records(rows)}
+
+    in_pieces = results()
+    monkeypatch.setattr(redaction, "_PIECES", "array(text)")
+    whole = results()
+    assert [number for number in range(len(texts)) if in_pieces[number] != whole[number]] == []
+
+
 def test_a_stored_model_is_the_same_model(spark, model, tmp_path):
     model.save(spark, str(tmp_path))
     assert PiiModel.load(spark, str(tmp_path)) == model

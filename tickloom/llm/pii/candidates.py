@@ -61,6 +61,15 @@ GENERATORS = [
     Generator("birth_date", r"\d(?<!\d\d)(?:\d{3}-\d\d-\d\d|\d?([./])\d\d?\1\d{4})(?!\d)"),
 ]
 
+# A character that no match of any generator can hold, so a text cut after it keeps its candidates.
+# It is one that no pattern takes, or a space outside numbers, disguised addresses and IBANs.
+BOUNDARY = (
+    r"[^\w .%+@:/()\[\]-]"
+    r"| (?<![ ().0-9-] )"
+    r"(?<! (?:@|at|dot) |(?:at|dot)\] )(?!(?:@|at|dot) |[\[(](?:at|dot)[\])])"
+    r"(?<![A-Z]{2}\d\d[A-Z\d ]{1,36})"
+)
+
 KINDS = list(dict.fromkeys(generator.kind for generator in GENERATORS))
 
 # Words that announce each kind, and words that announce numbers of things rather than of people,
@@ -102,26 +111,29 @@ def may_have_candidates(text: str) -> str:
     return rf"({text} RLIKE r'[0-9@:(\[]' OR contains({text}, ' dot '))"
 
 
-def candidates(text: str) -> str:
+def candidates(text: str, preceding: str = "''", following: str = "''") -> str:
     """SQL for all candidates: `generator`, `start`, `end`, `value`, and the text around them.
 
     Spark has no function for the positions of all matches, so they are added up from the lengths
-    of the matches and of the gaps between them.
+    of the matches and of the gaps between them. Where a longer text was cut at a `BOUNDARY`, the
+    outer gaps go on in the `preceding` and the `following` part, up to the nearest match there.
     """
-    scans = ", ".join(
-        let(
-            "hits",
-            f"regexp_extract_all({text}, r'{generator.pattern}', 0)",
-            f"named_struct('hits', hits, "
-            f"'gaps', IF(size(hits) = 0, hits, split({text}, r'{generator.pattern}')))",
-        )
-        for generator in GENERATORS
-    )
+
+    def scan(pattern: str) -> str:
+        fields = f"""named_struct('hits', hits,
+            'gaps', IF(size(hits) = 0, hits, split({text}, {pattern})),
+            'lead', IF(size(hits) = 0, '', element_at(split({preceding}, {pattern}), -1)),
+            'trail', IF(size(hits) = 0, '', split({following}, {pattern}, 2)[0]))"""
+        return let("hits", f"regexp_extract_all({text}, {pattern}, 0)", fields)
+
+    scans = ", ".join(scan(f"r'{generator.pattern}'") for generator in GENERATORS)
     ends = running("transform(scan.hits, (hit, i) -> length(scan.gaps[i]) + length(hit))")
+    before = "concat(IF(i = 0, scan.lead, ''), scan.gaps[i])"
+    after = "concat(scan.gaps[i + 1], IF(i + 1 = size(scan.hits), scan.trail, ''))"
     found = f"""transform(scan.hits, (hit, i) -> named_struct(
         'generator', generator, 'start', ends[i + 1] - length(hit), 'end', ends[i + 1],
-        'value', hit, 'before', lower(substring(scan.gaps[i], -{CONTEXT_CHARS})),
-        'after', substring(scan.gaps[i + 1], 1, {CONTEXT_CHARS})))"""
+        'value', hit, 'before', lower(substring({before}, -{CONTEXT_CHARS})),
+        'after', substring({after}, 1, {CONTEXT_CHARS})))"""
     return f"flatten(transform(array({scans}), (scan, generator) -> {let('ends', ends, found)}))"
 
 

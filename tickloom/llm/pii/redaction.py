@@ -1,7 +1,9 @@
 """Applying a model to whole texts.
 
-Texts are worked through in pieces of about a thousand characters. Most pieces have no digit or
+Texts are worked through in pieces of about five hundred characters. Most pieces have no digit or
 address sign and are skipped, and the work on a very long text stays in proportion to its length.
+A piece ends only where no candidate can reach across, and context is read from its neighbours too,
+so the spans are those that one scan of the whole text gives.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.documents import with_text
 from tickloom.llm.pii.candidates import (
+    BOUNDARY,
     GENERATORS,
     candidates,
     kind_of,
@@ -20,8 +23,8 @@ from tickloom.llm.pii.candidates import (
 )
 from tickloom.llm.pii.model import PiiModel
 
-# A piece ends with its line. In a very long line it ends where no rule's pattern can reach across.
-_PIECE = r'(?s).{1,512}+(?:[^\n]{0,8192}+(?:\n|\z)|.*?(?:[^ ().0-9+-]\s|[,;"<>\n]|\z))'
+# Every piece but the last is longer than a candidate's context, which thus ends in a neighbour.
+_PIECE = rf"(?s).{{1,512}}+.*?(?:{BOUNDARY}|\z)"
 _PIECES = f"regexp_extract_all(text, r'{_PIECE}', 0)"
 _RULED = ", ".join(str(number) for number, generator in enumerate(GENERATORS) if generator.rule)
 
@@ -54,13 +57,16 @@ def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
                 substring(piece, done.end + 1, span.start - done.end), '[', upper(span.kind), ']')),
             'end', greatest(done.end, span.end)),
         done -> concat(done.text, substring(piece, done.end + 1)))"""
-    pieces = f"transform({_PIECES}, piece -> IF({may_have_candidates('piece')}, {replaced}, piece))"
+    redacted = f"IF({may_have_candidates('piece')}, {replaced}, piece)"
+    pieces = let("pieces", _PIECES, f"transform(pieces, (piece, number) -> {redacted})")
     return with_text(docs, F.expr(f"array_join({pieces}, '')"))
 
 
 def _spans(model: PiiModel) -> str:
-    """SQL for the spans of `piece`, by start, and the longest first."""
-    accepted = f"""sort_array(transform(filter({candidates("piece")}, c -> {model.accepts()}),
+    """SQL for the spans of `piece`, which is `pieces[number]`, by start, and the longest first."""
+    neighbours = (f"coalesce(get(pieces, number {step}), '')" for step in ("- 1", "+ 1"))
+    proposed = candidates("piece", *neighbours)
+    accepted = f"""sort_array(transform(filter({proposed}, c -> {model.accepts()}),
         c -> named_struct('start', c.start, 'shortness', -c.end, 'generator', c.generator,
             'end', c.end, 'kind', {kind_of("c")}, 'by_rule', c.generator IN ({_RULED}))))"""
     reached = running("transform(accepted, span -> span.end)", "greatest({}, {})")
