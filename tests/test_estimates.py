@@ -15,6 +15,7 @@ from tickloom.analytics.sketches import heavy_symbols
 from tickloom.operators import neighbours
 from tickloom.sources.dataset import load
 from tickloom.sources.layers import TICK_COLUMNS, TICK_SCHEMA, TRADE_KEY
+from tickloom.sources.scratch import materialize
 
 
 def assert_near_percentile(estimate, values, percent):
@@ -118,6 +119,40 @@ def test_the_search_in_cells_reaches_its_recall(spark, large_dir):
     assert 0.93 <= neighbour_recall(queries.approx_similar_symbols(spark, large_dir), large_dir) < 1
 
 
+def stored_vectors(spark, vectors):
+    rows = [(f"S{n:04}", row.tolist(), float(np.linalg.norm(row))) for n, row in enumerate(vectors)]
+    schema = "symbol string, vector array<double>, norm double"
+    return materialize(spark.createDataFrame(rows, schema).coalesce(2))
+
+
+def test_vectors_are_shuffled_once_however_many_cells_are_searched(spark, monkeypatch, plans):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 20_000)
+    vectors = np.random.default_rng(1).normal(size=(400, 16))
+    stored = stored_vectors(spark, vectors)
+    plans.clear()
+    found = neighbours.nearest_neighbours(stored, 5, min_gain=0)
+    assert sum("Exchange" in plan for plan in plans) == 1
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = [
+        (f"S{number:04}", place, f"S{other:04}", float(cosines[other]))
+        for number, cosines in enumerate(units @ units.T)
+        for place, other in enumerate(np.argsort(-cosines)[1:6], 1)
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_copies_in_several_blocks_tie_to_the_lesser_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 100)
+    found = neighbours.nearest_neighbours(stored_vectors(spark, np.eye(2)[np.arange(70) % 2]), 5)
+    expected = [
+        (f"S{number:04}", place, f"S{other:04}", 1.0)
+        for number in range(70)
+        for place, other in enumerate([n for n in range(number % 2, 70, 2) if n != number][:5], 1)
+    ]
+    assert_same_rows(found, expected)
+
+
 def test_the_sample_is_stratified_and_even_in_time(spark, data_dir):
     strata = grouped(defined(data_dir, "ticks"), ["date", "symbol"], ["timestamp"])
     drawn = grouped(queries.stratified_tick_sample(spark, data_dir), ["date", "symbol"])

@@ -2,30 +2,34 @@
 
 All vectors are clustered into as many cells as a cell has members, and each is compared only with
 the members of its nearest cells. How many cells that takes depends on the data, so it is not a
-setting: the number doubles until the cells last added hardly yield any neighbours. Cells are cut
-into tiles of bounded size, so a crowded one is spread over many tasks.
+setting: the number doubles until the cells last added hardly yield any neighbours.
+
+A vector is not sent to each cell that it searches. The vectors are stored once, in the order of
+their cells and in blocks of bounded size, and tasks read pairs of blocks. So only candidates are
+shuffled while searching, and a crowded cell is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from math import isqrt
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import named
-from tickloom.operators.series import Columns, Groups, map_groups
-from tickloom.operators.vectors import to_lists, to_matrix
+from tickloom.operators.lookup import Lookup
+from tickloom.operators.vectors import to_matrix
 from tickloom.sources.scratch import materialize
 
+# About the size of a stored block, and how many vectors on either side are compared at a time.
+BLOCK_BYTES = 16 << 20
 TILE_VECTORS = 2_048
+
 _FIRST_PROBES = 8
 _MOST_SIMILAR_FIRST = "(PARTITION BY symbol ORDER BY similarity DESC, neighbour)"
 
@@ -38,17 +42,20 @@ def nearest_neighbours(vectors: DataFrame, count: int, min_gain: float = 0.02) -
     """
     total = vectors.count()
     centres = _cell_centres(vectors, total)
-    members = materialize(_in_nearest_cells(vectors, centres, range(1)))
-    depths, earlier = range(_FIRST_PROBES), []
+    blocks = materialize(_blocks(vectors, total, centres))
+    depths = range(_FIRST_PROBES)
+    found = _search(blocks, centres, depths, count)
     while True:
-        found = _search(materialize(_in_nearest_cells(vectors, centres, depths)), members, count)
-        place = f"row_number() OVER {_MOST_SIMILAR_FIRST} AS place"
-        ranked = reduce(DataFrame.union, earlier, found).selectExpr("*", place)
+        ranked = found.selectExpr("*", f"row_number() OVER {_MOST_SIMILAR_FIRST} AS place")
         best = materialize(ranked.where(f"place <= {count}"))
         rows, far = best.selectExpr("count(*)", f"count_if(2 * depth >= {depths.stop})").first()
         if depths.stop >= len(centres) or rows == total * count and far < min_gain * rows:
             return best.select("symbol", "place", "neighbour", "similarity")
-        depths, earlier = range(depths.stop, 2 * depths.stop), [best.drop("place")]
+        depths = range(depths.stop, 2 * depths.stop)
+        last = best.where(f"place = {count}").selectExpr("symbol", "similarity AS to_match")
+        farther = Lookup(last, ["symbol"]).join(_search(blocks, centres, depths, count), "left")
+        rivals = farther.where("to_match IS NULL OR similarity >= to_match").drop("to_match")
+        found = best.drop("place").unionByName(rivals)
 
 
 def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -66,66 +73,143 @@ def _cell_centres(vectors: DataFrame, total: int) -> np.ndarray:
     return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
 
 
-def _in_nearest_cells(vectors: DataFrame, centres: np.ndarray, depths: range) -> DataFrame:
-    """Add `cells`: each vector's cells at these places in order of nearness, from `first_depth`."""
+def _tiles(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[start : start + TILE_VECTORS] for start in range(0, len(rows), TILE_VECTORS))
+
+
+def _cell_depths(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Cells by vectors: the cell's place, from 0, in the vector's order of nearness."""
+    depths = np.empty((len(centres), len(units)), dtype=np.int32)
+    for rows in _tiles(np.arange(len(units))):
+        nearest = np.argsort(-units[rows] @ centres.T, axis=1, kind="stable")
+        depths[nearest, rows[:, None]] = np.arange(len(centres))
+    return depths
+
+
+def _blocks(vectors: DataFrame, total: int, centres: np.ndarray) -> DataFrame:
+    """One row per block: its `symbols`, their `cells` and `units`, ordered by cell and symbol.
+
+    `reach` has for every cell the least depth at which a vector of the block searches it.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, TILE_VECTORS):
-                rows = batch.slice(start, TILE_VECTORS)
-                cells = np.argsort(-_unit_vectors(rows) @ centres.T, axis=1, kind="stable")
-                yield rows.append_column("cells", to_lists(cells[:, depths.start : depths.stop]))
-
-    schema = "symbol string, vector array<double>, norm double, cells array<bigint>"
-    placed = vectors.select("symbol", "vector", "norm").mapInArrow(place, schema)
-    return placed.withColumn("first_depth", F.lit(depths.start))
-
-
-def _search(seekers: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """Each seeker's most similar other symbols in every tile of the cells that it is listed for."""
-    sides = seekers.selectExpr("*", "true AS seeks").union(members.selectExpr("*", "false"))
-    sides = sides.selectExpr("* EXCEPT (cells)", "posexplode(cells) AS (step, cell)")
-    sides = sides.selectExpr("* EXCEPT (first_depth, step)", "first_depth + step AS depth")
-    grids = sides.groupBy("cell").agg(
-        *named(
-            grid_rows=f"ceil(count_if(seeks) / {TILE_VECTORS})",
-            grid_columns=f"ceil(count_if(NOT seeks) / {TILE_VECTORS})",
+            cells = [(units @ centres.T).argmax(axis=1) for units in _tiles(_unit_vectors(batch))]
+            yield batch.append_column("cell", pa.array(np.concatenate(cells)))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            rows = pa.Table.from_batches(held)
+            units = _unit_vectors(rows)
+            yield pa.record_batch(
+                {
+                    "symbols": [rows["symbol"].to_pylist()],
+                    "cells": [rows["cell"].to_numpy()],
+                    "units": [units.tobytes()],
+                    "reach": [_cell_depths(units, centres).min(axis=1)],
+                }
+            )
+
+    block_count = max(ceil(total * centres[:1].nbytes / BLOCK_BYTES), 1)
+    return (
+        vectors.select("symbol", "vector", "norm")
+        .mapInArrow(place, "symbol string, vector array<double>, norm double, cell bigint")
+        .repartitionByRange(block_count, "cell", "symbol")
+        .sortWithinPartitions("cell", "symbol")
+        .mapInArrow(
+            pack, "symbols array<string>, cells array<bigint>, units binary, reach array<int>"
         )
     )
-    row, column = "pmod(xxhash64(symbol), grid_rows)", "pmod(xxhash64(symbol), grid_columns)"
-    tiles = f"""IF(seeks,
-        sequence({row} * grid_columns, ({row} + 1) * grid_columns - 1),
-        sequence({column}, grid_rows * grid_columns - 1, grid_columns))"""
-    tiled = sides.join(F.broadcast(grids.where("grid_rows * grid_columns > 0")), "cell").selectExpr(
-        *sides.columns, f"explode({tiles}) AS tile"
+
+
+def _search(blocks: DataFrame, centres: np.ndarray, depths: range, count: int) -> DataFrame:
+    """Each symbol's most similar others in its cells of these depths, as each task finds them."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(batch["seekers"], batch["members"]))
+        for _, run in groupby(pairs, lambda pair: pair[0]["symbols"][0].as_py()):
+            seekers, first = next(run)
+            members = chain([first], (block for _, block in run))
+            yield from _best_in_blocks(seekers, members, centres, depths, count)
+
+    return (
+        blocks.selectExpr("struct(*) AS seekers")
+        .hint("shuffle_replicate_nl")
+        .join(
+            blocks.selectExpr("struct(*) AS members"),
+            F.expr(f"exists(members.cells, cell -> seekers.reach[int(cell)] < {depths.stop})"),
+        )
+        .mapInArrow(compare, "symbol string, neighbour string, similarity double, depth int")
     )
 
-    def kernel(groups: Groups) -> Iterator[Columns]:
-        for tile in groups:
-            yield from _best_in_tile(tile, count)
-
-    schema = "symbol string, neighbour string, similarity double, depth int"
-    return map_groups(tiled, ["cell", "tile"], ["seeks", "symbol"], kernel, schema)
-
-
-def _best_in_tile(tile: pa.Table, count: int) -> Iterator[Columns]:
-    member_count = tile.num_rows - np.count_nonzero(tile["seeks"].to_numpy())
-    members, seekers = tile.slice(0, member_count), tile.slice(member_count)
-    if not members.num_rows or not seekers.num_rows:
-        return
-    names, own_names = members["symbol"].combine_chunks(), seekers["symbol"].combine_chunks()
-    similarity = _unit_vectors(seekers) @ _unit_vectors(members).T
-    rows = np.arange(seekers.num_rows)
-    own_column = pc.index_in(own_names, names).fill_null(-1).to_numpy()
-    similarity[rows[own_column >= 0], own_column[own_column >= 0]] = -np.inf
-    for _ in range(count):
-        best = similarity.argmax(axis=1)
-        scores = similarity[rows, best]
-        left = np.isfinite(scores)
-        yield {
-            "symbol": own_names.filter(left),
-            "neighbour": names.take(best[left]),
-            "similarity": np.clip(scores[left], -1, 1),
-            "depth": seekers["depth"].to_numpy()[left],
-        }
-        similarity[rows, best] = -np.inf
+
+def _unpack(block: pa.StructScalar) -> tuple[pa.Array, np.ndarray]:
+    names = block["symbols"].values
+    return names, np.frombuffer(block["units"].as_buffer()).reshape(len(names), -1)
+
+
+def _best_in_blocks(
+    seekers: pa.StructScalar,
+    blocks: Iterable[pa.StructScalar],
+    centres: np.ndarray,
+    depths: range,
+    count: int,
+) -> Iterator[pa.RecordBatch]:
+    """Candidates among which are each seeker's `count` best in the blocks, ties by name."""
+    own_names, own_units = _unpack(seekers)
+    depth = _cell_depths(own_units, centres)
+    leading = np.full((len(own_names), count), -np.inf)
+    found = []
+    for members in blocks:
+        (names, units), cells = _unpack(members), members["cells"].values.to_numpy()
+        for rows, columns in _probed_tiles(depth, cells, depths):
+            similarity = own_units[rows] @ units[columns].T
+            if names[0] == own_names[0]:
+                similarity[rows[:, None] == columns] = -np.inf
+            row, column, scores = _take_leading(similarity, rows, leading)
+            member = columns[column]
+            found.append((row, names.take(member), scores, depth[cells[member], row]))
+    if found:
+        row, neighbour, scores, at_depth = zip(*found)
+        row, scores = np.concatenate(row), np.concatenate(scores)
+        kept = scores >= leading[row, 0]
+        yield pa.record_batch(
+            {
+                "symbol": own_names.take(row[kept]),
+                "neighbour": pa.concat_arrays(neighbour).filter(kept),
+                "similarity": scores[kept],
+                "depth": np.concatenate(at_depth)[kept],
+            }
+        )
+
+
+def _probed_tiles(
+    depth: np.ndarray, cells: np.ndarray, depths: range
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The seekers that have a cell at one of the depths, with the members of that cell."""
+    for cell in np.unique(cells):
+        probes = (depth[cell] >= depths.start) & (depth[cell] < depths.stop)
+        for rows in _tiles(np.flatnonzero(probes)):
+            for columns in _tiles(np.flatnonzero(cells == cell)):
+                yield rows, columns
+
+
+def _take_leading(
+    similarity: np.ndarray, rows: np.ndarray, leading: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Seeker, column and score of a tile's entries that get into `leading`, which is updated.
+
+    `leading` has each seeker's best scores so far, rising; `rows` are the seekers of the tile.
+    """
+    left, taken = np.arange(len(rows)), []
+    for turn in range(leading.shape[1]):
+        best = (similarity[left] if turn else similarity).argmax(axis=1)
+        unclipped = similarity[left, best]
+        scores = unclipped.clip(-1, 1)
+        enters = np.isfinite(unclipped) & (scores >= leading[rows[left], 0])
+        left, best, scores = left[enters], best[enters], scores[enters]
+        seekers = rows[left]
+        leading[seekers] = np.sort(np.column_stack([scores, leading[seekers, 1:]]))
+        similarity[left, best] = -np.inf
+        taken.append((seekers, best, scores))
+    return tuple(map(np.concatenate, zip(*taken)))
