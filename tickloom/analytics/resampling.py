@@ -11,7 +11,7 @@ from tickloom.functions.columns import named
 from tickloom.functions.prices import BAR, TIMED_BAR
 from tickloom.functions.times import MINUTE, period_start
 from tickloom.operators.bars import clean_bars
-from tickloom.operators.ordered import in_order
+from tickloom.operators.ordered import distinct_in_order, in_order, spread
 from tickloom.operators.validation import usable_ticks
 
 
@@ -27,18 +27,18 @@ def _joined_bar(position: str) -> dict[str, str]:
 
 
 def clock_bars(silver: DataFrame, widths_minutes: Sequence[int] = (1, 5, 15, 60)) -> DataFrame:
-    """Bars of several widths. Ticks are read once; the wider bars are joined from the finest.
+    """Bars of several widths. Ticks are grouped once; the wider bars are joined from the finest.
 
     The finest bars are brought together by the widest period before they are repeated for each
-    width, so the repeats are never shuffled.
+    width, so the repeats are never shuffled. The number of tasks grows with the ticks.
     """
-    finest = (
-        usable_ticks(silver)
-        .groupBy("symbol", *named(start=period_start("timestamp", gcd(*widths_minutes) * MINUTE)))
-        .agg(*named(**BAR, tick_count="count(*)"))
-        .selectExpr("*", f"{period_start('start', lcm(*widths_minutes) * MINUTE)} AS widest")
-        .repartition("symbol", "widest")
+    periods = named(
+        start=period_start("timestamp", gcd(*widths_minutes) * MINUTE),
+        widest=period_start("timestamp", lcm(*widths_minutes) * MINUTE),
     )
+    ticks = usable_ticks(silver).select("symbol", "timestamp", "price", "volume", *periods)
+    bars = distinct_in_order(ticks, ["symbol", "widest"], ["start"], **BAR, tick_count="count(*)")
+    finest = spread(bars.rows, bars.tasks, "symbol", "widest") if bars.has_cuts else bars.rows
     starts = [f"{width}, {period_start('start', width * MINUTE)}" for width in widths_minutes]
     every_width = f"stack({len(starts)}, {', '.join(starts)}) AS (width_minutes, bar_start)"
     return (

@@ -5,12 +5,16 @@ sample finds the hot keys and cuts their order into slices of bounded size. Wind
 slices, and whatever crosses a cut is carried by one summary row per slice.
 
 All other keys stay whole. If no key is hot, what is left is a plain window after one shuffle.
+
+The sample also tells how many rows there are. The more rows, the more tasks they are spread over,
+so that what one task sorts and groups does not grow with the input.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,6 +24,7 @@ from tickloom.functions.columns import compute_once, named
 from tickloom.session import shuffle_partitions
 from tickloom.sources.scratch import cached, materialize
 
+ROWS_PER_TASK = 500_000
 SLICES_PER_TASK = 2
 SAMPLE_ROWS_PER_SLICE = 50
 
@@ -40,11 +45,11 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     The rows are read once beforehand to choose the cuts. These are then fixed, so a task that runs
     again assigns the same slices.
     """
-    cuts, has_hot_ties = _choose_cuts(rows, keys, order)
+    cuts, has_hot_ties, _ = _choose_cuts(rows, keys, order)
     if has_hot_ties:
         # Only chance can tell copies apart, and only once stored is it the same for every reader.
         drawn = in_order(materialize(rows.withColumn("lot", F.rand())), keys, [*order, "lot"])
-        return Ordered(drawn.rows.drop("lot"), keys, order, drawn.has_cuts)
+        return replace(drawn, rows=drawn.rows.drop("lot"), order=order)
     return Ordered(_assign_slices(rows, keys, order, cuts), keys, order, cuts.num_rows > 0)
 
 
@@ -52,17 +57,24 @@ def distinct_in_order(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str
 ) -> Ordered:
     """Like `in_order`, after collapsing the rows that tie into one with the given aggregates."""
-    cuts, has_hot_ties = _choose_cuts(rows, keys, order)
+    cuts, has_hot_ties, tasks = _choose_cuts(rows, keys, order)
     sliced = _assign_slices(rows, keys, order, cuts)
     if not has_hot_ties:
         # No ties need collapsing before the shuffle, so the grouping and the window share one.
-        sliced = sliced.repartition(*keys, "slice") if cuts.num_rows else sliced.repartition(*keys)
+        sliced = spread(sliced, tasks, *_slice_keys(keys, cuts))
     position = [*keys, "slice", *order]
     if aggregates:
         collapsed = sliced.groupBy(*position).agg(*named(**aggregates))
     else:
         collapsed = sliced.select(*position).distinct()
-    return Ordered(collapsed, keys, order, cuts.num_rows > 0)
+    if has_hot_ties and tasks:
+        collapsed = spread(collapsed, tasks, *_slice_keys(keys, cuts))
+    return Ordered(collapsed, keys, order, cuts.num_rows > 0, tasks)
+
+
+def spread(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Shuffle rows by the keys to that many tasks, or to as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 
 def combine(aggregate: str, left: str, right: str) -> str:
@@ -74,12 +86,16 @@ def combine(aggregate: str, left: str, right: str) -> str:
 
 @dataclass(frozen=True)
 class Ordered:
-    """Rows with a `slice`: 0 for a whole key, else a number from 1 that rises along the order."""
+    """Rows with a `slice`: 0 for a whole key, else a number from 1 that rises along the order.
+
+    They are spread over `tasks` tasks; None if they are so few that this is left to Spark.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     has_cuts: bool
+    tasks: int | None = None
 
     def within_slice(self, order: Sequence[str] = (), frame: str = "") -> str:
         """The window over one slice."""
@@ -189,6 +205,21 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *keys])})"
 
 
+def _slice_keys(keys: Sequence[str], cuts: pa.Table) -> list[str]:
+    return [*keys, "slice"] if cuts.num_rows else [*keys]
+
+
+def _task_count(rows: DataFrame, total: int) -> int | None:
+    """Enough tasks for `total` rows and for every core; None if one task could hold them all.
+
+    Spark would size the tasks by compressed bytes, a small part of what sorts and hash tables take,
+    and would never use more than the session's shuffle partitions.
+    """
+    if total <= ROWS_PER_TASK:
+        return None
+    return max(ceil(total / ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def _weighted_sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Positions with the number of rows that each stands for.
 
@@ -204,11 +235,13 @@ def _weighted_sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 def _choose_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[pa.Table, bool]:
-    """The sorted `cuts` of each hot `key_hash`, and whether any tie fills more than a slice."""
-    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
+) -> tuple[pa.Table, bool, int | None]:
+    """Each hot `key_hash`'s sorted `cuts`, whether a tie overfills a slice, and the task count."""
     with cached(_weighted_sample(rows, keys, order)) as sample:
         total = sample.selectExpr("coalesce(sum(weight), 0)").first()[0]
+        tasks = _task_count(rows, total)
+        shares = shuffle_partitions(rows.sparkSession)
+        slices = min(SLICES_PER_TASK * shares, _MAX_SLICES)
         slice_rows = f"{max(total / slices, SAMPLE_ROWS_PER_SLICE)}D"
         passed = f"sum(weight) OVER (PARTITION BY key_hash ORDER BY cut {_UP_TO_HERE})"
         hot_keys = (
@@ -219,7 +252,7 @@ def _choose_cuts(
             .selectExpr("*", "size(array_distinct(cuts)) < size(cuts) AS has_hot_ties")
             .toArrow()
         )
-    return hot_keys.select(["key_hash", "cuts"]), any(hot_keys["has_hot_ties"].to_pylist())
+    return hot_keys.select(["key_hash", "cuts"]), any(hot_keys["has_hot_ties"].to_pylist()), tasks
 
 
 def _assign_slices(
