@@ -30,3 +30,17 @@ def test_clock_bars_do_not_depend_on_slices_and_tasks(spark, awkward_dir, monkey
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 200)
     bars = QUERIES["intraday_bars"](spark, awkward_dir)
     assert_same_rows(bars, defined(awkward_dir, "intraday_bars"))
+
+
+@pytest.mark.parametrize("prepare", [ordered.in_order, ordered.distinct_in_order])
+def test_a_key_too_large_for_a_task_is_cut_however_small_its_share(spark, monkeypatch, prepare):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1_000)
+    rows = spark.range(100_000).selectExpr("IF(id % 20 = 0, 0, id) AS key", "id AS position")
+    assert largest_task(prepare(rows, ["key"], ["position"]).with_previous()) < 3_000
+
+
+@pytest.mark.usefixtures("small_slices")
+@pytest.mark.parametrize("name", ["order_flow_imbalance", "price_range_bars"])
+def test_ordered_results_do_not_depend_on_the_tasks(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 200)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), defined(awkward_dir, name))

@@ -46,15 +46,15 @@ _FRAGMENT_SCHEMA = (
 def range_bars(silver: DataFrame, ratio: float = 1.005) -> DataFrame:
     """Cut each date and symbol's ticks into bars that end once high is `ratio` times low."""
     days = in_order(usable_ticks(silver).selectExpr(*_DAY, *_ORDER), _DAY, _ORDER)
-    ticks = days.rows
+    ticks, scan = days.rows, partial(scan_groups, tasks=days.tasks)
     if days.has_cuts:
         busy = ticks.where("slice > 0")
-        exits = scan_groups(busy, _SLICE, _ORDER, partial(_list_exits, ratio), _EXIT_SCHEMA)
+        exits = scan(busy, _SLICE, _ORDER, partial(_list_exits, ratio), _EXIT_SCHEMA)
         walk = partial(_follow_exits, ratio)
         entering = scan_groups(exits, _DAY, ["slice", "stretch", "step"], walk, _PROGRESS_SCHEMA)
         # There is one row per slice of a busy day, and the number of slices is capped.
         ticks = ticks.join(F.broadcast(entering), _SLICE, "left")
-    fragments = scan_groups(ticks, _SLICE, _ORDER, partial(_cut_bars, ratio), _FRAGMENT_SCHEMA)
+    fragments = scan(ticks, _SLICE, _ORDER, partial(_cut_bars, ratio), _FRAGMENT_SCHEMA)
     fragments = fragments.selectExpr("*", f"volume_upper * {2**32} + volume_lower AS total_volume")
 
     complete = f"high_price >= {ratio}D * low_price AS complete"

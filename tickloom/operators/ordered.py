@@ -45,12 +45,15 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     The rows are read once beforehand to choose the cuts. These are then fixed, so a task that runs
     again assigns the same slices.
     """
-    cuts, has_hot_ties, _ = _choose_cuts(rows, keys, order)
+    cuts, has_hot_ties, tasks = _choose_cuts(rows, keys, order)
     if has_hot_ties:
         # Only chance can tell copies apart, and only once stored is it the same for every reader.
         drawn = in_order(materialize(rows.withColumn("lot", F.rand())), keys, [*order, "lot"])
         return replace(drawn, rows=drawn.rows.drop("lot"), order=order)
-    return Ordered(_assign_slices(rows, keys, order, cuts), keys, order, cuts.num_rows > 0)
+    sliced = _assign_slices(rows, keys, order, cuts)
+    if tasks:
+        sliced = spread(sliced, tasks, *_slice_keys(keys, cuts))
+    return Ordered(sliced, keys, order, cuts.num_rows > 0, tasks)
 
 
 def distinct_in_order(
@@ -240,7 +243,7 @@ def _choose_cuts(
     with cached(_weighted_sample(rows, keys, order)) as sample:
         total = sample.selectExpr("coalesce(sum(weight), 0)").first()[0]
         tasks = _task_count(rows, total)
-        shares = shuffle_partitions(rows.sparkSession)
+        shares = max(tasks or 0, shuffle_partitions(rows.sparkSession))
         slices = min(SLICES_PER_TASK * shares, _MAX_SLICES)
         slice_rows = f"{max(total / slices, SAMPLE_ROWS_PER_SLICE)}D"
         passed = f"sum(weight) OVER (PARTITION BY key_hash ORDER BY cut {_UP_TO_HERE})"

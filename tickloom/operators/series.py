@@ -82,6 +82,7 @@ def scan_groups(
     order: Sequence[str],
     kernel: Callable[[Iterator[Groups]], Iterator[Columns]],
     schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Stream sorted groups of any size through a kernel, batch by batch. Keys are not null."""
     output = to_arrow_schema(StructType.fromDDL(schema))
@@ -91,7 +92,7 @@ def scan_groups(
             yield pa.RecordBatch.from_pydict(dict(columns), schema=output)
 
     # A fixed task count keeps Spark from merging partitions that are small but costly to compute.
-    spread = rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    spread = rows.repartition(tasks or shuffle_partitions(rows.sparkSession), *keys)
     return spread.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
