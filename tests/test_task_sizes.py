@@ -1,8 +1,12 @@
 """More ticks make more tasks, not larger ones, and the same results."""
 
+from collections import Counter
+
 import pytest
 
 from tests.support import assert_same_rows, defined
+from tests.test_recurrences import looped_range_bars
+from tickloom.analytics.liquidity import order_flow
 from tickloom.analytics.resampling import clock_bars
 from tickloom.catalog import named_queries
 from tickloom.operators import ordered
@@ -11,8 +15,8 @@ QUERIES = named_queries()
 
 
 def largest_task(rows):
-    counts = rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].value_counts()
-    return max(counts.field("counts").to_pylist())
+    placed = rows.selectExpr("*", "spark_partition_id() AS task").collect()
+    return max(Counter(row.task for row in placed).values())
 
 
 @pytest.mark.parametrize("count", [10_000, 60_000])
@@ -32,6 +36,14 @@ def test_clock_bars_do_not_depend_on_slices_and_tasks(spark, awkward_dir, monkey
     assert_same_rows(bars, defined(awkward_dir, "intraday_bars"))
 
 
+def test_the_order_flow_of_many_ticks_is_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1_000)
+    ticks = spark.range(60_000).selectExpr(
+        "timestamp_seconds(id) AS timestamp", "string(id) AS symbol", "1D AS price", "1L AS volume"
+    )
+    assert largest_task(order_flow(ticks)) < 1_300
+
+
 @pytest.mark.parametrize("prepare", [ordered.in_order, ordered.distinct_in_order])
 def test_a_key_too_large_for_a_task_is_cut_however_small_its_share(spark, monkeypatch, prepare):
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1_000)
@@ -43,4 +55,8 @@ def test_a_key_too_large_for_a_task_is_cut_however_small_its_share(spark, monkey
 @pytest.mark.parametrize("name", ["order_flow_imbalance", "price_range_bars"])
 def test_ordered_results_do_not_depend_on_the_tasks(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(ordered, "ROWS_PER_TASK", 200)
-    assert_same_rows(QUERIES[name](spark, awkward_dir), defined(awkward_dir, name))
+    if name == "price_range_bars":
+        expected = list(looped_range_bars(awkward_dir, 1.005))
+    else:
+        expected = defined(awkward_dir, name)
+    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
