@@ -60,3 +60,17 @@ def test_ordered_results_do_not_depend_on_the_tasks(spark, awkward_dir, monkeypa
     else:
         expected = defined(awkward_dir, name)
     assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+
+@pytest.mark.parametrize("repeated", ["7D", "NULL", "double('NaN')", "IF(id % 2 = 0, 0D, -0D)"])
+def test_a_much_repeated_row_does_not_enlarge_the_tasks_that_group(spark, monkeypatch, repeated):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1_000)
+    rows = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0 OR id < 100, NULL, id) AS key",
+        f"IF(id % 3 = 0, {repeated}, id - 50.5D) AS position",
+    )
+    collapsed = ordered.distinct_in_order(
+        rows, ["key"], ["position"], copies="count(*)", grouped_in="spark_partition_id()"
+    ).rows.collect()
+    assert Counter(row.copies for row in collapsed) == {1: 20_000, 10_000: 1}
+    assert max(Counter(row.grouped_in for row in collapsed).values()) < 1_300

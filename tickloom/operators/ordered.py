@@ -35,6 +35,9 @@ _UP_TO_HERE = "ROWS UNBOUNDED PRECEDING"
 _BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# A tie that overfills a slice is chosen as a cut more than once.
+_AT_REPEATED_CUT = "get(cuts, cuts_passed - 2) <=> sought"
+
 # Maps an output column to an aggregate (sum, min or max) and the expression it is taken of.
 Totals = Mapping[str, tuple[str, str]]
 
@@ -61,17 +64,27 @@ def distinct_in_order(
 ) -> Ordered:
     """Like `in_order`, after collapsing the rows that tie into one with the given aggregates."""
     cuts, has_hot_ties, tasks = _choose_cuts(rows, keys, order)
-    sliced = _assign_slices(rows, keys, order, cuts)
+    position = [*keys, "slice", *order]
+
+    def by_slice(sliced: DataFrame) -> DataFrame:
+        return spread(sliced, tasks, *_slice_keys(keys, cuts))
+
+    def collapse(sliced: DataFrame) -> DataFrame:
+        if aggregates:
+            return sliced.groupBy(*position).agg(*named(**aggregates))
+        return sliced.select(*position).distinct()
+
     if not has_hot_ties:
         # No ties need collapsing before the shuffle, so the grouping and the window share one.
-        sliced = spread(sliced, tasks, *_slice_keys(keys, cuts))
-    position = [*keys, "slice", *order]
-    if aggregates:
-        collapsed = sliced.groupBy(*position).agg(*named(**aggregates))
+        collapsed = collapse(by_slice(_assign_slices(rows, keys, order, cuts)))
+    elif tasks:
+        # Hot ties make few groups and are collapsed where they are read. The other rows may make
+        # a group each, so they are first spread over tasks that can hold them.
+        marked = _assign_slices(rows, keys, order, cuts, in_hot_tie=_AT_REPEATED_CUT)
+        others = collapse(by_slice(marked.where("NOT in_hot_tie")))
+        collapsed = by_slice(others.union(collapse(marked.where("in_hot_tie"))))
     else:
-        collapsed = sliced.select(*position).distinct()
-    if has_hot_ties and tasks:
-        collapsed = spread(collapsed, tasks, *_slice_keys(keys, cuts))
+        collapsed = collapse(_assign_slices(rows, keys, order, cuts))
     return Ordered(collapsed, keys, order, cuts.num_rows > 0, tasks)
 
 
@@ -259,9 +272,13 @@ def _choose_cuts(
 
 
 def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table, **marks: str
 ) -> DataFrame:
-    """Add `slice`: 0 for a key without cuts, otherwise 1 plus the cuts at or before the row."""
+    """Add `slice`: 0 for a key without cuts, otherwise 1 plus the cuts at or before the row.
+
+    If there are any cuts, `marks` adds columns made of the key's `cuts`, the row's position
+    `sought` and the number of `cuts_passed`.
+    """
     if not cuts.num_rows:
         return rows.selectExpr("*", "0 AS slice")
     cut_table = F.broadcast(rows.sparkSession.createDataFrame(cuts))
@@ -274,5 +291,5 @@ def _assign_slices(
     for stride in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         step = f"IF(get(cuts, cuts_passed + {stride - 1}) <= sought, {stride}, 0)"
         searched = searched.withColumn("cuts_passed", F.expr(f"cuts_passed + {step}"))
-    sliced = compute_once(searched, slice="IF(cuts IS NULL, 0, 1 + cuts_passed)")
-    return sliced.select(*rows.columns, "slice")
+    sliced = compute_once(searched, slice="IF(cuts IS NULL, 0, 1 + cuts_passed)", **marks)
+    return sliced.select(*rows.columns, "slice", *marks)
